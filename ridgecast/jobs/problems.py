@@ -1,0 +1,17 @@
+"""Telling the operator about input that a job had to leave out."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from ridgecast.sources.stored_table import StoredTable
+
+log = logging.getLogger(__name__)
+
+
+def report_problems(problems: DataFrame, path: str, what: str) -> None:
+    """Store the rows as a table at ``path``, and log a warning with an example if there are any."""
+    if example := StoredTable(problems.sparkSession, path).overwrite(problems).first():
+        log.warning("some %s, such as %s; all are listed in %s", what, example.asDict(recursive=True), path)

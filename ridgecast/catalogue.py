@@ -25,6 +25,7 @@ RULE_STATS = {
     "raw_mode": ("mode",),
     "snapshot": ("snapshot",),
 }
+NUMERIC_RULES = [rule for rule, stats in RULE_STATS.items() if "mode" not in stats]
 _STATS_WITHOUT_SUFFIX = ("mode", "snapshot")
 
 
@@ -81,6 +82,10 @@ class Catalogue:
         wanted = set(names)
         return Catalogue(tuple(layer for layer in self.layers if layer.name in wanted))
 
+    def having(self, *rules: str) -> Catalogue:
+        """The part of the catalogue with the given rules."""
+        return Catalogue(tuple(layer for layer in self.layers if layer.rule in rules))
+
     def with_rules(self, rules: Mapping[str, str]) -> Catalogue:
         """Exactly the layers of ``rules``, each with its rule from there; unknown layers come last."""
         descriptions = {layer.name: layer.description for layer in self.only(rules).layers}
@@ -89,4 +94,4 @@ class Catalogue:
 
     def ruled_by(self, *rules: str) -> Column:
         """True for rows whose ``layer`` has one of the rules. It can be pushed down to a scan."""
-        return F.col("layer").isin([layer.name for layer in self.layers if layer.rule in rules])
+        return F.col("layer").isin(self.having(*rules).names)

@@ -18,6 +18,7 @@ DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1)
 _YEAR = "(?!0000)[0-9]{4}"
+_OBS_DATE = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR
 _ISO_MINUTE = _YEAR + "-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 _OFFSET = "(?:Z|[-+][0-9]{2}(?::?[0-9]{2})?)"
 
@@ -70,16 +71,18 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 def parse_obs_date(date_text: Column) -> Column:
     """A real month/day/year date, zero-padded or not; else null."""
-    month, day, year = (F.split_part(date_text, F.lit("/"), F.lit(place)) for place in (1, 2, 3))
-    well_formed = date_text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + r"\z")
-    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
+    return F.when(date_text.rlike(rf"\A{_OBS_DATE}\z"), _year_first(date_text).try_cast("date"))
 
 
 def parse_obs_time(date_text: Column, time_text: Column) -> Column:
     """The time that a station spelt as month/day/year and hour:minute; null if that is no real time."""
-    hour, minute = (F.substring_index(time_text, ":", side).cast("int") for side in (1, -1))
-    clock = F.when(time_text.rlike(r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"), hour * 60 + minute)
-    return parse_obs_date(date_text).cast("timestamp_ntz") + F.lit(MINUTE) * clock
+    well_formed = F.concat_ws(" ", date_text, time_text).rlike(rf"\A{_OBS_DATE} [0-9]{{1,2}}:[0-9]{{1,2}}\z")
+    return F.when(well_formed, F.concat(_year_first(date_text), F.lit(" "), time_text).try_cast("timestamp_ntz"))
+
+
+def _year_first(date_text: Column) -> Column:
+    month_day = F.replace(F.substring_index(date_text, "/", 2), F.lit("/"), F.lit("-"))
+    return F.concat(F.substring_index(date_text, "/", -1), F.lit("-"), month_day)
 
 
 def parse_iso_time(text: Column, suffix: str = "") -> Column:

@@ -25,9 +25,10 @@ class DailyWeather:
         """Recompute the station days that the rows touch and keep all others. Repeating it changes no day."""
         series = station_series(observations, *DAILY_READINGS, limits=self._limits)
         added = self._readings.append(series.withColumn("day", F.to_date("obs_time")))
-        touched = added.select(_STATION_DAY).distinct()
-        readings = self._readings.overlapping(added).join(touched, _STATION_DAY, "left_semi")
-        self._days.upsert(daily_weather(keep_first(readings, ["station_number", "obs_time"], "ingest_seq")), touched)
+        touched = added.rows.select(_STATION_DAY).distinct()
+        readings = self._readings.read(added.parts).join(touched, _STATION_DAY, "left_semi")
+        days = daily_weather(keep_first(readings, ["station_number", "obs_time"], "ingest_seq"))
+        self._days.upsert(days, touched, added.parts)
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -66,14 +66,14 @@ def _waves(pending: DataFrame, size: int | None) -> list[DataFrame]:
 
 
 def _settle(pending: DataFrame, service: MapService, replies: StoredTable, policy: RetryPolicy) -> None:
-    for passes_left in reversed(range(policy.attempts)):
-        # Only a failed attempt keeps its query, which is what a retry needs.
-        query = F.when(~succeeded(), F.col("query")).alias("query")
-        outcomes = service.send(pending, policy.attempts)
-        stored = replies.append(outcomes.select(*REQUEST_KEY, "attempt", query, *OUTCOME_COLUMNS))
+    # Only a failed attempt keeps its query, which is what a retry needs.
+    query = F.when(~succeeded(), F.col("query")).alias("query")
+    for lowest_attempt in range(1, policy.attempts + 1):
+        outcomes = service.send(pending, range(lowest_attempt, policy.attempts + 1))
+        stored = replies.append(outcomes.select(*REQUEST_KEY, "attempt", query, *OUTCOME_COLUMNS)).rows
         failed = stored.where(F.col("query").isNotNull() & (F.col("attempt") < policy.attempts))
         pending = failed.select(*REQUEST_KEY, "query", (F.col("attempt") + 1).alias("attempt"))
-        if not passes_left or pending.isEmpty():
+        if lowest_attempt == policy.attempts or pending.isEmpty():
             return
         log.info("some requests failed; trying them again in %g s", policy.pause_seconds)
         time.sleep(policy.pause_seconds)

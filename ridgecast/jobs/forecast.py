@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from ridgecast.catalogue import Catalogue
 from ridgecast.jobs.fetch import RetryPolicy, fetch, work_list
-from ridgecast.jobs.problems import report_problems
 from ridgecast.operators.forecast import layout
 from ridgecast.operators.forecast.daily import DailyRules, daily_forecast, daily_values
-from ridgecast.operators.forecast.listings import parse_listings, run_axes, unreadable_listings
+from ridgecast.operators.forecast.listings import parse_listings, run_axes
 from ridgecast.operators.forecast.replies import audit_fetches, settle_requests
 from ridgecast.operators.forecast.requests import plan_requests, plan_series, prune_requests
-from ridgecast.operators.forecast.stations import station_problems, validate_stations
+from ridgecast.operators.forecast.stations import judge_lines, validate_stations
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.lists import read_station_list
 from ridgecast.sources.map_service import MapService
@@ -62,7 +61,7 @@ def run_forecast(
 ) -> str:
     """Fetch a run and replace each usable station's report. Returns the folder that holds the reports.
 
-    The run keeps its listing, replies, fetch audit and problems in ``runs/<run date>``. Called again, it
+    The run keeps its station lines, time axes, replies and audit in ``runs/<run date>``. Called again, it
     sends only what is not settled yet. ``prune`` skips the requests that cannot reach the report; their
     failure then no longer empties a layer.
     """
@@ -78,7 +77,7 @@ def run_forecast(
 
     # A row without a layer earns a station its report even if nothing could be fetched for it.
     everyone = stations.where("usable").select(F.lit(run_date).alias("run_date"), "station")
-    samples = settle_requests(replies).select(*REQUEST_KEY, "value").unionByName(everyone, allowMissingColumns=True)
+    samples = settle_requests(replies.unionByName(everyone, allowMissingColumns=True))
     reports = f"{output_folder}/reports"
     publish_reports(daily_values(samples, reported, stations, style.daily), reported, reports, style)
     log.info("forecast run %s finished; reports are in %s", run_date, reports)
@@ -86,29 +85,39 @@ def run_forecast(
 
 
 def load_stations(spark: SparkSession, station_list: str, folder: str) -> DataFrame:
-    """Read and validate the CSV station list, and store it in ``folder`` beside the lines that are unusable."""
-    lines = read_station_list(spark, station_list)
-    report_problems(station_problems(lines), f"{folder}/station_problems", "station lines give no forecast")
-    return StoredTable(spark, f"{folder}/stations").overwrite(validate_stations(lines))
+    """Read and validate the CSV station list. ``station_lines`` in ``folder`` says why a line is unusable."""
+    table = StoredTable(spark, f"{folder}/station_lines")
+    lines = table.overwrite(judge_lines(read_station_list(spark, station_list)))
+    _warn_about(lines.where(F.col("reason").isNotNull()), "station lines give no forecast", table)
+    return validate_stations(lines)
 
 
 def load_listings(documents: DataFrame, folder: str) -> DataFrame:
-    """Parse layer listings, and store them in ``folder`` beside the documents that cannot be read."""
-    listings = StoredTable(documents.sparkSession, f"{folder}/listings").overwrite(parse_listings(documents))
-    report_problems(unreadable_listings(listings), f"{folder}/listing_problems", "listings cannot be read")
+    """Parse layer listings into ``listings`` in ``folder``, which also says why a document cannot be read."""
+    table = StoredTable(documents.sparkSession, f"{folder}/listings")
+    listings = table.overwrite(parse_listings(documents))
+    _warn_about(listings.where(F.col("problem").isNotNull()).drop("layers"), "listings cannot be read", table)
     return listings
 
 
+def _warn_about(problems: DataFrame, what: str, table: StoredTable) -> None:
+    if example := problems.first():
+        log.warning("some %s, such as %s; see %s", what, example.asDict(recursive=True), table.path)
+
+
 def plan_run(run_date: date, stations: DataFrame, catalogue: Catalogue, service: MapService, folder: str) -> DataFrame:
     """The requests of a run. Catalogue layers that cannot be planned are logged, and listed in ``time_axes``.
 
-    The first readable listing stays with the run, because a live service's changes during the day.
+    A layer keeps the first valid time axis found for it, because a live service's listing moves on during the
+    day and a run that is taken up again must ask for the same times.
     """
     spark = stations.sparkSession
-    kept = StoredTable(spark, f"{folder}/listings")
-    if not kept.version or kept.read().where(F.col("problem").isNull()).isEmpty():
-        load_listings(service.listings(spark, run_date), folder)
-    axes = StoredTable(spark, f"{folder}/time_axes").overwrite(run_axes(kept.read(), catalogue, [run_date]))
+    table = StoredTable(spark, f"{folder}/time_axes")
+    listed = run_axes(parse_listings(service.listings(spark, run_date)), catalogue, [run_date])
+    if table.version:
+        kept = table.read().where(F.col("reason").isNull())
+        listed = kept.unionByName(listed.join(kept, "layer", "left_anti"))
+    axes = table.overwrite(listed)
     for axis in axes.where(F.col("reason").isNotNull()).take(len(catalogue.layers)):
         log.warning("layer %s is left out of run %s: %s", axis.layer, run_date, axis.reason)
     return plan_requests(plan_series(stations, axes, catalogue, [run_date]))

@@ -11,6 +11,7 @@ from ridgecast.operators.forecast.samples import current_samples
 from ridgecast.sources.stored_table import StoredTable, by_day
 
 _KEY = ["station", "layer", "valid_time"]
+_SCHEMA = "station string, layer string, valid_time timestamp_ntz, value double, run_dates array<date>"
 
 
 class NewestForecast:
@@ -20,26 +21,19 @@ class NewestForecast:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, by_day("valid_time"))
+        self._table = StoredTable(spark, path, by_day("valid_time"), _SCHEMA)
 
     def apply_run(self, stored: DataFrame, run_date: date) -> None:
         """Upsert a run's samples. A missing value erases nothing, and an older run replaces no newer value."""
         run = stored.where(F.col("run_date") == run_date)
-        incoming = current_samples(run).select(*_KEY, "value", F.array("run_date").alias("run_dates"))
-
-        def update(known: DataFrame | None) -> DataFrame:
-            if known is None:
-                return incoming
-            new = incoming.select(*_KEY, F.col("value").alias("new_value"), F.col("run_dates").alias("new_runs"))
-            keeps_old = F.col("new_value").isNull() | (F.array_max("run_dates") > run_date)
-            runs = (F.coalesce(name, F.array()) for name in ("run_dates", "new_runs"))
-            return known.join(new, _KEY, "full").select(
-                *_KEY,
-                F.when(keeps_old, F.col("value")).otherwise(F.col("new_value")).alias("value"),
-                F.array_union(*runs).alias("run_dates"),
-            )
-
-        self._table.rewrite(run, update)
+        days = self._table.parts_of(run)
+        new = current_samples(run).select(*_KEY, F.col("value").alias("new_value"), "run_date")
+        keeps_old = F.col("new_value").isNull() | (F.array_max("run_dates") > run_date)
+        known_runs = F.coalesce("run_dates", F.array())
+        runs = F.when(F.col("new_value").isNull(), known_runs).otherwise(F.array_union(known_runs, F.array("run_date")))
+        value = F.when(keeps_old, F.col("value")).otherwise(F.col("new_value"))
+        merged = self._table.read(days).join(new, _KEY, "full")
+        self._table.overwrite(merged.select(*_KEY, value.alias("value"), runs.alias("run_dates")), days)
 
     def read(self) -> DataFrame:
         """Each value with the run that it comes from and the number of runs that had one."""

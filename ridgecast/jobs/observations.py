@@ -14,11 +14,15 @@ from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, cl
 from ridgecast.operators.observations.climate import wind_polar_points
 from ridgecast.operators.observations.conditions import summary_sheet
 from ridgecast.operators.observations.parsing import parse_observations, require_columns, split_records
-from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_KEY
+from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_FIELDS, OBSERVATION_KEY
 from ridgecast.sources.stored_table import StoredTable, by_day
-from ridgecast.sources.uploads import UploadFolder
+from ridgecast.sources.uploads import UploadFolder, write_uploads
 from ridgecast.sources.workspace import cached
 
+_ORDER_TYPE = "struct<load int, arrived_at timestamp_ntz, file_path string, row_no bigint>"
+_SCHEMA = f"{OBSERVATION_FIELDS}, ingest_seq {_ORDER_TYPE}"
+_CONSUMED_SCHEMA = "file_path string, modified_at timestamp_ntz"
+
 
 class ObservationArchive:
     """The first copy of every observation ever sent, uncleaned.
@@ -28,8 +32,8 @@ class ObservationArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = StoredTable(spark, f"{path}/observations", by_day(parse_obs_date(F.col("date_text"))))
-        self._consumed = StoredTable(spark, f"{path}/consumed_files")
+        self._rows = StoredTable(spark, f"{path}/observations", by_day(parse_obs_date(F.col("date_text"))), _SCHEMA)
+        self._consumed = StoredTable(spark, f"{path}/consumed_files", schema=_CONSUMED_SCHEMA)
 
     @property
     def exists(self) -> bool:
@@ -54,24 +58,24 @@ class ObservationArchive:
 
     def merge_lines(self, lines: DataFrame, by_arrival: bool = False) -> None:
         """Add the new observations among the lines of uploads; files count by name, or by arrival first."""
-        with cached(parse_observations(split_records(lines))) as rows:
-            self._add(rows, F.col("modified_at") if by_arrival else None, F.col("file_path"), F.col("row_no"))
-        self._consumed.append(lines.select("file_path", "modified_at").distinct())
+        with cached(split_records(lines)) as records:
+            arrived_at = F.col("modified_at") if by_arrival else None
+            self._add(parse_observations(records), arrived_at, F.col("file_path"), F.col("row_no"))
+            self._consumed.append(records.where("row_no = 0").select("file_path", "modified_at"))
+
+    def export_csv(self, folder: str) -> None:
+        """Write the archive, in input order, to a new folder of CSV files with the headers of an upload."""
+        write_uploads(self.read().orderBy("ingest_seq"), folder)
 
     def _add(self, rows: DataFrame, arrived_at: Column | None, file_path: Column | None, row_no: Column) -> None:
-        order = F.struct(
-            F.lit(self._rows.version + 1).alias("load"),
-            F.lit(arrived_at).cast("timestamp_ntz").alias("arrived_at"),
-            F.lit(file_path).cast("string").alias("file_path"),
-            row_no.cast("bigint").alias("row_no"),
-        )
+        order = F.struct(F.lit(self._rows.version + 1), F.lit(arrived_at), F.lit(file_path), row_no).cast(_ORDER_TYPE)
         ordered = rows.select(*OBSERVATION_COLUMNS, order.alias("ingest_seq"))
         # As one struct the key matches even where its parts are null.
-        keyed = ordered.withColumn("key", F.struct(*OBSERVATION_KEY))
-        new = top_rows(keyed, ["key"], ["ingest_seq"], 1)
+        key = F.struct(*OBSERVATION_KEY).alias("key")
+        new = top_rows(ordered.select("*", key), ["key"], ["ingest_seq"], 1)
         if self.exists:
-            known = self._rows.overlapping(ordered).select(F.struct(*OBSERVATION_KEY).alias("key"))
-            new = new.join(known, "key", "left_anti")
+            same_days = self._rows.read(self._rows.parts_of(rows))
+            new = new.join(same_days.select(key), "key", "left_anti")
         self._rows.append(new.select(ordered.columns))
 
 

@@ -38,9 +38,9 @@ def download(pulls: DataFrame, service: TelemetryService, output_folder: str) ->
     replies, records, rejected = (
         StoredTable(pulls.sparkSession, f"{output_folder}/{name}") for name in ("replies", "records", "rejected")
     )
-    parsed = parse_replies(replies.append(service.pull(pulls)))
-    new_records = records.append(reply_records(parsed))
-    if failures := rejected.append(rejected_pulls(parsed)).count():
+    parsed = parse_replies(replies.append(service.pull(pulls)).rows)
+    new_records = records.append(reply_records(parsed)).rows
+    if failures := rejected.append(rejected_pulls(parsed)).rows.count():
         log.warning("%d pulls brought no records; see %s", failures, rejected.path)
     if new_records.isEmpty():
         log.warning("the telemetry run brought no data")

@@ -2,8 +2,8 @@
 
 Every watched reading has witnesses: related readings of the same row, its own value shortly before, and how
 far nearby stations are from their usual level in the same hour. Per station, a line is fitted from each
-witness to the reading. A reading's score is the root mean square of its standardised residuals, so it is
-near 1 normally, and high when the witnesses agree that the value is wrong.
+witness to the reading. A reading's score is the standardised residual that most of its witnesses reach, so
+one faulty witness cannot put a sound reading under suspicion.
 """
 
 from __future__ import annotations
@@ -124,30 +124,28 @@ def score_readings(witnessed: DataFrame, relations: DataFrame, threshold: float
     )
     names = [_check_name(*check) for check in _CHECKS]
     lines = by_check.select("station_number", *(F.try_element_at("lines", F.lit(name)).alias(name) for name in names))
+    verdicts = F.transform(F.array(*map(_objections, SENSORS)), _lower_median)
     return (
         lookup(witnessed, lines, ["station_number"], spread_by="obs_time", how="left")
-        .withColumn("worst", F.greatest(*(_verdict(name) for name in SENSORS)))
+        .withColumn("worst", F.array_max(verdicts))
         .select("station_number", "obs_time", "worst.*")
         .withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(False)))
     )
 
 
-def _verdict(reading: str) -> Column:
-    """A reading's score and the value that its witnesses expect, the more exact ones counting for more."""
-    witnesses = squares = weights = weighted = F.lit(0.0)
-    for witness in (witness for name, witness in _CHECKS if name == reading):
+def _objections(reading: str) -> Column:
+    """For each witness of a reading, the value that it expects and by how many spreads that is missed."""
+
+    def objection(witness: str) -> Column:
         line = F.col(_check_name(reading, witness))
         expected = line.intercept + line.slope * F.col(witness)
-        spread = F.greatest(line.spread, F.lit(SENSORS[reading].noise))
-        weight = F.when(expected.isNotNull(), 1 / (spread * spread))
-        witnesses += expected.isNotNull().cast("double")
-        squares += F.zeroifnull(weight * F.pow(F.col(reading) - expected, 2))
-        weights += F.zeroifnull(weight)
-        weighted += F.zeroifnull(weight * expected)
-    verdict = F.struct(
-        F.sqrt(squares / witnesses).alias("score"),
-        F.lit(reading).alias("suspect"),
-        F.col(reading).alias("value"),
-        F.try_divide(weighted, weights).alias("expected"),
-    )
-    return F.when(F.col(reading).isNotNull() & (witnesses > 0), verdict)
+        score = F.abs(F.col(reading) - expected) / F.greatest(line.spread, F.lit(SENSORS[reading].noise))
+        claim = {"score": score, "suspect": F.lit(reading), "value": F.col(reading), "expected": expected}
+        return F.struct(*(column.alias(name) for name, column in claim.items()))
+
+    claims = F.array(*(objection(witness) for name, witness in _CHECKS if name == reading))
+    return F.filter(claims, lambda claim: claim.score.isNotNull())
+
+
+def _lower_median(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

@@ -22,6 +22,7 @@ from ridgecast.schemas import SERIES_KEY
 
 DAILY_COLUMNS = ["run_date", "station", "layer", "stat", "day", "value_num", "value_text"]
 _DAY_KEY = [*SERIES_KEY, "day"]
+_WIND_LABELS = ["wind_in", "wind_out"]
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,13 @@ def daily_values(
     return _with_measure_names(placed, catalogue).select(*DAILY_COLUMNS, "position")
 
 
-def daily_numbers(stored: DataFrame, catalogue: Catalogue, rules: DailyRules = DailyRules()) -> DataFrame:
-    """Only the filled, numeric rows of ``daily_forecast``; they need neither stations nor padding."""
-    numeric = catalogue.only(measure.layer.name for measure in catalogue.measures if measure.stat != "mode")
-    samples = last_stored(stored.where(report_day(numeric, rules).isNotNull()))
-    figures = _apply_rules(_day_totals(_dated(samples, numeric, rules), numeric), numeric, rules)
-    filled = _with_measure_names(figures.where(F.col("value_num").isNotNull()), numeric)
-    return filled.select(DAILY_COLUMNS).drop("value_text")
+def filled_figures(
+    stored: DataFrame, catalogue: Catalogue, stations: DataFrame | None = None, rules: DailyRules = DailyRules()
+) -> DataFrame:
+    """Only the rows of ``daily_forecast`` that have a value. Without ``stations`` no wind label is known."""
+    counted = stored.where(F.col("layer").isin(catalogue.names) & report_day(catalogue, rules).isNotNull())
+    figures = _figures(last_stored(counted), catalogue, stations, rules).where(F.col("position").isNotNull())
+    return _with_measure_names(figures, catalogue).select(DAILY_COLUMNS)
 
 
 def _with_measure_names(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -120,18 +121,16 @@ def _with_measure_names(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def _dated(samples: DataFrame, catalogue: Catalogue, rules: DailyRules) -> DataFrame:
-    return samples.select(
-        *SERIES_KEY, report_day(catalogue, rules).alias("day"), finite(F.col("value")).alias("value")
-    )
-
-
-def _figures(samples: DataFrame, catalogue: Catalogue, stations: DataFrame, rules: DailyRules) -> DataFrame:
+def _figures(samples: DataFrame, catalogue: Catalogue, stations: DataFrame | None, rules: DailyRules) -> DataFrame:
     """The filled cells, and a row with a null position for each day or layer that gives none."""
-    dated = _dated(samples, catalogue, rules)
-    labels = stations.select("station", "wind_in", "wind_out")
-    figures = _apply_rules(_day_totals(dated, catalogue).join(labels, "station", "left"), catalogue, rules)
-    if any(layer.rule == "raw_mode" for layer in catalogue.layers):
+    dated = samples.select(*SERIES_KEY, report_day(catalogue, rules).alias("day"), finite(F.col("value")).alias("value"))
+    totals = _day_totals(dated, catalogue)
+    if stations is None:
+        labelled = totals.withColumns(dict.fromkeys(_WIND_LABELS, F.lit(None)))
+    else:
+        labelled = totals.join(stations.select("station", *_WIND_LABELS), "station", "left")
+    figures = _apply_rules(labelled, catalogue, rules)
+    if catalogue.having("raw_mode").layers:
         figures = figures.unionByName(_raw_modes(dated, catalogue))
     return figures
 
@@ -180,7 +179,7 @@ def _apply_rules(totals: DataFrame, catalogue: Catalogue, rules: DailyRules) ->
     }
     cells = F.when(F.col("day").isNull() | (F.col("samples") == 0), F.lit(None))
     for rule, stats in by_rule.items():
-        if any(layer.rule == rule for layer in catalogue.layers):
+        if catalogue.having(rule).layers:
             cells = cells.when(catalogue.ruled_by(rule), F.array(*(F.struct(*stat) for stat in stats)))
     typed = cells.cast("array<struct<value_num double, value_text string>>")
     return totals.select(*_DAY_KEY, F.posexplode_outer(typed).alias("stat_no", "cell")).select(

@@ -53,12 +53,6 @@ def _read_listing(body: str | None) -> dict:
     return {"problem": None if extents else "no_timed_layers", "layers": list(extents.items())}
 
 
-def unreadable_listings(listings: DataFrame) -> DataFrame:
-    """The documents of ``parse_listings`` that gave no layer, each with its ``reason``."""
-    unreadable = listings.where(F.col("problem").isNotNull())
-    return unreadable.select("doc_id", "run_date", F.col("problem").alias("reason"))
-
-
 def layer_extents(listings: DataFrame) -> DataFrame:
     """One row per document and layer with its start/end/period extent parsed; nulls if that is invalid.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import DECIMAL_NUMBER, finite
-from ridgecast.operators.keyed import keep_last
+from ridgecast.operators.keyed import keep_last, spread
 from ridgecast.schemas import REQUEST_KEY, SERIES_KEY
 
 # A line like "value_0 = '-12.5'", and what must follow its equals sign. Only LF ends a line.
@@ -51,13 +51,13 @@ def settle_requests(replies: DataFrame) -> DataFrame:
     """One row per request of a finished fetch, from the last of its numbered attempts.
 
     One failed request voids the values of that station's whole layer, so no partial day is ever reported.
-    A fetch makes a limited number of attempts per time step, which bounds the rows of a series.
+    Every station has the same planned requests, so one shuffle by station is even, and serves later steps too.
     """
     attempts = extract_values(replies).select(
         *REQUEST_KEY, F.col("attempt").alias("attempts"), "status", succeeded().alias("ok"), "value"
     )
     return (
-        keep_last(attempts.repartition(*SERIES_KEY), REQUEST_KEY, "attempts")
+        keep_last(spread(attempts, "station"), REQUEST_KEY, "attempts")
         .withColumn("series_ok", F.bool_and("ok").over(Window.partitionBy(SERIES_KEY)))
         .withColumn("value", F.when(F.col("series_ok"), F.col("value")))
         .select(*REQUEST_KEY, "attempts", "status", "ok", "series_ok", "value")

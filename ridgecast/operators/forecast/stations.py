@@ -30,19 +30,16 @@ def validate_stations(lines: DataFrame, reach: float = BOX_REACH) -> DataFrame:
     )
 
 
-def station_problems(lines: DataFrame) -> DataFrame:
-    """The lines that give no forecast, each with a ``reason``: no_name, superseded or bad_coordinates."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a line gives no forecast: no_name, superseded or bad_coordinates; else null."""
     last_lines = lines.groupBy("name").agg(F.max("line_no").alias("line_no"))
     reason = (
         F.when(~_has_name(), "no_name")
         .when(F.col("counts").isNull(), "superseded")
         .when(~_is_on_globe(), "bad_coordinates")
     )
-    return (
-        lines.join(last_lines.select("line_no", F.lit(True).alias("counts")), "line_no", "left")
-        .select("line_no", "name", "x", "y", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    marked = lines.join(last_lines.select("line_no", F.lit(True).alias("counts")), "line_no", "left")
+    return marked.select(*lines.columns, reason.alias("reason"))
 
 
 def _has_name() -> Column:

@@ -42,7 +42,7 @@ def lookup(
 
     The table is broadcast only if its size is within the session's broadcast threshold. Otherwise the join
     is salted with a hash of the facts' column ``spread_by``, which divides a hot key among many tasks and
-    is the same when a lost task runs again.
+    is the same when a lost task runs again. Spark overestimates a derived table, so ``materialise`` it first.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)

@@ -12,6 +12,7 @@ from ridgecast.functions.times import DAY, minutes_between, timestamp
 from ridgecast.operators.keyed import keep_first, lookup
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, first_copies, mask_readings, named_rows
 from ridgecast.schemas import READINGS
+from ridgecast.sources.workspace import materialise
 
 SUMMARY_READINGS = ["temp_max", "temp", "temp_min", "hourly_precip", "snowpack"]
 
@@ -26,7 +27,8 @@ def deciding_rows(named: DataFrame) -> DataFrame:
     """
     ends = named.groupBy("name").agg(F.max("obs_time").alias("last_time"), F.min("ingest_seq").alias("first_seq"))
     decides = (F.col("obs_time") == F.col("last_time")) | (F.col("ingest_seq") == F.col("first_seq"))
-    return first_copies(lookup(named, ends, ["name"], spread_by="ingest_seq").where(decides).select(named.columns))
+    marked = lookup(named, materialise(ends, "series-ends"), ["name"], spread_by="ingest_seq")
+    return first_copies(marked.where(decides).select(named.columns))
 
 
 def latest_conditions(deciding: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -66,7 +68,7 @@ def period_summary(
     Older rows are dropped before repeats are removed, so only the last period is shuffled.
     """
     named = named_rows(observations, register, *SUMMARY_READINGS)
-    last_times = named.groupBy("name").agg(F.max("obs_time").alias("last_time"))
+    last_times = materialise(named.groupBy("name").agg(F.max("obs_time").alias("last_time")), "last-times")
     recent = (
         lookup(named, last_times, ["name"], spread_by="ingest_seq")
         .where(F.col("obs_time") > F.col("last_time") - F.lit(period))

@@ -74,7 +74,7 @@ def neighbour_outliers(
     """
     grid = Grid(reach)
     namesakes = places.groupBy("name").agg(F.count("*").alias("namesakes"))
-    located = places.join(namesakes, "name").withColumn("cell", grid.cell())
+    located = materialise(places.join(namesakes, "name").withColumn("cell", grid.cell()), "places")
     measured = series.select("station_number", "obs_time", "temp").dropna()
     rows = materialise(lookup(measured, located, ["station_number"], spread_by="obs_time"), "placed-temperatures")
 

@@ -20,7 +20,7 @@ from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_
 MISSING_CELLS = ["", "NA", "NaN"]
 
 _HEADERS = list(OBSERVATION_HEADERS.values())
-_BLOCK_KEY = ["file_path", "block"]
+_BLOCK_KEY = ["file_path", "modified_at", "block"]
 _LINES_PER_BLOCK = 50_000
 
 
@@ -49,7 +49,7 @@ def split_records(lines: DataFrame) -> DataFrame:
     ``lines`` come straight from a scan: in order within each ``block`` of a file. ``positions`` says where
     each observation column stands in that file, -1 if nowhere.
     """
-    filled = _filled_lines(lines)
+    filled = spread(_filled_lines(lines), *_BLOCK_KEY)
     in_file = Window.partitionBy("file_path").orderBy("block")
     blocks = (
         filled.groupBy(_BLOCK_KEY)
@@ -59,8 +59,7 @@ def split_records(lines: DataFrame) -> DataFrame:
         .select(*_BLOCK_KEY, "first_row", _positions(F.col("header")).alias("positions"))
     )
     return (
-        spread(filled, *_BLOCK_KEY)
-        .withColumn("in_block", F.row_number().over(Window.partitionBy(_BLOCK_KEY).orderBy("place")) - 1)
+        filled.withColumn("in_block", F.row_number().over(Window.partitionBy(_BLOCK_KEY).orderBy("place")) - 1)
         .join(blocks, _BLOCK_KEY)
         .select(
             "file_path",

@@ -81,6 +81,16 @@ def reply_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def record_members(parsed: DataFrame) -> DataFrame:
+    """One row per member of every record, whatever its name, with its JSON type and its value as text."""
+    pull = ["agency_id", "station_id", "request_id"]
+    return (
+        parsed.select(*pull, F.posexplode("records").alias("index", "record"))
+        .select(*pull, (F.col("index") + 1).alias("position"), F.explode("record").alias("field", "value"))
+        .withColumns({"json_type": json_type(F.col("value")), "value": F.col("value").try_cast("string")})
+    )
+
+
 def rejected_pulls(parsed: DataFrame) -> DataFrame:
     """The pulls that brought no record, with the reason, the body and the service's own error details."""
     refused = F.col("status") != 200
@@ -113,9 +123,7 @@ def field_profile(parsed: DataFrame) -> DataFrame:
     """
     kind = ["agency_id", "field", "json_type"]
     return (
-        parsed.select("agency_id", "station_id", "request_id", F.explode("records").alias("record"))
-        .select("*", F.explode("record").alias("field", "value"))
-        .withColumn("json_type", json_type(F.col("value")))
+        record_members(parsed)
         .groupBy(*kind, "station_id", "request_id")
         .agg(F.count("*").alias("records"))
         .groupBy(*kind, "station_id")

@@ -8,7 +8,7 @@ OBSERVATIONS_AS_OF = datetime(2025, 1, 19, 6)
 BRIEFING_DAY = OBSERVATIONS_AS_OF.date()
 TELEMETRY_AS_OF = datetime(2025, 1, 20)
 BACKFILL_START = datetime(2025, 1, 20, 2)
-BACKFILL_END = datetime(2025, 1, 20, 17)
+LAST_PULL = datetime(2025, 1, 20, 17)
 # Models learn from what came before this moment and are applied to the rest.
 CUTOFF = datetime(2025, 1, 12)
 UTC_OFFSET = timedelta(hours=-8)

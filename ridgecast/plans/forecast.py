@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgecast.catalogue import NUMERIC_RULES
 from ridgecast.jobs.newest_forecast import NewestForecast
 from ridgecast.operators.forecast import analysis, daily
 from ridgecast.operators.forecast.daily import DAILY_COLUMNS, DailyRules
@@ -50,7 +51,8 @@ def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each daily figure moved since the previous run that had it."""
     data = Dataset(spark, data_dir)
-    return analysis.run_changes(daily.daily_numbers(data["forecast_samples"], data.catalogue()))
+    figures = daily.filled_figures(data["forecast_samples"], data.catalogue().having(*NUMERIC_RULES))
+    return analysis.run_changes(figures.drop("value_text"))
 
 
 def precip_deaccumulation(spark: SparkSession, data_dir: str, layer: str = RUNNING_PRECIP) -> DataFrame:

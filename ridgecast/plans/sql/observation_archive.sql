@@ -1,9 +1,2 @@
--- uses: merged_rows
-SELECT station_number, station_name, date_text, time_text,
-    nullif(
-        COLUMNS(* EXCLUDE (ingest_seq, station_number, station_name, date_text, time_text, road_status, source_file)),
-        'NaN'::double
-    ),
-    road_status, source_file
-FROM merged_rows
-QUALIFY ingest_seq = min(ingest_seq) OVER (PARTITION BY station_number, date_text, time_text)
+-- uses: merged_rows AS raw_rows, archived_rows
+SELECT archived_rows.* EXCLUDE (ingest_seq), source_file FROM archived_rows JOIN merged_rows USING (ingest_seq)

@@ -1,4 +1,2 @@
--- uses: merged_rows AS raw_rows, latest_conditions
-SELECT station, tmax, tpres, tmin, hn24swe, NULL::double AS hn24, NULL::double AS rain24, hs, hsdelta,
-    NULL::double AS ws, NULL::double AS wd, NULL::double AS std
-FROM latest_conditions
+-- uses: merged_rows AS raw_rows, summary_sheet
+SELECT * FROM summary_sheet

@@ -4,7 +4,7 @@ WITH last_lines AS (
     WHERE name <> ''
     QUALIFY line_no = max(line_no) OVER (PARTITION BY name)
 )
-SELECT name AS station, if(isnan(x), NULL, x) AS x, if(isnan(y), NULL, y) AS y,
+SELECT name AS station, nullif(x::varchar, 'nan')::double AS x, nullif(y::varchar, 'nan')::double AS y,
     nullif(wind_in, '') AS wind_in, nullif(wind_out, '') AS wind_out, usable,
     if(usable, x - 0.25, NULL) AS min_x, if(usable, y - 0.25, NULL) AS min_y,
     if(usable, x + 0.25, NULL) AS max_x, if(usable, y + 0.25, NULL) AS max_y

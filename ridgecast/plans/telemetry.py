@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgecast.jobs.telemetry import TelemetryReadings, download
 from ridgecast.operators import telemetry
 from ridgecast.operators.telemetry import LOOK_BACK, parse_replies
-from ridgecast.plans.defaults import BACKFILL_END, BACKFILL_START, TELEMETRY_AS_OF
+from ridgecast.plans.defaults import BACKFILL_START, LAST_PULL, TELEMETRY_AS_OF
 from ridgecast.sources.dataset import Dataset
 from ridgecast.sources.replay import cut_into_waves
 from ridgecast.sources.telemetry_service import RecordedTelemetryService
@@ -48,7 +48,7 @@ def telemetry_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> Data
 
 
 def telemetry_backfill_plan(
-    spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = BACKFILL_END
+    spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = LAST_PULL
 ) -> DataFrame:
     """The extra pulls that would recover the periods which no successful pull covered."""
     data = Dataset(spark, data_dir)

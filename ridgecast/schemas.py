@@ -44,7 +44,7 @@ SERIES_KEY = ["run_date", "station", "layer"]
 REQUEST_KEY = [*SERIES_KEY, "valid_time"]
 RECORD_KEY = ["station_id", "sensor", "record_time"]
 
-_OBSERVATION_FIELDS = ", ".join(
+OBSERVATION_FIELDS = ", ".join(
     f"{name} {'string' if name in TEXT_COLUMNS else 'double'}" for name in OBSERVATION_COLUMNS
 )
 REQUEST_FIELDS = "run_date date, station string, layer string, valid_time timestamp_ntz"
@@ -58,7 +58,7 @@ TABLE_SCHEMAS = {
         "sent_at timestamp_ntz, seconds double, status int, body binary, error string"
     ),
     "forecast_samples": f"sample_id bigint, {REQUEST_FIELDS}, value double",
-    "observations": f"ingest_seq bigint, received_at timestamp_ntz, {_OBSERVATION_FIELDS}",
+    "observations": f"ingest_seq bigint, received_at timestamp_ntz, {OBSERVATION_FIELDS}",
     "observation_files": "file_path string, modified_at timestamp_ntz, content string",
     "station_meta": (
         "station_number string, name string, "

@@ -24,8 +24,8 @@ class MapService(Protocol):
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
         """The layer listings for a run: ``doc_id``, ``run_date`` and ``body``."""
 
-    def send(self, requests: DataFrame, max_attempt: int) -> DataFrame:
-        """Make attempt number ``attempt``, at most ``max_attempt``, of each request, and add its outcome."""
+    def send(self, requests: DataFrame, attempts: range) -> DataFrame:
+        """Make each request's attempt number ``attempt``, which lies in ``attempts``, and add its outcome."""
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class LiveMapService:
             F.when(succeeded(), F.col("body").cast("string")).alias("body"),
         )
 
-    def send(self, requests: DataFrame, max_attempt: int) -> DataFrame:
+    def send(self, requests: DataFrame, attempts: range) -> DataFrame:
         return self.client.get(requests, self._address(F.col("query")))
 
     def _address(self, query: Column) -> Column:
@@ -59,8 +59,10 @@ class RecordedMapService:
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
         return self.documents.where(F.col("run_date") == run_date)
 
-    def send(self, requests: DataFrame, max_attempt: int) -> DataFrame:
-        recorded = top_rows(self.responses, REQUEST_KEY, ["response_id"], max_attempt)
+    def send(self, requests: DataFrame, attempts: range) -> DataFrame:
+        # Retries are few, so for them it pays to narrow the recording down before numbering it.
+        asked_for = self.responses if 1 in attempts else self.responses.join(requests, REQUEST_KEY, "left_semi")
+        recorded = top_rows(asked_for, REQUEST_KEY, ["response_id"], attempts[-1])
         outcomes = recorded.select(*REQUEST_KEY, F.col("place").alias("attempt"), *OUTCOME_COLUMNS)
         error = F.when(F.col("sent_at").isNull(), "no recorded reply").otherwise(F.col("error"))
         return requests.join(outcomes, [*REQUEST_KEY, "attempt"], "left").withColumn("error", error)

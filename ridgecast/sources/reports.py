@@ -33,7 +33,8 @@ def write_reports(lines: DataFrame, folder: str, width: int) -> None:
     body = F.struct("position", F.concat(F.array("label"), "cells").alias("row"))
     rows = F.when(F.col("position") == 1, F.array(header, body)).otherwise(F.array(body))
     (
-        spread(lines.select(report_name(F.col("station")).alias("report"), F.inline(rows)), "report")
+        spread(lines, "station")
+        .select(report_name(F.col("station")).alias("report"), F.inline(rows))
         .sortWithinPartitions("report", "position")
         .select("report", *(F.col("row")[index] for index in range(width + 1)))
         .write.options(**CSV_DIALECT, partitionOverwriteMode="dynamic", lineSep="\n")

@@ -10,14 +10,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridgecast.sources.workspace import hadoop_path
 
+Parts = Collection[str] | None
+Reducer = Callable[[DataFrame], DataFrame]
+
 _PART = "part"
 _MAX_FOLDERS_PER_PART = 64
 
@@ -27,11 +32,18 @@ def by_day(time: Column | str) -> Column:
     return F.coalesce(F.to_date(time).cast("string"), F.lit("undated"))
 
 
-def by_hash(key: str, buckets: int = 8) -> Column:
+def by_hash(key: str, buckets: int) -> Column:
     """Divide a table that has no time axis by its key."""
     return F.pmod(F.xxhash64(key), buckets).cast("string")
 
 
+class Added(NamedTuple):
+    """The rows of an append as they were stored, and the parts into which they fell."""
+
+    rows: DataFrame
+    parts: list[str]
+
+
 @dataclass
 class _Manifest:
     version: int = 0
@@ -39,101 +51,90 @@ class _Manifest:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    def holds(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.batch_id
+
 
 class StoredTable:
     """A table at ``path``, divided into parts by ``by_day`` or ``by_hash``, or undivided.
 
-    The part must follow from the table's key. Changes take an optional ``batch_id``, which must rise from
-    call to call; a batch that the table already holds is skipped, so a stream can safely repeat its last one.
+    The part must follow from the table's key. With a ``schema`` the table reads as empty before its first load.
+    Changes take an optional ``batch_id``, which must rise from call to call; a batch that the table already
+    holds is skipped, so a stream can safely repeat its last one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, part: Column | None = None, schema: str | None = None):
         self.spark = spark
         self.path = path
         self._part = part
+        self._schema = schema
+        self._file_system, self._root = hadoop_path(spark, path)
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that does not exist yet."""
         return self._manifest().version
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Later changes don't affect the result."""
-        manifest = self._manifest()
-        if not manifest.version:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._read_parts(manifest, manifest.folders)
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The table as it stands, or only some of its parts. Later changes don't affect the result."""
+        return self._read(self._manifest(), parts)
 
-    def overlapping(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those parts into which ``rows`` fall; no other part is opened."""
-        manifest = self._manifest()
-        return self._read_parts(manifest, self._parts_of(rows)) if manifest.version else rows.limit(0)
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts into which the rows fall: one per calendar day or hash bucket, however many rows there are."""
+        return [""] if self._part is None else [row[0] for row in rows.select(self._part).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def overwrite(self, rows: DataFrame, parts: Parts = None, *, batch_id: int | None = None) -> DataFrame:
+        """Put ``rows`` in the place of the given parts, or of the whole table, and return them as stored."""
         manifest = self._manifest()
-        return self._commit(manifest, rows, replaced=manifest.folders)
+        if manifest.holds(batch_id):
+            return self._read(manifest, parts)
+        return self._commit(manifest, rows, manifest.folders if parts is None else parts, batch_id).rows
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows and return them as stored. Parts that have become many small pieces are rewritten."""
+    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> Added:
+        """Add rows. Parts that have become many small pieces are first rewritten as one."""
         manifest = self._manifest()
-        if batch_id is not None and batch_id <= manifest.batch_id:
-            return rows
-        scattered = [part for part, found in manifest.folders.items() if len(found) >= _MAX_FOLDERS_PER_PART]
-        if scattered:
-            self._commit(manifest, self._read_parts(manifest, scattered), replaced=scattered)
+        if manifest.holds(batch_id):
+            return Added(rows, self.parts_of(rows))
+        if scattered := [part for part, found in manifest.folders.items() if len(found) >= _MAX_FOLDERS_PER_PART]:
+            self._commit(manifest, self._read(manifest, scattered), replaced=scattered)
             manifest = self._manifest()
         return self._commit(manifest, rows, batch_id=batch_id)
 
-    def merge(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Fold ``rows`` into the table: ``reduce`` gets stored and new rows together and says what stays."""
-        self.rewrite(rows, lambda stored: reduce(rows if stored is None else stored.unionByName(rows)), batch_id)
+    def merge(self, rows: DataFrame, reduce: Reducer, parts: Parts = None, *, batch_id: int | None = None) -> DataFrame:
+        """Fold ``rows`` into their parts: ``reduce`` gets stored and new rows together and says what stays.
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
-        """Replace everything stored under ``keys`` with ``rows``; a key without a new row is withdrawn."""
+        Naming the ``parts`` saves a pass over the rows. It returns those parts as they are afterwards.
+        """
+        if not self.version:
+            return self.overwrite(reduce(rows), batch_id=batch_id)
+        parts = self.parts_of(rows) if parts is None else parts
+        return self.overwrite(reduce(self.read(parts).unionByName(rows)), parts, batch_id=batch_id)
 
-        def replace(stored: DataFrame | None) -> DataFrame:
-            return rows if stored is None else rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-
-        self.rewrite(keys, replace, batch_id)
-
-    def rewrite(
-        self, scope: DataFrame, update: Callable[[DataFrame | None], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the parts into which ``scope`` falls with ``update`` of their rows, or of None at first."""
-        manifest = self._manifest()
-        if batch_id is not None and batch_id <= manifest.batch_id:
-            return
-        parts = self._parts_of(scope) if manifest.version else []
-        stored = self._read_parts(manifest, parts) if manifest.version else None
-        self._commit(manifest, update(stored), replaced=parts, batch_id=batch_id)
+    def upsert(self, rows: DataFrame, keys: DataFrame, parts: Parts = None, *, batch_id: int | None = None) -> None:
+        """Replace everything stored under ``keys`` with ``rows``; a key without a new row is withdrawn."""
+        if self.version:
+            parts = self.parts_of(keys) if parts is None else parts
+            rows = rows.unionByName(self.read(parts).join(keys, keys.columns, "left_anti"))
+        self.overwrite(rows, parts, batch_id=batch_id)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for the owner's retention policy to clear."""
         used = {folder.split("/")[0] for found in self._manifest().folders.values() for folder in found}
         return [f"{self.path}/data/{name}" for name in self._names_in("data") if name not in used]
 
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        if self._part is None:
-            return [""]
-        # One row per calendar day or hash bucket, however many rows there are.
-        return [row[0] for row in rows.select(self._part).distinct().collect()]
-
-    def _read_parts(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
-        folders = [folder for part in parts for folder in manifest.folders.get(part, [])]
-        return self._read_folders(StructType.fromJson(manifest.schema), folders)
+    def _read(self, manifest: _Manifest, parts: Parts) -> DataFrame:
+        if not manifest.version and self._schema is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        schema = StructType.fromJson(manifest.schema) if manifest.version else self._schema
+        chosen = manifest.folders if parts is None else parts
+        return self._read_folders(schema, [folder for part in chosen for folder in manifest.folders.get(part, [])])
 
-    def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    def _read_folders(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _commit(
         self, old: _Manifest, rows: DataFrame, replaced: Collection[str] = (), batch_id: int | None = None
-    ) -> DataFrame:
+    ) -> Added:
         version = old.version + 1
         written = self._write(rows, f"{version:010d}-{uuid4().hex}")
         folders = {part: list(found) for part, found in old.folders.items() if part not in replaced}
@@ -141,7 +142,7 @@ class StoredTable:
             folders.setdefault(part, []).append(folder)
         last_batch = old.batch_id if batch_id is None else batch_id
         self._publish(_Manifest(version, last_batch, rows.schema.jsonValue(), folders))
-        return self._read_folders(rows.schema, written.values())
+        return Added(self._read_folders(rows.schema, written.values()), list(written))
 
     def _write(self, rows: DataFrame, load: str) -> dict[str, str]:
         if self._part is None:
@@ -154,29 +155,34 @@ class StoredTable:
         return {name.partition("=")[2]: f"{load}/{name}" for name in names}
 
     def _publish(self, manifest: _Manifest) -> None:
-        file_system, draft = hadoop_path(self.spark, f"{self.path}/manifests/{uuid4().hex}.draft")
-        _, final = hadoop_path(self.spark, f"{self.path}/manifests/{manifest.version:010d}.json")
-        stream = file_system.create(draft, False)
+        draft = self._root.suffix(f"/manifests/{uuid4().hex}.draft")
+        final = self._manifest_path(manifest.version)
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(asdict(manifest)).encode())
         finally:
             stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
+        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise RuntimeError(f"another writer has changed {self.path}; run this load again")
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._names_in("manifests") if name.endswith(".json")]
-        if not names:
+        # Versions have no gaps, so the newest is found in a few probes rather than by listing them all.
+        version, stride = 0, 1
+        while stride:
+            if self._file_system.exists(self._manifest_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if not version:
             return _Manifest()
-        file_system, newest = hadoop_path(self.spark, f"{self.path}/manifests/{max(names)}")
-        stream = file_system.open(newest)
+        stream = self._file_system.open(self._manifest_path(version))
         try:
             return _Manifest(**json.loads(stream.readAllBytes()))
         finally:
             stream.close()
 
+    def _manifest_path(self, version: int) -> JavaObject:
+        return self._root.suffix(f"/manifests/{version:010d}.json")
+
     def _names_in(self, folder: str) -> list[str]:
-        file_system, path = hadoop_path(self.spark, f"{self.path}/{folder}")
-        if not file_system.exists(path):
-            return []
-        return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._root.suffix(f"/{folder}"))]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions.times import from_epoch_micros
 from ridgecast.operators.observations.parsing import is_upload, parse_observations, require_columns, split_records
+from ridgecast.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADERS
+from ridgecast.sources.lists import CSV_DIALECT
 from ridgecast.sources.workspace import hadoop_path
 
 # Looking into subfolders keeps Spark from taking one named like "year=2024" for a partition.
@@ -67,3 +69,9 @@ class UploadFolder:
 
     def _modified_at(self) -> Column:
         return from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
+
+
+def write_uploads(observations: DataFrame, folder: str) -> None:
+    """Write observations to a new folder in the form of uploads, so that ``UploadFolder`` can read them again."""
+    headed = observations.select(OBSERVATION_COLUMNS).toDF(*OBSERVATION_HEADERS.values())
+    headed.write.options(**CSV_DIALECT).csv(folder, header=True)

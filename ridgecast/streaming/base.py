@@ -18,6 +18,9 @@ class StreamingJob(ABC):
     touches. The tables skip a batch that they already hold, so a restart neither loses nor repeats anything.
     """
 
+    # Tables with one entry per station are divided into this many parts. More suit batches that touch few.
+    buckets = 8
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -34,5 +37,5 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result over all batches so far."""
 
-    def _table(self, name: str, part: Column | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", part)
+    def _table(self, name: str, part: Column | None = None, schema: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", part, schema)

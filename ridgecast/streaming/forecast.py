@@ -21,7 +21,7 @@ from ridgecast.operators.observations.cleaning import first_copies, named_rows
 from ridgecast.operators.verification import MOMENT_KEY, observed_values
 from ridgecast.schemas import OBSERVATION_KEY, REQUEST_KEY, SERIES_KEY
 from ridgecast.sources.stored_table import by_day, by_hash
-from ridgecast.sources.workspace import cached
+from ridgecast.sources.workspace import cached, materialise
 from ridgecast.streaming.base import StreamingJob
 
 
@@ -41,21 +41,19 @@ class DailyForecastStream(StreamingJob):
         self._stations = stations
         self._rules = rules
         self._samples = self._table("samples", by_day("run_date"))
-        self._forecast = self._table("forecast", by_hash("station"))
+        self._forecast = self._table("forecast", by_hash("station", self.buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("station").agg(F.max("run_date").alias("run_date"))) as newest:
+        newest = materialise(batch.groupBy("station").agg(F.max("run_date").alias("run_date")), "newest-runs")
 
-            def of_newest_runs(samples: DataFrame) -> DataFrame:
-                return lookup(samples, newest, newest.columns, spread_by="sample_id")
+        def of_newest_runs(samples: DataFrame) -> DataFrame:
+            return lookup(samples, newest, newest.columns, spread_by="sample_id")
 
-            self._samples.append(of_newest_runs(reportable_samples(batch, self._catalogue, self._rules)), batch_id)
-            samples = last_stored(of_newest_runs(self._samples.overlapping(newest)))
-            daily = daily_values(samples, self._catalogue, self._stations, self._rules)
-            fresh = daily.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self._forecast.rewrite(
-                newest, lambda known: fresh if known is None else _newest_sheets(known.unionByName(fresh)), batch_id
-            )
+        added = self._samples.append(reportable_samples(of_newest_runs(batch), self._catalogue, self._rules), batch_id=batch_id)
+        samples = last_stored(of_newest_runs(self._samples.read(added.parts)))
+        daily = daily_values(samples, self._catalogue, self._stations, self._rules)
+        fresh = daily.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._forecast.merge(fresh, _newest_sheets, self._forecast.parts_of(newest), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._forecast.read().select("station", "layer", "stat", "day", "run_date", "value_num", "value_text")
@@ -94,9 +92,10 @@ class SeriesCompletionStream(StreamingJob):
         axes = run_axes(parse_listings(self._read_documents()), self._catalogue, run_dates(batch))
         outcomes = self._counted(batch.select(*REQUEST_KEY, "response_id", succeeded().alias("ok")))
         planned = on_time_axis(lookup(outcomes, self._usable, ["station"], spread_by="response_id"), axes)
-        touched = self._attempts.append(planned.drop("step"), batch_id).select(SERIES_KEY).distinct()
-        attempts = self._attempts.overlapping(touched).join(touched, SERIES_KEY, "left_semi")
-        self._series.upsert(self._progress(self._counted(attempts)), touched, batch_id)
+        added = self._attempts.append(planned.drop("step"), batch_id=batch_id)
+        touched = added.rows.select(SERIES_KEY).distinct()
+        attempts = self._attempts.read(added.parts).join(touched, SERIES_KEY, "left_semi")
+        self._series.upsert(self._progress(self._counted(attempts)), touched, added.parts, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._series.read()
@@ -175,16 +174,16 @@ class ForecastBustStream(StreamingJob):
         forecasts = last_stored(batch.where(is_forecast).select("sample_id", *REQUEST_KEY, "value"))
         measured = first_copies(named_rows(batch.where(~is_forecast), self._register, "temp"))
         moments = measured.withColumns({"station": F.col("name"), "valid_time": F.col("obs_time")})
-        added = self._evidence.append(forecasts.unionByName(moments, allowMissingColumns=True), batch_id)
+        added = self._evidence.append(forecasts.unionByName(moments, allowMissingColumns=True), batch_id=batch_id)
 
-        touched = added.select(MOMENT_KEY).distinct()
-        evidence = self._evidence.overlapping(touched).join(touched, MOMENT_KEY, "left_semi")
+        touched = added.rows.select(MOMENT_KEY).distinct()
+        evidence = self._evidence.read(added.parts).join(touched, MOMENT_KEY, "left_semi")
         pairs = current_samples(evidence.where(is_forecast).select(forecasts.columns)).join(
             observed_values(evidence.where(~is_forecast).select(measured.columns), "temp"), MOMENT_KEY
         )
         error = F.round(F.col("value") - F.col("observed"), 6)
         errors = pairs.select(*STEP_KEY, F.col("value").alias("forecast"), "observed", error.alias("error"))
-        self._alerts.upsert(errors.where(F.abs("error") > self._threshold), touched, batch_id)
+        self._alerts.upsert(errors.where(F.abs("error") > self._threshold), touched, added.parts, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -34,15 +34,14 @@ class ConditionsStream(StreamingJob):
         super().__init__(spark, folder)
         self._register = register
         self._limits = limits
-        self._deciding = self._table("deciding_rows", by_hash("name"))
-        self._summary = self._table("summary", by_hash("station"))
+        self._deciding = self._table("deciding_rows", by_hash("name", self.buckets))
+        self._summary = self._table("summary", by_hash("station", self.buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(named_rows(batch, self._register, *SUMMARY_READINGS)) as named:
-            self._deciding.merge(named, deciding_rows, batch_id)
-            deciding = self._deciding.overlapping(named)
-        stations = deciding.select(F.col("name").alias("station"))
-        self._summary.rewrite(stations, lambda _: latest_conditions(deciding, self._limits), batch_id)
+            parts = self._deciding.parts_of(named)
+            deciding = self._deciding.merge(named, deciding_rows, parts, batch_id=batch_id)
+        self._summary.overwrite(latest_conditions(deciding, self._limits), parts, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._summary.read()

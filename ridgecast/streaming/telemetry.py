@@ -27,6 +27,7 @@ WINDOW_SLIDE = 30 * MINUTE
 
 _SENSOR_KEY = ["station_id", "sensor"]
 _WINDOW_KEY = [*_SENSOR_KEY, "window_start", "window_end"]
+_COUNTED_SCHEMA = "station_id string, sensor string, record_time timestamp_ntz, value double, batch_id bigint"
 
 
 class SensorWindowStream(StreamingJob):
@@ -46,16 +47,16 @@ class SensorWindowStream(StreamingJob):
         super().__init__(spark, folder)
         self._loggers = loggers
         self._window = F.window("record_time", duration_text(length), duration_text(slide))
-        self._counted = self._table("counted", by_day("record_time"))
+        self._counted = self._table("counted", by_day("record_time"), _COUNTED_SCHEMA)
         self._windows = self._table("windows", by_day("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.select(*RECORD_KEY, "value").dropna().where(is_finite(F.col("value")))
         readings = of_listed_loggers(usable.distinct(), self._loggers, "record_time").select(usable.columns)
-        tagged = readings.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         # A batch that is repeated after a stop must not mistake its own readings for old ones.
-        earlier = self._counted.overlapping(tagged).where(F.col("batch_id") < batch_id)
-        new = self._counted.append(tagged.join(earlier, usable.columns, "left_anti"), batch_id)
+        earlier = self._counted.read(self._counted.parts_of(usable)).where(F.col("batch_id") < batch_id)
+        unseen = readings.join(earlier, usable.columns, "left_anti")
+        new = self._counted.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id).rows
         single_readings = new.withColumn("window", self._window).select(
             *_SENSOR_KEY,
             F.col("window.start").alias("window_start"),
@@ -63,7 +64,7 @@ class SensorWindowStream(StreamingJob):
             F.lit(1).alias("readings"),
             *(F.col("value").alias(name) for name in ("value_min", "value_max", "value_sum")),
         )
-        self._windows.merge(single_readings, _add_up_windows, batch_id)
+        self._windows.merge(single_readings, _add_up_windows, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._windows.read().withColumn("value_mean", F.col("value_sum") / F.col("readings")).drop("value_sum")
@@ -84,13 +85,13 @@ class LatestValueStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, loggers: DataFrame):
         super().__init__(spark, folder)
         self._loggers = loggers
-        self._latest = self._table("latest", by_hash("station_id"))
+        self._latest = self._table("latest", by_hash("station_id", self.buckets))
         self.rejected = self._table("rejected")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_replies(of_listed_loggers(batch, self._loggers, "request_id"))
-        self.rejected.append(rejected_pulls(parsed), batch_id)
-        self._latest.merge(reply_records(parsed).dropna(), _last_two_records, batch_id)
+        self.rejected.append(rejected_pulls(parsed), batch_id=batch_id)
+        self._latest.merge(reply_records(parsed).dropna(), _last_two_records, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         has_previous = F.count("*") > 1
@@ -118,11 +119,11 @@ class ReportingSpellStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = 20 * MINUTE):
         super().__init__(spark, folder)
         self._max_silence = max_silence
-        self._spells = self._table("spells", by_hash("station_id"))
+        self._spells = self._table("spells", by_hash("station_id", self.buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slots = reporting_slots(batch, self._max_silence)
-        self._spells.merge(slots, lambda spells: join_spells(spells, self._max_silence), batch_id)
+        self._spells.merge(slots, lambda spells: join_spells(spells, self._max_silence), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._spells.read()

@@ -1,13 +1,82 @@
-"""Running plain SQL over a folder of tables, and comparing results."""
+"""Building small inputs, running plain SQL over a folder of tables, and comparing results."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgecast.schemas import TABLE_SCHEMAS
+from ridgecast.sources.stored_table import StoredTable
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+at = datetime.fromisoformat
+
+
+def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    """Rows, as tuples or as mappings that may leave columns out, for a schema or the name of a known table."""
+    fields = dict(field.split() for field in TABLE_SCHEMAS.get(schema, schema).split(", "))
+    named = [row if isinstance(row, Mapping) else dict(zip(fields, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields.items()}))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    table = arrow_table(schema, rows)
+    ddl = TABLE_SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(table if table.num_rows else [], ddl)
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, of the given columns or of all."""
+    names = list(columns) or rows.columns
+    return [tuple(row) for row in rows.select(names).orderBy(names).collect()]
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], schema: str, inputs: Iterable) -> list:
+    """A column function applied to each input, which is a value or a tuple of arguments."""
+    arguments = frame(spark, schema, [each if isinstance(each, tuple) else (each,) for each in inputs])
+    return [row[0] for row in arguments.select(function(*map(F.col, arguments.columns))).collect()]
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stop_before_publishing(table: str) -> AbstractContextManager:
+    """While it lasts, a job is interrupted when it has written a load of the named table but not published it."""
+    publish = StoredTable._publish
+
+    def interrupt(stored: StoredTable, manifest: object) -> None:
+        if stored.path.endswith(f"/{table}"):
+            raise InterruptedError
+        publish(stored, manifest)
+
+    return patch.object(StoredTable, "_publish", interrupt)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -1,7 +1,10 @@
-"""Splitting CSV lines and reading JSON values, for text that may be damaged."""
+"""Splitting CSV lines and reading JSON values, both of which may be damaged, and writing URL queries."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from urllib.parse import quote_plus
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +58,9 @@ def json_string(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """The variant as a double if it is a JSON number; the string "3.5" is not."""
     return F.when(json_type(value) == "number", value.try_cast("double"))
+
+
+def query_string(parameters: Mapping[str, Column]) -> Column:
+    """The parameters as the URL-encoded query of a request."""
+    pairs = (F.concat(F.lit(f"{quote_plus(name)}="), F.url_encode(value)) for name, value in parameters.items())
+    return F.concat_ws("&", *pairs)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.operators.forecast.replies import succeeded
-from ridgecast.operators.forecast.requests import remaining_requests
+from ridgecast.operators.forecast.requests import REQUEST_COLUMNS, remaining_requests
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.http import OUTCOME_COLUMNS
 from ridgecast.sources.map_service import MapService
@@ -51,7 +51,7 @@ def fetch(work: DataFrame, service: MapService, replies: StoredTable, policy: Re
     A failure is a row like any other and never ends the fetch.
     """
     attempt = policy.attempts - F.col("attempts_left") + 1
-    pending = work.select(*REQUEST_KEY, "query", attempt.alias("attempt"))
+    pending = work.select(*REQUEST_COLUMNS, attempt.alias("attempt"))
     for wave in _waves(pending, policy.wave_size):
         _settle(wave, service, replies, policy)
 
@@ -66,13 +66,11 @@ def _waves(pending: DataFrame, size: int | None) -> list[DataFrame]:
 
 
 def _settle(pending: DataFrame, service: MapService, replies: StoredTable, policy: RetryPolicy) -> None:
-    # Only a failed attempt keeps its query, which is what a retry needs.
-    query = F.when(~succeeded(), F.col("query")).alias("query")
     for lowest_attempt in range(1, policy.attempts + 1):
         outcomes = service.send(pending, range(lowest_attempt, policy.attempts + 1))
-        stored = replies.append(outcomes.select(*REQUEST_KEY, "attempt", query, *OUTCOME_COLUMNS)).rows
-        failed = stored.where(F.col("query").isNotNull() & (F.col("attempt") < policy.attempts))
-        pending = failed.select(*REQUEST_KEY, "query", (F.col("attempt") + 1).alias("attempt"))
+        stored = replies.append(outcomes.select(*REQUEST_COLUMNS, "attempt", *OUTCOME_COLUMNS)).rows
+        failed = stored.where(~succeeded() & (F.col("attempt") < policy.attempts))
+        pending = failed.select(*REQUEST_COLUMNS, (F.col("attempt") + 1).alias("attempt"))
         if lowest_attempt == policy.attempts or pending.isEmpty():
             return
         log.info("some requests failed; trying them again in %g s", policy.pause_seconds)

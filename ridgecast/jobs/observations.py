@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import nan_to_null
 from ridgecast.functions.times import parse_obs_date
-from ridgecast.operators.keyed import top_rows
-from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, clean_observations
+from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, clean_observations, first_copies
 from ridgecast.operators.observations.climate import wind_polar_points
 from ridgecast.operators.observations.conditions import summary_sheet
 from ridgecast.operators.observations.parsing import parse_observations, require_columns, split_records
 from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_FIELDS, OBSERVATION_KEY
 from ridgecast.sources.stored_table import StoredTable, by_day
 from ridgecast.sources.uploads import UploadFolder, write_uploads
-from ridgecast.sources.workspace import cached
 
 _ORDER_TYPE = "struct<load int, arrived_at timestamp_ntz, file_path string, row_no bigint>"
 _SCHEMA = f"{OBSERVATION_FIELDS}, ingest_seq {_ORDER_TYPE}"
@@ -56,12 +54,11 @@ class ObservationArchive:
         }
         self._add(observations.withColumns(absent).withColumns(typed), None, None, F.col("ingest_seq"))
 
-    def merge_lines(self, lines: DataFrame, by_arrival: bool = False) -> None:
-        """Add the new observations among the lines of uploads; files count by name, or by arrival first."""
-        with cached(split_records(lines)) as records:
-            arrived_at = F.col("modified_at") if by_arrival else None
-            self._add(parse_observations(records), arrived_at, F.col("file_path"), F.col("row_no"))
-            self._consumed.append(records.where("row_no = 0").select("file_path", "modified_at"))
+    def merge(self, records: DataFrame, by_arrival: bool = False) -> None:
+        """Add the new observations among ``split_records``; files count by name, or by arrival first."""
+        arrived_at = F.col("modified_at") if by_arrival else None
+        self._add(parse_observations(records), arrived_at, F.col("file_path"), F.col("row_no"))
+        self._consumed.append(records.select("file_path", "modified_at").distinct())
 
     def export_csv(self, folder: str) -> None:
         """Write the archive, in input order, to a new folder of CSV files with the headers of an upload."""
@@ -69,14 +66,13 @@ class ObservationArchive:
 
     def _add(self, rows: DataFrame, arrived_at: Column | None, file_path: Column | None, row_no: Column) -> None:
         order = F.struct(F.lit(self._rows.version + 1), F.lit(arrived_at), F.lit(file_path), row_no).cast(_ORDER_TYPE)
-        ordered = rows.select(*OBSERVATION_COLUMNS, order.alias("ingest_seq"))
-        # As one struct the key matches even where its parts are null.
-        key = F.struct(*OBSERVATION_KEY).alias("key")
-        new = top_rows(ordered.select("*", key), ["key"], ["ingest_seq"], 1)
+        new = first_copies(rows.select(*OBSERVATION_COLUMNS, order.alias("ingest_seq")))
         if self.exists:
-            same_days = self._rows.read(self._rows.parts_of(rows))
-            new = new.join(same_days.select(key), "key", "left_anti")
-        self._rows.append(new.select(ordered.columns))
+            # As one struct the key matches even where its parts are null.
+            key = F.struct(*OBSERVATION_KEY)
+            known = self._rows.read(self._rows.parts_of(rows)).select(key.alias("known_key"))
+            new = new.join(known, key == F.col("known_key"), "left_anti")
+        self._rows.append(new)
 
 
 @dataclass(frozen=True)
@@ -94,13 +90,13 @@ def archive_uploads(uploads: UploadFolder, archive_path: str, history: DataFrame
     error if an observation column is in neither the archive nor any upload.
     """
     archive = ObservationArchive(uploads.spark, archive_path)
-    lines = uploads.lines()
+    records = split_records(uploads.lines())
     if not archive.exists:
         known = [] if history is None else history.columns
-        require_columns(lines, (name for name in OBSERVATION_COLUMNS if name not in known))
+        require_columns(records, [name for name in OBSERVATION_COLUMNS if name not in known])
         if history is not None:
             archive.import_history(history)
-    archive.merge_lines(lines)
+    archive.merge(records)
     return archive
 
 

@@ -12,41 +12,44 @@ from ridgecast.functions.numbers import exact_difference, is_finite
 from ridgecast.functions.times import DAY
 from ridgecast.functions.wind import axis_label, is_inflow, wind_class
 from ridgecast.operators.forecast.daily import DailyRules
-from ridgecast.operators.forecast.requests import on_time_axis
+from ridgecast.operators.forecast.requests import on_time_axis, step_time
 from ridgecast.operators.forecast.samples import STEP_KEY, current_samples, last_stored, side_by_side
 from ridgecast.operators.keyed import top_rows
 from ridgecast.operators.timeline import Trailing, with_earlier_max
 from ridgecast.schemas import SERIES_KEY
 
 _STATION_RUN = ["run_date", "station"]
+# Time steps per bit mask; it leaves room in a long to add one.
+_WORD = 62
 
 
 def sample_completeness(stored: DataFrame, series: DataFrame, axes: DataFrame) -> DataFrame:
     """Per planned series, how many time steps are filled, blank or missing, and where its first hole is.
 
-    Samples are matched to steps by arithmetic, so the plan is never expanded. The steps collected for a
-    series are at most those that the service advertised.
+    Samples are matched to steps by arithmetic and noted as bits, so the plan is never expanded step by step.
     """
+    step_bit = F.expr(f"shiftleft(1L, int(step % {_WORD}))")
     found = (
         on_time_axis(last_stored(stored), axes)
+        .groupBy(*SERIES_KEY, (F.col("step") - F.col("step") % _WORD).alias("first_step"))
+        .agg(F.count("*").alias("stored"), F.bit_or(F.when(is_finite(F.col("value")), step_bit)).alias("bits"))
+    )
+    # Adding one flips the lowest clear bit and all set bits below it.
+    hole = F.col("first_step") + F.bit_count(F.col("bits").bitwiseXOR(F.col("bits") + 1)) - 1
+    is_hole = hole < F.least(F.col("first_step") + _WORD, "steps")
+    return (
+        series.withColumn("first_step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1, F.lit(_WORD))))
+        .join(found, [*SERIES_KEY, "first_step"], "left")
+        .fillna(0, ["stored", "bits"])
         .groupBy(SERIES_KEY)
         .agg(
-            F.count("*").alias("stored"),
-            F.collect_list(F.when(is_finite(F.col("value")), F.col("step"))).alias("filled_steps"),
+            F.max("steps").alias("expected"),
+            F.sum(F.bit_count("bits")).alias("filled"),
+            F.sum(F.col("stored") - F.bit_count("bits")).alias("blank"),
+            (F.max("steps") - F.sum("stored")).alias("missing"),
+            F.min(F.when(is_hole, step_time(hole))).alias("first_hole"),
         )
     )
-    present = F.coalesce("stored", F.lit(0))
-    filled_steps = F.coalesce("filled_steps", F.array())
-    filled = F.size(filled_steps).cast("bigint")
-    hole = F.array_min(F.array_except(F.sequence(F.lit(0), F.col("steps") - 1), filled_steps))
-    return series.join(found, SERIES_KEY, "left").select(
-        *SERIES_KEY,
-        F.col("steps").alias("expected"),
-        filled.alias("filled"),
-        (present - filled).alias("blank"),
-        (F.col("steps") - present).alias("missing"),
-        F.timestamp_add("MINUTE", hole * F.col("step_minutes"), "start_time").alias("first_hole"),
-    )
 
 
 def run_changes(figures: DataFrame) -> DataFrame:

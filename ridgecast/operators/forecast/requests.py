@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.catalogue import Catalogue
+from ridgecast.functions.text import query_string
 from ridgecast.functions.times import MINUTE, iso_text, minutes_between
 from ridgecast.operators.forecast.daily import DailyRules, report_day
 from ridgecast.operators.forecast.listings import with_runs_and_layers
@@ -18,6 +19,8 @@ from ridgecast.operators.forecast.stations import BOX_COLUMNS
 from ridgecast.operators.keyed import lookup, spread
 from ridgecast.schemas import REQUEST_KEY, SERIES_KEY
 
+REQUEST_COLUMNS = [*REQUEST_KEY, *BOX_COLUMNS]
+
 # What every point request says: the centre pixel of a small map around the station, as plain text.
 POINT_QUERY = {
     "SERVICE": "WMS",
@@ -37,42 +40,43 @@ POINT_QUERY = {
 
 def plan_series(stations: DataFrame, axes: DataFrame, catalogue: Catalogue, run_dates: Sequence[date]) -> DataFrame:
     """One row per run, usable station and layer with a time axis, carrying the box and that axis."""
-    usable = spread(stations.where("usable").select("station", *BOX_COLUMNS), "station")
+    # Not by station alone: Spark would reuse the list's own partitioning, which it has packed into few tasks.
+    usable = spread(stations.where("usable").select("station", *BOX_COLUMNS), "station", "min_x")
     wanted = with_runs_and_layers(usable, catalogue, run_dates)
     return lookup(wanted, _valid_axes(axes), ["run_date", "layer"], spread_by="station")
 
 
 def plan_requests(series: DataFrame) -> DataFrame:
-    """One row per time step of each planned series, with the URL-encoded ``query`` that fetches it."""
-    layer = F.url_encode("layer")
+    """One row per time step of each planned series, with the station's box."""
+    steps = series.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+    return steps.withColumn("valid_time", step_time(F.col("step"))).select(REQUEST_COLUMNS)
+
+
+def step_time(step: Column) -> Column:
+    """The time of a step, counted from 0, on the row's time axis."""
+    return F.col("start_time") + F.lit(MINUTE) * (step * F.col("step_minutes"))
+
+
+def time_text() -> Column:
+    """A request's time as the service wants it, like 2025-01-20T03:00:00Z."""
+    return F.concat(iso_text(F.col("valid_time")), F.lit("Z"))
+
+
+def point_query() -> Column:
+    """The URL-encoded query of a request. It is long, so it is built last and never shuffled."""
     # WMS 1.3.0 wants the latitude first in EPSG:4326.
-    corners = [F.col(name).cast("string") for name in ("min_y", "min_x", "max_y", "max_x")]
-    parameters = {"LAYERS": layer, "QUERY_LAYERS": layer, "BBOX": F.url_encode(F.concat_ws(",", *corners))}
-    stem = F.concat_ws(
-        "&",
-        F.lit(urlencode(POINT_QUERY)),
-        *(F.concat(F.lit(f"{name}="), value) for name, value in parameters.items()),
-    )
-    valid_time = F.col("start_time") + F.lit(MINUTE) * (F.col("step") * F.col("step_minutes"))
-    return (
-        series.withColumn("stem", stem)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
-        .withColumn("valid_time", valid_time)
-        .withColumn("time_text", F.concat(iso_text(F.col("valid_time")), F.lit("Z")))
-        .withColumn("query", F.concat("stem", F.lit("&TIME="), F.url_encode("time_text")))
-        .select(*REQUEST_KEY, "time_text", *BOX_COLUMNS, "query")
-    )
+    box = F.concat_ws(",", *(F.col(name).cast("string") for name in ("min_y", "min_x", "max_y", "max_x")))
+    own = {"LAYERS": F.col("layer"), "QUERY_LAYERS": F.col("layer"), "BBOX": box, "TIME": time_text()}
+    return F.concat(F.lit(urlencode(POINT_QUERY) + "&"), query_string(own))
 
 
 def on_time_axis(rows: DataFrame, axes: DataFrame) -> DataFrame:
     """The rows whose ``valid_time`` is a step of their run and layer, with its number and the axis' length."""
     minutes = minutes_between(F.col("start_time"), F.col("valid_time"))
-    whole_minutes = F.col("start_time") + F.lit(MINUTE) * minutes == F.col("valid_time")
     return (
-        lookup(rows, _valid_axes(axes), ["run_date", "layer"], spread_by="valid_time")
-        .withColumn("step", F.floor(minutes / F.col("step_minutes")))
-        .where(whole_minutes & (minutes % F.col("step_minutes") == 0))
-        .where(F.col("step").between(0, F.col("steps") - 1))
+        lookup(rows, _valid_axes(axes), ["run_date", "layer"], spread_by="station")
+        .withColumn("step", (minutes / F.col("step_minutes")).cast("bigint"))
+        .where(F.col("step").between(0, F.col("steps") - 1) & (step_time(F.col("step")) == F.col("valid_time")))
         .select(*rows.columns, "step", "steps")
     )
 

@@ -8,22 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 32
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key the whole row with the lowest ``order``, which must be unique. Nulls in a key are equal."""
-    return _keep(rows, key, order, F.min, F.min_by)
+    return _keep(rows, key, order, F.asc, F.min_by)
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key the whole row with the highest ``order``, which must be unique. Nulls in a key are equal."""
-    return _keep(rows, key, order, F.max, F.max_by)
+    return _keep(rows, key, order, F.desc, F.max_by)
 
 
-def _keep(rows: DataFrame, key: Sequence[str], order: str, extreme: Callable, value_at: Callable) -> DataFrame:
-    # One aggregate per column: copies collapse before the shuffle, and unused columns are never read.
-    others = [value_at(name, order).alias(name) for name in rows.columns if name not in (*key, order)]
-    return rows.groupBy(*key).agg(extreme(order).alias(order), *others).select(rows.columns)
+def _keep(rows: DataFrame, key: Sequence[str], order: str, direction: Callable, value_at: Callable) -> DataFrame:
+    """Either way copies collapse before the shuffle, and columns that nothing uses later are never read."""
+    others = {name: kind for name, kind in rows.dtypes if name not in key}
+    if all(kind in _FIXED_WIDTH for kind in others.values()):
+        return rows.groupBy(*key).agg(*(value_at(name, order).alias(name) for name in others)).select(rows.columns)
+    # Text cannot be aggregated in a hash table, so it is sorted. A hash ahead of the key settles most comparisons.
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    return top_rows(hashed, ["key_hash", *key], [direction(order)], 1).drop("key_hash", "place")
 
 
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -82,7 +82,7 @@ def neighbour_outliers(
     others = rows.select("cell", "obs_time", F.struct("name", "x", "y", "temp").alias("other"))
     is_neighbour = (F.col("other.name") != F.col("name")) & grid.reaches(F.col("other.x"), F.col("other.y"))
     return (
-        suspects.join(others, ["cell", "obs_time"])
+        suspects.join(others.hint("merge"), ["cell", "obs_time"])
         .where(is_neighbour)
         .groupBy("station_number", "obs_time", "temp")
         .agg(F.count("*").alias("neighbours"), F.median("other.temp").alias("neighbour_temp"))
@@ -111,13 +111,13 @@ def _suspects(rows: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
     )
     in_own_cell = F.col("other.cell") == F.col("cell")
     bounds = (
-        counts.join(nearby, ["cell", "obs_time"])
+        nearby.join(counts.hint("shuffle_hash"), ["cell", "obs_time"])
         .groupBy("cell", "obs_time", "band")
         .agg(
             F.sum(F.when(~is_close, F.col("other.count"))).alias("most_beyond"),
             F.sum(F.when(is_close & in_own_cell, F.col("other.count")).otherwise(0)).alias("close_in_cell"),
         )
     )
-    return banded.join(bounds, ["cell", "obs_time", "band"]).where(
+    return banded.join(bounds.hint("shuffle_hash"), ["cell", "obs_time", "band"]).where(
         F.col("most_beyond") >= F.col("close_in_cell") - F.col("namesakes")
     )

@@ -7,20 +7,20 @@ is still split among tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import parse_decimal
 from ridgecast.functions.text import split_cells
-from ridgecast.operators.keyed import spread
-from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_HEADERS, OBSERVATION_KEY
+from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_HEADERS, OBSERVATION_KEY, TEXT_COLUMNS
+from ridgecast.sources.workspace import materialise
 
 MISSING_CELLS = ["", "NA", "NaN"]
 
 _HEADERS = list(OBSERVATION_HEADERS.values())
-_BLOCK_KEY = ["file_path", "modified_at", "block"]
+_BLOCK_KEY = ["file_path", "block"]
 _LINES_PER_BLOCK = 50_000
 
 
@@ -46,64 +46,57 @@ def split_lines(files: DataFrame) -> DataFrame:
 def split_records(lines: DataFrame) -> DataFrame:
     """The ``cells`` of every line that is not empty, numbered per file in ``row_no`` with the header as 0.
 
-    ``lines`` come straight from a scan: in order within each ``block`` of a file. ``positions`` says where
-    each observation column stands in that file, -1 if nowhere.
+    ``lines`` come straight from a scan: in order within each ``block`` of a file. They are stored once, which
+    fixes that order and spares later steps the many small files. ``positions`` says where each observation
+    column stands in the line's file, -1 if nowhere.
     """
-    filled = spread(_filled_lines(lines), *_BLOCK_KEY)
+    text = F.col("line")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    filled = lines.where(~text.isin("", "\r")).withColumns({"line": bare, "place": F.monotonically_increasing_id()})
+    stored = materialise(filled, "upload-lines")
+
     in_file = Window.partitionBy("file_path").orderBy("block")
+    first_row = F.sum("lines").over(in_file) - F.col("lines")
     blocks = (
-        filled.groupBy(_BLOCK_KEY)
-        .agg(F.count("*").alias("lines"), F.min_by("line", "place").alias("first_line"))
-        .withColumn("first_row", F.sum("lines").over(in_file) - F.col("lines"))
-        .withColumn("header", split_cells(F.first("first_line").over(in_file)))
-        .select(*_BLOCK_KEY, "first_row", _positions(F.col("header")).alias("positions"))
-    )
-    return (
-        filled.withColumn("in_block", F.row_number().over(Window.partitionBy(_BLOCK_KEY).orderBy("place")) - 1)
-        .join(blocks, _BLOCK_KEY)
-        .select(
-            "file_path",
-            "modified_at",
-            (F.col("first_row") + F.col("in_block")).alias("row_no"),
-            "positions",
-            split_cells(F.col("line")).alias("cells"),
-        )
+        stored.groupBy(_BLOCK_KEY)
+        .agg(F.count("*").alias("lines"), F.min("place").alias("start"), F.min_by("line", "place").alias("first"))
+        .withColumns({"shift": first_row - F.col("start"), "header": split_cells(F.first("first").over(in_file))})
+        .select(*_BLOCK_KEY, "shift", _positions(F.col("header")).alias("positions"))
     )
-
-
-def _filled_lines(lines: DataFrame) -> DataFrame:
-    filled = lines.where(~F.col("line").isin("", "\r"))
-    line = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
-    return filled.withColumns({"line": line, "place": F.monotonically_increasing_id()})
+    numbered = stored.join(materialise(blocks, "upload-blocks"), _BLOCK_KEY)
+    row_no = (F.col("place") + F.col("shift")).alias("row_no")
+    return numbered.select("file_path", "modified_at", row_no, "positions", split_cells(text).alias("cells"))
 
 
 def _positions(header: Column) -> Column:
     return F.array(*(F.array_position(header, name) - 1 for name in _HEADERS)).cast("array<int>")
 
 
-def _with_known_cells(records: DataFrame) -> DataFrame:
-    """Add ``known``: the cells in the order of the observation columns, null where a value is missing."""
-    cells = F.transform("positions", lambda position: F.get("cells", position))
-    return records.withColumn("known", F.transform(cells, lambda cell: F.when(~cell.isin(MISSING_CELLS), cell)))
+def _cell(column: str) -> Column:
+    return F.get("cells", F.get("positions", OBSERVATION_COLUMNS.index(column)))
+
+
+def _unless_missing(cell: Column) -> Column:
+    return F.when(~cell.isin(MISSING_CELLS), cell)
 
 
 def parse_observations(records: DataFrame) -> DataFrame:
     """The typed observation columns of each data line. A cell that is no number gives null, not an error."""
-    cells = {name: F.col("known")[index] for index, name in enumerate(OBSERVATION_COLUMNS)}
-    typed = ((parse_decimal(cell) if name in NUMERIC_COLUMNS else cell).alias(name) for name, cell in cells.items())
-    return _with_known_cells(records.where("row_no > 0")).select("file_path", "modified_at", "row_no", *typed)
+    # One loop over the numbers runs twice as fast as 23 copies of the same generated code.
+    numbers = F.transform(F.array(*map(_cell, NUMERIC_COLUMNS)), parse_decimal)
+    typed = {name: F.get("numbers", index) for index, name in enumerate(NUMERIC_COLUMNS)}
+    typed |= {name: _unless_missing(_cell(name)) for name in TEXT_COLUMNS}
+    parsed = records.where("row_no > 0").withColumn("numbers", numbers).withColumns(typed)
+    return parsed.select("file_path", "modified_at", "row_no", *OBSERVATION_COLUMNS)
 
 
-def require_columns(lines: DataFrame, columns: Iterable[str] = OBSERVATION_COLUMNS) -> None:
+def require_columns(records: DataFrame, columns: Collection[str] = OBSERVATION_COLUMNS) -> None:
     """Raise ``MissingColumnsError`` if there are uploads, yet one of the columns is in none of them."""
-    wanted = list(columns)
-    if not wanted:
+    if not columns:
         return
-    first_line = F.min_by("line", F.struct("block", "place"))
-    headers = _filled_lines(lines).groupBy("file_path").agg(split_cells(first_line).alias("header"))
-    known = headers.select(F.explode_outer(F.array_intersect("header", F.lit(_HEADERS))))
+    known = records.where("row_no = 0").select(F.explode_outer(F.array_intersect("cells", F.lit(_HEADERS))))
     seen = {row[0] for row in known.distinct().collect()}
-    missing = [OBSERVATION_HEADERS[name] for name in wanted if OBSERVATION_HEADERS[name] not in seen]
+    missing = [OBSERVATION_HEADERS[name] for name in columns if OBSERVATION_HEADERS[name] not in seen]
     if seen and missing:
         raise MissingColumnsError(f"no input has the columns {', '.join(missing)}")
 
@@ -134,16 +127,16 @@ def audit_files(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def _count_lines(records: DataFrame) -> DataFrame:
     """Per file its header and its counts. Lines are grouped by width; those not with the header are ragged."""
-    numbers = F.array(*(F.col("known")[OBSERVATION_COLUMNS.index(name)] for name in NUMERIC_COLUMNS))
-    unreadable = F.size(F.filter(numbers, lambda cell: cell.isNotNull() & parse_decimal(cell).isNull()))
+    present = F.array_compact(F.transform(F.array(*map(_cell, NUMERIC_COLUMNS)), _unless_missing))
+    unreadable = F.size(F.filter(present, lambda cell: parse_decimal(cell).isNull()))
     is_header = F.col("row_no") == 0
     return (
-        _with_known_cells(records)
+        records.withColumn("unreadable", unreadable)
         .groupBy("file_path", F.size("cells"))
         .agg(
             F.max(F.when(is_header, F.col("cells"))).alias("header"),
             F.count_if(~is_header).alias("rows"),
-            F.sum(F.when(is_header, 0).otherwise(unreadable)).alias("bad_numbers"),
+            F.sum(F.when(is_header, 0).otherwise(F.col("unreadable"))).alias("bad_numbers"),
         )
         .groupBy("file_path")
         .agg(

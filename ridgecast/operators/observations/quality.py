@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ridgecast.functions.aggregates import names_where
 from ridgecast.functions.numbers import is_finite, nan_to_null
 from ridgecast.functions.times import DAY, parse_obs_time, timestamp
+from ridgecast.operators.keyed import lookup
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limit, Limits, first_copies, mask_readings, timed
 from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_KEY
+from ridgecast.sources.workspace import materialise
 
 # Each sensor that the register can declare, with the reading that shows it to be working.
 SENSOR_READINGS = {"precip": "hourly_precip", "snowpack": "snowpack", "temp": "temp", "wind": "wind_speed"}
@@ -60,12 +62,15 @@ def cleaning_losses(observations: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
 def duplicate_conflicts(observations: DataFrame) -> DataFrame:
     """The keys that were sent again with other content: corrections that de-duplication throws away.
 
-    Identical copies collapse into versions, and a column differs if the versions disagree on it. No copy is
-    ever paired with another, however many a key has.
+    A count of key hashes first sets aside the rows that were sent once. Of the others, identical copies collapse
+    into versions, and a column differs if the versions disagree on it. No copy is ever paired with another.
     """
     compared = sorted(set(OBSERVATION_COLUMNS) - set(OBSERVATION_KEY))
+    hashed = observations.withColumn("key_hash", F.xxhash64(*OBSERVATION_KEY))
+    repeated = materialise(hashed.groupBy("key_hash").count().where("count > 1").drop("count"), "repeated-keys")
     versions = (
-        observations.withColumns({name: nan_to_null(F.col(name)) for name in NUMERIC_COLUMNS})
+        lookup(hashed, repeated, ["key_hash"], spread_by="ingest_seq")
+        .withColumns({name: nan_to_null(F.col(name)) for name in NUMERIC_COLUMNS})
         .groupBy(*OBSERVATION_KEY, *compared)
         .agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies"))
     )

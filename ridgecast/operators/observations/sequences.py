@@ -17,6 +17,7 @@ from ridgecast.functions.numbers import exact_difference, exact_sum, finite
 from ridgecast.functions.times import DAY, HOUR, floor_time, minutes_between, periods_between
 from ridgecast.operators.keyed import lookup
 from ridgecast.operators.timeline import Trailing, with_previous
+from ridgecast.sources.workspace import materialise
 
 _STATION = ["station_number"]
 
@@ -98,9 +99,10 @@ def reporting_gaps(series: DataFrame) -> DataFrame:
         F.col("obs_time").alias("gap_end"),
         minutes_between(F.col("previous.obs_time"), F.col("obs_time")).alias("gap_minutes"),
     )
-    usual = intervals.groupBy(_STATION).agg(F.mode("gap_minutes", deterministic=True).alias("usual_minutes"))
+    stored = materialise(intervals, "intervals")
+    usual = stored.groupBy(_STATION).agg(F.mode("gap_minutes", deterministic=True).alias("usual_minutes"))
     return (
-        lookup(intervals, usual, _STATION, spread_by="gap_end")
+        lookup(stored, materialise(usual, "usual-intervals"), _STATION, spread_by="gap_end")
         .where(F.col("gap_minutes") > 2 * F.col("usual_minutes"))
         .withColumn("missed", F.ceil(F.col("gap_minutes") / F.col("usual_minutes")) - 1)
     )

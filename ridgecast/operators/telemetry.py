@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import nan_to_null
-from ridgecast.functions.text import json_number, json_string, json_type, parse_whole_json
+from ridgecast.functions.text import json_number, json_string, json_type, parse_whole_json, query_string
 from ridgecast.functions.times import (
     MINUTE,
     floor_time,
@@ -44,8 +44,7 @@ def pull_path() -> Column:
         "endDate": iso_text(F.col("end_time")),
         "stationIds[]": F.col("station_id"),
     }
-    pairs = (F.concat(F.url_encode(F.lit(name)), F.lit("="), F.url_encode(text)) for name, text in parameters.items())
-    return F.format_string("agencies/%d/records?%s", "agency_id", F.concat_ws("&", *pairs))
+    return F.format_string("agencies/%d/records?%s", "agency_id", query_string(parameters))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from ridgecast.catalogue import Catalogue
 from ridgecast.jobs.fetch import REPLAY_POLICY
 from ridgecast.jobs.forecast import fetch_run, load_listings, load_stations, plan_run
 from ridgecast.operators.forecast import listings, replies
-from ridgecast.operators.forecast.requests import prune_requests, remaining_requests
+from ridgecast.operators.forecast.requests import point_query, prune_requests, remaining_requests, time_text
+from ridgecast.operators.forecast.stations import BOX_COLUMNS
 from ridgecast.plans.defaults import RUN_DATE, STOPPED_RUN_DATE
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.dataset import Dataset
@@ -32,7 +33,9 @@ def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every point request of a run, one per station, layer and time step, with its query string."""
     data = Dataset(spark, data_dir)
-    return _planned(data, data.catalogue(), run_date).drop("run_date")
+    return _planned(data, data.catalogue(), run_date).select(
+        "station", "layer", "valid_time", time_text().alias("time_text"), *BOX_COLUMNS, point_query().alias("query")
+    )
 
 
 def request_pruning(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -56,8 +59,7 @@ def fetch_resume(spark: SparkSession, data_dir: str, run_date: date = STOPPED_RU
     data = Dataset(spark, data_dir)
     attempts = data["point_responses"].where(F.col("run_date") == run_date)
     remaining = remaining_requests(_planned(data, data.catalogue(), run_date), attempts, REPLAY_POLICY.attempts)
-    work = materialise(remaining.select(*REQUEST_KEY, "query", "attempts_left", "series_started"), "work-list")
-    return work.drop("run_date", "query")
+    return materialise(remaining, "work-list").select("station", "layer", "valid_time", "attempts_left", "series_started")
 
 
 def _planned(data: Dataset, catalogue: Catalogue, run_date: date) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgecast.operators.observations.conditions import SUMMARY_READINGS
 from ridgecast.operators.telemetry import LOOK_BACK
 from ridgecast.plans.defaults import TEMPERATURE
+from ridgecast.schemas import OBSERVATION_KEY
 from ridgecast.sources.dataset import Dataset
 from ridgecast.sources.replay import TableFeed, UploadFeed, replay
 from ridgecast.sources.workspace import scratch_folder
@@ -34,7 +36,7 @@ def stream_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest conditions of every named station, kept current while observations stream in."""
     data = Dataset(spark, data_dir)
     job = ConditionsStream(spark, scratch_folder(spark, "conditions"), data["station_meta"])
-    return _replayed(job, data["observations"], "ingest_seq")
+    return _replayed(job, data["observations"].select("ingest_seq", *OBSERVATION_KEY, *SUMMARY_READINGS), "ingest_seq")
 
 
 def stream_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def stream_forecast_busts(spark: SparkSession, data_dir: str, threshold: float =
     data = Dataset(spark, data_dir)
     job = ForecastBustStream(spark, scratch_folder(spark, "busts"), data["station_meta"], TEMPERATURE, threshold)
     samples = TableFeed(data["forecast_samples"], "sample_id")
-    observations = TableFeed(data["observations"], "ingest_seq")
+    observations = TableFeed(data["observations"].select("ingest_seq", *OBSERVATION_KEY, "temp"), "ingest_seq")
     replay(job.writer(job.combine(samples.stream(), observations.stream())), [samples, observations])
     return job.read()
 

@@ -61,7 +61,7 @@ class HttpClient:
         Each task makes one call at a time, so the number of partitions limits the load on the service.
         Store the result before using it, or every action will call again.
         """
-        addressed = rows.withColumn("url", url).repartition(self.max_calls, "url")
+        addressed = rows.repartition(self.max_calls, *rows.columns).withColumn("url", url)
         outcome = from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True)
         return addressed.mapInArrow(self._call_all, StructType([*addressed.schema, *outcome])).drop("url")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions.times import epoch_micros
 from ridgecast.operators.forecast.replies import succeeded
+from ridgecast.operators.forecast.requests import point_query
 from ridgecast.operators.keyed import top_rows
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.http import OUTCOME_COLUMNS, HttpClient
@@ -43,7 +44,7 @@ class LiveMapService:
         )
 
     def send(self, requests: DataFrame, attempts: range) -> DataFrame:
-        return self.client.get(requests, self._address(F.col("query")))
+        return self.client.get(requests, self._address(point_query()))
 
     def _address(self, query: Column) -> Column:
         return F.concat(F.lit(self.url + ("&" if "?" in self.url else "?")), query)

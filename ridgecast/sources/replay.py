@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ridgecast.functions.times import epoch_micros, from_epoch_micros
 from ridgecast.sources.uploads import UploadFolder
-from ridgecast.sources.workspace import hadoop_path, scratch_folder
+from ridgecast.sources.workspace import bulk_listing, hadoop_path, scratch_folder
 
 
 class Feed(Protocol):
@@ -102,7 +102,9 @@ def replay(job: DataStreamWriter, feeds: Sequence[Feed], waves: int = 3) -> None
     for deliveries in zip(*(cut_into_waves(feed.rows, feed.arrival, waves) for feed in feeds), strict=True):
         for feed, rows in zip(feeds, deliveries, strict=True):
             feed.deliver(rows)
-        job.trigger(availableNow=True).start().awaitTermination()
+        with bulk_listing(feeds[0].rows.sparkSession):
+            query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def cut_into_waves(rows: DataFrame, arrival: Column, waves: int) -> list[DataFrame]:

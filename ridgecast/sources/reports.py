@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridgecast.functions.text import split_cells
 from ridgecast.operators.keyed import spread
 from ridgecast.sources.lists import CSV_DIALECT
+from ridgecast.sources.workspace import bulk_listing
 
 # A CSV record runs to the next line end outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
@@ -45,7 +46,8 @@ def write_reports(lines: DataFrame, folder: str, width: int) -> None:
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all reports in the folder, as ``write_reports`` took them; an empty cell is null."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    with bulk_listing(spark):
+        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     tables = files.select(F.transform(F.regexp_extract_all("value", F.lit(_RECORD), 0), split_cells).alias("rows"))
     lines = tables.select(F.col("rows")[0].alias("header"), F.posexplode_outer("rows").alias("position", "row"))
     return lines.where(F.col("position") > 0).select(

@@ -29,9 +29,9 @@ class UploadFolder:
 
     def scan(self) -> DataFrame:
         """All uploads as one typed table. It is an error if an observation column is in none of them."""
-        lines = self.lines()
-        require_columns(lines)
-        return parse_observations(split_records(lines))
+        records = split_records(self.lines())
+        require_columns(records)
+        return parse_observations(records)
 
     def lines(self) -> DataFrame:
         """Every ``line`` of the uploads, with ``file_path``, ``modified_at`` and its ``block`` of the file."""

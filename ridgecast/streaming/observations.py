@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridgecast.jobs.observations import ObservationArchive
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, named_rows
 from ridgecast.operators.observations.conditions import SUMMARY_READINGS, deciding_rows, latest_conditions
+from ridgecast.operators.observations.parsing import split_records
 from ridgecast.sources.stored_table import by_hash
 from ridgecast.sources.workspace import cached
 from ridgecast.streaming.base import StreamingJob
@@ -21,7 +22,7 @@ class ArchiveStream(StreamingJob):
         self.archive = ObservationArchive(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.merge_lines(batch, by_arrival=True)
+        self.archive.merge(split_records(batch), by_arrival=True)
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("ingest_seq")

@@ -73,7 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     telemetry.add_argument("--minutes", type=int, default=120, help="length of the period")
 
     query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of recorded tables")
     query.add_argument("--output", help="new folder for the result; else it is shown")
     return parser
@@ -154,7 +156,8 @@ def _audit_uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _telemetry(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Pull the listed loggers' latest records and merge them into the table of readings."""
-    service = LiveTelemetryService(arguments.service, HttpClient(arguments.max_calls, arguments.timeout, TOKEN_VARIABLE))
+    client = HttpClient(arguments.max_calls, arguments.timeout, TOKEN_VARIABLE)
+    service = LiveTelemetryService(arguments.service, client)
     loggers, end_time = read_loggers(spark, arguments.loggers), arguments.end or _utc_now()
     records = run_telemetry(loggers, end_time, service, arguments.output, arguments.minutes)
     TelemetryReadings(spark, arguments.output).upsert(records)

@@ -1,4 +1,4 @@
-"""Splitting CSV lines and reading JSON values, both of which may be damaged, and writing URL queries."""
+"""CSV records and JSON values, both of which may be damaged, and URL queries."""
 
 from __future__ import annotations
 
@@ -21,6 +21,16 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), cells).otherwise(F.split(line, ","))
 
 
+def join_cells(cells: Column) -> Column:
+    """The inverse of ``split_cells``. Cells are quoted only where they must be, and null is an empty cell."""
+
+    def escaped(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, escaped), ",", "")
+
+
 def parse_whole_json(text: Column) -> Column:
     """The text as a variant, or null unless all of it is one valid JSON value.
 

@@ -21,14 +21,17 @@ class DailyWeather:
         self._days = StoredTable(spark, f"{path}/days", by_day("day"))
         self._limits = limits
 
-    def load(self, observations: DataFrame) -> None:
-        """Recompute the station days that the rows touch and keep all others. Repeating it changes no day."""
+    def load(self, observations: DataFrame, load_no: int | None = None) -> None:
+        """Recompute the station days that the rows touch and keep all others.
+
+        Repeating a load changes no day. If loads are numbered, a repeated one is not even stored again.
+        """
         series = station_series(observations, *DAILY_READINGS, limits=self._limits)
-        added = self._readings.append(series.withColumn("day", F.to_date("obs_time")))
+        added = self._readings.append(series.withColumn("day", F.to_date("obs_time")), batch_id=load_no)
         touched = added.rows.select(_STATION_DAY).distinct()
         readings = self._readings.read(added.parts).join(touched, _STATION_DAY, "left_semi")
         days = daily_weather(keep_first(readings, ["station_number", "obs_time"], "ingest_seq"))
-        self._days.upsert(days, touched, added.parts)
+        self._days.upsert(days, touched, added.parts, batch_id=load_no)
 
     def read(self) -> DataFrame:
         return self._days.read()

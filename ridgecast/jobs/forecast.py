@@ -26,6 +26,8 @@ from ridgecast.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+_LAYOUTS = {"measures": layout.by_measure, "days": layout.by_day}
+
 
 @dataclass(frozen=True)
 class ReportStyle:
@@ -41,7 +43,7 @@ class ReportStyle:
     daily: DailyRules = DailyRules()
 
     def __post_init__(self) -> None:
-        if self.rows not in ("measures", "days") or self.labels not in ("description", "layer"):
+        if self.rows not in _LAYOUTS or self.labels not in ("description", "layer"):
             raise ValueError(f"there is no report with rows={self.rows!r} and labels={self.labels!r}")
 
     def reported(self, catalogue: Catalogue) -> Catalogue:
@@ -69,7 +71,8 @@ def run_forecast(
     run_folder = f"{output_folder}/runs/{run_date}"
     reported = style.reported(catalogue)
     stations = load_stations(spark, station_list, run_folder)
-    requests = plan_run(run_date, stations, catalogue.only(reported.names), service, run_folder)
+    listings = service.listings(spark, run_date)
+    requests = plan_run(run_date, stations, catalogue.only(reported.names), listings, run_folder)
     if prune:
         requests = prune_requests(requests, reported, style.daily)
     replies = fetch_run(requests, service, run_folder, policy)
@@ -105,15 +108,14 @@ def _warn_about(problems: DataFrame, what: str, table: StoredTable) -> None:
         log.warning("some %s, such as %s; see %s", what, example.asDict(recursive=True), table.path)
 
 
-def plan_run(run_date: date, stations: DataFrame, catalogue: Catalogue, service: MapService, folder: str) -> DataFrame:
+def plan_run(run_date: date, stations: DataFrame, catalogue: Catalogue, documents: DataFrame, folder: str) -> DataFrame:
     """The requests of a run. Catalogue layers that cannot be planned are logged, and listed in ``time_axes``.
 
     A layer keeps the first valid time axis found for it, because a live service's listing moves on during the
     day and a run that is taken up again must ask for the same times.
     """
-    spark = stations.sparkSession
-    table = StoredTable(spark, f"{folder}/time_axes")
-    listed = run_axes(parse_listings(service.listings(spark, run_date)), catalogue, [run_date])
+    table = StoredTable(stations.sparkSession, f"{folder}/time_axes")
+    listed = run_axes(parse_listings(documents), catalogue, [run_date])
     if table.version:
         kept = table.read().where(F.col("reason").isNull())
         listed = kept.unionByName(listed.join(kept, "layer", "left_anti"))
@@ -134,10 +136,7 @@ def fetch_run(requests: DataFrame, service: MapService, folder: str, policy: Ret
 
 def publish_reports(daily: DataFrame, catalogue: Catalogue, folder: str, style: ReportStyle) -> None:
     """Lay one run's daily figures out, and replace the reports of its stations."""
-    if style.rows == "measures":
-        write_reports(layout.by_measure(daily, catalogue, style.labels, style.daily), folder, style.daily.horizon_days)
-    else:
-        write_reports(layout.by_day(daily, catalogue, style.labels, style.daily), folder, len(catalogue.measures))
+    write_reports(_LAYOUTS[style.rows](daily, catalogue, style.labels, style.daily), folder)
 
 
 def refresh_reports(

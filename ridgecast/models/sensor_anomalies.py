@@ -79,14 +79,11 @@ def _nearby_departures(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFr
         .agg(F.struct(*(F.sum(share).alias(share) for share in shares)).alias("around"))
     )
 
-    def of_others(share: str) -> Column:
-        return F.col("around")[share] - F.col(share)
+    def mean_of_others(name: str) -> Column:
+        total, count = (F.col("around")[share] - F.col(share) for share in (f"sum_{name}", f"count_{name}"))
+        return F.try_divide(total, count).alias(f"nearby_{name}")
 
-    return own.join(around, ["cell", "hour"]).select(
-        "station_number",
-        "hour",
-        *(F.try_divide(of_others(f"sum_{name}"), of_others(f"count_{name}")).alias(f"nearby_{name}") for name in SENSORS),
-    )
+    return own.join(around, ["cell", "hour"]).select("station_number", "hour", *map(mean_of_others, SENSORS))
 
 
 def fit_relations(witnessed: DataFrame, min_pairs: int = 24) -> DataFrame:

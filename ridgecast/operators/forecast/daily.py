@@ -123,7 +123,7 @@ def _with_measure_names(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 def _figures(samples: DataFrame, catalogue: Catalogue, stations: DataFrame | None, rules: DailyRules) -> DataFrame:
     """The filled cells, and a row with a null position for each day or layer that gives none."""
-    dated = samples.select(*SERIES_KEY, report_day(catalogue, rules).alias("day"), finite(F.col("value")).alias("value"))
+    dated = samples.withColumns({"day": report_day(catalogue, rules), "value": finite(F.col("value"))})
     totals = _day_totals(dated, catalogue)
     if stations is None:
         labelled = totals.withColumns(dict.fromkeys(_WIND_LABELS, F.lit(None)))
@@ -209,7 +209,8 @@ def _prevailing_class() -> Column:
 
 def _raw_modes(dated: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each day's most frequent unrounded values: every tied one, ascending."""
-    counted = dated.where(catalogue.ruled_by("raw_mode")).dropna().groupBy(*_DAY_KEY, "value").count()
+    raw = dated.where(catalogue.ruled_by("raw_mode")).dropna(subset=["day", "value"])
+    counted = raw.groupBy(*_DAY_KEY, "value").count()
     ranked = counted.withColumn("rank", F.rank().over(Window.partitionBy(_DAY_KEY).orderBy(F.desc("count"))))
     modes = ranked.where("rank = 1").groupBy(_DAY_KEY).agg(F.sort_array(F.collect_list("value")).alias("modes"))
     text = F.array_join(F.col("modes").cast("array<string>"), ",")

@@ -14,15 +14,14 @@ def by_measure(daily: DataFrame, catalogue: Catalogue, label_style: str, rules:
     dates = F.sequence("run_date", F.date_add("run_date", rules.horizon_days - 1)).cast("array<string>")
     wide = _pivot(daily, F.col("position"), F.datediff("day", "run_date"), rules)
     label = F.get(_labels(catalogue, label_style), F.col("position") - 1)
-    return wide.select("station", "position", label.alias("label"), dates.alias("headers"), "cells")
+    return wide.withColumns({"label": label, "headers": dates})
 
 
 def by_day(daily: DataFrame, catalogue: Catalogue, label_style: str, rules: DailyRules) -> DataFrame:
     """Report lines with one day each, and measures as headers."""
     wide = _pivot(daily, F.datediff("day", "run_date") + 1, F.col("position"), rules)
     label = F.date_add("run_date", F.col("position") - 1).cast("string")
-    headers = _labels(catalogue, label_style)
-    return wide.select("station", "position", label.alias("label"), headers.alias("headers"), "cells")
+    return wide.withColumns({"label": label, "headers": _labels(catalogue, label_style)})
 
 
 def _labels(catalogue: Catalogue, style: str) -> Column:

@@ -49,8 +49,9 @@ def request_pruning(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def fetch_samples(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Fetch a run's point values with retries. A failed request voids that station's whole layer."""
     data = Dataset(spark, data_dir)
-    requests = _planned(data, data.catalogue(), run_date)
-    attempts = fetch_run(requests, data.map_service(run_date), scratch_folder(spark, "fetch"), REPLAY_POLICY)
+    catalogue = data.catalogue()
+    requests, service = _planned(data, catalogue, run_date), data.map_service(run_date, catalogue.names)
+    attempts = fetch_run(requests, service, scratch_folder(spark, "fetch"), REPLAY_POLICY)
     return replies.settle_requests(attempts).drop("run_date")
 
 
@@ -59,12 +60,13 @@ def fetch_resume(spark: SparkSession, data_dir: str, run_date: date = STOPPED_RU
     data = Dataset(spark, data_dir)
     attempts = data["point_responses"].where(F.col("run_date") == run_date)
     remaining = remaining_requests(_planned(data, data.catalogue(), run_date), attempts, REPLAY_POLICY.attempts)
-    return materialise(remaining, "work-list").select("station", "layer", "valid_time", "attempts_left", "series_started")
+    work = materialise(remaining, "work-list")
+    return work.select("station", "layer", "valid_time", "attempts_left", "series_started")
 
 
 def _planned(data: Dataset, catalogue: Catalogue, run_date: date) -> DataFrame:
     folder = scratch_folder(data.spark, "plan")
-    return plan_run(run_date, data.stations(), catalogue, data.map_service(run_date), folder)
+    return plan_run(run_date, data.stations(), catalogue, data["capability_docs"], folder)
 
 
 def extract_values(spark: SparkSession, data_dir: str) -> DataFrame:

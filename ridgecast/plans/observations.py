@@ -95,8 +95,8 @@ def observation_daily(spark: SparkSession, data_dir: str, second_load_from: date
     observations = Dataset(spark, data_dir)["observations"]
     days = DailyWeather(spark, scratch_folder(spark, "daily-weather"))
     came_first = F.col("received_at") < timestamp(second_load_from)
-    days.load(observations.where(came_first))
-    days.load(observations.where(~came_first))
+    days.load(observations.where(came_first), load_no=1)
+    days.load(observations.where(~came_first), load_no=2)
     return days.read()
 
 

@@ -73,12 +73,13 @@ def temperature_outlook(
 
 
 def _run(data: Dataset, run_date: date, style: ReportStyle) -> DataFrame:
+    catalogue = data.catalogue()
     reports = run_forecast(
         data.spark,
         run_date,
         station_list=data.export_station_list(),
-        catalogue=data.catalogue(),
-        service=data.map_service(run_date),
+        catalogue=catalogue,
+        service=data.map_service(run_date, style.reported(catalogue).names),
         output_folder=scratch_folder(data.spark, "forecast"),
         style=style,
         policy=REPLAY_POLICY,

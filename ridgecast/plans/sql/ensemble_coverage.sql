@@ -5,5 +5,6 @@ SELECT station, (valid_time::date - run_date)::int AS lead_day, count(*) FILTER
 FROM current_samples AS low
 JOIN current_samples AS high USING (run_date, station, valid_time)
 JOIN observed_temperature USING (station, valid_time)
-WHERE low.layer = 'ens.temp.p25' AND high.layer = 'ens.temp.p75' AND low.value <= high.value AND lead_day BETWEEN 0 AND 15
+WHERE low.layer = 'ens.temp.p25' AND high.layer = 'ens.temp.p75' AND low.value <= high.value
+    AND lead_day BETWEEN 0 AND 15
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH decoded AS (
     SELECT *, try(decode(body)) AS text,
-        [line FOR line IN regexp_split_to_array(text, '\r?\n') IF regexp_matches(line, '^[ \t]*value_0[ \t]*=')] AS lines,
+        [line FOR line IN regexp_split_to_array(text, '\r?\n') IF regexp_matches(line, '^[ \t]*value_0[ \t]*=')]
+            AS lines,
         trim(substr(lines[1], strpos(lines[1], '=') + 1), e' \t') AS rest,
         if(regexp_full_match(rest, '''.*''|".*"'), rest[2:-2], rest) AS spelt
     FROM point_responses

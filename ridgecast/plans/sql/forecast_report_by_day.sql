@@ -33,4 +33,5 @@ WITH dated AS (
     USING max(figure) GROUP BY station, day
 )
 SELECT *
-FROM grid LEFT JOIN surface USING (station, day) LEFT JOIN wind USING (station, day) LEFT JOIN ensemble USING (station, day)
+FROM grid
+LEFT JOIN surface USING (station, day) LEFT JOIN wind USING (station, day) LEFT JOIN ensemble USING (station, day)

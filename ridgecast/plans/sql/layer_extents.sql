@@ -13,7 +13,8 @@ WITH pieces AS (
         ['since', 'until', 'days', 'hours', 'minutes']) AS part
     FROM listed
 ), axes AS (
-    SELECT doc_id, layer, try_cast(part.since AS timestamp) AS start_time, try_cast(part.until AS timestamp) AS end_time,
+    SELECT doc_id, layer, try_cast(part.since AS timestamp) AS start_time,
+        try_cast(part.until AS timestamp) AS end_time,
         concat('0', part.days)::bigint * 1440 + concat('0', part.hours)::bigint * 60
             + concat('0', part.minutes)::bigint AS step_minutes
     FROM split

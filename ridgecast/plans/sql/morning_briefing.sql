@@ -1,6 +1,7 @@
 -- uses: daily_forecast, station_summary_24h
 WITH today AS (
-    SELECT * FROM daily_forecast WHERE day = DATE '2025-01-19' QUALIFY run_date = max(run_date) OVER (PARTITION BY station)
+    SELECT * FROM daily_forecast WHERE day = DATE '2025-01-19'
+    QUALIFY run_date = max(run_date) OVER (PARTITION BY station)
 ), outlook AS (
     SELECT station, run_date,
         max(value_num) FILTER (layer = 'det.temp' AND stat = 'min') AS low,

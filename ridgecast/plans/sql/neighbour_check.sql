@@ -1,5 +1,6 @@
 -- uses: station_series, station_links
-SELECT own.station_number, own.obs_time, own.temp, count(other.temp) AS neighbours, median(other.temp) AS neighbour_temp,
+SELECT own.station_number, own.obs_time, own.temp, count(other.temp) AS neighbours,
+    median(other.temp) AS neighbour_temp,
     round(own.temp - neighbour_temp, 6) AS deviation
 FROM station_series AS own
 JOIN station_links ON own.name = station AND station <> neighbour

@@ -2,7 +2,8 @@
 WITH totals AS (
     SELECT run_date, station, own.valid_time AS peak_end, sum(other.value::decimal(38, 9)) AS total
     FROM current_samples AS own JOIN current_samples AS other USING (run_date, station, layer)
-    WHERE layer = 'det.snow' AND other.valid_time > own.valid_time - INTERVAL 24 HOUR AND other.valid_time <= own.valid_time
+    WHERE layer = 'det.snow'
+        AND other.valid_time > own.valid_time - INTERVAL 24 HOUR AND other.valid_time <= own.valid_time
     GROUP BY ALL
 ), peaks AS (
     SELECT * FROM totals WHERE total > 0

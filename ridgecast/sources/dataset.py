@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -39,7 +40,7 @@ class Dataset:
         write_station_list(self["forecast_stations"], path)
         return path
 
-    def map_service(self, run_date: date) -> RecordedMapService:
-        """The map service as it answered during one run."""
-        of_run = F.col("run_date") == run_date
-        return RecordedMapService(self["capability_docs"].where(of_run), self["point_responses"].where(of_run))
+    def map_service(self, run_date: date, layers: Sequence[str]) -> RecordedMapService:
+        """The map service as it answered during one run; replies for other layers are not read."""
+        wanted = (F.col("run_date") == run_date) & F.col("layer").isin(list(layers))
+        return RecordedMapService(self["capability_docs"], self["point_responses"].where(wanted))

@@ -15,6 +15,7 @@ from ridgecast.operators.forecast.requests import point_query
 from ridgecast.operators.keyed import top_rows
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.http import OUTCOME_COLUMNS, HttpClient
+from ridgecast.sources.workspace import materialise
 
 LISTING_QUERY = "SERVICE=WMS&VERSION=1.3.0&REQUEST=GetCapabilities"
 
@@ -37,10 +38,14 @@ class LiveMapService:
     client: HttpClient = HttpClient()
 
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
-        return self.client.get(spark.range(1), self._address(F.lit(LISTING_QUERY))).select(
+        reply = materialise(self.client.get(spark.range(1), self._address(F.lit(LISTING_QUERY))), "listing")
+        # Going on without a listing would replace every report with an empty one.
+        if failure := reply.where(~succeeded()).select("status", "error").first():
+            raise ConnectionError(f"the map service gave no layer listing: {failure.error or failure.status}")
+        return reply.select(
             epoch_micros(F.col("sent_at")).alias("doc_id"),
             F.lit(run_date).alias("run_date"),
-            F.when(succeeded(), F.col("body").cast("string")).alias("body"),
+            F.col("body").cast("string"),
         )
 
     def send(self, requests: DataFrame, attempts: range) -> DataFrame:

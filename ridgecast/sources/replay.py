@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Protocol
-from urllib.parse import quote
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridgecast.functions.times import epoch_micros, from_epoch_micros
+from ridgecast.sources.files import write_files
 from ridgecast.sources.uploads import UploadFolder
-from ridgecast.sources.workspace import bulk_listing, hadoop_path, scratch_folder
+from ridgecast.sources.workspace import scratch_folder
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Feed(Protocol):
@@ -53,10 +51,9 @@ class UploadFeed:
         self.folder = _RestoredFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "inbox", create=True))
 
     def deliver(self, rows: DataFrame) -> None:
-        _, root = hadoop_path(rows.sparkSession, self.folder.path)
-        uri = root.toUri().toASCIIString()
-        files = rows.select("file_path", self.arrival.alias("arrival"), "content")
-        files.mapInArrow(lambda batches: _write_files(batches, uri), "nothing int").count()
+        stamp = F.concat(self.arrival.cast("string"), F.lit("-"))
+        parts = F.transform(F.split("file_path", "/"), lambda part: F.concat(stamp, F.url_encode(part)))
+        write_files(rows.withColumn("name", F.array_join(parts, "/")), self.folder.path)
 
 
 def restore_uploads(files: DataFrame) -> UploadFolder:
@@ -79,21 +76,6 @@ class _RestoredFolder(UploadFolder):
         return from_epoch_micros(F.regexp_extract("_metadata.file_name", r"\A-?[0-9]+", 0).cast("long"))
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = FileSystem.from_uri(root)
-    for batch in batches:
-        for file in batch.to_pylist():
-            *folders, name = (quote(part, safe=" ") for part in file["file_path"].split("/"))
-            folder = posixpath.join(base, *(f"0-{part}" for part in folders))
-            file_system.create_dir(folder)
-            # Written under a hidden name first, so that no reader sees half a file from a lost task.
-            draft = f"{folder}/.{uuid4().hex}"
-            with file_system.open_output_stream(draft) as output:
-                output.write(file["content"].encode())
-            file_system.move(draft, f"{folder}/{file['arrival']}-{name}")
-    yield from ()
-
-
 def replay(job: DataStreamWriter, feeds: Sequence[Feed], waves: int = 3) -> None:
     """Deliver the feeds in ``waves`` of about equal size, in order of arrival, and run the job after each.
 
@@ -102,9 +84,18 @@ def replay(job: DataStreamWriter, feeds: Sequence[Feed], waves: int = 3) -> None
     for deliveries in zip(*(cut_into_waves(feed.rows, feed.arrival, waves) for feed in feeds), strict=True):
         for feed, rows in zip(feeds, deliveries, strict=True):
             feed.deliver(rows)
-        with bulk_listing(feeds[0].rows.sparkSession):
-            query = job.trigger(availableNow=True).start()
-        query.awaitTermination()
+        _catch_up(job, feeds[0].rows.sparkSession)
+
+
+def _catch_up(job: DataStreamWriter, spark: SparkSession) -> None:
+    # A wave has many files, and Spark would start a task to look at each. The stream copies the setting at its start.
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        query = job.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+    query.awaitTermination()
 
 
 def cut_into_waves(rows: DataFrame, arrival: Column, waves: int) -> list[DataFrame]:

@@ -1,8 +1,7 @@
-"""A folder with one CSV report per station.
+"""A folder with one CSV report per station, under a name that stays the same from run to run.
 
-A report's first line holds the station's name and the headers; every other line holds a label and its
-cells. It lies in ``report=<readable name>-<hash>``, so that any station name gives a safe folder of its own,
-even where the file system ignores case.
+A report's first line holds the station's name and the headers; every other line holds a label and its cells.
+The catalogue and the horizon bound its size.
 """
 
 from __future__ import annotations
@@ -10,44 +9,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgecast.functions.text import split_cells
-from ridgecast.operators.keyed import spread
-from ridgecast.sources.lists import CSV_DIALECT
-from ridgecast.sources.workspace import bulk_listing
+from ridgecast.functions.text import join_cells, split_cells
+from ridgecast.sources.files import write_files
 
 # A CSV record runs to the next line end outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ()_-]{0,99}\z"
 
 
 def report_name(station: Column) -> Column:
-    """The name under which a station's report is filed."""
-    readable = F.regexp_replace(station, "[^A-Za-z0-9]+", "_").substr(1, 60)
-    return F.concat(readable, F.lit("-"), F.sha2(station, 256).substr(1, 24))
+    """The file name of a station's report: like 'High Pass.csv' wherever that is safe.
+
+    Any other name is made harmless and gets a hash. So does one that isn't capitalised word by word, which
+    keeps two stations apart even where the file system ignores case.
+    """
+    is_plain = station.rlike(_PLAIN_NAME) & (station == F.initcap(station))
+    readable = F.regexp_replace(station, "[^A-Za-z0-9]+", "+").substr(1, 60)
+    hashed = F.concat(readable, F.lit("~"), F.sha2(station, 256).substr(1, 24))
+    return F.concat(F.when(is_plain, station).otherwise(hashed), F.lit(".csv"))
 
 
-def write_reports(lines: DataFrame, folder: str, width: int) -> None:
-    """Replace the reports of the stations in ``lines``, and leave all other stations' reports as they are.
+def write_reports(lines: DataFrame, folder: str) -> None:
+    """Replace the reports of the stations in ``lines``, and leave everything else in the folder as it is.
 
-    ``lines`` come from ``operators.forecast.layout`` and have ``width`` cells each.
+    ``lines`` come from ``operators.forecast.layout``, and hold one run per station.
     """
-    header = F.struct(F.lit(0).alias("position"), F.concat(F.array("station"), "headers").alias("row"))
-    body = F.struct("position", F.concat(F.array("label"), "cells").alias("row"))
-    rows = F.when(F.col("position") == 1, F.array(header, body)).otherwise(F.array(body))
-    (
-        spread(lines, "station")
-        .select(report_name(F.col("station")).alias("report"), F.inline(rows))
-        .sortWithinPartitions("report", "position")
-        .select("report", *(F.col("row")[index] for index in range(width + 1)))
-        .write.options(**CSV_DIALECT, partitionOverwriteMode="dynamic", lineSep="\n")
-        .partitionBy("report")
-        .csv(folder, mode="overwrite")
+    body = F.struct("position", join_cells(F.concat(F.array("label"), "cells")).alias("text"))
+    sheets = lines.groupBy("run_date", "station").agg(
+        F.any_value("headers").alias("headers"), F.sort_array(F.collect_list(body))["text"].alias("body")
     )
+    header = join_cells(F.concat(F.array("station"), "headers"))
+    content = F.concat_ws("\n", header, "body", F.lit(""))
+    write_files(sheets.select(report_name(F.col("station")).alias("name"), content.alias("content")), folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all reports in the folder, as ``write_reports`` took them; an empty cell is null."""
-    with bulk_listing(spark):
-        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    """The lines of all reports in the folder; an empty cell is null."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
     tables = files.select(F.transform(F.regexp_extract_all("value", F.lit(_RECORD), 0), split_cells).alias("rows"))
     lines = tables.select(F.col("rows")[0].alias("header"), F.posexplode_outer("rows").alias("position", "row"))
     return lines.where(F.col("position") > 0).select(

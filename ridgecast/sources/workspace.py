@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def scratch_folder(spark: SparkSession, purpose: str, create: bool = False) -> str:
     """The path of a new folder inside the shared one that ``spark.checkpoint.dir`` names."""
@@ -35,29 +38,32 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to shared storage and read them back, which cuts lineage and gives their true size."""
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for several actions. Their lineage stays, so a lost executor's share is recomputed."""
-    rows.persist()
+def short_lived_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that ``materialise`` made inside it, and nothing else."""
+    made = []
+    token = _short_lived.set(made)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _short_lived.reset(token)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
 
 
 @contextmanager
-def bulk_listing(spark: SparkSession) -> Iterator[None]:
-    """While it lasts, Spark lists many paths with one task per core instead of one task per path."""
-    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(int(before), spark.sparkContext.defaultParallelism))
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for several actions. Their lineage stays, so a lost executor's share is recomputed."""
+    rows.persist()
     try:
-        yield
+        yield rows
     finally:
-        spark.conf.set(name, before)
+        rows.unpersist()
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

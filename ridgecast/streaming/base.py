@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridgecast.sources.stored_table import StoredTable
+from ridgecast.sources.workspace import short_lived_copies
 
 
 class StreamingJob(ABC):
@@ -27,7 +28,11 @@ class StreamingJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on the given stream, ready for a trigger and ``start``."""
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self.apply)
+        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._run)
+
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_copies(self.spark):
+            self.apply(batch, batch_id)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

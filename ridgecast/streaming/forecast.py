@@ -49,7 +49,8 @@ class DailyForecastStream(StreamingJob):
         def of_newest_runs(samples: DataFrame) -> DataFrame:
             return lookup(samples, newest, newest.columns, spread_by="sample_id")
 
-        added = self._samples.append(reportable_samples(of_newest_runs(batch), self._catalogue, self._rules), batch_id=batch_id)
+        reportable = reportable_samples(of_newest_runs(batch), self._catalogue, self._rules)
+        added = self._samples.append(reportable, batch_id=batch_id)
         samples = last_stored(of_newest_runs(self._samples.read(added.parts)))
         daily = daily_values(samples, self._catalogue, self._stations, self._rules)
         fresh = daily.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

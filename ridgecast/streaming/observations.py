@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridgecast.jobs.observations import ObservationArchive
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, named_rows

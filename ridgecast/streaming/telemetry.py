@@ -56,7 +56,8 @@ class SensorWindowStream(StreamingJob):
         # A batch that is repeated after a stop must not mistake its own readings for old ones.
         earlier = self._counted.read(self._counted.parts_of(usable)).where(F.col("batch_id") < batch_id)
         unseen = readings.join(earlier, usable.columns, "left_anti")
-        new = self._counted.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id).rows
+        tagged = unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        new = self._counted.append(tagged, batch_id=batch_id).rows
         single_readings = new.withColumn("window", self._window).select(
             *_SENSOR_KEY,
             F.col("window.start").alias("window_start"),

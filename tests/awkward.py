@@ -79,7 +79,9 @@ def _stations(random: Random) -> Iterator[tuple]:
     for name in [*NAMES, *NAMES[3:6], None, ""]:
         place = (random.choice([-0.25, 0.0, 0.1, 0.25, 0.35, 0.250001]) for _ in "xy")
         yield name, *place, *random.choices(["SW", "NE", "N,E", "", None], k=2)
-    yield from [("off the globe", 0.0, 90.5, "N", "S"), ("nowhere", NAN, None, "N", "S"), ("edge", 180.0, -90.0, "N", "N")]
+    yield "off the globe", 0.0, 90.5, "N", "S"
+    yield "nowhere", NAN, None, "N", "S"
+    yield "edge", 180.0, -90.0, "N", "N"
 
 
 def _axis(run: date, layer: str) -> list[datetime]:
@@ -170,8 +172,8 @@ def _observations(random: Random) -> Iterator[tuple]:
 
 def _uploads(random: Random) -> Iterator[tuple]:
     landed = datetime(2025, 1, 19)
-    names = ["a.csv", "B.csv", "_c.csv", ".d.csv", "e f+%20:[1].csv", "é.csv", "1-x.csv", "x=1/g.csv", "../h.csv", "i.CSV"]
-    for place, name in enumerate(names):
+    names = ["a.csv", "B.csv", "_c.csv", ".d.csv", "e f+%20:[1].csv", "é.csv", "1-x.csv"]
+    for place, name in enumerate([*names, "x=1/g.csv", "../h.csv", "i.CSV"]):
         columns = random.sample(OBSERVATION_COLUMNS, len(OBSERVATION_COLUMNS) - place % 3)
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=random.choice([0, 1]))
@@ -180,7 +182,8 @@ def _uploads(random: Random) -> Iterator[tuple]:
             row = _observation(random, _skewed(random, NUMBERS), datetime(2025, 1, 18) + hour * HOUR, place)
             cells = [_spoilt(random, row[column], "NA", "NaN", " 1e2 ", "ERR", share=0.03) for column in columns]
             writer.writerow(_spoilt(random, [*cells, "x"], [], cells[:9], cells * 2))
-        yield name, landed + random.choice([0, 1, 2]) * MICROSECOND, random.choice(["", "\ufeff", "\n"]) + text.getvalue()
+        modified_at = landed + random.choice([0, 1, 2]) * MICROSECOND
+        yield name, modified_at, random.choice(["", "\ufeff", "\n"]) + text.getvalue()
     yield from [("empty.csv", landed - DAY, ""), ("blank.csv", landed, "\ufeff\r\n"), ("bare.csv", landed + DAY, "a,b")]
 
 
@@ -209,5 +212,6 @@ def _records(random: Random) -> Iterator[tuple]:
     for _ in range(500):
         start = random.choice([datetime(2025, 1, 19, 20), datetime(2025, 3, 9)])
         time = start + random.randrange(30) * 20 * MINUTE + _spoilt(random, timedelta(0), MICROSECOND, -MICROSECOND)
-        sensor, value = _spoilt(random, "wind", None, "snow", share=0.3), _spoilt(random, 1.5, None, NAN, INF, 2.0, share=0.4)
+        sensor = _spoilt(random, "wind", None, "snow", share=0.3)
+        value = _spoilt(random, 1.5, None, NAN, INF, 2.0, share=0.4)
         yield _skewed(random, [*LOGGERS[:-1], "unlisted"]), sensor, _spoilt(random, time, None), start, value

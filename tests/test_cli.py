@@ -25,14 +25,13 @@ def test_forecast(spark, tmp_path, monkeypatch):
         stations="name,x,y,wind_in,wind_out\nPass,-128,50,E,W",
         layers="layer,ordinal,description,daily_rule\nwind,2,Wind,wind_class\nrain,1,Snow,snow_depth",
     )
-    reports = [file.read_text() for file in tmp_path.glob("reports/*/*.csv")]
-    assert reports == ['Pass,2025-03-09\nrain_total,112.0\nwind,"50.0,62.0"\n']
+    assert (tmp_path / "reports/Pass.csv").read_text() == 'Pass,2025-03-09\nrain_total,112.0\nwind,"50.0,62.0"\n'
 
 
 def test_telemetry(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "HttpClient", client_with(fake_telemetry_server))
-    command = "telemetry --service https://telemetry.invalid --loggers {0}/loggers.csv --output {0} --end 2025-01-20T12:00"
-    run(command, tmp_path, loggers="station_id,agency_id\n007,5")
+    command = "telemetry --service https://telemetry.invalid --loggers {0}/loggers.csv --output {0}"
+    run(command + " --end 2025-01-20T12:00", tmp_path, loggers="station_id,agency_id\n007,5")
     readings = TelemetryReadings(spark, str(tmp_path)).read()
     assert rows_of(readings, "station_id", "record_time") == [("007", at("2025-01-20 10:00"))]
 

@@ -65,7 +65,8 @@ def test_each_rule(spark):
 
 
 def test_tied_equal_and_missing_wind_labels(spark):
-    samples = [each for name in ("Pass", "Same", "Half", "Unlisted") for each in hourly("wind_direction", [0, 180], name)]
+    names = ["Pass", "Same", "Half", "Unlisted"]
+    samples = [each for name in names for each in hourly("wind_direction", [0, 180], name)]
     labels = {key[0]: label for key, label in filled(forecast(spark, samples)).items()}
     assert labels == {"Pass": "NE,SW", "Same": "W", "Half": "E,~", "Unlisted": "~"}
 
@@ -83,7 +84,8 @@ def test_horizon_clock_offset_divisors_and_rounding_are_parameters(spark):
     snow = [("Pass", "snow_depth", 7, 99), ("Pass", "snow_depth", 8, 1), ("Pass", "snow_depth", 31, 1)]
     rows = forecast(spark, [*snow, ("Pass", "snapshot", 38, 0.135), ("Pass", "snapshot", 32, 99)], rules)
     assert len(rows) == 10 * 2
-    assert {key[2:]: value for key, value in filled(rows).items()} == {("5%", 0): 0.02, ("10%", 0): 4, ("snapshot", 0): 0.14}
+    figures = {key[2:]: value for key, value in filled(rows).items()}
+    assert figures == {("5%", 0): 0.02, ("10%", 0): 4, ("snapshot", 0): 0.14}
 
 
 @pytest.mark.parametrize("rules", [{"horizon_days": 0}, {"snapshot_clock": 24 * HOUR}])

@@ -70,7 +70,7 @@ def run(spark, tmp_path, service):
 
 
 def reports_in(folder):
-    return sorted(file.read_text(encoding="utf-8") for file in Path(folder).glob("*/*.csv"))
+    return sorted(file.read_text(encoding="utf-8") for file in Path(folder).glob("*.csv"))
 
 
 def test_a_failed_request_is_retried_and_empties_only_its_own_layer(spark, run, server, tmp_path, caplog):
@@ -81,7 +81,8 @@ def test_a_failed_request_is_retried_and_empties_only_its_own_layer(spark, run,
     }
     replies, audit = (StoredTable(spark, f"{tmp_path}/runs/{RUN}/{name}").read() for name in ("replies", "fetch_audit"))
     assert set(rows_of(replies, "error")) == {(None,), ("TimeoutError: no reply in 7 s",)}
-    assert rows_of(audit.where("unanswered > 0"), "station", "layer", "attempts", "no_reply") == [("North/2", "rain", 5, 3)]
+    unanswered = rows_of(audit.where("unanswered > 0"), "station", "layer", "attempts", "no_reply")
+    assert unanswered == [("North/2", "rain", 5, 3)]
     assert "layer absent is left out" in caplog.text
     assert "bad_coordinates" in caplog.text
 
@@ -94,6 +95,13 @@ def test_a_stopped_run_goes_on_without_repeating_a_call(run, server, service):
     assert server.calls().total() == 18 + 6 + 1
 
 
+def test_a_service_that_is_down_ends_the_run_before_any_report_is_touched(run, tmp_path):
+    down = LiveMapService("https://maps.invalid/wms", HttpClient(transport=lambda *_: (503, b"")))
+    with pytest.raises(ConnectionError, match="no layer listing: 503"):
+        run(service=down)
+    assert not (tmp_path / "reports").exists()
+
+
 def test_a_report_by_day_of_chosen_layers_fetches_only_what_it_shows(run, server):
     style = ReportStyle("days", "layer", {"odds": "snapshot", "temp": "raw_mode"}, DailyRules(horizon_days=1))
     assert reports_in(run(style=style, prune=True)) == [

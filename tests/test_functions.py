@@ -52,7 +52,8 @@ def test_station_times_must_be_real_and_spelt_exactly(spark):
     bad_dates = ["2/29/2025", "13/1/2024", "1/5/24", "1/5/0000", " 1/5/2024", "1/5/2024 7:05", "2024-01-05", None]
     bad_clocks = ["24:00", "7:60", "7:05:10", "0705", "7:05\n", "７:05", None]
     bad = [(date, "7:05") for date in bad_dates] + [("1/5/2024", clock) for clock in bad_clocks]
-    check(spark, times.parse_obs_time, "date string, clock string", good | dict.fromkeys([*bad, ("1/5/2024 7:05", None)]))
+    bad.append(("1/5/2024 7:05", None))
+    check(spark, times.parse_obs_time, "date string, clock string", good | dict.fromkeys(bad))
 
 
 def test_iso_times(spark):
@@ -113,7 +114,8 @@ def test_cells_are_split_as_the_standard_library_does(spark, lines):
 
 
 def test_a_very_long_quoted_cell_is_split_whole(spark):
-    assert evaluate(spark, text.split_cells, "line string", ['"' + 'a"",' * 200_000 + '",b']) == [['a",' * 200_000, "b"]]
+    line = '"' + 'a"",' * 200_000 + '",b'
+    assert evaluate(spark, text.split_cells, "line string", [line]) == [['a",' * 200_000, "b"]]
 
 
 def test_json_must_be_valid_as_a_whole(spark):

@@ -21,8 +21,9 @@ def series():
     """Two sorted series with gaps of days, and times on and just after the edges of blocks."""
     random = Random(5)
     hours = [hour for hour in range(24 * 12) if not 100 < hour < 190]
+    start = at("2025-03-05")
     return sorted(
-        (key, at("2025-03-05") + hour * HOUR + random.choice([0, 0, 1]) * MICROSECOND, random.choice([0.1, 0.2, 7, None]))
+        (key, start + hour * HOUR + random.choice([0, 0, 1]) * MICROSECOND, random.choice([0.1, 0.2, 7, None]))
         for key, count in (("dense", 150), ("sparse", 9))
         for hour in random.sample(hours, count)
     )
@@ -41,7 +42,10 @@ def test_whole_rows_are_kept_with_their_nulls(spark):
 def test_a_lookup_too_large_to_broadcast_divides_the_hot_key(spark):
     facts = spark.range(4_000).withColumn("key", F.when(F.col("id") < 3_990, 0).otherwise(F.col("id")))
     names = frame(spark, "key bigint, name string", [(0, "hot"), (3_995, "rare")])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), setting(spark, "spark.sql.adaptive.enabled", False):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
         salted = lookup(facts, names, ["key"], spread_by="id", how="left")
         sizes = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1_500

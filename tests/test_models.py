@@ -40,7 +40,8 @@ def test_calibration_matches_newtons_method_and_can_be_loaded(spark, recorded, t
     assert Calibration.load(spark, str(tmp_path)).cases == cases.num_rows
     later = f"""
         SELECT run_date, station, valid_time, value / 100 AS chance FROM ({statement("current_samples")})
-        WHERE layer = 'ens.precip.ge1' AND value BETWEEN 0 AND 100 AND valid_time::time = '00:00' AND run_date >= '{CUTOFF}'
+        WHERE layer = 'ens.precip.ge1' AND value BETWEEN 0 AND 100
+            AND valid_time::time = '00:00' AND run_date >= '{CUTOFF}'
     """
     assert_same_rows(found.drop_columns("calibrated"), run_sql(later, recorded))
 
@@ -104,16 +105,17 @@ def test_day_types_are_tight_and_settled(spark, recorded, tmp_path):
 
 @pytest.mark.parametrize("distinct", [1, 6])
 def test_every_distinct_day_gets_a_type_while_there_are_types_left(spark, distinct):
-    rows = [(0.1, 0.1, 0.0, 3.0)] * 500 + [(0.1, 0.1, 10.0**power, 3.0) for power in range(-6, -6 + 3 * (distinct - 1), 3)]
+    amounts = [0.0] * 500 + [1e-6, 1e-3, 1.0, 1e3, 1e6][: distinct - 1]
+    rows = [(0.1, 0.1, amount, 3.0) for amount in amounts]
     days = frame(spark, ", ".join(f"{name} double" for name in FEATURES), rows)
     assert rows_of(DayTypes.fit(days).apply(days).distinct(), "day_type") == [(number,) for number in range(distinct)]
 
 
 def test_planted_faults_get_the_highest_anomaly_scores(spark):
     # Made-up weather that four neighbours share, with a spike and a frozen thermometer planted in it.
-    random, rows = Random(2), []
+    random, start, rows = Random(2), at("2025-01-01"), []
     for hour in range(30 * 24):
-        time = at("2025-01-01") + hour * HOUR
+        time = start + hour * HOUR
         for station in range(4):
             air = 8 * math.sin(hour * 2 * math.pi / 24) - 2 * station + random.gauss(0, 0.3)
             frozen = station == 1 and 400 <= hour < 405
@@ -129,7 +131,7 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
 
     witnessed = sensor_anomalies.witnessed_readings(frame(spark, "observations", rows), places)
     scores = sensor_anomalies.score_readings(witnessed, sensor_anomalies.fit_relations(witnessed)).collect()
-    flagged = {(row.station_number, (row.obs_time - at("2025-01-01")) // HOUR, row.suspect) for row in scores if row.anomalous}
+    flagged = {(row.station_number, (row.obs_time - start) // HOUR, row.suspect) for row in scores if row.anomalous}
     planted = {("0", 100, "humidity"), *(("1", hour, "temp") for hour in range(400, 405))}
     assert len(scores) == len(rows)
     assert flagged == planted

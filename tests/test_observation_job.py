@@ -42,9 +42,10 @@ def sent(spark, *rows):
 
 
 def test_each_file_is_read_by_its_own_header(upload):
+    temp_twice = header("temp", "station_number", "Note", "temp")
     uploads = upload(
         {
-            "a+b %41.csv": f'\ufeff{header("temp", "station_number", "Note", "temp")}\r\n1.5,007,x,9\r\n\r\n ERR ," 7 "',
+            "a+b %41.csv": f'\ufeff{temp_twice}\r\n1.5,007,x,9\r\n\r\n ERR ," 7 "',
             "b.csv": f'\n{header("station_number", "temp")}\nNA, 1e1 ,surplus\n"unclosed, 3\n',
             "year=2024/c.csv": f"{header('temp')}\n1",
             "d.CSV": f"{header('temp')}\n1",
@@ -66,8 +67,8 @@ def test_a_large_file_is_split_among_tasks_and_still_numbered_in_order(spark, up
 
 
 def test_the_audit_covers_every_file_of_a_folder(upload):
-    drifted = header(*reversed(OBSERVATION_COLUMNS[:-1]), "Note")
-    uploads = upload({"drifted.csv": f"{drifted}\nERR,NA,--\n", "keyless.csv": "a\n1", "empty.csv": "", "old/x.csv": "a"})
+    drifted = header(*reversed(OBSERVATION_COLUMNS[:-1]), "Note") + "\nERR,NA,--\n"
+    uploads = upload({"drifted.csv": drifted, "keyless.csv": "a\n1", "empty.csv": "", "old/x.csv": "a"})
     audit = {row.file_path: row for row in audit_files(uploads.files(), split_records(uploads.lines())).collect()}
     assert audit["drifted.csv"][1:] == ("ok", ["road_status"], ["Note"], True, 1, 1, 2)
     assert audit["full.csv"][1:] == ("ok", [], [], False, 0, 0, 0)
@@ -85,7 +86,8 @@ def test_a_column_that_no_input_has_is_an_error(spark, upload, tmp_path):
 
 def test_a_stopped_merge_leaves_the_archive_readable_and_a_rerun_completes_it(spark, upload, tmp_path):
     columns = header(*OBSERVATION_KEY, "temp")
-    uploads = upload({"a.csv": f"{columns}\n1,1/5/2025,7:00,2\n,,,3\n", "B.csv": f"{columns}\n,,,4\n1,01/05/2025,7:00,5\n"})
+    upload({"a.csv": f"{columns}\n1,1/5/2025,7:00,2\n,,,3\n"})
+    uploads = upload({"B.csv": f"{columns}\n,,,4\n1,01/05/2025,7:00,5\n"})
     path = str(tmp_path / "archive")
     archive = ObservationArchive(spark, path)
     archive.import_history(sent(spark, (9, "1", "7:00", {"temp": 1.0}), (4, "1", "7:00", {"temp": float("nan")})))
@@ -103,7 +105,12 @@ def test_a_stopped_merge_leaves_the_archive_readable_and_a_rerun_completes_it(sp
 
 def test_the_summary_follows_input_order_and_cleaning_leaves_the_archive_alone(spark, upload, tmp_path):
     columns = header(*OBSERVATION_KEY, "temp", "temp_min", "snowpack", "hourly_precip", "wind_dir")
-    lines = ["1,1/5/2025,8:00,0,0,90,2,", "1,1/5/2025,10:00,-41,-35,115,3,180", "2,1/5/2025,10:00,7,7,7,-1,", "3,1/5/2025,11:00"]
+    lines = [
+        "1,1/5/2025,8:00,0,0,90,2,",
+        "1,1/5/2025,10:00,-41,-35,115,3,180",
+        "2,1/5/2025,10:00,7,7,7,-1,",
+        "3,1/5/2025,11:00",
+    ]
     register = frame(spark, "station_meta", [("1", "Pass", None, None, True, None), ("2", "Pass", *[None] * 4)])
     report = run_observations(
         upload({"a.csv": "\n".join([columns, *lines])}),

@@ -64,7 +64,8 @@ def test_extents_give_their_period_and_number_of_steps(spark):
 def test_a_run_uses_its_newest_readable_listing_and_reports_the_rest(spark, tmp_path, caplog):
     extent = "2025-03-09T00:00:00Z/2025-03-09T06:00:00Z/PT3H"
     newest = f"<Root>{layer('good', extent)}{layer('bad', 'x')}</Root>"
-    listings = load_listings(documents(spark, layer("old", extent), newest, newest[:-1], None, "<Error/>"), str(tmp_path))
+    fetched = documents(spark, layer("old", extent), newest, newest[:-1], None, "<Error/>")
+    listings = load_listings(fetched, str(tmp_path))
     axes = run_axes(listings, Catalogue(()).with_rules(dict.fromkeys(["old", "good", "bad"], "mean")), [RUN])
     assert rows_of(axes, "layer", "reason") == [("bad", "invalid_extent"), ("good", None), ("old", "not_listed")]
     problems = [problem and problem.split(":")[0] for _, problem in rows_of(listings, "doc_id", "problem")]

@@ -3,42 +3,56 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ridgecast.plans.index import QUERIES
 from ridgecast.plans.sql import statement, statement_names
-from tests.support import assert_same_rows, run_sql, setting
+from tests.support import assert_same_rows, run_sql
 
 STATED = [name for name in QUERIES if name in statement_names()]
 # Streams meet the awkward tables in tests of their own.
-BATCH = [name for name in STATED if not name.startswith("stream_")]
+CASES = [("recorded", name) for name in STATED] + [("awkward", name) for name in STATED if "stream" not in name]
 
 
-def plan_of(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
+def plan_of(rows):
+    """The physical plan with all its details, as ``explain`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_recorded_season(spark, recorded, capsys, name):
-    result = QUERIES[name](spark, recorded)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan_of(result, capsys))
-    expected = run_sql(statement(name), recorded)
-    assert expected.num_rows
-    assert_same_rows(result.toArrow(), expected)
+@pytest.fixture(scope="module")
+def query_runs(request, spark, recorded, awkward):
+    """Plan, rows and expected rows of each chosen case. Small queries mostly wait, so several run at once.
+
+    On the awkward tables nothing may be broadcast, as if every list had outgrown that.
+    """
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    setups = {"recorded": (spark.newSession(), recorded), "awkward": (without_broadcasts, awkward)}
+
+    def run(tables, name):
+        session, data_dir = setups[tables]
+        result = QUERIES[name](session, data_dir)
+        return plan_of(result), result.toArrow(), run_sql(statement(name), data_dir)
 
+    chosen = [item.callspec.params for item in request.session.items if "query_runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in chosen}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", BATCH)
-def test_awkward_tables_when_nothing_can_be_broadcast(spark, awkward, capsys, name):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        result = QUERIES[name](spark, awkward)
-        assert "Broadcast" not in plan_of(result, capsys)
-        assert_same_rows(result.toArrow(), run_sql(statement(name), awkward))
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_a_query_matches_its_statement(query_runs, tables, name):
+    plan, rows, expected = query_runs[tables, name].result()
+    assert expected.num_rows
+    assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
+    assert tables == "recorded" or "Broadcast" not in plan
 
 
-def test_the_daily_forecast_reads_its_samples_once(spark, recorded, capsys):
-    assert plan_of(QUERIES["daily_forecast"](spark, recorded), capsys).count("forecast_samples.parquet") == 1
+def test_the_daily_forecast_reads_its_samples_once(spark, recorded):
+    assert plan_of(QUERIES["daily_forecast"](spark, recorded)).count("forecast_samples.parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -50,5 +64,5 @@ def test_the_daily_forecast_reads_its_samples_once(spark, recorded, capsys):
         ("wind_polar_points", r"ReadSchema: .*time_text:string,wind_speed:double,wind_dir:double>"),
     ],
 )
-def test_filters_and_projections_reach_the_scan(spark, recorded, capsys, name, expected):
-    assert re.search(expected, plan_of(QUERIES[name](spark, recorded), capsys))
+def test_filters_and_projections_reach_the_scan(spark, recorded, name, expected):
+    assert re.search(expected, plan_of(QUERIES[name](spark, recorded)))

@@ -30,7 +30,8 @@ def test_groups_and_links(spark):
         joined = set().union(*(groups[name] for name in linked))
         groups.update(dict.fromkeys(joined, joined))
 
-    stations = frame(spark, "station string, x double, y double, usable boolean", [(n, *places[n], True) for n in places])
+    listed = [(name, *place, True) for name, place in places.items()]
+    stations = frame(spark, "station string, x double, y double, usable boolean", listed)
     expected = [(name, min(groups[name]), len(groups[name]), len(links[name]) - 1) for name in sorted(places)]
     assert rows_of(station_groups(stations)) == expected
 
@@ -43,16 +44,19 @@ def test_a_long_chain_becomes_one_component(spark):
 
 def test_counting_first_rules_out_no_outlier(spark):
     random = Random(6)
-    places = [(f"{number:03d}", f"name {number // 2}", *place) for number, place in enumerate(scattered_places(random))]
-    spreads = {"00:00": [0.0] * 20 + [10.0, 10.1, -25.0], "01:00": [0.0, 2.4, 10.1, 12.5], "02:00": [99.0, 500.0, 1e9]}
-    rows = [(place, at(f"2025-01-01 {time}"), random.choice(spreads[time])) for place in places for time in spreads]
-
-    expected = []
-    for place, time, temp in rows:
-        others = [row[2] for row in rows if row[1] == time and row[0][1] != place[1] and are_near(row[0][2:], place[2:])]
-        if len(others) >= 2 and abs(deviation := round(temp - median(others), 6)) > 10:
-            expected.append((place[0], time, temp, len(others), median(others), deviation))
-
-    series = frame(spark, "station_number string, obs_time timestamp_ntz, temp double", [(r[0][0], *r[1:]) for r in rows])
+    spots = scattered_places(random)
+    places = [(f"{number:03d}", f"name {number // 2}", *spot) for number, spot in enumerate(spots)]
+    weathers = {"00:00": [0.0] * 20 + [10.0, 10.1, -25.0], "01:00": [0.0, 2.4, 10.1, 12.5], "02:00": [99.0, 500.0, 1e9]}
+
+    rows, expected = [], []
+    for clock, choices in weathers.items():
+        time, temps = at(f"2025-01-01 {clock}"), {place: random.choice(choices) for place in places}
+        for (number, name, *spot), temp in temps.items():
+            rows.append((number, time, temp))
+            others = [temps[other] for other in places if other[1] != name and are_near(other[2:], spot)]
+            if len(others) >= 2 and abs(deviation := round(temp - median(others), 6)) > 10:
+                expected.append((number, time, temp, len(others), median(others), deviation))
+
+    series = frame(spark, "station_number string, obs_time timestamp_ntz, temp double", rows)
     found = neighbour_outliers(series, frame(spark, "station_number string, name string, x double, y double", places))
-    assert rows_of(found) == expected
+    assert rows_of(found) == sorted(expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridgecast.sources import stored_table
 from ridgecast.sources.stored_table import StoredTable, by_day
-from ridgecast.sources.workspace import scratch_folder
+from ridgecast.sources.workspace import materialise, scratch_folder, short_lived_copies
 from tests.support import frame, rows_of
 
 SCHEMA = "day date, key string, amount bigint"
@@ -74,6 +75,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir") + "/test-")
 
 
+def test_only_the_copies_made_inside_a_block_are_removed_with_it(spark):
+    lasting = materialise(spark.range(3), "lasting")
+    with short_lived_copies(spark):
+        assert materialise(lasting, "passing").count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("passing-*"))
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

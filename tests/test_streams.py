@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ridgecast.plans import streams
 from ridgecast.plans.sql import statement
-from ridgecast.sources.replay import TableFeed, cut_into_waves
+from ridgecast.sources.replay import TableFeed, cut_into_waves, replay
 from ridgecast.sources.uploads import UploadFolder
 from ridgecast.streaming.observations import ArchiveStream
-from tests.support import assert_same_rows, rows_of, run_sql, stop_before_publishing
+from ridgecast.streaming.telemetry import LatestValueStream
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stop_before_publishing
 
 # The last table that each job writes in a batch.
 LAST_TABLES = {
@@ -43,7 +44,7 @@ def test_a_shuffled_and_interrupted_stream_matches_its_statement(spark, awkward,
         catch_up()
         for feed, (_, second) in zip(feeds, waves, strict=True):
             feed.deliver(second)
-        with stop_before_publishing(LAST_TABLES[name]), pytest.raises(StreamingQueryException, match="InterruptedError"):
+        with stop_before_publishing(LAST_TABLES[name]), pytest.raises(StreamingQueryException, match="Interrupted"):
             catch_up()
         catch_up()
 
@@ -60,9 +61,23 @@ def test_files_count_in_the_order_in_which_they_land_however_old_they_are(spark,
         for name, modified, numbers in files:
             (folder / name).write_text("\n".join(["X.Station.Number.", *numbers]))
             os.utime(folder / name, (modified, modified))
-        job.writer(UploadFolder(spark, str(folder)).stream_lines()).trigger(availableNow=True).start().awaitTermination()
+        lines = UploadFolder(spark, str(folder)).stream_lines()
+        job.writer(lines).trigger(availableNow=True).start().awaitTermination()
 
     land(("z.csv", 1_700_000_000, "1"), ("a.csv", 1_700_000_001, "12"))
     land(("years late.csv", 1_000_000_000, "123"))
-    assert rows_of(job.read(), "station_number", "source_file") == [("1", "z.csv"), ("2", "a.csv"), ("3", "years late.csv")]
+    sources = rows_of(job.read(), "station_number", "source_file")
+    assert sources == [("1", "z.csv"), ("2", "a.csv"), ("3", "years late.csv")]
     assert job.archive.consumed_files().count() == 3
+
+
+def test_every_batch_parses_replies_alike_and_sets_rejected_ones_aside(spark, tmp_path):
+    session = spark.newSession()
+    body = '[{"sensor": "wind", "time": "2025-01-20T0%d:00:00", "value": 0, "value": %d}]'
+    pulls = [{"request_id": hour, "station_id": "a", "status": 200, "body": body % (hour, hour)} for hour in (1, 2, 3)]
+    pulls.append({"request_id": 4, "station_id": "a"})
+    feed = TableFeed(frame(session, "telemetry_responses", pulls), "request_id")
+    job = LatestValueStream(session, str(tmp_path), frame(session, "telemetry_stations", [("a", 1)]))
+    replay(job.writer(feed.stream()), [feed], waves=2)
+    assert rows_of(job.read(), "value", "previous_value") == [(3, 2)]
+    assert rows_of(job.rejected.read(), "request_id", "reason") == [(4, "no_reply")]

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from ridgecast.functions.times import timestamp
 from ridgecast.jobs.telemetry import TelemetryReadings, run_telemetry
 from ridgecast.operators.telemetry import parse_replies, record_members, rejected_pulls, reply_records
 from ridgecast.sources import http
@@ -69,7 +70,8 @@ def test_no_more_tasks_call_than_the_client_allows(spark):
 def test_a_refusal_is_a_reply_and_a_redirect_would_not_get_the_token(monkeypatch):
     def refuse(request, timeout):
         redirected = HTTPRedirectHandler().redirect_request(request, None, 302, "", {}, "https://elsewhere.invalid")
-        assert (request.has_header("Authorization"), redirected.has_header("Authorization"), timeout) == (True, False, 5)
+        assert request.has_header("Authorization") and not redirected.has_header("Authorization")
+        assert timeout == 5
         raise HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"wait"))
 
     monkeypatch.setattr(http, "urlopen", refuse)
@@ -78,15 +80,18 @@ def test_a_refusal_is_a_reply_and_a_redirect_would_not_get_the_token(monkeypatch
 
 def test_a_body_is_accepted_or_rejected_whole(spark):
     empty = ["[]", "{}", '{"time": [], "value": []}']
-    bad = ["[{}, 1]", "[null]", "[[]]", '{"a": [1], "b": []}', '{"a": null}', '{"a": "[1]"}', '"[]"', "null", "[{}] x", None]
+    bad = ["[{}, 1]", "[null]", "[[]]", '{"a": [1], "b": []}', '{"a": null}', '{"a": "[1]"}']
+    bad += ['"[]"', "null", "[{}] x", None]
     parsed = replies(spark, [*empty, *bad, "[{}]", '{"other": [null, {}]}'])
     reasons = [reason for _, reason in rows_of(rejected_pulls(parsed), "request_id", "reason")]
     assert reasons == ["empty"] * len(empty) + ["bad_body"] * len(bad)
-    assert rows_of(reply_records(parsed), "request_id", "position", "value") == [(13, 1, None), (14, 1, None), (14, 2, None)]
+    records = rows_of(reply_records(parsed), "request_id", "position", "value")
+    assert records == [(13, 1, None), (14, 1, None), (14, 2, None)]
 
 
 def test_members_keep_their_json_type_and_a_repeated_name_counts_by_its_last_value(spark):
-    parsed = replies(spark, ['[{"value": 1, "value": "3.5", "Value": 2, "sensor": null, "link": {"a": 1, "a": [true]}}]'])
+    body = '[{"value": 1, "value": "3.5", "Value": 2, "sensor": null, "link": {"a": 1, "a": [true]}}]'
+    parsed = replies(spark, [body])
     assert rows_of(record_members(parsed), "field", "json_type", "value") == [
         ("Value", "number", "2"),
         ("link", "object", '{"a":[true]}'),
@@ -97,10 +102,14 @@ def test_members_keep_their_json_type_and_a_repeated_name_counts_by_its_last_val
 
 
 def test_a_reading_keeps_its_newest_version_with_a_value_in_any_order_of_loads(spark, tmp_path):
-    schema = "request_id bigint, position int, station_id string, record_time timestamp_ntz, sensor string, value double"
     noon = at("2025-01-20 12:00")
-    newer = frame(spark, schema, [(3, 1, "a", noon, "wind", None), (2, 2, "a", noon, "wind", 5.0), (2, 3, "a", noon, None, 1.0)])
-    older = frame(spark, schema, [(1, 1, "a", noon, "wind", 9.0), (2, 1, "a", noon, "wind", 8.0)])
+
+    def records(*rows):
+        versions = frame(spark, "request_id bigint, position int, sensor string, value double", rows)
+        return versions.withColumns({"station_id": F.lit("a"), "record_time": timestamp(noon)})
+
+    newer = records((3, 1, "wind", None), (2, 2, "wind", 5.0), (2, 3, None, 1.0))
+    older = records((1, 1, "wind", 9.0), (2, 1, "wind", 8.0))
     readings = TelemetryReadings(spark, str(tmp_path))
     for load in (newer, older, newer):
         readings.upsert(load)

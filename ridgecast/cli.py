@@ -99,9 +99,11 @@ def _add_forecast_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--labels", choices=["description", "layer"], default=ReportStyle.labels)
     parser.add_argument("--plain", action="store_true", help="report snow as a total, and wind without classes")
     parser.add_argument("--utc-offset", type=float, default=0, help="hours from UTC to the report's clock")
+    parser.add_argument("--time-zone", help="name of the report's time zone, instead of an offset")
     parser.add_argument("--snapshot-hour", type=float, default=0, help="hour at which 24-hour layers are read")
     parser.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="attempts per request")
     parser.add_argument("--pause", type=float, default=RetryPolicy.pause_seconds, help="seconds before a retry")
+    parser.add_argument("--unreadable", type=float, help="value of a reply without a number (default: none)")
     parser.add_argument("--prune", action="store_true", help="skip the requests that cannot reach the report")
 
 
@@ -116,6 +118,7 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
         horizon_days=arguments.days,
         snapshot_clock=timedelta(hours=arguments.snapshot_hour),
         utc_offset=timedelta(hours=arguments.utc_offset),
+        time_zone=arguments.time_zone,
     )
     run_forecast(
         spark,
@@ -127,6 +130,7 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
         style=ReportStyle(arguments.rows, arguments.labels, daily=rules),
         policy=RetryPolicy(arguments.attempts, arguments.pause),
         prune=arguments.prune,
+        unreadable=arguments.unreadable,
     )
 
 
@@ -143,9 +147,11 @@ def _observations(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch_uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Archive uploads as they land in a folder."""
-    writer = ArchiveStream(spark, arguments.archive).writer(UploadFolder(spark, arguments.uploads).stream_lines())
-    timed = writer.trigger(availableNow=True) if arguments.once else writer.trigger(processingTime="1 minute")
-    timed.start().awaitTermination()
+    job, lines = ArchiveStream(spark, arguments.archive), UploadFolder(spark, arguments.uploads).stream_lines()
+    if arguments.once:
+        job.catch_up(lines)
+    else:
+        job.start(lines, processingTime="1 minute").awaitTermination()
 
 
 def _audit_uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -60,12 +60,13 @@ def run_forecast(
     style: ReportStyle = ReportStyle(),
     policy: RetryPolicy = RetryPolicy(),
     prune: bool = False,
+    unreadable: float | None = None,
 ) -> str:
     """Fetch a run and replace each usable station's report. Returns the folder that holds the reports.
 
     The run keeps its station lines, time axes, replies and audit in ``runs/<run date>``. Called again, it
     sends only what is not settled yet. ``prune`` skips the requests that cannot reach the report; their
-    failure then no longer empties a layer.
+    failure then no longer empties a layer. ``unreadable``, if given, stands in for a reply without a number.
     """
     log.info("forecast run %s started", run_date)
     run_folder = f"{output_folder}/runs/{run_date}"
@@ -80,7 +81,7 @@ def run_forecast(
 
     # A row without a layer earns a station its report even if nothing could be fetched for it.
     everyone = stations.where("usable").select(F.lit(run_date).alias("run_date"), "station")
-    samples = settle_requests(replies.unionByName(everyone, allowMissingColumns=True))
+    samples = settle_requests(replies.unionByName(everyone, allowMissingColumns=True), unreadable)
     reports = f"{output_folder}/reports"
     publish_reports(daily_values(samples, reported, stations, style.daily), reported, reports, style)
     log.info("forecast run %s finished; reports are in %s", run_date, reports)

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgecast.operators.forecast.samples import current_samples
+from ridgecast.functions.numbers import is_finite
+from ridgecast.operators.keyed import keep_last
 from ridgecast.sources.stored_table import StoredTable, by_day
 
 _KEY = ["station", "layer", "valid_time"]
@@ -27,7 +28,8 @@ class NewestForecast:
         """Upsert a run's samples. A missing value erases nothing, and an older run replaces no newer value."""
         run = stored.where(F.col("run_date") == run_date)
         days = self._table.parts_of(run)
-        new = current_samples(run).select(*_KEY, F.col("value").alias("new_value"), "run_date")
+        samples = keep_last(run, _KEY, "sample_id").where(is_finite(F.col("value")))
+        new = samples.select(*_KEY, F.col("value").alias("new_value"), "run_date")
         keeps_old = F.col("new_value").isNull() | (F.array_max("run_dates") > run_date)
         known_runs = F.coalesce("run_dates", F.array())
         runs = F.when(F.col("new_value").isNull(), known_runs).otherwise(F.array_union(known_runs, F.array("run_date")))

@@ -1 +1,4 @@
-"""Transformations from DataFrame to DataFrame. They know nothing of paths, services or clocks."""
+"""Transformations from DataFrames to a DataFrame. They take no path and never look at the clock.
+
+Most are lazy. The few that reuse an intermediate result, or need its size, store it in the shared workspace.
+"""

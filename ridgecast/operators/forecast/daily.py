@@ -31,6 +31,7 @@ class DailyRules:
 
     ``snapshot_clock`` is the time of the next day at which a layer that covers the preceding 24 hours is read.
     ``utc_offset`` is added to every time first, so that days and that clock are local.
+    ``time_zone``, such as 'America/Vancouver', does the same with daylight saving.
     ``snow_divisors`` are the densities, in kg/m³, that turn snowfall into the 5% and 10% depths in metres.
     ``digits`` is the number of decimals kept; halves go to the even neighbour.
     """
@@ -38,6 +39,7 @@ class DailyRules:
     horizon_days: int = 16
     snapshot_clock: timedelta = timedelta(0)
     utc_offset: timedelta = timedelta(0)
+    time_zone: str | None = None
     snow_divisors: tuple[float, float] = (50, 100)
     digits: int = 0
 
@@ -46,11 +48,18 @@ class DailyRules:
             raise ValueError("the horizon must hold at least one day")
         if not timedelta(0) <= self.snapshot_clock < timedelta(days=1):
             raise ValueError("the snapshot clock must be a time of day")
+        if self.utc_offset and self.time_zone:
+            raise ValueError("give either an offset or a time zone")
+
+    def local_time(self, utc_time: Column) -> Column:
+        if self.time_zone:
+            return F.convert_timezone(F.lit("UTC"), F.lit(self.time_zone), utc_time)
+        return utc_time + F.lit(self.utc_offset) if self.utc_offset else utc_time
 
 
 def report_day(catalogue: Catalogue, rules: DailyRules) -> Column:
     """The day of the report for which a row's layer and time count; null if they count for none."""
-    local_time = F.col("valid_time") + F.lit(rules.utc_offset) if rules.utc_offset else F.col("valid_time")
+    local_time = rules.local_time(F.col("valid_time"))
     date = F.to_date(local_time)
     lead = F.datediff(date, "run_date")
     whole_day = catalogue.ruled_by(*(rule for rule in RULE_STATS if rule != "snapshot"))

@@ -47,10 +47,11 @@ def extract_values(replies: DataFrame) -> DataFrame:
     )
 
 
-def settle_requests(replies: DataFrame) -> DataFrame:
+def settle_requests(replies: DataFrame, unreadable: float | None = None) -> DataFrame:
     """One row per request of a finished fetch, from the last of its numbered attempts.
 
     One failed request voids the values of that station's whole layer, so no partial day is ever reported.
+    A reply without a number gives ``unreadable``, and voids nothing.
     Every station has the same planned requests, so one shuffle by station is even, and serves later steps too.
     """
     attempts = extract_values(replies).select(
@@ -59,7 +60,7 @@ def settle_requests(replies: DataFrame) -> DataFrame:
     return (
         keep_last(spread(attempts, "station"), REQUEST_KEY, "attempts")
         .withColumn("series_ok", F.bool_and("ok").over(Window.partitionBy(SERIES_KEY)))
-        .withColumn("value", F.when(F.col("series_ok"), F.col("value")))
+        .withColumn("value", F.when(F.col("series_ok"), F.coalesce("value", F.lit(unreadable))))
         .select(*REQUEST_KEY, "attempts", "status", "ok", "series_ok", "value")
     )
 

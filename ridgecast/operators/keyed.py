@@ -43,7 +43,7 @@ def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str],
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a table that has one row per key, but may have any number of keys.
+    """Join facts to a table that has one or a few rows per key, but may have any number of keys.
 
     The table is broadcast only if its size is within the session's broadcast threshold. Otherwise the join
     is salted with a hash of the facts' column ``spread_by``, which divides a hot key among many tasks and

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridgecast.operators.forecast.stations import BOX_REACH
 from ridgecast.operators.keyed import lookup
-from ridgecast.operators.spatial import Grid
+from ridgecast.operators.spatial import Grid, bounding_box
 from ridgecast.sources.workspace import materialise
 
 # Keeps rounding noise from clipping a day of equal values.
@@ -69,29 +69,52 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Rows whose temperature is more than ``tolerance`` from the exact median of at least two neighbours.
 
-    Neighbours are rows of the same time, under another name, within ``reach`` degrees. Counting first rules
-    out nearly every row, so only the few suspects are ever paired with their neighbours.
+    Neighbours are rows of the same time, under another name, within ``reach`` degrees. Coarse counts first rule
+    out nearly every row, so a median is worked out only for the few suspects.
     """
     grid = Grid(reach)
     namesakes = places.groupBy("name").agg(F.count("*").alias("namesakes"))
     located = materialise(places.join(namesakes, "name").withColumn("cell", grid.cell()), "places")
+    cells = located.groupBy("cell").agg(*bounding_box())
     measured = series.select("station_number", "obs_time", "temp").dropna()
     rows = materialise(lookup(measured, located, ["station_number"], spread_by="obs_time"), "placed-temperatures")
-
-    suspects = _suspects(rows, grid, tolerance).withColumn("cell", F.explode(grid.around(F.col("cell"))))
-    others = rows.select("cell", "obs_time", F.struct("name", "x", "y", "temp").alias("other"))
-    is_neighbour = (F.col("other.name") != F.col("name")) & grid.reaches(F.col("other.x"), F.col("other.y"))
     return (
-        suspects.join(others.hint("merge"), ["cell", "obs_time"])
-        .where(is_neighbour)
+        _neighbour_temperatures(_suspects(rows, cells, grid, tolerance), rows, cells, grid)
         .groupBy("station_number", "obs_time", "temp")
-        .agg(F.count("*").alias("neighbours"), F.median("other.temp").alias("neighbour_temp"))
+        .agg(F.sum("count").alias("neighbours"), F.percentile("other", 0.5, F.col("count")).alias("neighbour_temp"))
         .withColumn("deviation", F.round(F.col("temp") - F.col("neighbour_temp"), 6))
         .where((F.col("neighbours") >= 2) & (F.abs("deviation") > tolerance))
     )
 
 
-def _suspects(rows: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
+def _visit_cells(rows: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
+    """Each row once for every occupied ``cell`` around its ``home``, with the box of that cell's places."""
+    visits = rows.withColumn("home", F.col("cell")).withColumn("cell", F.explode(grid.around(F.col("home"))))
+    return lookup(visits, cells, ["cell"], spread_by="obs_time")
+
+
+def _neighbour_temperatures(suspects: DataFrame, rows: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
+    """Each suspect with the ``other`` temperatures of its neighbours, and a ``count`` for each.
+
+    A cell that lies wholly in reach, as the suspect's own does, gives one count per temperature however crowded
+    it is. Single rows are met only where the edge of the reach cuts a cell, or to tell namesakes apart.
+    """
+    other, origin = F.col("temp").alias("other"), F.struct("name", "x", "y").alias("at")
+    pools = rows.groupBy("cell", "obs_time", other, F.lit(True).alias("pooled")).count()
+    singles = rows.select("cell", "obs_time", other, F.lit(False).alias("pooled"), origin)
+    is_itself = (F.col("cell") == F.col("home")) & (F.col("other") == F.col("temp"))
+    is_neighbour = (F.col("at.name") != F.col("name")) & grid.reaches(F.col("at.x"), F.col("at.y"))
+    return (
+        _visit_cells(suspects, cells, grid)
+        .where(grid.touches_box())
+        .withColumn("pooled", grid.covers_box() & (F.col("namesakes") == 1))
+        .join(pools.unionByName(singles, allowMissingColumns=True).hint("merge"), ["cell", "obs_time", "pooled"])
+        .withColumn("count", F.when(F.col("pooled"), F.col("count") - is_itself.cast("int")).when(is_neighbour, 1))
+        .where("count > 0")
+    )
+
+
+def _suspects(rows: DataFrame, cells: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
     """Every row that might be an outlier, found from counts per cell, time and band of temperature.
 
     The median is beyond the tolerance only if at least as many neighbours are beyond it as within it. Rows
@@ -101,15 +124,12 @@ def _suspects(rows: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
     band = F.floor(F.col("temp") * _BANDS_PER_TOLERANCE / tolerance)
     banded = rows.withColumn("band", F.greatest(F.least(band, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)))
     counts = banded.groupBy("cell", "obs_time", "band").count()
-    nearby = counts.select(
-        F.explode(grid.around(F.col("cell"))).alias("cell"),
-        "obs_time",
-        F.struct("cell", "band", "count").alias("other"),
-    )
+    visitor = F.struct("home", "band", "count").alias("other")
+    nearby = _visit_cells(counts, cells, grid).select("cell", "obs_time", visitor)
     is_close = (F.abs(F.col("other.band") - F.col("band")) < _BANDS_PER_TOLERANCE) & (
         F.greatest(F.abs("band"), F.abs("other.band")) < _OUTERMOST_BAND
     )
-    in_own_cell = F.col("other.cell") == F.col("cell")
+    in_own_cell = F.col("other.home") == F.col("cell")
     bounds = (
         nearby.join(counts.hint("shuffle_hash"), ["cell", "obs_time"])
         .groupBy("cell", "obs_time", "band")

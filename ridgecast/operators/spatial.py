@@ -42,12 +42,25 @@ class Grid:
         """Whether the row's place is within reach of another, along both axes."""
         return (F.abs(F.col("x") - x) < self.side) & (F.abs(F.col("y") - y) < self.side)
 
+    def touches_box(self) -> Column:
+        """Whether any point of the row's ``bounding_box`` is within reach of its place."""
+        return self.reaches(*(F.greatest(f"min_{axis}", F.least(axis, f"max_{axis}")) for axis in "xy"))
+
+    def covers_box(self) -> Column:
+        """Whether all of the row's ``bounding_box`` is within reach of its place."""
+        return self.reaches(F.col("min_x"), F.col("min_y")) & self.reaches(F.col("max_x"), F.col("max_y"))
+
     def square(self, depth: int) -> Column:
         """The row's ``cell``, and its square of that cell after ``depth`` splits."""
         splits = float(_SPLITS_PER_SIDE**depth) if depth else 0.0
         return F.struct("cell", *(F.floor(F.col(axis) / self.side * splits).alias(axis) for axis in "xy"))
 
 
+def bounding_box() -> list[Column]:
+    """Aggregates: the least and greatest ``x`` and ``y``."""
+    return [F.min(axis).alias(f"min_{axis}") for axis in "xy"] + [F.max(axis).alias(f"max_{axis}") for axis in "xy"]
+
+
 def station_groups(stations: DataFrame, reach: float = BOX_REACH) -> DataFrame:
     """Chain usable stations that reach each other into groups, named after their first station.
 
@@ -79,19 +92,15 @@ def _reached_squares(places: DataFrame, grid: Grid) -> DataFrame:
     by its bounding box; only one that the edge of the reach runs through is split and met again.
     """
     place = ["x", "y", "home"]
-    box = [extreme(axis).alias(f"{edge}_{axis}") for edge, extreme in (("min", F.min), ("max", F.max)) for axis in "xy"]
-    nearest = [F.greatest(f"min_{axis}", F.least(axis, f"max_{axis}")) for axis in "xy"]
-    whole = grid.reaches(F.col("min_x"), F.col("min_y")) & grid.reaches(F.col("max_x"), F.col("max_y"))
-
     probes = places.withColumnRenamed("cell", "home").withColumn("cell", F.explode(grid.around(F.col("home"))))
     undecided = probes.select(*place, grid.square(0).alias("parent"))
     settled = []
     while not settled or not undecided.isEmpty():
         depth = len(settled)
         squares = places.groupBy(grid.square(max(depth - 1, 0)).alias("parent"), grid.square(depth).alias("square"))
-        boxes = squares.agg(F.sum("stations").alias("stations"), *box)
-        touched = lookup(undecided, boxes, ["parent"], spread_by="x").where(grid.reaches(*nearest))
-        met = materialise(touched.select(*place, "square", "stations", whole.alias("whole")), "squares")
+        boxes = squares.agg(F.sum("stations").alias("stations"), *bounding_box())
+        touched = lookup(undecided, boxes, ["parent"], spread_by="x").where(grid.touches_box())
+        met = materialise(touched.select(*place, "square", "stations", grid.covers_box().alias("whole")), "squares")
         settled.append(met.where("whole"))
         undecided = met.where(~F.col("whole")).select(*place, F.col("square").alias("parent"))
     return reduce(DataFrame.unionByName, settled)

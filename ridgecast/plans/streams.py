@@ -28,7 +28,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that results from watching the upload folder, with each observation in it once."""
     feed = UploadFeed(Dataset(spark, data_dir)["observation_files"])
     job = ArchiveStream(spark, scratch_folder(spark, "archive"))
-    replay(job.writer(feed.folder.stream_lines()), [feed])
+    replay([feed], lambda: job.catch_up(feed.folder.stream_lines()))
     return job.read()
 
 
@@ -66,7 +66,7 @@ def stream_forecast_busts(spark: SparkSession, data_dir: str, threshold: float =
     job = ForecastBustStream(spark, scratch_folder(spark, "busts"), data["station_meta"], TEMPERATURE, threshold)
     samples = TableFeed(data["forecast_samples"], "sample_id")
     observations = TableFeed(data["observations"].select("ingest_seq", *OBSERVATION_KEY, "temp"), "ingest_seq")
-    replay(job.writer(job.combine(samples.stream(), observations.stream())), [samples, observations])
+    replay([samples, observations], lambda: job.catch_up(job.combine(samples.stream(), observations.stream())))
     return job.read()
 
 
@@ -94,5 +94,5 @@ def stream_telemetry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(job: StreamingJob, rows: DataFrame, arrival: str) -> DataFrame:
     feed = TableFeed(rows, arrival)
-    replay(job.writer(feed.stream()), [feed])
+    replay([feed], lambda: job.catch_up(feed.stream()))
     return job.read()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,16 @@ SETTINGS = {
 def session_builder(name: str = "ridgecast") -> SparkSession.Builder:
     """A builder with the settings above. The master, memory and ``spark.checkpoint.dir`` are the cluster's."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings of a session for a while. A stream that is started meanwhile keeps them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

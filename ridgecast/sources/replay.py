@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ridgecast.functions.times import epoch_micros, from_epoch_micros
 from ridgecast.sources.files import write_files
 from ridgecast.sources.uploads import UploadFolder
 from ridgecast.sources.workspace import scratch_folder
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class Feed(Protocol):
     """Recorded ``rows`` with a number that gives their order of ``arrival``, and a way to deliver them."""
@@ -76,26 +73,12 @@ class _RestoredFolder(UploadFolder):
         return from_epoch_micros(F.regexp_extract("_metadata.file_name", r"\A-?[0-9]+", 0).cast("long"))
 
 
-def replay(job: DataStreamWriter, feeds: Sequence[Feed], waves: int = 3) -> None:
-    """Deliver the feeds in ``waves`` of about equal size, in order of arrival, and run the job after each.
-
-    The job stops whenever it has caught up, and resumes from its checkpoint for the next wave.
-    """
+def replay(feeds: Sequence[Feed], catch_up: Callable[[], None], waves: int = 3) -> None:
+    """Deliver the feeds in ``waves`` of about equal size, in order of arrival, and let a job catch up after each."""
     for deliveries in zip(*(cut_into_waves(feed.rows, feed.arrival, waves) for feed in feeds), strict=True):
         for feed, rows in zip(feeds, deliveries, strict=True):
             feed.deliver(rows)
-        _catch_up(job, feeds[0].rows.sparkSession)
-
-
-def _catch_up(job: DataStreamWriter, spark: SparkSession) -> None:
-    # A wave has many files, and Spark would start a task to look at each. The stream copies the setting at its start.
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        query = job.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-    query.awaitTermination()
+        catch_up()
 
 
 def cut_into_waves(rows: DataFrame, arrival: Column, waves: int) -> list[DataFrame]:

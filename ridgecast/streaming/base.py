@@ -5,34 +5,41 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from ridgecast.session import temporary_settings
 from ridgecast.sources.stored_table import StoredTable
 from ridgecast.sources.workspace import short_lived_copies
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamingJob(ABC):
     """Folds a stream, batch by batch, into tables that lie in ``folder`` beside the stream's checkpoint.
 
     Uploads can be days late and still count, so a watermark would lose data, and without one a state store
     would grow for ever. State is therefore kept in the tables, of which a batch opens only the parts that it
-    touches. The tables skip a batch that they already hold, so a restart neither loses nor repeats anything.
+    touches. Repeating a batch changes no table, so a restart neither loses nor repeats anything.
     """
 
-    # Tables with one entry per station are divided into this many parts. More suit batches that touch few.
+    # Tables with one entry per station are divided into this many parts. More suit batches that touch few
+    # stations; the number must stay the same for as long as a folder is in use.
     buckets = 8
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job on the given stream, ready for a trigger and ``start``."""
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._run)
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Run the job on the stream, from where it last stopped, with a trigger such as ``processingTime``."""
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").outputMode("update")
+        return writer.foreachBatch(self._run).trigger(**trigger).start()
 
-    def _run(self, batch: DataFrame, batch_id: int) -> None:
-        with short_lived_copies(self.spark):
-            self.apply(batch, batch_id)
+    def catch_up(self, stream: DataFrame) -> None:
+        """Take in all that has arrived so far, and stop."""
+        # A backlog may have thousands of files, and Spark would start a task to look at each.
+        with temporary_settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,5 +49,9 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result over all batches so far."""
 
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_copies(self.spark):
+            self.apply(batch, batch_id)
+
     def _table(self, name: str, part: Column | None = None, schema: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", part, schema)

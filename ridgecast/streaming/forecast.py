@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from ridgecast.catalogue import Catalogue
 from ridgecast.functions.times import MINUTE, duration_text
@@ -20,6 +20,7 @@ from ridgecast.operators.keyed import lookup, top_rows
 from ridgecast.operators.observations.cleaning import first_copies, named_rows
 from ridgecast.operators.verification import MOMENT_KEY, observed_values
 from ridgecast.schemas import OBSERVATION_KEY, REQUEST_KEY, SERIES_KEY
+from ridgecast.session import temporary_settings
 from ridgecast.sources.stored_table import by_day, by_hash
 from ridgecast.sources.workspace import cached, materialise
 from ridgecast.streaming.base import StreamingJob
@@ -127,7 +128,7 @@ class FetchHealthStream(StreamingJob):
         self._window = window
         self._health = self._table("health", by_day("window_start"))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         failed = F.count_if(~answered())
         windows = stream.groupBy("layer", F.window("sent_at", duration_text(self._window))).agg(
             F.col("window.start").alias("window_start"),
@@ -138,7 +139,9 @@ class FetchHealthStream(StreamingJob):
             F.avg("seconds").alias("mean_seconds"),
             F.max("seconds").alias("max_seconds"),
         )
-        return super().writer(windows.drop("window")).outputMode("update")
+        # Every partition of the state costs files in every batch, and so little state needs few.
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": 4}):
+            return super().start(windows.drop("window"), **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No batch id: writing a window's totals twice is harmless, and the state store needs every batch read.
@@ -165,7 +168,7 @@ class ForecastBustStream(StreamingJob):
         self._alerts = self._table("alerts", by_day("valid_time"))
 
     def combine(self, samples: DataFrame, observations: DataFrame) -> DataFrame:
-        """The two input streams as the one that ``writer`` takes."""
+        """The two input streams as the one that ``start`` takes."""
         forecasts = samples.where((F.col("layer") == self._layer) & (F.to_date("valid_time") >= F.col("run_date")))
         measured = observations.select("ingest_seq", *OBSERVATION_KEY, "temp")
         return forecasts.unionByName(measured, allowMissingColumns=True)

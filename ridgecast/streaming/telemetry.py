@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ class LatestValueStream(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_replies(of_listed_loggers(batch, self._loggers, "request_id"))
         self.rejected.append(rejected_pulls(parsed), batch_id=batch_id)
-        self._latest.merge(reply_records(parsed).dropna(), _last_two_records, batch_id=batch_id)
+        records = reply_records(parsed).dropna()
+        self._latest.merge(records, _last_two_records, self._latest.parts_of(batch), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         has_previous = F.count("*") > 1
@@ -124,7 +126,8 @@ class ReportingSpellStream(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slots = reporting_slots(batch, self._max_silence)
-        self._spells.merge(slots, lambda spells: join_spells(spells, self._max_silence), batch_id=batch_id)
+        join = partial(join_spells, max_silence=self._max_silence)
+        self._spells.merge(slots, join, self._spells.parts_of(batch), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._spells.read()

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime
 from unittest.mock import patch
 
@@ -56,17 +56,6 @@ def evaluate(spark: SparkSession, function: Callable[..., Column], schema: str,
     return [row[0] for row in arguments.select(function(*map(F.col, arguments.columns))).collect()]
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a setting of the session for a while."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def stop_before_publishing(table: str) -> AbstractContextManager:
     """While it lasts, a job is interrupted when it has written a load of the named table but not published it."""
     publish = StoredTable._publish

@@ -88,7 +88,16 @@ def test_horizon_clock_offset_divisors_and_rounding_are_parameters(spark):
     assert figures == {("5%", 0): 0.02, ("10%", 0): 4, ("snapshot", 0): 0.14}
 
 
-@pytest.mark.parametrize("rules", [{"horizon_days": 0}, {"snapshot_clock": 24 * HOUR}])
+def test_days_can_follow_a_named_time_zone(spark):
+    # Sydney is on summer time in November, eleven hours ahead.
+    samples = [("Pass", "total", 12, 1), ("Pass", "total", 13, 2)]
+    totals = filled(forecast(spark, samples, DailyRules(time_zone="Australia/Sydney")))
+    assert {key[-1]: total for key, total in totals.items()} == {0: 1, 1: 2}
+
+
+@pytest.mark.parametrize(
+    "rules", [{"horizon_days": 0}, {"snapshot_clock": 24 * HOUR}, {"utc_offset": HOUR, "time_zone": "UTC"}]
+)
 def test_impossible_rules_are_refused(rules):
     with pytest.raises(ValueError):
         DailyRules(**rules)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ridgecast.functions.times import DAY, HOUR, MICROSECOND
 from ridgecast.operators.keyed import keep_first, keep_last, lookup
 from ridgecast.operators.timeline import Trailing, with_earlier_max, with_previous
-from tests.support import at, frame, rows_of, setting
+from ridgecast.session import temporary_settings
+from tests.support import at, frame, rows_of
 
 SCHEMA = "key string, time timestamp_ntz, value double"
 
@@ -42,10 +43,7 @@ def test_whole_rows_are_kept_with_their_nulls(spark):
 def test_a_lookup_too_large_to_broadcast_divides_the_hot_key(spark):
     facts = spark.range(4_000).withColumn("key", F.when(F.col("id") < 3_990, 0).otherwise(F.col("id")))
     names = frame(spark, "key bigint, name string", [(0, "hot"), (3_995, "rare")])
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        setting(spark, "spark.sql.adaptive.enabled", False),
-    ):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
         salted = lookup(facts, names, ["key"], spread_by="id", how="left")
         sizes = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1_500

@@ -9,8 +9,9 @@ from ridgecast.jobs.observations import ObservationArchive, archive_uploads, run
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limit, mask_readings
 from ridgecast.operators.observations.parsing import MissingColumnsError, audit_files, split_records
 from ridgecast.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADERS, OBSERVATION_KEY
+from ridgecast.session import temporary_settings
 from ridgecast.sources.uploads import UploadFolder
-from tests.support import frame, rows_of, setting, stop_before_publishing
+from tests.support import frame, rows_of, stop_before_publishing
 
 
 def header(*columns):
@@ -61,7 +62,7 @@ def test_each_file_is_read_by_its_own_header(upload):
 
 def test_a_large_file_is_split_among_tasks_and_still_numbered_in_order(spark, upload):
     uploads = upload({"large.csv": "\n" * 3_000 + header("temp") + "".join(f"\n{row}\n" for row in range(1, 3_001))})
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         assert uploads.lines().select("block").distinct().count() > 10
         assert rows_of(uploads.scan(), "row_no", "temp") == [(row, row) for row in range(1, 3_001)]
 

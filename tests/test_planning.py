@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from urllib.parse import parse_qsl
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridgecast.catalogue import Catalogue
 from ridgecast.jobs.forecast import load_listings, load_stations
 from ridgecast.operators.forecast.listings import layer_extents, parse_listings, run_axes
-from ridgecast.operators.forecast.replies import extract_values
+from ridgecast.operators.forecast.replies import extract_values, settle_requests
 from ridgecast.plans.defaults import RUN_DATE
 from ridgecast.plans.fetching import request_plan
 from ridgecast.plans.sql import statement
@@ -127,3 +127,14 @@ def test_a_reply_gives_its_number_or_says_why_not(spark):
     }
     found = extract_values(frame(spark, "status int, body binary", expected)).select(F.struct("outcome", "value"))
     assert [row[0] for row in found.collect()] == list(expected.values())
+
+
+@pytest.mark.parametrize("unreadable", [None, 0.0])
+def test_only_a_failed_request_voids_its_series(spark, unreadable):
+    replies = [("whole", 200, b"value_0 = 1"), ("whole", 200, b""), ("void", 200, b"value_0 = 1"), ("void", 500, b"")]
+    rows = [
+        {"run_date": RUN, "layer": name, "valid_time": datetime(2025, 3, 9, hour), "status": status, "body": body}
+        for hour, (name, status, body) in enumerate(replies)
+    ]
+    settled = settle_requests(frame(spark, "point_responses", rows).withColumn("attempt", F.lit(1)), unreadable)
+    assert [value for _, value in rows_of(settled, "valid_time", "value")] == [1, unreadable, None, None]

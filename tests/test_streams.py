@@ -32,13 +32,9 @@ LAST_TABLES = {
 
 @pytest.mark.parametrize("name", LAST_TABLES)
 def test_a_shuffled_and_interrupted_stream_matches_its_statement(spark, awkward, monkeypatch, name):
-    def rough_replay(job, feeds):
+    def rough_replay(feeds, catch_up):
         arrivals = [F.hash(feed.arrival) if isinstance(feed, TableFeed) else feed.arrival for feed in feeds]
         waves = [cut_into_waves(feed.rows, arrival, 2) for feed, arrival in zip(feeds, arrivals, strict=True)]
-
-        def catch_up():
-            job.trigger(availableNow=True).start().awaitTermination()
-
         for feed, (first, _) in zip(feeds, waves, strict=True):
             feed.deliver(first)
         catch_up()
@@ -61,8 +57,7 @@ def test_files_count_in_the_order_in_which_they_land_however_old_they_are(spark,
         for name, modified, numbers in files:
             (folder / name).write_text("\n".join(["X.Station.Number.", *numbers]))
             os.utime(folder / name, (modified, modified))
-        lines = UploadFolder(spark, str(folder)).stream_lines()
-        job.writer(lines).trigger(availableNow=True).start().awaitTermination()
+        job.catch_up(UploadFolder(spark, str(folder)).stream_lines())
 
     land(("z.csv", 1_700_000_000, "1"), ("a.csv", 1_700_000_001, "12"))
     land(("years late.csv", 1_000_000_000, "123"))
@@ -78,6 +73,6 @@ def test_every_batch_parses_replies_alike_and_sets_rejected_ones_aside(spark, tm
     pulls.append({"request_id": 4, "station_id": "a"})
     feed = TableFeed(frame(session, "telemetry_responses", pulls), "request_id")
     job = LatestValueStream(session, str(tmp_path), frame(session, "telemetry_stations", [("a", 1)]))
-    replay(job.writer(feed.stream()), [feed], waves=2)
+    replay([feed], lambda: job.catch_up(feed.stream()), waves=2)
     assert rows_of(job.read(), "value", "previous_value") == [(3, 2)]
     assert rows_of(job.rejected.read(), "request_id", "reason") == [(4, "no_reply")]

@@ -94,6 +94,7 @@ def _add_forecast_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--catalogue", help="CSV file of layers (default: the built-in global models)")
     parser.add_argument("--layer", action="append", help="fetch only this layer; can be repeated")
     parser.add_argument("--run-date", type=date.fromisoformat, help="first day of the report (default: today, UTC)")
+    parser.add_argument("--run-name", help="a new name fetches afresh, a used one resumes (default: the date)")
     parser.add_argument("--days", type=int, default=DailyRules.horizon_days, help="length of the report")
     parser.add_argument("--rows", choices=["measures", "days"], default=ReportStyle.rows)
     parser.add_argument("--labels", choices=["description", "layer"], default=ReportStyle.labels)
@@ -129,6 +130,7 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
         output_folder=arguments.output,
         style=ReportStyle(arguments.rows, arguments.labels, daily=rules),
         policy=RetryPolicy(arguments.attempts, arguments.pause),
+        run_name=arguments.run_name,
         prune=arguments.prune,
         unreadable=arguments.unreadable,
     )

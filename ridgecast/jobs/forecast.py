@@ -59,17 +59,20 @@ def run_forecast(
     output_folder: str,
     style: ReportStyle = ReportStyle(),
     policy: RetryPolicy = RetryPolicy(),
+    *,
+    run_name: str | None = None,
     prune: bool = False,
     unreadable: float | None = None,
 ) -> str:
     """Fetch a run and replace each usable station's report. Returns the folder that holds the reports.
 
-    The run keeps its station lines, time axes, replies and audit in ``runs/<run date>``. Called again, it
-    sends only what is not settled yet. ``prune`` skips the requests that cannot reach the report; their
-    failure then no longer empties a layer. ``unreadable``, if given, stands in for a reply without a number.
+    The run keeps its station lines, time axes, replies and audit in ``runs/<run_name>``, by default its date.
+    Called again under that name, it sends only what is not settled yet. ``prune`` skips the requests that cannot
+    reach the report; their failure then no longer empties a layer. ``unreadable``, if given, stands in for a
+    reply without a number.
     """
     log.info("forecast run %s started", run_date)
-    run_folder = f"{output_folder}/runs/{run_date}"
+    run_folder = f"{output_folder}/runs/{run_name or run_date}"
     reported = style.reported(catalogue)
     stations = load_stations(spark, station_list, run_folder)
     listings = service.listings(spark, run_date)

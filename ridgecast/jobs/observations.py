@@ -68,10 +68,10 @@ class ObservationArchive:
         order = F.struct(F.lit(self._rows.version + 1), F.lit(arrived_at), F.lit(file_path), row_no).cast(_ORDER_TYPE)
         new = first_copies(rows.select(*OBSERVATION_COLUMNS, order.alias("ingest_seq")))
         if self.exists:
-            # As one struct the key matches even where its parts are null.
-            key = F.struct(*OBSERVATION_KEY)
-            known = self._rows.read(self._rows.parts_of(rows)).select(key.alias("known_key"))
-            new = new.join(known, key == F.col("known_key"), "left_anti")
+            same_days = self._rows.read(self._rows.parts_of(rows))
+            known = same_days.select(*(F.col(name).alias(f"known_{name}") for name in OBSERVATION_KEY))
+            same_key = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in OBSERVATION_KEY]
+            new = new.join(known, same_key, "left_anti")
         self._rows.append(new)
 
 

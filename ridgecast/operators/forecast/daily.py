@@ -102,6 +102,7 @@ def daily_values(
     figures = _figures(samples, catalogue, stations, rules)
     sheets = figures.groupBy("run_date", "station").agg(F.collect_list(cell).alias("cells"))
 
+    # Sliced, because a sequence cannot be empty and a catalogue can.
     slots = F.slice(F.sequence(F.lit(0), F.lit(len(measures) * days)), 1, len(measures) * days)
     empty_cells = F.transform(
         F.array_except(slots, "cells.slot"), lambda free: F.struct(free.alias("slot"), *_values())
@@ -206,8 +207,10 @@ def _first_position(catalogue: Catalogue) -> Column:
 
 
 def _prevailing_label() -> Column:
-    lead = 2 * F.col("inflows") - F.col("samples")
-    return F.array_join(F.sort_array(F.array_distinct(F.array(axis_label(lead >= 0), axis_label(lead > 0)))), ",")
+    """The label of the side with more samples. The two tests differ only on a tie, which so gives both labels."""
+    margin = 2 * F.col("inflows") - F.col("samples")
+    winners = F.array_distinct(F.array(axis_label(margin >= 0), axis_label(margin > 0)))
+    return F.array_join(F.sort_array(winners), ",")
 
 
 def _prevailing_class() -> Column:

@@ -17,7 +17,7 @@ from ridgecast.operators.forecast.daily import DailyRules, daily_forecast, daily
 from ridgecast.operators.forecast.listings import parse_listings, run_axes
 from ridgecast.operators.forecast.replies import audit_fetches, settle_requests
 from ridgecast.operators.forecast.requests import plan_requests, plan_series, prune_requests
-from ridgecast.operators.forecast.stations import judge_lines, validate_stations
+from ridgecast.operators.forecast.stations import validate_stations, with_rejections
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.lists import read_station_list
 from ridgecast.sources.map_service import MapService
@@ -94,7 +94,7 @@ def run_forecast(
 def load_stations(spark: SparkSession, station_list: str, folder: str) -> DataFrame:
     """Read and validate the CSV station list. ``station_lines`` in ``folder`` says why a line is unusable."""
     table = StoredTable(spark, f"{folder}/station_lines")
-    lines = table.overwrite(judge_lines(read_station_list(spark, station_list)))
+    lines = table.overwrite(with_rejections(read_station_list(spark, station_list)))
     _warn_about(lines.where(F.col("reason").isNotNull()), "station lines give no forecast", table)
     return validate_stations(lines)
 

@@ -85,5 +85,5 @@ def predict_road_states(examples: DataFrame, model: DecisionTreeClassificationMo
 def match_rates(predictions: DataFrame) -> DataFrame:
     """How often the prediction matches, per reported state and over all of them (null state)."""
     matches = F.col("predicted").eqNullSafe(F.col("reported")).cast("double")
-    judged = predictions.where(F.col("reported").isNotNull()).withColumn("matches", matches)
-    return judged.rollup("reported").agg(F.count("*").alias("rows"), F.avg("matches").alias("match_rate"))
+    checked = predictions.where(F.col("reported").isNotNull()).withColumn("matches", matches)
+    return checked.rollup("reported").agg(F.count("*").alias("rows"), F.avg("matches").alias("match_rate"))

@@ -30,7 +30,7 @@ def validate_stations(lines: DataFrame, reach: float = BOX_REACH) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def with_rejections(lines: DataFrame) -> DataFrame:
     """Add the ``reason`` why a line gives no forecast: no_name, superseded or bad_coordinates; else null."""
     last_lines = lines.groupBy("name").agg(F.max("line_no").alias("line_no"))
     reason = (

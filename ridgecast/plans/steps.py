@@ -11,7 +11,7 @@ from ridgecast.catalogue import Catalogue
 from ridgecast.jobs.observations import ObservationArchive
 from ridgecast.jobs.telemetry import run_telemetry
 from ridgecast.operators.forecast.daily import filled_figures
-from ridgecast.operators.forecast.stations import judge_lines
+from ridgecast.operators.forecast.stations import with_rejections
 from ridgecast.operators.observations.cleaning import first_copies, mask_readings, named_rows
 from ridgecast.operators.observations.conditions import deciding_rows, summary_sheet
 from ridgecast.operators.telemetry import parse_replies, record_members
@@ -26,7 +26,7 @@ from ridgecast.sources.workspace import scratch_folder
 
 def station_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV station list, with the reason if it gives no forecast."""
-    return judge_lines(read_station_list(spark, Dataset(spark, data_dir).export_station_list())).drop("line_no")
+    return with_rejections(read_station_list(spark, Dataset(spark, data_dir).export_station_list())).drop("line_no")
 
 
 def daily_min_max(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,11 @@ def test_calibration_without_a_finite_fit_still_gives_probabilities(spark, outco
 
 def test_road_states_are_predicted_on_held_out_days_without_their_reports(spark, recorded, tmp_path):
     predictions = models.road_status_model(spark, recorded, model_path=str(tmp_path))
-    judged = predictions.dropna().toPandas()
-    matches = judged.reported == judged.predicted
-    assert len(judged) > 1_000
+    checked = predictions.dropna().toPandas()
+    matches = checked.reported == checked.predicted
+    assert len(checked) > 1_000
     assert matches.mean() > 0.7
-    assert matches.groupby(judged.reported).mean().mean() > 0.45
+    assert matches.groupby(checked.reported).mean().mean() > 0.45
     stored = StoredTable(spark, f"{tmp_path}/match_rates").read()
     assert stored.where("reported is null").first().match_rate == pytest.approx(matches.mean())
     held_out = f"""

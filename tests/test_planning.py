@@ -80,8 +80,8 @@ def test_the_station_list_says_why_a_line_is_unusable(spark, tmp_path, caplog):
         ('Col, "B" ', None, 6, None, None, False, None, None, None, None),
         ("Pass", 180, -90, "E", None, True, 179.75, -90.25, 180.25, -89.75),
     ]
-    judged = StoredTable(spark, str(tmp_path / "station_lines")).read().select("line_no.line", "reason")
-    assert rows_of(judged) == [(1, "superseded"), (2, "no_name"), (3, "bad_coordinates"), (4, None)]
+    checked = StoredTable(spark, str(tmp_path / "station_lines")).read().select("line_no.line", "reason")
+    assert rows_of(checked) == [(1, "superseded"), (2, "no_name"), (3, "bad_coordinates"), (4, None)]
     assert "station lines give no forecast" in caplog.text
 
 

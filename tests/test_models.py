@@ -136,3 +136,14 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert len(scores) == len(rows)
     assert flagged == planted
     assert [row.score for row in scores if row.station_number == "new"] == [None]
+
+
+def test_a_recorded_seasons_spikes_are_flagged_and_little_else(spark, recorded):
+    spikes = f"""
+        SELECT station_number, obs_time FROM ({statement("station_series")}) WHERE temp IS NOT NULL
+        WINDOW series AS (PARTITION BY station_number ORDER BY obs_time)
+        QUALIFY abs(temp - lag(temp) OVER series) > 10 AND abs(temp - lead(temp) OVER series) > 10
+    """
+    scores = models.sensor_anomaly_scores(spark, recorded).toPandas()
+    assert run_sql(spikes, recorded).to_pandas().merge(scores).anomalous.mean() > 0.85
+    assert scores.anomalous.mean() < 0.01

@@ -66,3 +66,9 @@ def test_the_daily_forecast_reads_its_samples_once(spark, recorded):
 )
 def test_filters_and_projections_reach_the_scan(spark, recorded, name, expected):
     assert re.search(expected, plan_of(QUERIES[name](spark, recorded)))
+
+
+def test_record_members_add_up_to_the_field_profile(spark, recorded):
+    counted = QUERIES["json_records"](spark, recorded).groupBy("agency_id", "field", "json_type").count()
+    profile = f"SELECT agency_id, field, json_type, records AS count FROM ({statement('telemetry_field_profile')})"
+    assert_same_rows(counted.toArrow(), run_sql(profile, recorded))

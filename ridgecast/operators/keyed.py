@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 32
+_FEWEST_HOT_ROWS = 256
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -40,19 +42,49 @@ def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str],
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys that hold more than one task's share of the rows, and into how many parts to cut them."""
+
+    hashes: tuple[int, ...]
+    parts: int
+
+    @classmethod
+    def among(cls, rows: DataFrame, key_hash: Column) -> HotKeys:
+        """Count the rows by key. There cannot be more hot keys than tasks, so only that many counts are fetched."""
+        tasks = task_count(rows.sparkSession)
+        counts = rows.select(key_hash.alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count"), "key").limit(tasks + 1).collect())
+        share = max(largest.pop(None, 0) / tasks, _FEWEST_HOT_ROWS)
+        hot = {key: count for key, count in largest.items() if count > share}
+        return cls(tuple(hot), ceil(2 * max(hot.values(), default=0) / share))
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def hold(self, key_hash: Column) -> Column:
+        return key_hash.isin(*self.hashes) if self else F.lit(False)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join facts to a table that has one or a few rows per key, but may have any number of keys.
 
-    The table is broadcast only if its size is within the session's broadcast threshold. Otherwise the join
-    is salted with a hash of the facts' column ``spread_by``, which divides a hot key among many tasks and
-    is the same when a lost task runs again. Spark overestimates a derived table, so ``materialise`` it first.
+    The table is broadcast only if its size is within the session's broadcast threshold; Spark overestimates a
+    derived table, so ``materialise`` it first. Otherwise the facts' keys are counted, and only the hot ones are
+    divided among tasks, by a hash of the column ``spread_by`` that is the same when a lost task runs again.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), _SALTS))
+    kinds = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(name).cast(kinds[name]) for name in on))
+    hot = HotKeys.among(facts, key_hash)
+    if not hot:
+        return facts.join(dimension, list(on), how)
+    parts = F.when(hot.hold(key_hash), hot.parts).otherwise(1)
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), parts))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
@@ -67,9 +99,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     The number of partitions is stated so that adaptive execution doesn't pack small input into few tasks.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

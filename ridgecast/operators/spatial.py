@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.operators.forecast.stations import BOX_REACH
+from ridgecast.operators.graph import connected_components
 from ridgecast.operators.keyed import lookup
 from ridgecast.sources.workspace import materialise
 
@@ -104,27 +105,3 @@ def _reached_squares(places: DataFrame, grid: Grid) -> DataFrame:
         settled.append(met.where("whole"))
         undecided = met.where(~F.col("whole")).select(*place, F.col("square").alias("parent"))
     return reduce(DataFrame.unionByName, settled)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges ``a``-``b``, other than the least of its component, that least ``root``.
-
-    It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), which shorten a chain by about half each time.
-    """
-    by_node = Window.partitionBy("node")
-    links = edges.where(F.col("a") != F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
-    both_ways = F.array(
-        F.struct("node", F.col("root").alias("other")),
-        F.struct(F.col("root").alias("node"), F.col("node").alias("other")),
-    )
-    while True:
-        adjacent = links.select(F.inline(both_ways)).distinct()
-        stars = materialise(adjacent.withColumn("least", F.least("node", F.min("other").over(by_node))), "stars")
-        leaves = stars.where(F.col("least") < F.col("node"))
-        if leaves.where(F.col("other") != F.col("least")).isEmpty():
-            return leaves.select("node", F.col("least").alias("root"))
-        larger = stars.where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), "least")
-        links = larger.withColumn("root", F.min("least").over(by_node)).select(
-            F.when(F.col("least") == F.col("root"), F.col("node")).otherwise(F.col("least")).alias("node"), "root"
-        )

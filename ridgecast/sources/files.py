@@ -9,32 +9,45 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.sources.workspace import hadoop_path
 
 
+def folder_uri(spark: SparkSession, folder: str, create: bool = False) -> str:
+    """The folder's address for Arrow, which opens a mounted file system, HDFS, S3, GCS or Azure storage."""
+    file_system, path = hadoop_path(spark, folder)
+    if create:
+        file_system.mkdirs(path)
+    return re.sub("^s3[an]:", "s3:", path.toUri().toASCIIString())
+
+
+class TaskFolder:
+    """A shared folder as a task sees it."""
+
+    def __init__(self, uri: str) -> None:
+        self._file_system, self._root = FileSystem.from_uri(uri)
+
+    def write(self, name: str, content: pa.Buffer | memoryview) -> None:
+        """Give the file its content all at once, so that neither a stop nor a repeated task leaves half of it."""
+        if subfolder := posixpath.dirname(name):
+            self._file_system.create_dir(f"{self._root}/{subfolder}")
+        draft = f"{self._root}/.{uuid4().hex}"
+        with self._file_system.open_output_stream(draft) as output:
+            output.write(content)
+        self._file_system.move(draft, f"{self._root}/{name}")
+
+
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's text ``content`` to the file ``name`` in ``folder``, from the task that holds the row.
-
-    A file gets its new content all at once, so neither a stop nor a lost or repeated task leaves half of one.
-    Arrow must be able to open the folder: a mounted file system, HDFS, S3, GCS or Azure storage.
-    """
-    file_system, path = hadoop_path(files.sparkSession, folder)
-    file_system.mkdirs(path)
-    uri = re.sub("^s3[an]:", "s3:", path.toUri().toASCIIString())
+    """Write each row's text ``content`` to the file ``name`` in ``folder``, from the task that holds the row."""
+    uri = folder_uri(files.sparkSession, folder, create=True)
     written = files.select("name", "content").mapInArrow(lambda batches: _write_batches(batches, uri), "name string")
     written.write.format("noop").mode("append").save()
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(uri)
+    folder = TaskFolder(uri)
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"], strict=True):
-            if subfolder := posixpath.dirname(name.as_py()):
-                file_system.create_dir(f"{root}/{subfolder}")
-            draft = f"{root}/.{uuid4().hex}"
-            with file_system.open_output_stream(draft) as output:
-                output.write(content.as_buffer())
-            file_system.move(draft, f"{root}/{name.as_py()}")
+            folder.write(name.as_py(), content.as_buffer())
         yield batch.select(["name"])

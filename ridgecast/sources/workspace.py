@@ -12,7 +12,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+# For each open ``short_lived_copies`` block, innermost last, the folders that it will remove.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
 
 
 def scratch_folder(spark: SparkSession, purpose: str, create: bool = False) -> str:
@@ -34,11 +35,15 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="ridgecast-")
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to shared storage and read them back, which cuts lineage and gives their true size."""
+def materialise(rows: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
+    """Write the rows to shared storage and read them back, which cuts lineage and gives their true size.
+
+    With ``keep`` the copy is the result of the ``short_lived_copies`` block around it, and outlasts that block.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    _short_lived.get([]).append(path)
+    if owners := _blocks.get()[: -1 if keep else None]:
+        owners[-1].append(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,11 +51,11 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 def short_lived_copies(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the folders that ``materialise`` made inside it, and nothing else."""
     made = []
-    token = _short_lived.set(made)
+    token = _blocks.set((*_blocks.get(), made))
     try:
         yield
     finally:
-        _short_lived.reset(token)
+        _blocks.reset(token)
         for folder in made:
             file_system, path = hadoop_path(spark, folder)
             file_system.delete(path, True)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgecast.functions.times import DAY, HOUR, MICROSECOND
-from ridgecast.operators.keyed import keep_first, keep_last, lookup
+from ridgecast.operators.keyed import HotKeys, keep_first, keep_last, lookup
 from ridgecast.operators.timeline import Trailing, with_earlier_max, with_previous
 from ridgecast.session import temporary_settings
 from tests.support import at, frame, rows_of
@@ -50,6 +50,13 @@ def test_a_lookup_too_large_to_broadcast_divides_the_hot_key(spark):
     assert rows_of(salted) == rows_of(facts.join(names, "key", "left"))
 
 
+def test_only_keys_beyond_one_tasks_share_are_hot(spark):
+    skewed = spark.range(9_000).select(F.xxhash64(F.greatest("id", F.lit(3_000))).alias("key"))
+    hottest = spark.range(3_000, 3_001).select(F.xxhash64("id")).first()[0]
+    assert HotKeys.among(skewed, F.col("key")).hashes == (hottest,)
+    assert not HotKeys.among(spark.range(9_000), F.xxhash64(F.col("id") % 500))
+
+
 def test_the_previous_row_is_found_across_days_and_gaps(spark, series):
     found = with_previous(frame(spark, SCHEMA, series), ["key"], "time", "value")
     expected = [(*row, next((other[1:] for other in reversed(earlier(series, row))), None)) for row in series]

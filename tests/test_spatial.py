@@ -6,7 +6,8 @@ from random import Random
 from statistics import median
 
 from ridgecast.operators.observations.outliers import neighbour_outliers
-from ridgecast.operators.spatial import connected_components, station_groups
+from ridgecast.operators.graph import connected_components
+from ridgecast.operators.spatial import station_groups
 from tests.support import at, frame, rows_of
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"[-+]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 
-# Values below the limit fit the decimal type, which leaves room for sums of ten billion of them.
-_EXACT_TYPE = "decimal(28,18)"
-_EXACT_LIMIT = 1e10
+# Values below each limit fit its decimal type, which leaves room for sums of ten billion of them. A double beyond the
+# first limit has at most seven decimals.
+_SMALL_TYPE, _SMALL_LIMIT = "decimal(28,18)", 1e10
+_LARGE_TYPE, _LARGE_LIMIT = "decimal(28,7)", 1e21
+# Small and large values meet in this type.
+_MIXED_TYPE = "decimal(37,16)"
 
 
 def is_finite(value: Column) -> Column:
@@ -39,32 +42,40 @@ def round_half_even(value: Column, digits: int = 0) -> Column:
     return (F.rint(value) if digits == 0 else F.bround(value, digits)) + 0.0
 
 
-def exact_part(value: Column) -> Column:
-    """The value as a decimal; null if it is too large for one, in which case ``oversize_part`` has it."""
-    return F.when(F.abs(value) < _EXACT_LIMIT, value.cast(_EXACT_TYPE))
+def sum_parts(value: Column) -> dict[str, Column]:
+    """The value in one of three columns that are summed apart: a small decimal, a large decimal, or a double.
 
-
-def oversize_part(value: Column) -> Column:
-    """The value where ``exact_part`` is null. Such fill values must neither vanish nor end a job."""
-    return F.when(F.abs(value) >= _EXACT_LIMIT, value)
+    The double is for what no decimal can sum, such as fill values, which must neither vanish nor end a job.
+    """
+    size = F.abs(value)
+    return {
+        "small": F.when(size < _SMALL_LIMIT, value.cast(_SMALL_TYPE)),
+        "large": F.when((size >= _SMALL_LIMIT) & (size < _LARGE_LIMIT), value.cast(_LARGE_TYPE)),
+        "oversize": F.when(size >= _LARGE_LIMIT, value),
+    }
 
 
-def join_parts(
-    exact: Column, oversize: Column, finish: Callable[[Column], Column] = lambda total: total
-) -> Column:
-    """Put a total of exact parts and one of oversize parts together, as a double.
+def join_parts(totals: Iterable[Column], finish: Callable[[Column], Column] = lambda total: total) -> Column:
+    """Put the totals of ``sum_parts`` together, as a double.
 
     ``finish`` is applied while the total is still a decimal, so it can divide and round exactly.
     """
-    mixed = oversize + F.coalesce(exact.cast("double"), F.lit(0.0))
-    return F.when(oversize.isNull(), finish(exact).cast("double")).otherwise(finish(mixed))
+    small, large, oversize = totals
+    mixed = F.zeroifnull(small).cast(_MIXED_TYPE) + large.try_cast(_MIXED_TYPE)
+    rough = sum(F.zeroifnull(total).cast("double") for total in (oversize, large, small))
+    return (
+        F.when(oversize.isNull() & large.isNull(), finish(small).cast("double"))
+        .when(oversize.isNull() & (F.abs(large) < _LARGE_LIMIT), finish(mixed).cast("double"))
+        .otherwise(finish(rough))
+    )
 
 
 def exact_sum(value: Column) -> Column:
     """Aggregate: a sum in decimals, so 0.1 + 0.2 + 2.2 is 2.5 however the rows are partitioned."""
-    return join_parts(F.sum(exact_part(value)), F.sum(oversize_part(value)))
+    return join_parts(map(F.sum, sum_parts(value).values()))
 
 
 def exact_difference(left: Column, right: Column) -> Column:
     """``left - right`` in decimals, so 8.3 - 3.3 is 5."""
-    return F.coalesce((exact_part(left) - exact_part(right)).cast("double"), left - right)
+    in_decimals = ((left.try_cast(kind) - right.try_cast(kind)).cast("double") for kind in (_SMALL_TYPE, _MIXED_TYPE))
+    return F.coalesce(*in_decimals, left - right)

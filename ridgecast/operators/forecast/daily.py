@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.catalogue import RULE_STATS, Catalogue
-from ridgecast.functions.numbers import exact_part, finite, join_parts, oversize_part, round_half_even
+from ridgecast.functions.numbers import finite, join_parts, round_half_even, sum_parts
 from ridgecast.functions.times import time_of_day
 from ridgecast.functions.wind import WIND_CLASSES, axis_label, is_inflow, wind_class
 from ridgecast.operators.forecast.samples import last_stored
@@ -159,8 +159,7 @@ def _day_totals(dated: DataFrame, catalogue: Catalogue) -> DataFrame:
         F.count(value).alias("samples"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        F.sum(exact_part(F.col("amount"))).alias("exact_total"),
-        F.sum(oversize_part(F.col("amount"))).alias("oversize_total"),
+        *(F.sum(part).alias(name) for name, part in sum_parts(F.col("amount")).items()),
         F.count_if("inflow").alias("inflows"),
         *(F.count_if(F.col("strength") == name).alias(f"class_{name}") for name in WIND_CLASSES),
     )
@@ -176,7 +175,7 @@ def _apply_rules(totals: DataFrame, catalogue: Catalogue, rules: DailyRules) ->
         def finish(total: Column) -> Column:
             return F.bround(total / divisor, rules.digits)
 
-        return _values(number=join_parts(F.col("exact_total"), F.col("oversize_total"), finish))
+        return _values(number=join_parts(map(F.col, ("small", "large", "oversize")), finish))
 
     by_rule = {
         "min_max": [rounded("lowest"), rounded("highest")],

@@ -33,6 +33,7 @@ class Limit:
         return F.when(is_finite(value), plausible)
 
 
+# Limits by reading. A reading that is left out keeps its default.
 Limits = Mapping[str, Limit]
 
 # Plausible ranges in °C, km/h, degrees, cm and mm. A colder climate needs a lower bound than -30.
@@ -53,6 +54,10 @@ DEFAULT_LIMITS: Limits = MappingProxyType(
 )
 
 
+def with_defaults(limits: Limits) -> Limits:
+    return {**DEFAULT_LIMITS, **limits}
+
+
 def first_copies(observations: DataFrame) -> DataFrame:
     """The first row sent for each station number, date text and time text, compared as they are written."""
     return keep_first(observations, OBSERVATION_KEY, "ingest_seq")
@@ -66,9 +71,8 @@ def timed(observations: DataFrame) -> DataFrame:
 
 def mask_readings(observations: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Replace implausible readings cell by cell; every row stays."""
-    return observations.withColumns(
-        {name: limit.apply(F.col(name)) for name, limit in limits.items() if name in observations.columns}
-    )
+    present = {name: limit for name, limit in with_defaults(limits).items() if name in observations.columns}
+    return observations.withColumns({name: limit.apply(F.col(name)) for name, limit in present.items()})
 
 
 def label_stations(observations: DataFrame, register: DataFrame) -> DataFrame:

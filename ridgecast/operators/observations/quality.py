@@ -11,7 +11,15 @@ from ridgecast.functions.aggregates import names_where
 from ridgecast.functions.numbers import is_finite, nan_to_null
 from ridgecast.functions.times import DAY, parse_obs_time, timestamp
 from ridgecast.operators.keyed import lookup
-from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limit, Limits, first_copies, mask_readings, timed
+from ridgecast.operators.observations.cleaning import (
+    DEFAULT_LIMITS,
+    Limit,
+    Limits,
+    first_copies,
+    mask_readings,
+    timed,
+    with_defaults,
+)
 from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_KEY
 from ridgecast.sources.workspace import materialise
 
@@ -21,6 +29,7 @@ SENSOR_READINGS = {"precip": "hourly_precip", "snowpack": "snowpack", "temp": "t
 
 def cleaning_losses(observations: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per station and reading, how many raw rows are repeated, untimed, missing, out of range and kept."""
+    limits = with_defaults(limits)
     has_time = parse_obs_time(F.col("date_text"), F.col("time_text")).isNotNull()
     keys = (
         observations.groupBy(OBSERVATION_KEY)

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridgecast.functions.numbers import exact_part, join_parts, oversize_part
+from ridgecast.functions.numbers import join_parts, sum_parts
 from ridgecast.functions.times import DAY, MICROSECOND, epoch_micros, floor_time
 
 
@@ -86,20 +86,26 @@ class Trailing:
 
     def exact_sum(self, value: str, period: timedelta) -> Column:
         """The decimal sum of the values; null if all are null."""
-        totals = (self._gain(F.sum(part(F.col(value))), period) for part in (exact_part, oversize_part))
-        return F.when(self.count(value, period) > 0, join_parts(*totals))
+        totals = (self._gain(F.sum(part), period) for part in sum_parts(F.col(value)).values())
+        return F.when(self.count(value, period) > 0, join_parts(totals))
 
     def value_before(self, value: str, period: timedelta) -> Column:
         """The value of the row exactly ``period`` earlier, if there is one."""
         offset = -(period // MICROSECOND)
         return F.max(value).over(self._frame(offset, offset))
 
-    def previous(self, value: str) -> Column:
-        """The value of the preceding row, if that row is within reach."""
+    def previous(self, value: str, within: timedelta | None = None) -> Column:
+        """The value of the preceding row, if that row is ``within`` a period, by default the reach."""
         in_order = Window.partitionBy(*self.key, "block").orderBy("tick")
-        is_near = F.col("tick") - F.lag("tick").over(in_order) <= self.reach // MICROSECOND
+        is_near = F.col("tick") - F.lag("tick").over(in_order) <= (within or self.reach) // MICROSECOND
         return F.when(is_near, F.lag(value).over(in_order))
 
+    def streak(self, counts: Column, breaks: Column) -> Column:
+        """How many rows within reach meet ``counts``, since the last that met ``breaks``."""
+        so_far = self._frame(Window.unboundedPreceding, Window.currentRow)
+        total = F.count_if(counts).over(so_far)
+        return F.least(total - F.max(F.when(breaks, total)).over(so_far), self._gain(F.count_if(counts), self.reach))
+
     def _gain(self, aggregate: Column, period: timedelta) -> Column:
         now = aggregate.over(self._frame(Window.unboundedPreceding, Window.currentRow))
         then = aggregate.over(self._frame(Window.unboundedPreceding, -(period // MICROSECOND)))

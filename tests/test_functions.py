@@ -35,7 +35,15 @@ def test_halves_go_to_the_even_neighbour_and_zero_has_no_sign(spark):
 
 @pytest.mark.parametrize(
     ("values", "total"),
-    [([0.1, 0.2, 2.2], 2.5), ([None, None], None), ([None, 0.0], 0.0), ([9.999e20, 0.5, -9.999e20], 0.5)],
+    [
+        ([0.1, 0.2, 2.2], 2.5),
+        ([None, None], None),
+        ([None, 0.0], 0.0),
+        ([10000000000.1, -1e10, 0.4], 0.5),
+        ([9.999e20, 0.5, -9.999e20], 0.5),
+        ([9e20, 9e20, 1.0], 1.8e21),
+        ([1e300, 0.5, -1e300], 0.5),
+    ],
 )
 def test_exact_sum(spark, values, total):
     amounts = frame(spark, "value double", [(value,) for value in values])

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from math import isqrt
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.operators.forecast.stations import BOX_REACH
-from ridgecast.operators.keyed import lookup
-from ridgecast.operators.spatial import Grid, bounding_box
-from ridgecast.sources.workspace import materialise
+from ridgecast.operators.keyed import lookup, spread
+from ridgecast.operators.spatial import Grid
+from ridgecast.sources.workspace import materialise, short_lived_copies
 
 # Keeps rounding noise from clipping a day of equal values.
 _SLACK = 1e-6
 _BANDS_PER_TOLERANCE = 4
 _OUTERMOST_BAND = 40
+_SMALLEST_BLOCK = 64
+
+
+class _Places(NamedTuple):
+    name: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
 
 
 def clip_temperatures(series: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -74,46 +84,96 @@ def neighbour_outliers(
     """
     grid = Grid(reach)
     namesakes = places.groupBy("name").agg(F.count("*").alias("namesakes"))
-    located = materialise(places.join(namesakes, "name").withColumn("cell", grid.cell()), "places")
-    cells = located.groupBy("cell").agg(*bounding_box())
     measured = series.select("station_number", "obs_time", "temp").dropna()
-    rows = materialise(lookup(measured, located, ["station_number"], spread_by="obs_time"), "placed-temperatures")
-    return (
-        _neighbour_temperatures(_suspects(rows, cells, grid, tolerance), rows, cells, grid)
-        .groupBy("station_number", "obs_time", "temp")
-        .agg(F.sum("count").alias("neighbours"), F.percentile("other", 0.5, F.col("count")).alias("neighbour_temp"))
-        .withColumn("deviation", F.round(F.col("temp") - F.col("neighbour_temp"), 6))
-        .where((F.col("neighbours") >= 2) & (F.abs("deviation") > tolerance))
-    )
+    with short_lived_copies(series.sparkSession):
+        located = materialise(places.join(namesakes, "name").withColumn("cell", grid.cell()), "places")
+        rows = materialise(lookup(measured, located, ["station_number"], spread_by="obs_time"), "placed-temperatures")
+        suspects = materialise(_suspects(rows, located.select("cell").distinct(), grid, tolerance), "suspects")
+        judged = (
+            suspects.join(_neighbour_medians(suspects, rows, grid), ["obs_time", "name", "x", "y"])
+            .select("station_number", "obs_time", "temp", "neighbours", "neighbour_temp")
+            .withColumn("deviation", F.round(F.col("temp") - F.col("neighbour_temp"), 6))
+            .where((F.col("neighbours") >= 2) & (F.abs("deviation") > tolerance))
+        )
+        return materialise(judged, "neighbour-outliers", keep=True)
 
 
-def _visit_cells(rows: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
-    """Each row once for every occupied ``cell`` around its ``home``, with the box of that cell's places."""
-    visits = rows.withColumn("home", F.col("cell")).withColumn("cell", F.explode(grid.around(F.col("home"))))
-    return lookup(visits, cells, ["cell"], spread_by="obs_time")
+def _visits(rows: DataFrame, grid: Grid) -> DataFrame:
+    """Each row once for every ``cell`` around its ``home``."""
+    return rows.withColumn("home", F.col("cell")).withColumn("cell", F.explode(grid.around(F.col("home"))))
 
 
-def _neighbour_temperatures(suspects: DataFrame, rows: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
-    """Each suspect with the ``other`` temperatures of its neighbours, and a ``count`` for each.
+def _neighbour_medians(suspects: DataFrame, rows: DataFrame, grid: Grid) -> DataFrame:
+    """The number of ``neighbours`` and their median, for each time, name and place that has a suspect.
 
-    A cell that lies wholly in reach, as the suspect's own does, gives one count per temperature however crowded
-    it is. Single rows are met only where the edge of the reach cuts a cell, or to tell namesakes apart.
+    Suspects are never joined to their neighbours. All those of one cell and instant share one list of the rows in
+    the cells around, so a row is copied nine times at most, and a list holds one row per station there.
     """
-    other, origin = F.col("temp").alias("other"), F.struct("name", "x", "y").alias("at")
-    pools = rows.groupBy("cell", "obs_time", other, F.lit(True).alias("pooled")).count()
-    singles = rows.select("cell", "obs_time", other, F.lit(False).alias("pooled"), origin)
-    is_itself = (F.col("cell") == F.col("home")) & (F.col("other") == F.col("temp"))
-    is_neighbour = (F.col("at.name") != F.col("name")) & grid.reaches(F.col("at.x"), F.col("at.y"))
+
+    @F.pandas_udf("neighbours array<bigint>, neighbour_temp array<double>")
+    def medians(*lists: pd.Series) -> pd.DataFrame:
+        cases = zip(*lists, strict=True)
+        found = [_medians_within_reach(_Places(*case[:3]), _Places(*case[3:6]), case[6], grid.side) for case in cases]
+        return pd.DataFrame(found, columns=["neighbours", "neighbour_temp"])
+
+    instants = suspects.groupBy("cell", "obs_time").agg(F.collect_set(F.struct(*_Places._fields)).alias("asked"))
+    nearby = lookup(rows, _visits(instants.drop("asked"), grid), ["cell", "obs_time"], spread_by="station_number")
+    lists = spread(nearby, "home", "obs_time").groupBy(F.col("home").alias("cell"), "obs_time")
+    cases = lists.agg(F.collect_list(F.struct(*_Places._fields, "temp")).alias("around")).where(F.size("around") > 2)
+    asked, around = ([f"{side}.{field}" for field in _Places._fields] for side in ("asked", "around"))
+    answers = F.inline(F.arrays_zip(*asked, "found.neighbours", "found.neighbour_temp"))
     return (
-        _visit_cells(suspects, cells, grid)
-        .where(grid.touches_box())
-        .withColumn("pooled", grid.covers_box() & (F.col("namesakes") == 1))
-        .join(pools.unionByName(singles, allowMissingColumns=True).hint("merge"), ["cell", "obs_time", "pooled"])
-        .withColumn("count", F.when(F.col("pooled"), F.col("count") - is_itself.cast("int")).when(is_neighbour, 1))
-        .where("count > 0")
+        cases.join(instants, ["cell", "obs_time"])
+        .withColumn("found", medians(*asked, *around, "around.temp"))
+        .select("obs_time", answers.alias(*_Places._fields, "neighbours", "neighbour_temp"))
     )
 
 
+def _medians_within_reach(asked: _Places, around: _Places, temps: np.ndarray, side: float) -> tuple[np.ndarray, ...]:
+    """For each asked place, the number and the median temperature of the rows within reach under other names.
+
+    The n rows are sorted by temperature and cut into blocks of sqrt(n). Each block's neighbours are counted from a
+    table of sums, and single rows are looked at only in the block that holds a median: sqrt(n) steps a place, not n.
+    """
+    order = np.argsort(temps)
+    temps, points = temps[order], np.column_stack([around.x, around.y])[order]
+    centres = np.column_stack([asked.x, asked.y])
+    low, high = centres - side, centres + side
+    own_names, names = np.split(pd.factorize(np.concatenate([asked.name, around.name[order]]))[0], [len(centres)])
+    by_name = np.argsort(own_names)
+    firsts = np.searchsorted(own_names[by_name], np.arange(names.max() + 2))
+
+    def in_reach(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return ((low[places] < points[rows]) & (points[rows] < high[places])).all(axis=-1)
+
+    def count_neighbours(rows: np.ndarray) -> np.ndarray:
+        namesakes = [by_name[firsts[name] : firsts[name + 1]] for name in names[rows]]
+        places = np.concatenate(namesakes)
+        excluded = places[in_reach(places, np.repeat(rows, list(map(len, namesakes))))]
+        return _count_in_boxes(points[rows], low, high) - np.bincount(excluded, minlength=len(centres))
+
+    blocks = np.array_split(np.arange(len(temps)), -(-len(temps) // max(isqrt(len(temps)), _SMALLEST_BLOCK)))
+    running = np.cumsum([np.zeros(len(centres), int), *map(count_neighbours, blocks)], axis=0, dtype=np.int32)
+    totals, medians = running[-1].astype(np.int64), np.zeros(len(centres))
+    for ranks in ((totals - 1) // 2, totals // 2):
+        for rows, before, through in zip(blocks, running[:-1], running[1:], strict=True):
+            places = np.flatnonzero((before <= ranks) & (ranks < through))[:, None]
+            seen = before[places] + np.cumsum(in_reach(places, rows) & (names[rows] != own_names[places]), axis=1)
+            medians[places[:, 0]] += temps[rows[(seen > ranks[places]).argmax(axis=1)]] / 2
+    return totals, medians
+
+
+def _count_in_boxes(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many of the points lie strictly inside each box, from a summed-area table over their ranks."""
+    axes = np.sort(points, axis=0).T
+    table = np.zeros((len(points) + 1, len(points) + 1), np.int32)
+    table[tuple(points.argsort(axis=0).argsort(axis=0).T + 1)] = 1
+    table = table.cumsum(axis=0).cumsum(axis=1)
+    left, bottom = (np.searchsorted(axis, edges, side="right") for axis, edges in zip(axes, low.T, strict=True))
+    right, top = (np.searchsorted(axis, edges) for axis, edges in zip(axes, high.T, strict=True))
+    return table[right, top] - table[left, top] - table[right, bottom] + table[left, bottom]
+
+
 def _suspects(rows: DataFrame, cells: DataFrame, grid: Grid, tolerance: float) -> DataFrame:
     """Every row that might be an outlier, found from counts per cell, time and band of temperature.
 
@@ -125,19 +185,19 @@ def _suspects(rows: DataFrame, cells: DataFrame, grid: Grid, tolerance: float) -
     banded = rows.withColumn("band", F.greatest(F.least(band, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND)))
     counts = banded.groupBy("cell", "obs_time", "band").count()
     visitor = F.struct("home", "band", "count").alias("other")
-    nearby = _visit_cells(counts, cells, grid).select("cell", "obs_time", visitor)
+    nearby = lookup(_visits(counts, grid), cells, ["cell"], spread_by="obs_time").select("cell", "obs_time", visitor)
     is_close = (F.abs(F.col("other.band") - F.col("band")) < _BANDS_PER_TOLERANCE) & (
         F.greatest(F.abs("band"), F.abs("other.band")) < _OUTERMOST_BAND
     )
     in_own_cell = F.col("other.home") == F.col("cell")
     bounds = (
-        nearby.join(counts.hint("shuffle_hash"), ["cell", "obs_time"])
+        nearby.join(counts.hint("merge"), ["cell", "obs_time"])
         .groupBy("cell", "obs_time", "band")
         .agg(
             F.sum(F.when(~is_close, F.col("other.count"))).alias("most_beyond"),
             F.sum(F.when(is_close & in_own_cell, F.col("other.count")).otherwise(0)).alias("close_in_cell"),
         )
     )
-    return banded.join(bounds.hint("shuffle_hash"), ["cell", "obs_time", "band"]).where(
+    return banded.join(bounds.hint("merge"), ["cell", "obs_time", "band"]).where(
         F.col("most_beyond") >= F.col("close_in_cell") - F.col("namesakes")
     )

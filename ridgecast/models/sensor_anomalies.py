@@ -4,6 +4,10 @@ Every watched reading has witnesses: related readings of the same row, its own v
 far nearby stations are from their usual level in the same hour. Per station, a line is fitted from each
 witness to the reading. A reading's score is the standardised residual that most of its witnesses reach, so
 one faulty witness cannot put a sound reading under suspicion.
+
+A frozen sensor agrees with its own past, so it is scored apart. Each station's chance of repeating a value is
+learned too. A run of repeats during which the reading's companions moved gets the score of a residual that
+is as unlikely as that run.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import finite
-from ridgecast.functions.times import HOUR, floor_time
+from ridgecast.functions.times import DAY, HOUR, floor_time
 from ridgecast.operators.forecast.stations import BOX_REACH
 from ridgecast.operators.keyed import lookup
 from ridgecast.operators.observations.cleaning import station_series
@@ -25,22 +29,29 @@ from ridgecast.sources.workspace import materialise
 
 @dataclass(frozen=True)
 class Sensor:
-    """A watched reading's ``companions`` in its row, and the ``noise`` below which a residual means nothing."""
+    """A watched reading's ``companions`` in its row, and the ``noise`` below which a residual means nothing.
+
+    It may truly stay at the value ``rests_at``, and one that is not ``restless`` may stay at any.
+    """
 
     companions: tuple[str, ...]
     noise: float
+    rests_at: float | None = None
+    restless: bool = True
 
 
 SENSORS = {
     "temp": Sensor(("dew_point", "pavement_temp_1"), noise=0.5),
-    "wind_speed": Sensor(("wind_max",), noise=2.0),
-    "snowpack": Sensor((), noise=3.0),
-    "humidity": Sensor((), noise=3.0),
+    "wind_speed": Sensor(("wind_max",), noise=2.0, rests_at=0.0),
+    "snowpack": Sensor((), noise=3.0, restless=False),
+    "humidity": Sensor((), noise=3.0, rests_at=100.0),
     "pressure": Sensor((), noise=1.0),
     "pavement_temp_1": Sensor(("pavement_temp_2", "temp"), noise=0.5),
 }
 
 _MEMORY = 3 * HOUR
+_LONGEST_RUN = DAY
+_RESTLESS = [name for name, sensor in SENSORS.items() if sensor.restless]
 _CHECKS = [
     (name, witness)
     for name, sensor in SENSORS.items()
@@ -49,16 +60,26 @@ _CHECKS = [
 
 
 def witnessed_readings(observations: DataFrame, places: DataFrame, reach: float = BOX_REACH) -> DataFrame:
-    """One row per station and time, with the watched readings and all their witnesses."""
+    """One row per station and time, with the watched readings, all their witnesses, and their runs of repeats."""
     columns = sorted({*SENSORS, *(name for sensor in SENSORS.values() for name in sensor.companions)})
     series = station_series(observations, *columns).withColumns({name: finite(F.col(name)) for name in columns})
-    trailing = Trailing(["station_number"], "obs_time", _MEMORY)
-    earlier = {f"earlier_{name}": trailing.previous(name) for name in SENSORS}
-    rows = trailing.apply(series, **earlier).withColumn("hour", floor_time(F.col("obs_time"), HOUR))
+    trailing = Trailing(["station_number"], "obs_time", _LONGEST_RUN)
+    earlier = {f"earlier_{name}": trailing.previous(name, _MEMORY) for name in SENSORS}
+    repeats = {f"repeats_{name}": _repeats(trailing, name) for name in _RESTLESS}
+    rows = trailing.apply(series, **earlier, **repeats).withColumn("hour", floor_time(F.col("obs_time"), HOUR))
     stored = materialise(rows, "sensor-readings")
     return stored.join(_nearby_departures(stored, places, Grid(reach)), ["station_number", "hour"], "left")
 
 
+def _repeats(trailing: Trailing, reading: str) -> Column:
+    """How often in a row the reading has kept its value, not counting times when all its companions kept theirs."""
+    sensor = SENSORS[reading]
+    kept = {name: F.col(name) == trailing.previous(name) for name in (reading, *sensor.companions)}
+    stuck = F.coalesce(kept[reading], F.lit(False)) & ~F.col(reading).eqNullSafe(sensor.rests_at)
+    all_calm = F.array_min(F.array(*(kept[name] for name in sensor.companions)).cast("array<boolean>"))
+    return trailing.streak(counts=stuck & ~all_calm.eqNullSafe(True), breaks=~stuck)
+
+
 def _nearby_departures(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFrame:
     """Per station and hour, how far the other stations in the cells around it are from their own means.
 
@@ -72,11 +93,13 @@ def _nearby_departures(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFr
         shares[f"sum_{name}"] = F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0))
         shares[f"count_{name}"] = F.col(name).isNotNull().cast("int")
     own = lookup(hourly, located, ["station_number"], spread_by="hour").withColumns(shares)
+    totals = [F.sum(share).alias(share) for share in shares]
     around = (
-        own.withColumn("cell", F.explode(grid.around(F.col("cell"))))
-        .join(located, "cell", "left_semi")
+        own.groupBy("cell", "hour")
+        .agg(*totals)
+        .withColumn("cell", F.explode(grid.around(F.col("cell"))))
         .groupBy("cell", "hour")
-        .agg(F.struct(*(F.sum(share).alias(share) for share in shares)).alias("around"))
+        .agg(F.struct(*totals).alias("around"))
     )
 
     def mean_of_others(name: str) -> Column:
@@ -87,7 +110,27 @@ def _nearby_departures(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFr
 
 
 def fit_relations(witnessed: DataFrame, min_pairs: int = 24) -> DataFrame:
-    """Per station, reading and witness: the fitted line, and the ``spread`` of the readings around it."""
+    """Per station, reading and witness: the fitted line, and the ``spread`` of the readings around it.
+
+    A further check of each restless reading holds the ``chance`` that it repeats its value.
+    """
+    return _fit_lines(witnessed, min_pairs).unionByName(_fit_repeats(witnessed, min_pairs), allowMissingColumns=True)
+
+
+def _fit_repeats(witnessed: DataFrame, min_pairs: int) -> DataFrame:
+    chances = (
+        F.struct(
+            F.lit(_check_name(name, "repeats")).alias("check"),
+            F.count(name).alias("pairs"),
+            ((F.count_if(F.col(f"repeats_{name}") > 0) + 1) / (F.count(name) + 2)).alias("chance"),
+        )
+        for name in _RESTLESS
+    )
+    stations = witnessed.groupBy("station_number").agg(F.array(*chances).alias("chances"))
+    return stations.select("station_number", F.inline("chances")).where(F.col("pairs") >= min_pairs)
+
+
+def _fit_lines(witnessed: DataFrame, min_pairs: int) -> DataFrame:
     pairs = F.array(*(F.struct(F.col(name).alias("y"), F.col(witness).alias("x")) for name, witness in _CHECKS))
     y, x = F.col("pair.y"), F.col("pair.x")
     unexplained = F.var_pop(y) - F.regr_slope(y, x) * F.covar_pop(y, x)
@@ -115,13 +158,14 @@ def score_readings(witnessed: DataFrame, relations: DataFrame, threshold: float
 
     A row none of whose readings has a witness gets no score and is not ``anomalous``.
     """
-    line = F.struct("intercept", "slope", "spread")
+    line = F.struct("intercept", "slope", "spread", "chance")
     by_check = relations.groupBy("station_number").agg(
         F.map_from_entries(F.collect_list(F.struct("check", line))).alias("lines")
     )
-    names = [_check_name(*check) for check in _CHECKS]
+    names = [_check_name(*check) for check in _CHECKS] + [_check_name(name, "repeats") for name in _RESTLESS]
     lines = by_check.select("station_number", *(F.try_element_at("lines", F.lit(name)).alias(name) for name in names))
-    verdicts = F.transform(F.array(*map(_objections, SENSORS)), _lower_median)
+    residuals = F.transform(F.array(*map(_objections, SENSORS)), _lower_median)
+    verdicts = F.concat(residuals, F.array(*map(_standstill, _RESTLESS)))
     return (
         lookup(witnessed, lines, ["station_number"], spread_by="obs_time", how="left")
         .withColumn("worst", F.array_max(verdicts))
@@ -137,12 +181,22 @@ def _objections(reading: str) -> Column:
         line = F.col(_check_name(reading, witness))
         expected = line.intercept + line.slope * F.col(witness)
         score = F.abs(F.col(reading) - expected) / F.greatest(line.spread, F.lit(SENSORS[reading].noise))
-        claim = {"score": score, "suspect": F.lit(reading), "value": F.col(reading), "expected": expected}
-        return F.struct(*(column.alias(name) for name, column in claim.items()))
+        return _claim(reading, score, expected)
 
     claims = F.array(*(objection(witness) for name, witness in _CHECKS if name == reading))
     return F.filter(claims, lambda claim: claim.score.isNotNull())
 
 
+def _standstill(reading: str) -> Column:
+    """The claim that the reading is frozen. It expects no particular value, only another."""
+    surprise = -F.col(f"repeats_{reading}") * F.log(F.col(_check_name(reading, "repeats")).chance)
+    return F.when(surprise > 0, _claim(reading, F.sqrt(2 * surprise), F.lit(None).cast("double")))
+
+
+def _claim(reading: str, score: Column, expected: Column) -> Column:
+    claim = {"score": score, "suspect": F.lit(reading), "value": F.col(reading), "expected": expected}
+    return F.struct(*(column.alias(name) for name, column in claim.items()))
+
+
 def _lower_median(values: Column) -> Column:
     return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

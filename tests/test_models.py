@@ -138,7 +138,26 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert [row.score for row in scores if row.station_number == "new"] == [None]
 
 
-def test_a_recorded_seasons_spikes_are_flagged_and_little_else(spark, recorded):
+def test_a_thermometer_that_freezes_at_its_last_true_value_is_flagged_but_a_calm_is_not(spark):
+    # Made-up weather that changes too slowly for a residual to give the frozen value away.
+    random, start, rows = Random(4), at("2025-01-01"), []
+    for hour in range(20 * 24):
+        time, air = start + hour * HOUR, math.sin(hour / 4) + random.gauss(0, 0.3)
+        key = {"station_number": "1", "date_text": f"{time:%m/%d/%Y}", "time_text": f"{time:%H:%M}"}
+        readings = {"temp": round(air, 2), "dew_point": air - 3, "wind_speed": random.uniform(1, 3) * (hour % 90 > 20)}
+        if 200 < hour <= 212:
+            readings["temp"] = rows[-1]["temp"]
+        if 300 < hour <= 312:
+            readings |= {"temp": 0.0, "dew_point": -3.0}
+        rows.append({"ingest_seq": hour} | key | readings)
+
+    places = frame(spark, "station_number string, x double, y double", [])
+    witnessed = sensor_anomalies.witnessed_readings(frame(spark, "observations", rows), places)
+    flagged = sensor_anomalies.score_readings(witnessed, sensor_anomalies.fit_relations(witnessed)).where("anomalous")
+    assert rows_of(flagged, "obs_time", "suspect") == [(start + hour * HOUR, "temp") for hour in range(204, 213)]
+
+
+def test_a_recorded_seasons_spikes_and_frozen_thermometers_are_flagged_and_little_else(spark, recorded):
     spikes = f"""
         SELECT station_number, obs_time FROM ({statement("station_series")}) WHERE temp IS NOT NULL
         WINDOW series AS (PARTITION BY station_number ORDER BY obs_time)
@@ -146,4 +165,8 @@ def test_a_recorded_seasons_spikes_are_flagged_and_little_else(spark, recorded):
     """
     scores = models.sensor_anomaly_scores(spark, recorded).toPandas()
     assert run_sql(spikes, recorded).to_pandas().merge(scores).anomalous.mean() > 0.85
+
+    spells = run_sql(statement("stuck_sensors"), recorded).to_pandas().merge(scores, on="station_number")
+    frozen = spells[spells.obs_time.between(spells.start_time, spells.end_time)]
+    assert frozen[frozen.reading == "temp"].groupby(["station_number", "start_time"]).anomalous.any().mean() > 0.85
     assert scores.anomalous.mean() < 0.01

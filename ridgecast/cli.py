@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgecast.jobs.fetch import RetryPolicy
 from ridgecast.jobs.forecast import ReportStyle, run_forecast
 from ridgecast.jobs.observations import ObservationArchive, run_observations
-from ridgecast.jobs.telemetry import TelemetryReadings, run_telemetry
+from ridgecast.jobs.telemetry import TelemetryReadings, run_full_telemetry, run_telemetry
 from ridgecast.operators.forecast.daily import DailyRules
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limit
 from ridgecast.operators.observations.parsing import audit_files, split_records
@@ -24,6 +24,7 @@ from ridgecast.sources.lists import read_catalogue, read_loggers, read_register
 from ridgecast.sources.map_service import LiveMapService
 from ridgecast.sources.telemetry_service import TOKEN_VARIABLE, LiveTelemetryService
 from ridgecast.sources.uploads import UploadFolder
+from ridgecast.sources.workspace import short_lived_copies
 from ridgecast.streaming.observations import ArchiveStream
 
 # What --plain turns each rule into.
@@ -35,7 +36,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ridgecast").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), arguments)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    with short_lived_copies(spark):
+        arguments.run(spark, arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -71,6 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     telemetry.add_argument("--loggers", required=True, help="CSV file of station_id and agency_id")
     telemetry.add_argument("--end", type=datetime.fromisoformat, help="end of the period (default: now, in UTC)")
     telemetry.add_argument("--minutes", type=int, default=120, help="length of the period")
+    members = telemetry.add_mutually_exclusive_group()
+    members.add_argument("--record-schema", help="write these members as columns, like 'at timestamp_ntz, t double'")
+    members.add_argument("--all-members", action="store_true", help="write every member that occurs as a column")
 
     query = command("query", _query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -104,6 +110,8 @@ def _add_forecast_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--snapshot-hour", type=float, default=0, help="hour at which 24-hour layers are read")
     parser.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="attempts per request")
     parser.add_argument("--pause", type=float, default=RetryPolicy.pause_seconds, help="seconds before a retry")
+    parser.add_argument("--wave-size", type=int, default=RetryPolicy.wave_size, help="requests stored together")
+    parser.add_argument("--max-waves", type=int, default=RetryPolicy.max_waves, help="most waves in a round of tries")
     parser.add_argument("--unreadable", type=float, help="value of a reply without a number (default: none)")
     parser.add_argument("--prune", action="store_true", help="skip the requests that cannot reach the report")
 
@@ -129,7 +137,7 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
         service=LiveMapService(arguments.service, HttpClient(arguments.max_calls, arguments.timeout)),
         output_folder=arguments.output,
         style=ReportStyle(arguments.rows, arguments.labels, daily=rules),
-        policy=RetryPolicy(arguments.attempts, arguments.pause),
+        policy=RetryPolicy(arguments.attempts, arguments.pause, arguments.wave_size, arguments.max_waves),
         run_name=arguments.run_name,
         prune=arguments.prune,
         unreadable=arguments.unreadable,
@@ -140,7 +148,7 @@ def _observations(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge a folder of uploads into the archive and summarise the latest conditions."""
     temperatures = dict.fromkeys(["temp_max", "temp", "temp_min"], Limit(low=arguments.lowest_temperature))
     uploads, register = UploadFolder(spark, arguments.uploads), read_register(spark, arguments.register)
-    report = run_observations(uploads, arguments.archive, register, {**DEFAULT_LIMITS, **temperatures})
+    report = run_observations(uploads, arguments.archive, register, temperatures)
     _emit(report.summary, arguments.output and f"{arguments.output}/summary")
     _emit(report.wind_points, arguments.output and f"{arguments.output}/wind_points")
     if arguments.export:
@@ -149,11 +157,11 @@ def _observations(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch_uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Archive uploads as they land in a folder."""
-    job, lines = ArchiveStream(spark, arguments.archive), UploadFolder(spark, arguments.uploads).stream_lines()
+    job, uploads = ArchiveStream(spark, arguments.archive), UploadFolder(spark, arguments.uploads).watch()
     if arguments.once:
-        job.catch_up(lines)
+        job.catch_up(uploads)
     else:
-        job.start(lines, processingTime="1 minute").awaitTermination()
+        job.start(uploads, processingTime="1 minute").awaitTermination()
 
 
 def _audit_uploads(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -167,8 +175,11 @@ def _telemetry(spark: SparkSession, arguments: argparse.Namespace) -> None:
     client = HttpClient(arguments.max_calls, arguments.timeout, TOKEN_VARIABLE)
     service = LiveTelemetryService(arguments.service, client)
     loggers, end_time = read_loggers(spark, arguments.loggers), arguments.end or _utc_now()
-    records = run_telemetry(loggers, end_time, service, arguments.output, arguments.minutes)
-    TelemetryReadings(spark, arguments.output).upsert(records)
+    if arguments.record_schema or arguments.all_members:
+        run_full_telemetry(loggers, end_time, service, arguments.output, arguments.record_schema, arguments.minutes)
+    else:
+        records = run_telemetry(loggers, end_time, service, arguments.output, arguments.minutes)
+        TelemetryReadings(spark, arguments.output).upsert(records)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:

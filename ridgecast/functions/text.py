@@ -70,6 +70,16 @@ def json_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
+def json_integer(value: Column) -> Column:
+    """The variant as a long if it is a JSON number that fits one and is written without fraction or exponent."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def json_boolean(value: Column) -> Column:
+    """The variant as a boolean if it is one; the string "true" is not."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def query_string(parameters: Mapping[str, Column]) -> Column:
     """The parameters as the URL-encoded query of a request."""
     pairs = (F.concat(F.lit(f"{quote_plus(name)}="), F.url_encode(value)) for name, value in parameters.items())

@@ -6,6 +6,7 @@ import logging
 import math
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,27 @@ from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.http import OUTCOME_COLUMNS
 from ridgecast.sources.map_service import MapService
 from ridgecast.sources.stored_table import StoredTable
-from ridgecast.sources.workspace import materialise
+from ridgecast.sources.workspace import materialise, short_lived_copies
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often a request is tried, and how long the fetch rests before it tries the failed ones again.
+    """How often a request is tried, and how long the fetch rests before it tries all the failed ones again.
 
-    Replies are stored wave by wave, so a stop costs about the ``wave_size`` calls of the wave under way.
-    None sends everything as one wave.
+    Replies are stored wave by wave, so a stop costs only the calls of the wave under way. A wave has about
+    ``wave_size`` requests, and more if a round would otherwise take over ``max_waves``.
     """
 
     attempts: int = 3
     pause_seconds: float = 5.0
-    wave_size: int | None = 5_000
+    wave_size: int = 5_000
+    max_waves: int = 4
 
 
-# A recording needs no rest, and asking it again costs nothing.
-REPLAY_POLICY = RetryPolicy(pause_seconds=0.0, wave_size=None)
+# A recording needs no rest.
+REPLAY_POLICY = RetryPolicy(pause_seconds=0.0)
 
 
 def work_list(requests: DataFrame, replies: StoredTable, policy: RetryPolicy) -> DataFrame:
@@ -48,30 +50,31 @@ def work_list(requests: DataFrame, replies: StoredTable, policy: RetryPolicy) ->
 def fetch(work: DataFrame, service: MapService, replies: StoredTable, policy: RetryPolicy = RetryPolicy()) -> None:
     """Send a work list until every request has succeeded or has no attempt left, and store each attempt.
 
-    A failure is a row like any other and never ends the fetch.
+    Each round tries all open requests once. However many there are, the fetch pauses only between rounds and
+    stores at most ``max_waves`` loads in each. A failure is a row like any other and never ends the fetch.
     """
     attempt = policy.attempts - F.col("attempts_left") + 1
-    pending = work.select(*REQUEST_COLUMNS, attempt.alias("attempt"))
-    for wave in _waves(pending, policy.wave_size):
-        _settle(wave, service, replies, policy)
-
-
-def _waves(pending: DataFrame, size: int | None) -> list[DataFrame]:
-    count = math.ceil(pending.count() / size) if size else 1
-    if count <= 1:
-        return [pending]
-    numbered = pending.withColumn("wave", F.pmod(F.xxhash64(*REQUEST_KEY), count))
-    ordered = materialise(numbered.orderBy("wave"), "work-list")
-    return [ordered.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
-
-
-def _settle(pending: DataFrame, service: MapService, replies: StoredTable, policy: RetryPolicy) -> None:
-    for lowest_attempt in range(1, policy.attempts + 1):
-        outcomes = service.send(pending, range(lowest_attempt, policy.attempts + 1))
-        stored = replies.append(outcomes.select(*REQUEST_COLUMNS, "attempt", *OUTCOME_COLUMNS)).rows
-        failed = stored.where(~succeeded() & (F.col("attempt") < policy.attempts))
-        pending = failed.select(*REQUEST_COLUMNS, (F.col("attempt") + 1).alias("attempt"))
-        if lowest_attempt == policy.attempts or pending.isEmpty():
-            return
-        log.info("some requests failed; trying them again in %g s", policy.pause_seconds)
-        time.sleep(policy.pause_seconds)
+    with short_lived_copies(work.sparkSession):
+        pending = materialise(work.select(*REQUEST_COLUMNS, attempt.alias("attempt")), "work-list")
+        for round_no in range(policy.attempts):
+            size = pending.count()
+            if round_no and not size:
+                return
+            if round_no:
+                log.info("%d requests failed; trying them again in %g s", size, policy.pause_seconds)
+                time.sleep(policy.pause_seconds)
+            outcomes = _send_round(pending, size, service, replies, policy)
+            failed = outcomes.where(~succeeded() & (F.col("attempt") < policy.attempts))
+            pending = failed.select(*REQUEST_COLUMNS, (F.col("attempt") + 1).alias("attempt"))
+
+
+def _send_round(
+    pending: DataFrame, size: int, service: MapService, replies: StoredTable, policy: RetryPolicy
+) -> DataFrame:
+    """Try each of the ``size`` pending requests once, and return the stored outcomes."""
+    waves = max(min(math.ceil(size / policy.wave_size), policy.max_waves), 1)
+    stored = []
+    for wave in range(waves):
+        outcomes = service.send(pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave))
+        stored.append(replies.append(outcomes.select(*REQUEST_COLUMNS, "attempt", *OUTCOME_COLUMNS)).rows)
+    return reduce(DataFrame.unionByName, stored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -14,13 +15,13 @@ from ridgecast.catalogue import Catalogue
 from ridgecast.jobs.fetch import RetryPolicy, fetch, work_list
 from ridgecast.operators.forecast import layout
 from ridgecast.operators.forecast.daily import DailyRules, daily_forecast, daily_values
-from ridgecast.operators.forecast.listings import parse_listings, run_axes
+from ridgecast.operators.forecast.listings import check_listings, parse_listings, run_axes
 from ridgecast.operators.forecast.replies import audit_fetches, settle_requests
 from ridgecast.operators.forecast.requests import plan_requests, plan_series, prune_requests
 from ridgecast.operators.forecast.stations import validate_stations, with_rejections
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.lists import read_station_list
-from ridgecast.sources.map_service import MapService
+from ridgecast.sources.map_service import MapService, UnusableListingError
 from ridgecast.sources.reports import write_reports
 from ridgecast.sources.stored_table import StoredTable
 
@@ -63,6 +64,7 @@ def run_forecast(
     run_name: str | None = None,
     prune: bool = False,
     unreadable: float | None = None,
+    preflight: bool = True,
 ) -> str:
     """Fetch a run and replace each usable station's report. Returns the folder that holds the reports.
 
@@ -70,13 +72,20 @@ def run_forecast(
     Called again under that name, it sends only what is not settled yet. ``prune`` skips the requests that cannot
     reach the report; their failure then no longer empties a layer. ``unreadable``, if given, stands in for a
     reply without a number.
+
+    If no attempt brings a usable layer listing, ``UnusableListingError`` ends the run before any request is sent
+    or any report is touched. Only the replay of a recording should go without this ``preflight``.
     """
     log.info("forecast run %s started", run_date)
     run_folder = f"{output_folder}/runs/{run_name or run_date}"
     reported = style.reported(catalogue)
     stations = load_stations(spark, station_list, run_folder)
-    listings = service.listings(spark, run_date)
-    requests = plan_run(run_date, stations, catalogue.only(reported.names), listings, run_folder)
+    wanted = catalogue.only(reported.names)
+    if preflight:
+        listings = usable_listings(spark, run_date, service, wanted, run_folder, policy)
+    else:
+        listings = service.listings(spark, run_date)
+    requests = plan_run(run_date, stations, wanted, listings, run_folder)
     if prune:
         requests = prune_requests(requests, reported, style.daily)
     replies = fetch_run(requests, service, run_folder, policy)
@@ -107,6 +116,27 @@ def load_listings(documents: DataFrame, folder: str) -> DataFrame:
     return listings
 
 
+def usable_listings(
+    spark: SparkSession, run_date: date, service: MapService, catalogue: Catalogue, folder: str, policy: RetryPolicy
+) -> DataFrame:
+    """Ask for the listing, as often as the policy allows, until a run can start from it."""
+
+    def checked() -> DataFrame:
+        documents = service.listings(spark, run_date)
+        newest = check_listings(load_listings(documents, folder), catalogue, 0).orderBy(F.desc("doc_id")).first()
+        if (verdict := newest.verdict if newest else "no_reply") != "go":
+            raise UnusableListingError(f"{verdict}, so the layer listing is unusable; see {folder}/listings")
+        return documents
+
+    for _ in range(policy.attempts - 1):
+        try:
+            return checked()
+        except UnusableListingError as error:
+            log.warning("%s; asking again in %g s", error, policy.pause_seconds)
+            time.sleep(policy.pause_seconds)
+    return checked()
+
+
 def _warn_about(problems: DataFrame, what: str, table: StoredTable) -> None:
     if example := problems.first():
         log.warning("some %s, such as %s; see %s", what, example.asDict(recursive=True), table.path)

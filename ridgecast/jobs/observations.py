@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import nan_to_null
 from ridgecast.functions.times import parse_obs_date
-from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, clean_observations, first_copies
+from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, first_copies, timed
 from ridgecast.operators.observations.climate import wind_polar_points
-from ridgecast.operators.observations.conditions import summary_sheet
+from ridgecast.operators.observations.conditions import SUMMARY_READINGS, deciding_rows, summary_sheet
 from ridgecast.operators.observations.parsing import parse_observations, require_columns, split_records
 from ridgecast.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_FIELDS, OBSERVATION_KEY
 from ridgecast.sources.stored_table import StoredTable, by_day
-from ridgecast.sources.uploads import UploadFolder, write_uploads
+from ridgecast.sources.uploads import UploadFolder, read_lines, write_uploads
+from ridgecast.sources.workspace import materialise, short_lived_copies
 
 _ORDER_TYPE = "struct<load int, arrived_at timestamp_ntz, file_path string, row_no bigint>"
 _SCHEMA = f"{OBSERVATION_FIELDS}, ingest_seq {_ORDER_TYPE}"
-_CONSUMED_SCHEMA = "file_path string, modified_at timestamp_ntz"
+_FILE_VERSION = ["file_path", "modified_at", "size"]
+_CONSUMED_SCHEMA = "file_path string, modified_at timestamp_ntz, size bigint"
 
 
 class ObservationArchive:
@@ -31,7 +33,8 @@ class ObservationArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._rows = StoredTable(spark, f"{path}/observations", by_day(parse_obs_date(F.col("date_text"))), _SCHEMA)
-        self._consumed = StoredTable(spark, f"{path}/consumed_files", schema=_CONSUMED_SCHEMA)
+        self._consumed = StoredTable(spark, f"{path}/consumed_files", by_day("modified_at"), _CONSUMED_SCHEMA)
+        self._ends = StoredTable(spark, f"{path}/series_ends")
 
     @property
     def exists(self) -> bool:
@@ -43,7 +46,23 @@ class ObservationArchive:
 
     def consumed_files(self) -> DataFrame:
         """The uploads whose rows are safely in the archive. The job itself never removes an upload."""
-        return self._consumed.read().distinct()
+        return self._consumed.read()
+
+    def unconsumed(self, uploads: DataFrame) -> DataFrame:
+        """Those of the listed uploads that are new, or whose time or size has changed since they were consumed."""
+        return materialise(uploads.join(self.consumed_files(), _FILE_VERSION, "left_anti"), "new-uploads")
+
+    def series_ends(self) -> DataFrame:
+        """Each station number's first row and its rows at its last time, which are all that a summary needs.
+
+        They are kept beside the archive, and only the loads since the last call are folded in.
+        """
+        version = self._rows.version
+        if self._ends.last_batch < version:
+            new = self._rows.read_after(self._ends.last_batch).select("ingest_seq", *OBSERVATION_KEY, *SUMMARY_READINGS)
+            with short_lived_copies(new.sparkSession):
+                self._ends.merge(timed(new), lambda rows: deciding_rows(rows, "station_number"), batch_id=version)
+        return self._ends.read()
 
     def import_history(self, observations: DataFrame) -> None:
         """Take over rows that were collected elsewhere, in the order of their ``ingest_seq``."""
@@ -54,11 +73,11 @@ class ObservationArchive:
         }
         self._add(observations.withColumns(absent).withColumns(typed), None, None, F.col("ingest_seq"))
 
-    def merge(self, records: DataFrame, by_arrival: bool = False) -> None:
-        """Add the new observations among ``split_records``; files count by name, or by arrival first."""
+    def merge(self, uploads: DataFrame, records: DataFrame, by_arrival: bool = False) -> None:
+        """Add the new observations among the uploads' ``split_records``; files count by name, or by arrival first."""
         arrived_at = F.col("modified_at") if by_arrival else None
         self._add(parse_observations(records), arrived_at, F.col("file_path"), F.col("row_no"))
-        self._consumed.append(records.select("file_path", "modified_at").distinct())
+        self._consumed.append(uploads.select(_FILE_VERSION))
 
     def export_csv(self, folder: str) -> None:
         """Write the archive, in input order, to a new folder of CSV files with the headers of an upload."""
@@ -86,17 +105,21 @@ class ObservationReport:
 def archive_uploads(uploads: UploadFolder, archive_path: str, history: DataFrame | None = None) -> ObservationArchive:
     """Merge a folder into the archive; ``history`` starts an archive that does not exist yet.
 
-    A stop leaves the earlier archive readable, and merging the same files again changes nothing. It is an
-    error if an observation column is in neither the archive nor any upload.
+    Only uploads that are new or changed are read. A stop leaves the earlier archive readable, and the next call
+    completes the merge. It is an error if an observation column is in neither the archive nor any upload.
     """
     archive = ObservationArchive(uploads.spark, archive_path)
-    records = split_records(uploads.lines())
-    if not archive.exists:
-        known = [] if history is None else history.columns
-        require_columns(records, [name for name in OBSERVATION_COLUMNS if name not in known])
-        if history is not None:
-            archive.import_history(history)
-    archive.merge(records)
+    with short_lived_copies(uploads.spark):
+        new = archive.unconsumed(uploads.uploads())
+        if archive.exists and new.isEmpty():
+            return archive
+        records = split_records(read_lines(new))
+        if not archive.exists:
+            known = [] if history is None else history.columns
+            require_columns(records, [name for name in OBSERVATION_COLUMNS if name not in known])
+            if history is not None:
+                archive.import_history(history)
+        archive.merge(new, records)
     return archive
 
 
@@ -108,8 +131,8 @@ def run_observations(
     history: DataFrame | None = None,
 ) -> ObservationReport:
     """Archive the uploads, then report on the whole archive. Cleaning never changes what is stored."""
-    observations = archive_uploads(uploads, archive_path, history).read()
+    archive = archive_uploads(uploads, archive_path, history)
     return ObservationReport(
-        summary=summary_sheet(observations, register, limits),
-        wind_points=wind_polar_points(clean_observations(observations, register, limits)),
+        summary=summary_sheet(archive.series_ends(), register, limits),
+        wind_points=wind_polar_points(archive.read(), register, limits),
     )

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridgecast.functions.times import MINUTE
+from ridgecast.operators.record_schema import infer_record_schema, members_of, typed_records
 from ridgecast.operators.telemetry import LOOK_BACK, parse_replies, plan_pulls, rejected_pulls, reply_records
 from ridgecast.schemas import RECORD_KEY
+from ridgecast.session import allow_repeated_members
 from ridgecast.sources.stored_table import StoredTable, by_day
 from ridgecast.sources.telemetry_service import TelemetryService
 from ridgecast.sources.workspace import cached
@@ -29,18 +33,61 @@ def run_telemetry(
     return download(plan_pulls(loggers, end_time, look_back_minutes * MINUTE), service, output_folder)
 
 
+def run_full_telemetry(
+    loggers: DataFrame,
+    end_time: datetime,
+    service: TelemetryService,
+    output_folder: str,
+    record_schema: StructType | str | None = None,
+    look_back_minutes: int = LOOK_BACK // MINUTE,
+) -> DataFrame:
+    """``run_telemetry`` with the service's own members as the columns of the records; see ``download_full``."""
+    pulls = plan_pulls(loggers, end_time, look_back_minutes * MINUTE)
+    return download_full(pulls, service, output_folder, record_schema)
+
+
 def download(pulls: DataFrame, service: TelemetryService, output_folder: str) -> DataFrame:
     """Make the pulls, add to the tables ``replies``, ``records`` and ``rejected``, and return the new records.
 
     Replies are stored before they are read, so nothing is pulled twice and no member of a record is lost.
     One logger's refusal does not affect the others.
     """
-    replies, records, rejected = (
-        StoredTable(pulls.sparkSession, f"{output_folder}/{name}") for name in ("replies", "records", "rejected")
-    )
-    parsed = parse_replies(replies.append(service.pull(pulls)).rows)
-    new_records = records.append(reply_records(parsed)).rows
-    if failures := rejected.append(rejected_pulls(parsed)).rows.count():
+    table = StoredTable(pulls.sparkSession, f"{output_folder}/records", by_day("record_time"))
+    return _download(pulls, service, output_folder, table, reply_records)
+
+
+def download_full(
+    pulls: DataFrame, service: TelemetryService, output_folder: str, record_schema: StructType | str | None = None
+) -> DataFrame:
+    """``download`` into the table ``full_records``, which has a typed column for each member of ``record_schema``.
+
+    Without a schema, every member that occurs becomes a column. The table keeps the columns of its earlier runs, and
+    it is an error to give one of them another type.
+    """
+    table = StoredTable(pulls.sparkSession, f"{output_folder}/full_records", by_day("end_time"))
+    known = members_of(table.read().schema) if table.version else StructType()
+    for member in StructType.fromDDL(record_schema) if isinstance(record_schema, str) else record_schema or ():
+        if member.name not in known.names:
+            known.add(member)
+        elif (stored := known[member.name].simpleString()) != member.simpleString():
+            raise ValueError(f"{table.path} already has the member {stored}")
+
+    def read(parsed: DataFrame) -> DataFrame:
+        return typed_records(parsed, infer_record_schema(parsed, known) if record_schema is None else known)
+
+    return _download(pulls, service, output_folder, table, read)
+
+
+def _download(
+    pulls: DataFrame, service: TelemetryService, folder: str, table: StoredTable, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    spark = pulls.sparkSession
+    allow_repeated_members(spark)
+    replies, rejected = (StoredTable(spark, f"{folder}/{name}", by_day("end_time")) for name in ("replies", "rejected"))
+    with cached(parse_replies(replies.append(service.pull(pulls)).rows)) as parsed:
+        new_records = table.append(read(parsed)).rows
+        failures = rejected.append(rejected_pulls(parsed)).rows.count()
+    if failures:
         log.warning("%d pulls brought no records; see %s", failures, rejected.path)
     if new_records.isEmpty():
         log.warning("the telemetry run brought no data")

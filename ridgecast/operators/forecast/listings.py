@@ -95,6 +95,32 @@ def run_axes(listings: DataFrame, catalogue: Catalogue, run_dates: Sequence[date
     )
 
 
+def check_listings(listings: DataFrame, catalogue: Catalogue, stations: int) -> DataFrame:
+    """Per document, the ``verdict`` on whether a run can start from it, the layers it lacks, and the run's size.
+
+    The verdict is the first that applies of no_reply, ill_formed, no_layers, no_match and go. ``missing_layers`` are
+    those of the catalogue without a valid extent, and ``requests`` counts the steps of the others for all ``stations``.
+    """
+    valid = layer_extents(listings).where(F.col("steps").isNotNull() & F.col("layer").isin(catalogue.names))
+    offered = valid.groupBy("doc_id").agg(F.collect_list("layer").alias("offered"), F.sum("steps").alias("steps"))
+    problem = F.col("problem")
+    verdict = (
+        F.when(problem == "no_body", "no_reply")
+        .when(problem.startswith("ill_formed"), "ill_formed")
+        .when(problem.isNotNull(), "no_layers")
+        .when(F.col("offered").isNull(), "no_match")
+        .otherwise("go")
+    )
+    missing = F.array_except(F.lit(catalogue.names).cast("array<string>"), F.coalesce("offered", F.array()))
+    return listings.join(offered, "doc_id", "left").select(
+        "doc_id",
+        "run_date",
+        verdict.alias("verdict"),
+        F.sort_array(missing).alias("missing_layers"),
+        (F.zeroifnull("steps") * stations).alias("requests"),
+    )
+
+
 def with_runs_and_layers(rows: DataFrame, catalogue: Catalogue, run_dates: Sequence[date]) -> DataFrame:
     """Repeat each row for every ``run_date`` and catalogue ``layer``."""
     dated = rows.withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))

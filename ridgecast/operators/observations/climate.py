@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions.aggregates import latest_present
 from ridgecast.functions.wind import CLASS_LIMITS_KMH, compass_sector, wind_class
+from ridgecast.operators.keyed import lookup
+from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, clean_observations, station_series
 from ridgecast.schemas import READINGS
 
 DAILY_READINGS = ["temp_max", "temp", "temp_min", "wind_speed", "wind_max", "snowpack", "hourly_precip"]
@@ -59,28 +61,34 @@ def climate_rollup(series: DataFrame) -> DataFrame:
     )
 
 
-def wind_polar_points(cleaned: DataFrame) -> DataFrame:
+def wind_polar_points(observations: DataFrame, register: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The points of the wind plot, direction in radians, for stations with a declared wind sensor."""
-    return cleaned.where("has_wind").select(
+    return clean_observations(_with_wind_sensor(observations, register), register, limits).select(
         "ingest_seq", "name", "obs_time", F.radians("wind_dir").alias("theta"), "wind_speed"
     )
 
 
-def wind_rose(series: DataFrame, register: DataFrame) -> DataFrame:
+def wind_rose(observations: DataFrame, register: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """How often and how hard it blew from each compass sector, for stations with a declared wind sensor."""
     return (
-        series.dropna(subset=["wind_dir", "wind_speed"])
+        station_series(_with_wind_sensor(observations, register), "wind_dir", "wind_speed", limits=limits)
+        .dropna(subset=["wind_dir", "wind_speed"])
         .groupBy(
             "station_number",
             compass_sector(F.col("wind_dir")).alias("sector"),
             wind_class(F.col("wind_speed"), CLASS_LIMITS_KMH).alias("wind_class"),
         )
         .agg(F.count("*").alias("readings"), F.avg("wind_speed").alias("mean_speed"))
-        .join(register.where("has_wind").select("station_number"), "station_number")
         .withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy("station_number")))
     )
 
 
+def _with_wind_sensor(observations: DataFrame, register: DataFrame) -> DataFrame:
+    """Other stations' rows are dropped first, so that they are never de-duplicated."""
+    equipped = register.where("has_wind").select("station_number")
+    return lookup(observations, equipped, ["station_number"], spread_by="ingest_seq", how="left_semi")
+
+
 def reading_quantiles(series: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each station's usual range of every reading, from sketches whose error in rank is near 1 / accuracy."""
     levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99}

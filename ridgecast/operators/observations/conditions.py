@@ -20,14 +20,14 @@ SUMMARY_READINGS = ["temp_max", "temp", "temp_min", "hourly_precip", "snowpack"]
 SHEET_COLUMNS = ["station", "tmax", "tpres", "tmin", "hn24swe", "hn24", "rain24", "hs", "hsdelta", "ws", "wd", "std"]
 
 
-def deciding_rows(named: DataFrame) -> DataFrame:
+def deciding_rows(named: DataFrame, station: str = "name") -> DataFrame:
     """The few rows on which a station's latest conditions depend: its first, and those at its last time.
 
     No later input can make any other row matter, so these are all that a stream has to remember.
     """
-    ends = named.groupBy("name").agg(F.max("obs_time").alias("last_time"), F.min("ingest_seq").alias("first_seq"))
+    ends = named.groupBy(station).agg(F.max("obs_time").alias("last_time"), F.min("ingest_seq").alias("first_seq"))
     decides = (F.col("obs_time") == F.col("last_time")) | (F.col("ingest_seq") == F.col("first_seq"))
-    marked = lookup(named, materialise(ends, "series-ends"), ["name"], spread_by="ingest_seq")
+    marked = lookup(named, materialise(ends, "series-ends"), [station], spread_by="ingest_seq")
     return first_copies(marked.where(decides).select(named.columns))
 
 

@@ -21,6 +21,7 @@ from ridgecast.functions.times import (
 from ridgecast.operators.keyed import keep_last, lookup, with_computed
 from ridgecast.operators.timeline import with_earlier_max
 from ridgecast.schemas import RECORD_KEY
+from ridgecast.sources.workspace import materialise
 
 LOOK_BACK = 120 * MINUTE
 
@@ -51,9 +52,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """Add each body as a ``document``, and its ``records`` as maps; these are null for a rejected reply.
 
     Only status 200 gives records, and only as an array of objects or an object of equally long lists.
+    For bodies that repeat a member's name, see ``session.allow_repeated_members``.
     """
-    # Spark would otherwise reject a whole body for one repeated member name. The last value counts.
-    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     parsed = with_computed(replies, "document", parse_whole_json(F.col("body")))
     data = F.when(F.col("status") == 200, F.col("document"))
     shapes = parsed.withColumns(
@@ -144,15 +144,17 @@ def recent_records(
 
 
 def backfill_pulls(
-    parsed: DataFrame, loggers: DataFrame, start: datetime, end: datetime, longest: timedelta = LOOK_BACK
+    replies: DataFrame, loggers: DataFrame, start: datetime, end: datetime, longest: timedelta = LOOK_BACK
 ) -> DataFrame:
     """Pulls of at most ``longest`` that fill all that no successful pull covered from ``start`` to ``end``.
 
     A hole lies wherever a pull starts after the furthest end before it. Two empty pulls per logger, at the
     period's ends, bring out the holes there, and the whole period of a logger that was never polled.
     """
+    overlaps = (F.col("start_time") < timestamp(end)) & (F.col("end_time") > timestamp(start))
     covering = (
-        parsed.where(F.col("records").isNotNull())
+        parse_replies(replies.where((F.col("status") == 200) & overlaps))
+        .where(F.col("records").isNotNull())
         .select(
             "station_id",
             F.greatest("start_time", timestamp(start)).alias("since"),
@@ -166,9 +168,8 @@ def backfill_pulls(
         .groupBy("station_id", "since")
         .agg(F.max("until").alias("until"))
     )
-    holes = with_earlier_max(spans, ["station_id"], "since", "until", block=10 * MINUTE).where(
-        F.col("earlier_max") < F.col("since")
-    )
+    reached = with_earlier_max(materialise(spans, "spans"), ["station_id"], "since", "until", block=10 * MINUTE)
+    holes = reached.where(F.col("earlier_max") < F.col("since"))
     pieces = F.ceil(periods_between(F.col("earlier_max"), F.col("since"), longest))
     piece_start = F.col("earlier_max") + F.lit(longest) * F.col("piece")
     return (
@@ -200,7 +201,7 @@ def reporting_slots(records: DataFrame, max_silence: timedelta) -> DataFrame:
 def join_spells(spells: DataFrame, max_silence: timedelta) -> DataFrame:
     """Join a logger's spells wherever they overlap or lie at most ``max_silence`` apart.
 
-    The input is slots and spells joined earlier, so a logger has two rows per slot at most, however busy.
+    The input is slots and spells joined earlier, so a logger has only a few rows per slot, however busy.
     """
     in_order = Window.partitionBy("station_id").orderBy("start_time", "end_time")
     reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -13,6 +13,12 @@ LAST_PULL = datetime(2025, 1, 20, 17)
 CUTOFF = datetime(2025, 1, 12)
 UTC_OFFSET = timedelta(hours=-8)
 
+# The members of the telemetry service's records.
+RECORD_SCHEMA = (
+    "time timestamp_ntz, sensor string, value double, checked boolean, flags array<string>, "
+    "link struct<tries bigint, via string>"
+)
+
 TEMPERATURE = "det.temp"
 RAIN = "det.rain"
 SNOW = "det.snow"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from ridgecast.operators.forecast.stations import BOX_COLUMNS
 from ridgecast.plans.defaults import RUN_DATE, STOPPED_RUN_DATE
 from ridgecast.schemas import REQUEST_KEY
 from ridgecast.sources.dataset import Dataset
-from ridgecast.sources.workspace import materialise, scratch_folder
+from ridgecast.sources.workspace import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def station_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,13 @@ def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.layer_extents(load_listings(documents, scratch_folder(spark, "listings")))
 
 
+def forecast_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listing, whether a run could start from it, which layers it lacks, and how large the run would be."""
+    data = Dataset(spark, data_dir)
+    parsed = load_listings(data["capability_docs"], scratch_folder(spark, "listings"))
+    return listings.check_listings(parsed, data.catalogue(), data.stations().where("usable").count())
+
+
 def request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every point request of a run, one per station, layer and time step, with its query string."""
     data = Dataset(spark, data_dir)
@@ -55,12 +65,20 @@ def fetch_samples(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return replies.settle_requests(attempts).drop("run_date")
 
 
-def fetch_resume(spark: SparkSession, data_dir: str, run_date: date = STOPPED_RUN_DATE) -> DataFrame:
-    """The requests that a stopped run still has to send, written as a work list that ``jobs.fetch`` takes."""
+def fetch_resume(
+    spark: SparkSession, data_dir: str, run_date: date = STOPPED_RUN_DATE, work_list: str | None = None
+) -> DataFrame:
+    """The requests that a stopped run still has to send.
+
+    They are written, in the form that ``jobs.fetch.fetch`` takes, to the new Parquet folder ``work_list``.
+    """
     data = Dataset(spark, data_dir)
     attempts = data["point_responses"].where(F.col("run_date") == run_date)
     remaining = remaining_requests(_planned(data, data.catalogue(), run_date), attempts, REPLAY_POLICY.attempts)
-    work = materialise(remaining, "work-list")
+    work_list = work_list or scratch_folder(spark, "work-list")
+    remaining.write.parquet(work_list)
+    log.info("the work list of run %s is in %s", run_date, work_list)
+    work = spark.read.schema(remaining.schema).parquet(work_list)
     return work.select("station", "layer", "valid_time", "attempts_left", "series_started")
 
 

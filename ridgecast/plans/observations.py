@@ -11,7 +11,7 @@ from ridgecast.functions.times import timestamp
 from ridgecast.jobs.daily_weather import DailyWeather
 from ridgecast.jobs.observations import archive_uploads, run_observations
 from ridgecast.operators import spatial
-from ridgecast.operators.observations import climate, conditions, outliers, parsing, quality, sequences
+from ridgecast.operators.observations import areas, climate, conditions, outliers, parsing, quality, sequences
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, clean_observations, station_series
 from ridgecast.plans.defaults import CUTOFF, OBSERVATIONS_AS_OF
 from ridgecast.schemas import READINGS
@@ -54,7 +54,8 @@ def observation_clean(spark: SparkSession, data_dir: str, limits: Limits = DEFAU
 
 def wind_polar_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the wind plot, for stations with a declared wind sensor."""
-    return climate.wind_polar_points(observation_clean(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return climate.wind_polar_points(data["observations"], data["station_meta"])
 
 
 def observation_quality(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -107,8 +108,8 @@ def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wind plot condensed into counts by compass sector and wind class."""
-    register = Dataset(spark, data_dir)["station_meta"]
-    return climate.wind_rose(_series(spark, data_dir, "wind_dir", "wind_speed"), register)
+    data = Dataset(spark, data_dir)
+    return climate.wind_rose(data["observations"], data["station_meta"])
 
 
 def reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,5 +164,18 @@ def station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.station_groups(Dataset(spark, data_dir).stations())
 
 
+def freezing_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's hourly freezing level and inversions, from its stations at different heights."""
+    data = Dataset(spark, data_dir)
+    return areas.freezing_levels(data["observations"], data["station_meta"], station_groups(spark, data_dir))
+
+
+def temperature_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures for each station's long outages, from the nearby station that tracks it best."""
+    data = Dataset(spark, data_dir)
+    places = outliers.station_places(data["station_meta"], data.stations())
+    return areas.fill_outages(_series(spark, data_dir, "temp"), places)
+
+
 def _series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return station_series(Dataset(spark, data_dir)["observations"], *columns)

@@ -83,6 +83,7 @@ def _run(data: Dataset, run_date: date, style: ReportStyle) -> DataFrame:
         output_folder=scratch_folder(data.spark, "forecast"),
         style=style,
         policy=REPLAY_POLICY,
+        preflight=False,
     )
     return read_reports(data.spark, reports)
 

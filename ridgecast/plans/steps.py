@@ -17,6 +17,7 @@ from ridgecast.operators.observations.conditions import deciding_rows, summary_s
 from ridgecast.operators.telemetry import parse_replies, record_members
 from ridgecast.plans.defaults import LAST_PULL, WIND_DIRECTION, WIND_SPEED
 from ridgecast.schemas import READINGS
+from ridgecast.session import allow_repeated_members
 from ridgecast.sources.dataset import Dataset
 from ridgecast.sources.lists import read_station_list
 from ridgecast.sources.telemetry_service import RecordedTelemetryService
@@ -110,4 +111,5 @@ def fetch_telemetry(spark: SparkSession, data_dir: str, end_time: datetime = LAS
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every telemetry record, including those that the typed table of records leaves out."""
+    allow_repeated_members(spark)
     return record_members(parse_replies(Dataset(spark, data_dir)["telemetry_responses"]))

@@ -28,7 +28,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that results from watching the upload folder, with each observation in it once."""
     feed = UploadFeed(Dataset(spark, data_dir)["observation_files"])
     job = ArchiveStream(spark, scratch_folder(spark, "archive"))
-    replay([feed], lambda: job.catch_up(feed.folder.stream_lines()))
+    replay([feed], lambda: job.catch_up(feed.folder.watch()))
     return job.read()
 
 

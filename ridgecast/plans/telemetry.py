@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgecast.jobs.telemetry import TelemetryReadings, download
+from ridgecast.jobs.telemetry import TelemetryReadings, download, download_full
 from ridgecast.operators import telemetry
 from ridgecast.operators.telemetry import LOOK_BACK, parse_replies
-from ridgecast.plans.defaults import BACKFILL_START, LAST_PULL, TELEMETRY_AS_OF
+from ridgecast.plans.defaults import BACKFILL_START, LAST_PULL, RECORD_SCHEMA, TELEMETRY_AS_OF
+from ridgecast.session import allow_repeated_members
 from ridgecast.sources.dataset import Dataset
 from ridgecast.sources.replay import cut_into_waves
 from ridgecast.sources.telemetry_service import RecordedTelemetryService
@@ -24,6 +25,16 @@ def telemetry_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return download(service.recorded_pulls(data["telemetry_stations"]), service, scratch_folder(spark, "telemetry"))
 
 
+def telemetry_full_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every recorded pull of the listed loggers, with the service's own members as typed columns."""
+    data = Dataset(spark, data_dir)
+    service = RecordedTelemetryService(data["telemetry_responses"])
+    pulls = service.recorded_pulls(data["telemetry_stations"])
+    records = download_full(pulls, service, scratch_folder(spark, "telemetry"), RECORD_SCHEMA)
+    link = (F.col(f"link.{name}").alias(f"link_{name}") for name in ("tries", "via"))
+    return records.select(*records.drop("end_time", "link", "unread").columns, *link, "unread")
+
+
 def telemetry_look_back(
     spark: SparkSession, data_dir: str, as_of: datetime = TELEMETRY_AS_OF, look_back: timedelta = LOOK_BACK
 ) -> DataFrame:
@@ -34,11 +45,13 @@ def telemetry_look_back(
 
 def telemetry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulls that brought no records, with the reason and the service's own error details."""
+    allow_repeated_members(spark)
     return telemetry.rejected_pulls(parse_replies(Dataset(spark, data_dir)["telemetry_responses"])).drop("body")
 
 
 def telemetry_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Each reading once, in its newest version, from a stored table into which overlapping pulls are merged."""
+    allow_repeated_members(spark)
     data = Dataset(spark, data_dir)
     readings = TelemetryReadings(spark, scratch_folder(spark, "telemetry-readings"))
     for replies in cut_into_waves(data["telemetry_responses"], F.col("request_id"), loads):
@@ -51,10 +64,12 @@ def telemetry_backfill_plan(
     spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START, end: datetime = LAST_PULL
 ) -> DataFrame:
     """The extra pulls that would recover the periods which no successful pull covered."""
+    allow_repeated_members(spark)
     data = Dataset(spark, data_dir)
-    return telemetry.backfill_pulls(parse_replies(data["telemetry_responses"]), data["telemetry_stations"], start, end)
+    return telemetry.backfill_pulls(data["telemetry_responses"], data["telemetry_stations"], start, end)
 
 
 def telemetry_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undocumented shape of the records: which members occur, with which JSON types, for which agencies."""
+    allow_repeated_members(spark)
     return telemetry.field_profile(parse_replies(Dataset(spark, data_dir)["telemetry_responses"]))

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    _REPEATED_MEMBERS: True,
     "spark.ui.enabled": False,
     "spark.sql.adaptive.enabled": True,
     # Split a skewed join even where the step after it could have reused the join's partitioning.
@@ -25,6 +28,14 @@ def session_builder(name: str = "ridgecast") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let a JSON member that is named twice count by its last value, where Spark would reject the whole document.
+
+    Sessions of ``session_builder`` do so from the start. For others, the entry points that read telemetry call this.
+    """
+    spark.conf.set(_REPEATED_MEMBERS, True)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change settings of a session for a while. A stream that is started meanwhile keeps them."""

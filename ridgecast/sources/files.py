@@ -1,4 +1,4 @@
-"""Writing files whose names matter, which Spark's own writers cannot do."""
+"""Listing, reading and writing files whose names matter, which Spark's own readers and writers cannot do."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.sources.workspace import hadoop_path
 
+LISTING_SCHEMA = "name string, modified_at timestamp_ntz, size bigint"
+_READ_AHEAD = 64 << 10
+
 
 def folder_uri(spark: SparkSession, folder: str, create: bool = False) -> str:
     """The folder's address for Arrow, which opens a mounted file system, HDFS, S3, GCS or Azure storage."""
@@ -28,6 +31,29 @@ class TaskFolder:
     def __init__(self, uri: str) -> None:
         self._file_system, self._root = FileSystem.from_uri(uri)
 
+    def listing(self, recursive: bool = False) -> pa.Table:
+        """The files, in ``LISTING_SCHEMA``, with names relative to the folder and times in UTC."""
+        entries = self._file_system.get_file_info(FileSelector(self._root, recursive=recursive))
+        files = [entry for entry in entries if entry.is_file]
+        return pa.table(
+            {
+                "name": pa.array([file.path.removeprefix(self._root).lstrip("/") for file in files], pa.string()),
+                "modified_at": pa.array([(file.mtime_ns or 0) // 1_000 for file in files], pa.timestamp("us")),
+                "size": pa.array([file.size for file in files], pa.int64()),
+            }
+        )
+
+    def read_lines(self, name: str, start: int, stop: int, size: int) -> bytes:
+        """The whole lines that begin from byte ``start`` up to ``stop``, within the file's first ``size`` bytes."""
+        with self._file_system.open_input_file(f"{self._root}/{name}") as file:
+            file.seek(max(start - 1, 0))
+            text = file.read(min(stop, size) - file.tell())
+            pieces = [text.partition(b"\n")[2] if start else text]
+            while pieces[-1] and not pieces[-1].endswith(b"\n"):
+                rest, line_end, _ = file.read(min(_READ_AHEAD, size - file.tell())).partition(b"\n")
+                pieces.append(rest + line_end)
+        return b"".join(pieces)
+
     def write(self, name: str, content: pa.Buffer | memoryview) -> None:
         """Give the file its content all at once, so that neither a stop nor a repeated task leaves half of it."""
         if subfolder := posixpath.dirname(name):

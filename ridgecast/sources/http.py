@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPSConnection
 from urllib.error import HTTPError
-from urllib.request import Request, urlopen
+from urllib.request import Request, getproxies, urlopen
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ _OUTCOME = pa.schema(
     }
 )
 OUTCOME_COLUMNS = _OUTCOME.names
+_CONNECTIONS = {"http": HTTPConnection, "https": HTTPSConnection}
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
@@ -42,6 +43,31 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
         return refusal.code, refusal.read()
 
 
+class KeepAlive:
+    """A transport that keeps its connection to each host open. Redirects and proxies are left to ``http_get``."""
+
+    def __init__(self) -> None:
+        self._open: dict[tuple[str, str], HTTPConnection] = {}
+
+    def __call__(self, url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
+        request = Request(url)
+        if request.type not in _CONNECTIONS or request.type in getproxies():
+            return http_get(url, headers, timeout)
+        used = self._open.pop((request.type, request.host), None)
+        connection = used or _CONNECTIONS[request.type](request.host, timeout=timeout)
+        try:
+            connection.request("GET", request.selector, headers={"User-Agent": "ridgecast", **headers})
+            reply = connection.getresponse()
+            body = reply.read()
+        except ConnectionError:
+            if used is None:
+                raise
+            # The service may close an idle connection at any time, which is no failure of this call.
+            return self(url, headers, timeout)
+        self._open[request.type, request.host] = connection
+        return http_get(url, headers, timeout) if 300 <= reply.status < 400 else (reply.status, body)
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How calls are made: how many at once, how long each may take, and by what means.
@@ -53,7 +79,7 @@ class HttpClient:
     max_calls: int = 5
     timeout_seconds: float = 30.0
     token_variable: str | None = None
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=KeepAlive)
 
     def get(self, rows: DataFrame, url: Column) -> DataFrame:
         """Add ``sent_at``, ``seconds``, ``status``, ``body`` and, for a call without a reply, ``error``.
@@ -85,6 +111,7 @@ class HttpClient:
         started = time.monotonic()
         try:
             outcome["status"], outcome["body"] = self.transport(url, headers, self.timeout_seconds)
-        except (OSError, HTTPException) as failure:
+        except Exception as failure:
+            # A service can provoke errors of any class, such as a ValueError with a malformed redirect.
             outcome["error"] = f"{type(failure).__name__}: {failure}"
         return outcome | {"seconds": time.monotonic() - started}

@@ -20,14 +20,18 @@ from ridgecast.sources.workspace import materialise
 LISTING_QUERY = "SERVICE=WMS&VERSION=1.3.0&REQUEST=GetCapabilities"
 
 
+class UnusableListingError(ConnectionError):
+    """No run can be planned from what the service gave. Going on would replace every report with an empty one."""
+
+
 class MapService(Protocol):
     """What a forecast run needs of a service. Retrying and storing replies are the run's business."""
 
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
         """The layer listings for a run: ``doc_id``, ``run_date`` and ``body``."""
 
-    def send(self, requests: DataFrame, attempts: range) -> DataFrame:
-        """Make each request's attempt number ``attempt``, which lies in ``attempts``, and add its outcome."""
+    def send(self, requests: DataFrame) -> DataFrame:
+        """Make each request's attempt number ``attempt``, and add its outcome."""
 
 
 @dataclass(frozen=True)
@@ -39,36 +43,34 @@ class LiveMapService:
 
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
         reply = materialise(self.client.get(spark.range(1), self._address(F.lit(LISTING_QUERY))), "listing")
-        # Going on without a listing would replace every report with an empty one.
         if failure := reply.where(~succeeded()).select("status", "error").first():
-            raise ConnectionError(f"the map service gave no layer listing: {failure.error or failure.status}")
+            raise UnusableListingError(f"no_reply, so there is no layer listing: {failure.error or failure.status}")
         return reply.select(
             epoch_micros(F.col("sent_at")).alias("doc_id"),
             F.lit(run_date).alias("run_date"),
             F.col("body").cast("string"),
         )
 
-    def send(self, requests: DataFrame, attempts: range) -> DataFrame:
+    def send(self, requests: DataFrame) -> DataFrame:
         return self.client.get(requests, self._address(point_query()))
 
     def _address(self, query: Column) -> Column:
         return F.concat(F.lit(self.url + ("&" if "?" in self.url else "?")), query)
 
 
-@dataclass(frozen=True)
 class RecordedMapService:
-    """Answers a request's nth attempt with the nth reply recorded for it, and with none beyond those."""
+    """Answers a request's nth attempt, up to ``attempts``, with the nth reply recorded for it, or else with none."""
 
-    documents: DataFrame
-    responses: DataFrame
+    def __init__(self, documents: DataFrame, responses: DataFrame, attempts: int = 3):
+        numbered = top_rows(responses, REQUEST_KEY, ["response_id"], attempts).withColumnRenamed("place", "attempt")
+        self._documents = documents
+        self._outcomes = materialise(numbered.select(*REQUEST_KEY, "attempt", *OUTCOME_COLUMNS), "recording")
 
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
-        return self.documents.where(F.col("run_date") == run_date)
+        return self._documents.where(F.col("run_date") == run_date)
 
-    def send(self, requests: DataFrame, attempts: range) -> DataFrame:
-        # Retries are few, so for them it pays to narrow the recording down before numbering it.
-        asked_for = self.responses if 1 in attempts else self.responses.join(requests, REQUEST_KEY, "left_semi")
-        recorded = top_rows(asked_for, REQUEST_KEY, ["response_id"], attempts[-1])
-        outcomes = recorded.select(*REQUEST_KEY, F.col("place").alias("attempt"), *OUTCOME_COLUMNS)
+    def send(self, requests: DataFrame) -> DataFrame:
         error = F.when(F.col("sent_at").isNull(), "no recorded reply").otherwise(F.col("error"))
-        return requests.join(outcomes, [*REQUEST_KEY, "attempt"], "left").withColumn("error", error)
+        # The recording is far larger in memory than its files suggest, so it must not be broadcast.
+        answered = requests.join(self._outcomes.hint("merge"), [*REQUEST_KEY, "attempt"], "left")
+        return answered.withColumn("error", error)

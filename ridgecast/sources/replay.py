@@ -8,11 +8,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions.times import epoch_micros, from_epoch_micros
+from ridgecast.functions.times import epoch_micros
+from ridgecast.operators.observations.parsing import is_upload
 from ridgecast.sources.files import write_files
 from ridgecast.sources.uploads import UploadFolder
 from ridgecast.sources.workspace import scratch_folder
 
+_LONGEST_NAME_BYTES = 255
+
 
 class Feed(Protocol):
     """Recorded ``rows`` with a number that gives their order of ``arrival``, and a way to deliver them."""
@@ -40,39 +43,30 @@ class TableFeed:
 
 
 class UploadFeed:
-    """Restores recorded uploads (``file_path``, ``modified_at``, ``content``) as files in a new ``folder``."""
+    """Restores recorded uploads (``file_path``, ``modified_at``, ``content``) as files in a new ``folder``.
+
+    They get their own names. Only a name that no file system allows is replaced, by its hash.
+    """
 
     def __init__(self, rows: DataFrame):
-        self.rows = rows
+        path = F.col("file_path")
+        allowed = (F.octet_length(path) <= _LONGEST_NAME_BYTES) & ~path.contains("\0")
+        self.rows = rows.where(is_upload(path)).withColumn("name", F.when(allowed, path).otherwise(F.sha2(path, 256)))
         self.arrival = epoch_micros(F.col("modified_at"))
-        self.folder = _RestoredFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "inbox", create=True))
+        inbox = scratch_folder(rows.sparkSession, "inbox", create=True)
+        self.folder = UploadFolder(rows.sparkSession, inbox, self.rows.select("name", "file_path", "modified_at"))
 
     def deliver(self, rows: DataFrame) -> None:
-        stamp = F.concat(self.arrival.cast("string"), F.lit("-"))
-        parts = F.transform(F.split("file_path", "/"), lambda part: F.concat(stamp, F.url_encode(part)))
-        write_files(rows.withColumn("name", F.array_join(parts, "/")), self.folder.path)
+        write_files(rows, self.folder.path)
 
 
 def restore_uploads(files: DataFrame) -> UploadFolder:
-    """A new upload folder that holds all the recorded files."""
+    """A new upload folder that holds all the recorded uploads."""
     feed = UploadFeed(files)
-    feed.deliver(files)
+    feed.deliver(feed.rows)
     return feed.folder
 
 
-class _RestoredFolder(UploadFolder):
-    """Its files are named ``<time>-<escaped name>``.
-
-    Shared storage lets nobody set a file's time, and a recorded name may be unsafe or hidden as it stands.
-    """
-
-    def _file_path(self, name: Column) -> Column:
-        return F.url_decode(F.regexp_replace(name, r"(\A|/)-?[0-9]+-", "$1"))
-
-    def _modified_at(self) -> Column:
-        return from_epoch_micros(F.regexp_extract("_metadata.file_name", r"\A-?[0-9]+", 0).cast("long"))
-
-
 def replay(feeds: Sequence[Feed], catch_up: Callable[[], None], waves: int = 3) -> None:
     """Deliver the feeds in ``waves`` of about equal size, in order of arrival, and let a job catch up after each."""
     for deliveries in zip(*(cut_into_waves(feed.rows, feed.arrival, waves) for feed in feeds), strict=True):

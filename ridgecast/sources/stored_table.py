@@ -8,8 +8,9 @@ renamed into place. A table has one writer at a time. Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,7 +25,9 @@ Parts = Collection[str] | None
 Reducer = Callable[[DataFrame], DataFrame]
 
 _PART = "part"
-_MAX_FOLDERS_PER_PART = 64
+# So many folders of one generation in a part are gathered into one folder of the next.
+_FOLDERS_PER_GENERATION = 32
+_GATHERED = "g"
 
 
 def by_day(time: Column | str) -> Column:
@@ -32,9 +35,9 @@ def by_day(time: Column | str) -> Column:
     return F.coalesce(F.to_date(time).cast("string"), F.lit("undated"))
 
 
-def by_hash(key: str, buckets: int) -> Column:
-    """Divide a table that has no time axis by its key."""
-    return F.pmod(F.xxhash64(key), buckets).cast("string")
+def by_hour(time: str) -> Column:
+    """Divide a table by the hour, where every load has to look up what is already stored for its times."""
+    return F.concat_ws("T", by_day(time), F.hour(time))
 
 
 class Added(NamedTuple):
@@ -54,20 +57,49 @@ class _Manifest:
     def holds(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.batch_id
 
+    def folders_of(self, parts: Parts) -> list[str]:
+        return [folder for part in (self.folders if parts is None else parts) for folder in self.folders.get(part, [])]
+
+    def scattered(self) -> dict[int, list[str]]:
+        """By generation, the folders of which their part has too many."""
+        alike, scattered = defaultdict(list), defaultdict(list)
+        for part, found in self.folders.items():
+            for folder in found:
+                alike[part, folder.partition("/")[0].count(_GATHERED)].append(folder)
+        for (_, generation), found in alike.items():
+            if len(found) >= _FOLDERS_PER_GENERATION:
+                scattered[generation] += found
+        return scattered
+
 
 class StoredTable:
-    """A table at ``path``, divided into parts by ``by_day`` or ``by_hash``, or undivided.
+    """A table at ``path``, divided into parts by ``by_day`` or ``by_hour``, or else only into its loads.
 
     The part must follow from the table's key. With a ``schema`` the table reads as empty before its first load.
     Changes take an optional ``batch_id``, which must rise from call to call; a batch that the table already
     holds is skipped, so a stream can safely repeat its last one.
+
+    With ``resolve`` the table is a log of changes: appending costs only what is appended, and reading gives what
+    ``resolve`` makes of all entries. Resolving some entries beforehand must not change that. ``order`` sorts the
+    rows of each file, so that a filter on that column can skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column | None = None,
+        schema: str | None = None,
+        *,
+        resolve: Reducer | None = None,
+        order: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._part = part
         self._schema = schema
+        self._resolve = resolve
+        self._order = order
         self._file_system, self._root = hadoop_path(spark, path)
 
     @property
@@ -75,12 +107,23 @@ class StoredTable:
         """The number of changes so far; 0 for a table that does not exist yet."""
         return self._manifest().version
 
+    @property
+    def last_batch(self) -> int:
+        """The highest ``batch_id`` that the table holds, or -1."""
+        return self._manifest().batch_id
+
     def read(self, parts: Parts = None) -> DataFrame:
         """The table as it stands, or only some of its parts. Later changes don't affect the result."""
-        return self._read(self._manifest(), parts)
+        return self._resolved(self._read(self._manifest(), parts))
+
+    def read_after(self, version: int) -> DataFrame:
+        """At least the rows that were added after a version. Older ones come too if they have been moved since."""
+        manifest = self._manifest()
+        newer = [folder for folder in manifest.folders_of(None) if int(folder.partition("-")[0]) > version]
+        return self._read(replace(manifest, folders={"": newer}), None)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts into which the rows fall: one per calendar day or hash bucket, however many rows there are."""
+        """The parts into which the rows fall: one per calendar day or hour, however many rows there are."""
         return [""] if self._part is None else [row[0] for row in rows.select(self._part).distinct().collect()]
 
     def overwrite(self, rows: DataFrame, parts: Parts = None, *, batch_id: int | None = None) -> DataFrame:
@@ -88,16 +131,22 @@ class StoredTable:
         manifest = self._manifest()
         if manifest.holds(batch_id):
             return self._read(manifest, parts)
-        return self._commit(manifest, rows, manifest.folders if parts is None else parts, batch_id).rows
+        return self._commit(manifest, rows, manifest.folders_of(parts), batch_id).rows
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> Added:
-        """Add rows. Parts that have become many small pieces are first rewritten as one."""
+        """Add rows. A table that is neither divided nor a log is never rewritten.
+
+        Elsewhere many small folders are first gathered into one, which is moved again only with as many of its like.
+        So the number of times that a row is rewritten grows with the logarithm of its part's loads.
+        """
         manifest = self._manifest()
         if manifest.holds(batch_id):
             return Added(rows, self.parts_of(rows))
-        if scattered := [part for part, found in manifest.folders.items() if len(found) >= _MAX_FOLDERS_PER_PART]:
-            self._commit(manifest, self._read(manifest, scattered), replaced=scattered)
-            manifest = self._manifest()
+        if self._part is not None or self._resolve:
+            for generation, folders in manifest.scattered().items():
+                gathered = self._resolved(self._read(replace(manifest, folders={"": folders}), None))
+                self._commit(manifest, gathered, folders, generation=generation + 1)
+                manifest = self._manifest()
         return self._commit(manifest, rows, batch_id=batch_id)
 
     def merge(self, rows: DataFrame, reduce: Reducer, parts: Parts = None, *, batch_id: int | None = None) -> DataFrame:
@@ -119,25 +168,33 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for the owner's retention policy to clear."""
-        used = {folder.split("/")[0] for found in self._manifest().folders.values() for folder in found}
+        used = {folder.split("/")[0] for folder in self._manifest().folders_of(None)}
         return [f"{self.path}/data/{name}" for name in self._names_in("data") if name not in used]
 
     def _read(self, manifest: _Manifest, parts: Parts) -> DataFrame:
         if not manifest.version and self._schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         schema = StructType.fromJson(manifest.schema) if manifest.version else self._schema
-        chosen = manifest.folders if parts is None else parts
-        return self._read_folders(schema, [folder for part in chosen for folder in manifest.folders.get(part, [])])
+        return self._read_folders(schema, manifest.folders_of(parts))
+
+    def _resolved(self, entries: DataFrame) -> DataFrame:
+        return self._resolve(entries) if self._resolve else entries
 
     def _read_folders(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _commit(
-        self, old: _Manifest, rows: DataFrame, replaced: Collection[str] = (), batch_id: int | None = None
+        self,
+        old: _Manifest,
+        rows: DataFrame,
+        replaced: Collection[str] = (),
+        batch_id: int | None = None,
+        generation: int = 0,
     ) -> Added:
-        version = old.version + 1
-        written = self._write(rows, f"{version:010d}-{uuid4().hex}")
-        folders = {part: list(found) for part, found in old.folders.items() if part not in replaced}
+        version, replaced = old.version + 1, set(replaced)
+        written = self._write(rows, f"{version:010d}-{uuid4().hex}{_GATHERED * generation}")
+        kept = {part: [folder for folder in found if folder not in replaced] for part, found in old.folders.items()}
+        folders = {part: found for part, found in kept.items() if found}
         for part, folder in written.items():
             folders.setdefault(part, []).append(folder)
         last_batch = old.batch_id if batch_id is None else batch_id
@@ -150,6 +207,8 @@ class StoredTable:
             return {"": load}
         # Rebalancing splits a large part over many tasks and packs small parts into few files.
         divided = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        if self._order:
+            divided = divided.sortWithinPartitions(_PART, self._order)
         divided.write.partitionBy(_PART).parquet(f"{self.path}/data/{load}")
         names = [name for name in self._names_in(f"data/{load}") if name.startswith(f"{_PART}=")]
         return {name.partition("=")[2]: f"{load}/{name}" for name in names}

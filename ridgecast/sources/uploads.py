@@ -1,31 +1,42 @@
-"""The folder into which stations upload their CSV files."""
+"""The folder into which stations upload their CSV files.
+
+Stations choose their file names. Spark's readers hide those that start with a dot or an underscore and fail on some
+others, so tasks list and read the folder through Arrow. That also makes the listing a table, which can be joined to
+the files already consumed before a single line is read.
+"""
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgecast.functions.times import from_epoch_micros
+from ridgecast.operators.keyed import spread
 from ridgecast.operators.observations.parsing import is_upload, parse_observations, require_columns, split_records
 from ridgecast.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADERS
+from ridgecast.sources.files import LISTING_SCHEMA, TaskFolder, folder_uri
 from ridgecast.sources.lists import CSV_DIALECT
-from ridgecast.sources.workspace import hadoop_path
 
-# Looking into subfolders keeps Spark from taking one named like "year=2024" for a partition.
-_SCAN_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_BLOCK_BYTES = 4 << 20
+_BLOCK_COLUMNS = ["file_path", "modified_at", "block"]
 
 
 @dataclass(frozen=True)
 class UploadFolder:
-    """Uploads are the files directly inside ``path`` that end in ``.csv``.
+    """Uploads are the files directly inside ``path`` that end in ``.csv``, whatever else their names hold.
 
-    As everywhere in Spark, a name that starts with a dot or an underscore marks a file as unfinished.
+    Copied files lose their times. For such a folder, ``originals`` gives the ``file_path`` and ``modified_at`` that
+    the file of each ``name`` first had.
     """
 
     spark: SparkSession
     path: str
+    originals: DataFrame | None = None
 
     def scan(self) -> DataFrame:
         """All uploads as one typed table. It is an error if an observation column is in none of them."""
@@ -34,44 +45,64 @@ class UploadFolder:
         return parse_observations(records)
 
     def lines(self) -> DataFrame:
-        """Every ``line`` of the uploads, with ``file_path``, ``modified_at`` and its ``block`` of the file."""
-        return self._describe(self.spark.read.options(**_SCAN_OPTIONS).text(self.path))
+        """``read_lines`` of all uploads."""
+        return read_lines(self.uploads())
+
+    def uploads(self) -> DataFrame:
+        """Each upload's ``file_path``, ``modified_at`` and ``size``, and its ``folder`` and ``name`` for reading."""
+        return self._list(self.spark.range(0, 1, 1, 1)).where(is_upload(F.col("file_path")))
 
-    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """``lines`` as a stream that takes each file once, however old it is when it lands."""
-        reader = self.spark.readStream.options(**_SCAN_OPTIONS, maxFileAge="365000d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._describe(reader.text(self.path))
+    def watch(self) -> DataFrame:
+        """A stream in which every batch is ``uploads`` as they then stand, however old they are."""
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self._list(ticks).where(is_upload(F.col("file_path")))
 
     def files(self) -> DataFrame:
-        """The ``file_path`` of everything in the folder, including the empty files that a scan passes over."""
-        listing = self.spark.read.text(self.path, recursiveFileLookup=True).inputFiles()
-        uris = self.spark.createDataFrame([(uri,) for uri in listing], "uri string")
-        return uris.select(self._file_path(self._relative(F.col("uri"))).alias("file_path"))
+        """The ``file_path`` of everything in the folder and below it, upload or not."""
+        return self._list(self.spark.range(0, 1, 1, 1), recursive=True).select("file_path")
 
-    def _describe(self, text: DataFrame) -> DataFrame:
-        name = self._relative(F.col("_metadata.file_path"))
-        return text.where(is_upload(name)).select(
-            self._file_path(name).alias("file_path"),
-            self._modified_at().alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
+    def _list(self, tick: DataFrame, recursive: bool = False) -> DataFrame:
+        uri = folder_uri(self.spark, self.path)
+        listed = tick.mapInArrow(partial(_list_folder, uri, recursive), LISTING_SCHEMA).withColumn("folder", F.lit(uri))
+        if self.originals is None:
+            return listed.withColumn("file_path", F.col("name"))
+        return listed.drop("modified_at").join(self.originals, "name")
 
-    def _relative(self, uri: Column) -> Column:
-        _, root = hadoop_path(self.spark, self.path)
-        inside = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]++){{{root.depth()}}}/", "")
-        return F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
 
-    def _file_path(self, name: Column) -> Column:
-        return name
+def read_lines(uploads: DataFrame) -> DataFrame:
+    """Every ``line`` of the listed uploads, with ``file_path``, ``modified_at`` and its ``block`` of the file.
 
-    def _modified_at(self) -> Column:
-        return from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
+    A large file is split among tasks. What was added to a file after it was listed is left for the next time.
+    """
+    block_bytes = min(uploads.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _BLOCK_BYTES)
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
+    blocks = spread(uploads.where("size > 0").withColumn("block", F.explode(starts)), "name", "block")
+    read = partial(_read_blocks, block_bytes)
+    contents = blocks.mapInArrow(read, "file_path string, modified_at timestamp_ntz, block bigint, content binary")
+    return contents.select(*_BLOCK_COLUMNS, F.explode(F.split(F.col("content").cast("string"), "\n")).alias("line"))
 
 
 def write_uploads(observations: DataFrame, folder: str) -> None:
     """Write observations to a new folder in the form of uploads, so that ``UploadFolder`` can read them again."""
     headed = observations.select(OBSERVATION_COLUMNS).toDF(*OBSERVATION_HEADERS.values())
     headed.write.options(**CSV_DIALECT).csv(folder, header=True)
+
+
+def _list_folder(uri: str, recursive: bool, ticks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if sum(map(len, ticks)):
+        yield from TaskFolder(uri).listing(recursive).to_batches(10_000)
+
+
+def _read_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_folder = cache(TaskFolder)
+    for batch in batches:
+        contents, held = [], 0
+        for done, block in enumerate(batch.select(["folder", "name", "block", "size"]).to_pylist(), start=1):
+            start = block["block"]
+            text = open_folder(block["folder"]).read_lines(block["name"], start, start + block_bytes, block["size"])
+            contents.append(text if start else text.removeprefix(BOM_UTF8))
+            held += len(text)
+            if held >= _BLOCK_BYTES or done == len(batch):
+                owners = batch[done - len(contents) : done].select(_BLOCK_COLUMNS)
+                yield owners.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0

@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgecast.session import temporary_settings
-from ridgecast.sources.stored_table import StoredTable
+from ridgecast.sources.stored_table import Reducer, StoredTable
 from ridgecast.sources.workspace import short_lived_copies
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MOST_LISTED = 100
 
 
 class StreamingJob(ABC):
     """Folds a stream, batch by batch, into tables that lie in ``folder`` beside the stream's checkpoint.
 
     Uploads can be days late and still count, so a watermark would lose data, and without one a state store
-    would grow for ever. State is therefore kept in the tables, of which a batch opens only the parts that it
-    touches. Repeating a batch changes no table, so a restart neither loses nor repeats anything.
+    would grow for ever. State is therefore kept in tables, to which a batch only appends what it changes, and which
+    are resolved on reading. Repeating a batch changes no table, so a restart neither loses nor repeats anything.
     """
 
-    # Tables with one entry per station are divided into this many parts. More suit batches that touch few
-    # stations; the number must stay the same for as long as a folder is in use.
-    buckets = 8
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -53,5 +52,22 @@ class StreamingJob(ABC):
         with short_lived_copies(self.spark):
             self.apply(batch, batch_id)
 
-    def _table(self, name: str, part: Column | None = None, schema: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", part, schema)
+    def _table(self, name: str, part: Column | None = None, **options: str | Reducer) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", part, **options)
+
+
+def tagged(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the ``batch_id``, by which a later entry of a log overrides an earlier one."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def newest_entries(entries: DataFrame, key: Sequence[str], *age: str) -> DataFrame:
+    """Per key, all entries of the last batch that wrote any; any columns ``age`` decide before the batch does."""
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, (*age, "batch_id")))
+    return entries.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
+
+def of_stations(touched: DataFrame, column: str = "station") -> Column:
+    """A filter that keeps at least the touched stations. If they are few, a scan can skip the others' rows."""
+    names = [row[0] for row in touched.select(column).distinct().limit(_MOST_LISTED + 1).collect()]
+    return F.col(column).isin(names) if len(names) <= _MOST_LISTED else F.lit(True)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ridgecast.catalogue import Catalogue
-from ridgecast.functions.times import MINUTE, duration_text
+from ridgecast.functions.times import MINUTE, floor_time
 from ridgecast.operators.forecast.daily import DailyRules, daily_values, reportable_samples
 from ridgecast.operators.forecast.listings import parse_listings, run_axes
 from ridgecast.operators.forecast.replies import answered, succeeded
@@ -20,10 +20,9 @@ from ridgecast.operators.keyed import lookup, top_rows
 from ridgecast.operators.observations.cleaning import first_copies, named_rows
 from ridgecast.operators.verification import MOMENT_KEY, observed_values
 from ridgecast.schemas import OBSERVATION_KEY, REQUEST_KEY, SERIES_KEY
-from ridgecast.session import temporary_settings
-from ridgecast.sources.stored_table import by_day, by_hash
-from ridgecast.sources.workspace import cached, materialise
-from ridgecast.streaming.base import StreamingJob
+from ridgecast.sources.stored_table import by_day
+from ridgecast.sources.workspace import materialise
+from ridgecast.streaming.base import StreamingJob, newest_entries, of_stations, tagged
 
 
 class DailyForecastStream(StreamingJob):
@@ -41,8 +40,8 @@ class DailyForecastStream(StreamingJob):
         self._catalogue = catalogue
         self._stations = stations
         self._rules = rules
-        self._samples = self._table("samples", by_day("run_date"))
-        self._forecast = self._table("forecast", by_hash("station", self.buckets))
+        self._samples = self._table("samples", by_day("run_date"), order="station")
+        self._forecast = self._table("forecast", resolve=lambda sheets: newest_entries(sheets, ["station"], "run_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         newest = materialise(batch.groupBy("station").agg(F.max("run_date").alias("run_date")), "newest-runs")
@@ -52,21 +51,14 @@ class DailyForecastStream(StreamingJob):
 
         reportable = reportable_samples(of_newest_runs(batch), self._catalogue, self._rules)
         added = self._samples.append(reportable, batch_id=batch_id)
-        samples = last_stored(of_newest_runs(self._samples.read(added.parts)))
+        samples = last_stored(of_newest_runs(self._samples.read(added.parts).where(of_stations(newest))))
         daily = daily_values(samples, self._catalogue, self._stations, self._rules)
-        fresh = daily.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._forecast.merge(fresh, _newest_sheets, self._forecast.parts_of(newest), batch_id=batch_id)
+        self._forecast.append(tagged(daily, batch_id), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._forecast.read().select("station", "layer", "stat", "day", "run_date", "value_num", "value_text")
 
 
-def _newest_sheets(daily: DataFrame) -> DataFrame:
-    """Of a station's two sheets the one of the later run, and within a run the one computed last."""
-    age = F.rank().over(Window.partitionBy("station").orderBy(F.desc("run_date"), F.desc("batch_id")))
-    return daily.withColumn("age", age).where("age = 1").drop("age")
-
-
 class SeriesCompletionStream(StreamingJob):
     """Follows a running fetch, and tells for each station and layer whether it is open, complete or failed.
 
@@ -87,8 +79,8 @@ class SeriesCompletionStream(StreamingJob):
         self._usable = stations.where("usable").select("station")
         self._read_documents = read_documents
         self._max_attempts = attempts
-        self._attempts = self._table("attempts", by_day("run_date"))
-        self._series = self._table("series", by_day("run_date"))
+        self._attempts = self._table("attempts", by_day("run_date"), order="station")
+        self._series = self._table("series", by_day("run_date"), resolve=partial(newest_entries, key=SERIES_KEY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         axes = run_axes(parse_listings(self._read_documents()), self._catalogue, run_dates(batch))
@@ -96,11 +88,11 @@ class SeriesCompletionStream(StreamingJob):
         planned = on_time_axis(lookup(outcomes, self._usable, ["station"], spread_by="response_id"), axes)
         added = self._attempts.append(planned.drop("step"), batch_id=batch_id)
         touched = added.rows.select(SERIES_KEY).distinct()
-        attempts = self._attempts.read(added.parts).join(touched, SERIES_KEY, "left_semi")
-        self._series.upsert(self._progress(self._counted(attempts)), touched, added.parts, batch_id=batch_id)
+        attempts = self._attempts.read(added.parts).where(of_stations(touched)).join(touched, SERIES_KEY, "left_semi")
+        self._series.append(tagged(self._progress(self._counted(attempts)), batch_id), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self._series.read()
+        return self._series.read().drop("batch_id")
 
     def _counted(self, attempts: DataFrame) -> DataFrame:
         return top_rows(attempts, REQUEST_KEY, ["response_id"], self._max_attempts).drop("place")
@@ -120,36 +112,42 @@ class SeriesCompletionStream(StreamingJob):
 class FetchHealthStream(StreamingJob):
     """Watches the map service's failure rate and response time per layer, in tumbling windows.
 
-    Here the state is one row per layer and window, whatever the traffic, so Spark's state store holds it.
+    A batch appends its own counts and reads nothing, so the job holds no state that could grow.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: timedelta = 10 * MINUTE):
         super().__init__(spark, folder)
         self._window = window
-        self._health = self._table("health", by_day("window_start"))
-
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        failed = F.count_if(~answered())
-        windows = stream.groupBy("layer", F.window("sent_at", duration_text(self._window))).agg(
-            F.col("window.start").alias("window_start"),
-            F.count("*").alias("attempts"),
-            failed.alias("failed"),
-            F.count_if(F.col("status") == 429).alias("throttled"),
-            (failed / F.count("*")).alias("failure_rate"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
-        # Every partition of the state costs files in every batch, and so little state needs few.
-        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": 4}):
-            return super().start(windows.drop("window"), **trigger)
+        self._health = self._table("health", by_day("window_start"), resolve=_add_up_calls)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # No batch id: writing a window's totals twice is harmless, and the state store needs every batch read.
-        with cached(batch) as changed:
-            self._health.upsert(changed, changed.select("layer", "window_start"))
+        calls = batch.select(
+            "layer",
+            floor_time(F.col("sent_at"), self._window).alias("window_start"),
+            F.lit(1).alias("attempts"),
+            (~answered()).cast("int").alias("failed"),
+            F.col("status").eqNullSafe(429).cast("int").alias("throttled"),
+            "seconds",
+            F.col("seconds").alias("max_seconds"),
+        )
+        self._health.append(_add_up_calls(calls), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self._health.read()
+        return self._health.read().select(
+            "layer",
+            "window_start",
+            "attempts",
+            "failed",
+            "throttled",
+            (F.col("failed") / F.col("attempts")).alias("failure_rate"),
+            (F.col("seconds") / F.col("attempts")).alias("mean_seconds"),
+            "max_seconds",
+        )
+
+
+def _add_up_calls(shares: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("attempts", "failed", "throttled", "seconds"))
+    return shares.groupBy("layer", "window_start").agg(*totals, F.max("max_seconds").alias("max_seconds"))
 
 
 class ForecastBustStream(StreamingJob):
@@ -164,8 +162,8 @@ class ForecastBustStream(StreamingJob):
         self._register = register
         self._layer = layer
         self._threshold = threshold
-        self._evidence = self._table("evidence", by_day("valid_time"))
-        self._alerts = self._table("alerts", by_day("valid_time"))
+        self._evidence = self._table("evidence", by_day("valid_time"), order="station")
+        self._alerts = self._table("alerts", by_day("valid_time"), resolve=partial(newest_entries, key=MOMENT_KEY))
 
     def combine(self, samples: DataFrame, observations: DataFrame) -> DataFrame:
         """The two input streams as the one that ``start`` takes."""
@@ -181,13 +179,19 @@ class ForecastBustStream(StreamingJob):
         added = self._evidence.append(forecasts.unionByName(moments, allowMissingColumns=True), batch_id=batch_id)
 
         touched = added.rows.select(MOMENT_KEY).distinct()
-        evidence = self._evidence.read(added.parts).join(touched, MOMENT_KEY, "left_semi")
+        stations = of_stations(touched)
+        evidence = self._evidence.read(added.parts).where(stations).join(touched, MOMENT_KEY, "left_semi")
         pairs = current_samples(evidence.where(is_forecast).select(forecasts.columns)).join(
             observed_values(evidence.where(~is_forecast).select(measured.columns), "temp"), MOMENT_KEY
         )
         error = F.round(F.col("value") - F.col("observed"), 6)
         errors = pairs.select(*STEP_KEY, F.col("value").alias("forecast"), "observed", error.alias("error"))
-        self._alerts.upsert(errors.where(F.abs("error") > self._threshold), touched, added.parts, batch_id=batch_id)
+        alerts = errors.where(F.abs("error") > self._threshold)
+        if self._alerts.version:
+            # An entry without an error withdraws the earlier alerts of its station and time.
+            earlier = self._alerts.read(added.parts).where(stations).dropna(subset=["error"])
+            alerts = alerts.unionByName(touched.join(earlier, MOMENT_KEY, "left_semi"), allowMissingColumns=True)
+        self._alerts.append(tagged(alerts, batch_id), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().dropna(subset=["error"]).drop("batch_id")

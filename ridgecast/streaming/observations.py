@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ridgecast.jobs.observations import ObservationArchive
+from ridgecast.operators.keyed import keep_first
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limits, named_rows
 from ridgecast.operators.observations.conditions import SUMMARY_READINGS, deciding_rows, latest_conditions
 from ridgecast.operators.observations.parsing import split_records
-from ridgecast.sources.stored_table import by_hash
-from ridgecast.sources.workspace import cached
-from ridgecast.streaming.base import StreamingJob
+from ridgecast.schemas import OBSERVATION_KEY
+from ridgecast.sources.uploads import read_lines
+from ridgecast.streaming.base import StreamingJob, newest_entries, of_stations, tagged
 
 
 class ArchiveStream(StreamingJob):
-    """Archives each observation of ``UploadFolder.stream_lines`` once, however late or often it is sent."""
+    """Archives each observation of ``UploadFolder.watch`` once, however late or often it is sent."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.archive = ObservationArchive(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.merge(split_records(batch), by_arrival=True)
+        new = self.archive.unconsumed(batch)
+        if not new.isEmpty():
+            self.archive.merge(new, split_records(read_lines(new)), by_arrival=True)
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("ingest_seq")
@@ -34,14 +40,23 @@ class ConditionsStream(StreamingJob):
         super().__init__(spark, folder)
         self._register = register
         self._limits = limits
-        self._deciding = self._table("deciding_rows", by_hash("name", self.buckets))
-        self._summary = self._table("summary", by_hash("station", self.buckets))
+        self._deciding = self._table("deciding_rows", resolve=_still_deciding)
+        self._summary = self._table("summary", resolve=partial(newest_entries, key=["station"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(named_rows(batch, self._register, *SUMMARY_READINGS)) as named:
-            parts = self._deciding.parts_of(named)
-            deciding = self._deciding.merge(named, deciding_rows, parts, batch_id=batch_id)
-        self._summary.overwrite(latest_conditions(deciding, self._limits), parts, batch_id=batch_id)
+        named = named_rows(batch, self._register, *SUMMARY_READINGS)
+        touched = self._deciding.append(deciding_rows(named), batch_id=batch_id).rows.select("name")
+        deciding = self._deciding.read().where(of_stations(touched, "name")).join(touched, "name", "left_semi")
+        self._summary.append(tagged(latest_conditions(deciding, self._limits), batch_id), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self._summary.read()
+        return self._summary.read().drop("batch_id")
+
+
+def _still_deciding(entries: DataFrame) -> DataFrame:
+    """``deciding_rows`` among those of several batches, which are few enough per station for a window."""
+    station = Window.partitionBy("name")
+    is_last = F.col("obs_time") == F.max("obs_time").over(station)
+    is_first = F.col("ingest_seq") == F.min("ingest_seq").over(station)
+    deciding = entries.withColumn("decides", is_last | is_first).where("decides").drop("decides")
+    return keep_first(deciding, ["name", *OBSERVATION_KEY], "ingest_seq")

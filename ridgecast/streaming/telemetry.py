@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,10 @@ from ridgecast.operators.telemetry import (
     reporting_slots,
 )
 from ridgecast.schemas import RECORD_KEY
-from ridgecast.sources.stored_table import by_day, by_hash
-from ridgecast.streaming.base import StreamingJob
+from ridgecast.session import allow_repeated_members
+from ridgecast.sources.stored_table import by_day, by_hour
+from ridgecast.sources.workspace import cached
+from ridgecast.streaming.base import StreamingJob, tagged
 
 WINDOW_SLIDE = 30 * MINUTE
 
@@ -48,8 +49,8 @@ class SensorWindowStream(StreamingJob):
         super().__init__(spark, folder)
         self._loggers = loggers
         self._window = F.window("record_time", duration_text(length), duration_text(slide))
-        self._counted = self._table("counted", by_day("record_time"), _COUNTED_SCHEMA)
-        self._windows = self._table("windows", by_day("window_start"))
+        self._counted = self._table("counted", by_hour("record_time"), schema=_COUNTED_SCHEMA)
+        self._windows = self._table("windows", by_day("window_start"), resolve=_add_up_windows)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.select(*RECORD_KEY, "value").dropna().where(is_finite(F.col("value")))
@@ -57,8 +58,7 @@ class SensorWindowStream(StreamingJob):
         # A batch that is repeated after a stop must not mistake its own readings for old ones.
         earlier = self._counted.read(self._counted.parts_of(usable)).where(F.col("batch_id") < batch_id)
         unseen = readings.join(earlier, usable.columns, "left_anti")
-        tagged = unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        new = self._counted.append(tagged, batch_id=batch_id).rows
+        new = self._counted.append(tagged(unseen, batch_id), batch_id=batch_id).rows
         single_readings = new.withColumn("window", self._window).select(
             *_SENSOR_KEY,
             F.col("window.start").alias("window_start"),
@@ -66,7 +66,7 @@ class SensorWindowStream(StreamingJob):
             F.lit(1).alias("readings"),
             *(F.col("value").alias(name) for name in ("value_min", "value_max", "value_sum")),
         )
-        self._windows.merge(single_readings, _add_up_windows, batch_id=batch_id)
+        self._windows.append(_add_up_windows(single_readings), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._windows.read().withColumn("value_mean", F.col("value_sum") / F.col("readings")).drop("value_sum")
@@ -87,14 +87,14 @@ class LatestValueStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, loggers: DataFrame):
         super().__init__(spark, folder)
         self._loggers = loggers
-        self._latest = self._table("latest", by_hash("station_id", self.buckets))
-        self.rejected = self._table("rejected")
+        self._latest = self._table("latest", resolve=_last_two_records)
+        self.rejected = self._table("rejected", by_day("end_time"))
+        allow_repeated_members(spark)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_replies(of_listed_loggers(batch, self._loggers, "request_id"))
-        self.rejected.append(rejected_pulls(parsed), batch_id=batch_id)
-        records = reply_records(parsed).dropna()
-        self._latest.merge(records, _last_two_records, self._latest.parts_of(batch), batch_id=batch_id)
+        with cached(parse_replies(of_listed_loggers(batch, self._loggers, "request_id"))) as parsed:
+            self.rejected.append(rejected_pulls(parsed), batch_id=batch_id)
+            self._latest.append(_last_two_records(reply_records(parsed).dropna()), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         has_previous = F.count("*") > 1
@@ -122,12 +122,13 @@ class ReportingSpellStream(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = 20 * MINUTE):
         super().__init__(spark, folder)
         self._max_silence = max_silence
-        self._spells = self._table("spells", by_hash("station_id", self.buckets))
+        self._spells = self._table("spells", by_day("start_time"), resolve=self._join)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        slots = reporting_slots(batch, self._max_silence)
-        join = partial(join_spells, max_silence=self._max_silence)
-        self._spells.merge(slots, join, self._spells.parts_of(batch), batch_id=batch_id)
+        self._spells.append(self._join(reporting_slots(batch, self._max_silence)), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._spells.read()
+
+    def _join(self, spells: DataFrame) -> DataFrame:
+        return join_spells(spells, self._max_silence)

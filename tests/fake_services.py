@@ -45,11 +45,13 @@ class FakeMapServer:
 
 
 def fake_telemetry_server(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
-    """One record that repeats the request. The loggers "locked" and "mute" get a refusal and no reply."""
+    """One record that repeats the request. The logger "locked" is refused; "mute" and "lost" get no reply."""
     address = urlsplit(url)
     query = dict(parse_qsl(address.query))
     if query["stationIds[]"] == "mute":
         raise ConnectionResetError("made-up failure")
+    if query["stationIds[]"] == "lost":
+        raise ValueError("made-up malformed redirect")
     if query["stationIds[]"] == "locked":
         return 401, b'{"error": "Unauthorized"}'
     record = {"time": query["startDate"], "sensor": f"{address.path} until {query['endDate']}", "value": 1}

@@ -6,10 +6,12 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import AbstractContextManager
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(names).orderBy(names).collect()]
 
 
+def stored_rows(folder: Path) -> int:
+    """How many rows have ever been written below a folder, including those that were superseded."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def evaluate(spark: SparkSession, function: Callable[..., Column], schema: str, inputs: Iterable) -> list:
     """A column function applied to each input, which is a value or a tuple of arguments."""
     arguments = frame(spark, schema, [each if isinstance(each, tuple) else (each,) for each in inputs])

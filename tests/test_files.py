@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from itertools import product
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridgecast.operators.observations.parsing import split_records
+from ridgecast.sources.files import TaskFolder
 from ridgecast.sources.lists import read_station_list, write_station_list
 from ridgecast.sources.replay import restore_uploads
 from ridgecast.sources.reports import read_reports, write_reports
@@ -42,8 +46,18 @@ def test_reports(spark, tmp_path):
 
 
 def test_restored_uploads(spark):
-    files = [(f"{name}.csv", at("1969-12-31 23:59:59.999999"), "header") for name in NAMES if len(name) < 255]
+    files = [(f"{name}.csv", at("1969-12-31 23:59:59.999999"), "header") for name in NAMES]
     folder = restore_uploads(frame(spark, "observation_files", files))
-    assert rows_of(folder.files()) == sorted(file[:1] for file in files)
     read = rows_of(split_records(folder.lines()), "file_path", "modified_at")
     assert read == sorted(file[:2] for file in files if "/" not in file[0])
+    assert {"_a.csv", ".a.csv", "a:.csv", "%+.csv"} <= set(os.listdir(folder.path))
+
+
+@given(st.lists(st.sampled_from([b"a", b"bc", b"\n", b"\r\n"])).map(b"".join), st.integers(1, 9))
+@settings(deadline=None)
+def test_the_blocks_of_a_file_hold_each_line_once_and_whole(tmp_path_factory, content, block):
+    folder = TaskFolder(tmp_path_factory.getbasetemp().as_uri())
+    folder.write("blocks.csv", memoryview(content + b"added later"))
+    starts = range(0, len(content), block)
+    blocks = [folder.read_lines("blocks.csv", start, start + block, len(content)) for start in starts]
+    assert [line for each in blocks for line in each.splitlines(keepends=True)] == content.splitlines(keepends=True)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from ridgecast.catalogue import Catalogue, Layer
-from ridgecast.jobs.fetch import RetryPolicy
+from ridgecast.jobs.fetch import RetryPolicy, fetch
 from ridgecast.jobs.forecast import ReportStyle, refresh_reports, run_forecast
 from ridgecast.jobs.newest_forecast import NewestForecast
 from ridgecast.operators.forecast.daily import DailyRules
+from ridgecast.plans.fetching import fetch_resume
 from ridgecast.sources.http import HttpClient
-from ridgecast.sources.map_service import LiveMapService
+from ridgecast.sources.map_service import LiveMapService, UnusableListingError
 from ridgecast.sources.stored_table import StoredTable
 from tests.fake_services import FakeMapServer
 from tests.support import at, frame, rows_of
@@ -39,11 +41,11 @@ class StopsAfter:
     def listings(self, spark, run_date):
         return self.service.listings(spark, run_date)
 
-    def send(self, requests, attempts):
+    def send(self, requests):
         if not self.batches:
             raise InterruptedError
         self.batches -= 1
-        return self.service.send(requests, attempts)
+        return self.service.send(requests)
 
 
 @pytest.fixture
@@ -102,6 +104,49 @@ def test_a_service_that_is_down_ends_the_run_before_any_report_is_touched(run, t
     assert not (tmp_path / "reports").exists()
 
 
+# Replies with status 200 that are made up for the test.
+@pytest.mark.parametrize(
+    ("body", "verdict"),
+    [
+        (b"<ServiceExceptionReport>busy</ServiceExceptionReport>", "no_layers"),
+        (b"<Root><Layer><Name>te", "ill_formed"),
+        (b'<Layer><Name>temp</Name><Dimension name="time">soon</Dimension></Layer>', "no_match"),
+    ],
+)
+def test_an_unusable_listing_is_asked_for_again_and_leaves_the_reports_alone(run, tmp_path, body, verdict):
+    report, asked = tmp_path / "reports/South.csv", tmp_path / "asked.log"
+    report.parent.mkdir()
+    report.write_text("an earlier report")
+
+    def answer(url, *_):
+        with asked.open("a") as log:
+            log.write(url.rpartition("=")[2] + "\n")
+        return 200, body
+
+    with pytest.raises(UnusableListingError, match=verdict):
+        run(service=LiveMapService("https://maps.invalid", HttpClient(transport=answer)), policy=RetryPolicy(2, 0))
+    assert asked.read_text().split() == ["GetCapabilities"] * 2
+    assert reports_in(report.parent) == ["an earlier report"]
+
+
+def test_any_error_of_a_call_is_a_row_and_loads_and_pauses_do_not_grow_with_the_requests(
+    spark, recorded, tmp_path, monkeypatch
+):
+    def misdirect(*_):
+        raise ValueError("made-up malformed redirect")
+
+    remaining = fetch_resume(spark, recorded, work_list=str(tmp_path / "work")).toPandas()
+    replies, pauses = StoredTable(spark, str(tmp_path / "replies")), []
+    monkeypatch.setattr("ridgecast.jobs.fetch.time", SimpleNamespace(sleep=pauses.append))
+    service = LiveMapService("https://maps.invalid", HttpClient(transport=misdirect))
+    fetch(spark.read.parquet(str(tmp_path / "work")), service, replies, RetryPolicy(wave_size=10, max_waves=2))
+
+    assert len(remaining) > 1_000
+    assert (replies.version, pauses) == (3 * 2, [5.0, 5.0])
+    errors = rows_of(replies.read().groupBy("error").count())
+    assert errors == [("ValueError: made-up malformed redirect", remaining.attempts_left.sum())]
+
+
 def test_a_report_by_day_of_chosen_layers_fetches_only_what_it_shows(run, server):
     style = ReportStyle("days", "layer", {"odds": "snapshot", "temp": "raw_mode"}, DailyRules(horizon_days=1))
     assert reports_in(run(style=style, prune=True)) == [

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 
 from ridgecast.jobs.daily_weather import DailyWeather
 from ridgecast.jobs.observations import ObservationArchive, archive_uploads, run_observations
 from ridgecast.operators.observations.cleaning import DEFAULT_LIMITS, Limit, mask_readings
 from ridgecast.operators.observations.parsing import MissingColumnsError, audit_files, split_records
+from ridgecast.operators.observations.quality import cleaning_losses
 from ridgecast.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADERS, OBSERVATION_KEY
 from ridgecast.session import temporary_settings
 from ridgecast.sources.uploads import UploadFolder
-from tests.support import frame, rows_of, stop_before_publishing
+from ridgecast.streaming.observations import ArchiveStream
+from tests.support import frame, rows_of, stop_before_publishing, stored_rows
 
 
 def header(*columns):
@@ -76,6 +81,50 @@ def test_the_audit_covers_every_file_of_a_folder(upload):
     assert [audit[name].state for name in ("keyless.csv", "empty.csv", "old/x.csv")] == ["no_key", "empty", "ignored"]
 
 
+def test_no_name_keeps_an_upload_from_scan_audit_archive_or_stream(spark, upload, tmp_path):
+    names = sorted(["_b.csv", ".c.csv", "wx 2025-01-20T04:15.csv", "{a,b}[1]*.csv", "ж" * 123 + ".csv"])
+    uploads = upload({name: f"{header('station_number')}\n{number}" for number, name in enumerate(names)})
+    expected = [(name, str(number)) for number, name in enumerate(names)]
+    stream = ArchiveStream(spark, str(tmp_path / "streamed"))
+    stream.catch_up(uploads.watch())
+
+    assert rows_of(uploads.scan(), "file_path", "station_number") == expected
+    audit = audit_files(uploads.files(), split_records(uploads.lines())).where("data_rows = 1")
+    assert rows_of(audit, "file_path") == [(name,) for name in names]
+    for archive in (archive_uploads(uploads, str(tmp_path / "archive")), stream):
+        assert rows_of(archive.read(), "source_file", "station_number") == expected
+
+
+def test_a_rerun_reads_only_new_and_changed_uploads_and_still_updates_the_summary(spark, upload, tmp_path):
+    columns, archive = header(*OBSERVATION_KEY, "snowpack"), tmp_path / "archive"
+    register = frame(spark, "station_meta", [{"station_number": "1", "name": "Pass"}])
+    uploads = upload({"a.csv": f"{columns}\n1,1/5/2025,7:00,10\n"})
+
+    def summary():
+        return rows_of(run_observations(uploads, str(archive), register).summary, "hs", "hsdelta")
+
+    assert summary() == [(10, 0)]
+    # Other content under the same time and size would show if the file were read again.
+    file, written = Path(uploads.path, "a.csv"), stored_rows(archive)
+    shared = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*upload*"))
+    times = (file.stat().st_atime_ns, file.stat().st_mtime_ns)
+    upload({"a.csv": f"{columns}\n1,1/5/2025,8:00,25\n"})
+    os.utime(file, ns=times)
+    assert (summary(), stored_rows(archive)) == ([(10, 0)], written)
+
+    os.utime(file, ns=(times[0], times[1] + 10**9))
+    assert summary() == [(25, 15)]
+    assert ObservationArchive(spark, str(archive)).consumed_files().count() == 3
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*upload*")) == shared
+
+
+def test_limits_that_are_left_out_keep_their_defaults(spark):
+    rows, colder = sent(spark, (1, "1", "7:00", {"temp": -45.0, "snowpack": -6999.0})), {"temp": Limit(low=-50)}
+    assert rows_of(mask_readings(rows, colder), "temp", "snowpack") == [(-45, None)]
+    present = cleaning_losses(rows, colder).where("missing = 0")
+    assert rows_of(present, "reading", "kept") == [("snowpack", 0), ("temp", 1)]
+
+
 def test_a_column_that_no_input_has_is_an_error(spark, upload, tmp_path):
     uploads = upload({"full.csv": header(*OBSERVATION_COLUMNS[:-1])})
     with pytest.raises(MissingColumnsError, match=r"X\.Road\.Status\."):

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridgecast.plans.index import QUERIES
 from ridgecast.plans.sql import statement, statement_names
+from ridgecast.sources.workspace import materialise
 from tests.support import assert_same_rows, run_sql
 
 STATED = [name for name in QUERIES if name in statement_names()]
-# Streams meet the awkward tables in tests of their own.
-CASES = [("recorded", name) for name in STATED] + [("awkward", name) for name in STATED if "stream" not in name]
+# Streams meet the awkward tables in tests of their own. Those tables have no heights and no stations that agree.
+NOT_AWKWARD = ("stream", "freezing_level", "temperature_infill")
+CASES = [("recorded", name) for name in STATED]
+CASES += [("awkward", name) for name in STATED if not name.startswith(NOT_AWKWARD)]
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition"
 
 
 def plan_of(rows):
@@ -23,23 +30,34 @@ def plan_of(rows):
 
 @pytest.fixture(scope="module")
 def query_runs(request, spark, recorded, awkward):
-    """Plan, rows and expected rows of each chosen case. Small queries mostly wait, so several run at once.
+    """Plans, rows and expected rows of each chosen case. Small queries mostly wait, so several run at once.
 
+    The plans are those of the result and of every table that the query wrote on its way, outside a stream's batches.
     On the awkward tables nothing may be broadcast, as if every list had outgrown that.
     """
     without_broadcasts = spark.newSession()
     without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     setups = {"recorded": (spark.newSession(), recorded), "awkward": (without_broadcasts, awkward)}
 
+    write, plans = DataFrameWriter.parquet, ContextVar("plans")
+
+    def note_and_write(writer, *arguments, **options):
+        plan = plan_of(writer._df)
+        assert not re.search(UNSCALABLE, plan)
+        plans.get([]).append(plan)
+        write(writer, *arguments, **options)
+
     def run(tables, name):
         session, data_dir = setups[tables]
+        plans.set([])
         result = QUERIES[name](session, data_dir)
-        return plan_of(result), result.toArrow(), run_sql(statement(name), data_dir)
+        return "".join([plan_of(result), *plans.get()]), result.toArrow(), run_sql(statement(name), data_dir)
 
     chosen = [item.callspec.params for item in request.session.items if "query_runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in chosen}
-    pool.shutdown(cancel_futures=True)
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        pool = ThreadPoolExecutor(4)
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in chosen}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
@@ -47,7 +65,7 @@ def test_a_query_matches_its_statement(query_runs, tables, name):
     plan, rows, expected = query_runs[tables, name].result()
     assert expected.num_rows
     assert_same_rows(rows, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
+    assert not re.search(UNSCALABLE, plan)
     assert tables == "recorded" or "Broadcast" not in plan
 
 
@@ -68,6 +86,13 @@ def test_filters_and_projections_reach_the_scan(spark, recorded, name, expected)
     assert re.search(expected, plan_of(QUERIES[name](spark, recorded)))
 
 
+def test_the_backfill_reads_its_replies_once_and_filters_them_in_the_scan(spark, recorded):
+    with patch("ridgecast.operators.telemetry.materialise", wraps=materialise) as stored:
+        assert "telemetry_responses" not in plan_of(QUERIES["telemetry_backfill_plan"](spark, recorded))
+    (filters,) = re.findall(r"PushedFilters: .*status.*", plan_of(stored.call_args.args[0]))
+    assert re.search(r"EqualTo\(status,200\).*LessThan\(start_time.*GreaterThan\(end_time", filters)
+
+
 def test_record_members_add_up_to_the_field_profile(spark, recorded):
     counted = QUERIES["json_records"](spark, recorded).groupBy("agency_id", "field", "json_type").count()
     profile = f"SELECT agency_id, field, json_type, records AS count FROM ({statement('telemetry_field_profile')})"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridgecast.sources import stored_table
 from ridgecast.sources.stored_table import StoredTable, by_day
 from ridgecast.sources.workspace import materialise, scratch_folder, short_lived_copies
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stored_rows
 
 SCHEMA = "day date, key string, amount bigint"
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -54,7 +54,7 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(table):
 
 
 def test_many_small_appends_are_gathered(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_PART", 3)
+    monkeypatch.setattr(stored_table, "_FOLDERS_PER_GENERATION", 3)
     for amount in range(4):
         table.append(frame(spark, SCHEMA, [(TUESDAY, "b", amount)]))
     tuesday = table.read([str(TUESDAY)])
@@ -65,6 +65,24 @@ def test_many_small_appends_are_gathered(spark, table, monkeypatch):
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
+@pytest.mark.parametrize(("divided", "rows_written"), [(False, 9), (True, 9 + 8 + 4)])
+def test_gathered_rows_move_again_only_with_their_like(spark, tmp_path, monkeypatch, divided, rows_written):
+    monkeypatch.setattr(stored_table, "_FOLDERS_PER_GENERATION", 2)
+    table = StoredTable(spark, str(tmp_path), by_day("day") if divided else None)
+    for amount in range(9):
+        table.append(frame(spark, SCHEMA, [(MONDAY, "a", amount)]))
+    assert rows_of(table.read(), "amount") == [(amount,) for amount in range(9)]
+    assert stored_rows(tmp_path) == rows_written
+
+
+def test_a_log_reads_the_same_whether_or_not_it_has_been_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_FOLDERS_PER_GENERATION", 2)
+    log = StoredTable(spark, str(tmp_path), resolve=add_up)
+    for loads in range(1, 5):
+        log.append(frame(spark, SCHEMA, [(MONDAY, "a", 1)]))
+        assert rows_of(log.read()) == [(MONDAY, "a", loads)]
+
+
 def test_a_table_that_was_never_loaded(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path), schema=SCHEMA).read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -83,6 +101,15 @@ def test_only_the_copies_made_inside_a_block_are_removed_with_it(spark):
     assert lasting.count() == 3
 
 
+def test_a_kept_copy_outlasts_its_own_block_but_not_the_one_around_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with short_lived_copies(spark):
+        with short_lived_copies(spark):
+            result = materialise(spark.range(3), "handed-on", keep=True)
+        assert result.count() == 3
+    assert not list(shared.glob("handed-on-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

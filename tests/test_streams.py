@@ -14,7 +14,7 @@ from ridgecast.sources.replay import TableFeed, cut_into_waves, replay
 from ridgecast.sources.uploads import UploadFolder
 from ridgecast.streaming.observations import ArchiveStream
 from ridgecast.streaming.telemetry import LatestValueStream
-from tests.support import assert_same_rows, frame, rows_of, run_sql, stop_before_publishing
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stop_before_publishing, stored_rows
 
 # The last table that each job writes in a batch.
 LAST_TABLES = {
@@ -48,6 +48,25 @@ def test_a_shuffled_and_interrupted_stream_matches_its_statement(spark, awkward,
     assert_same_rows(getattr(streams, name)(spark, awkward).toArrow(), run_sql(statement(name), awkward))
 
 
+@pytest.mark.parametrize("name", [name for name in LAST_TABLES if name != "stream_archive"])
+def test_one_more_row_writes_little_however_large_the_state(spark, recorded, tmp_path, monkeypatch, name):
+    written = []
+
+    def last_row_apart(feeds, catch_up):
+        lasts = [feed.rows.agg(F.max(feed.arrival)).first()[0] for feed in feeds]
+        for is_last in (False, True):
+            for feed, last in zip(feeds, lasts, strict=True):
+                feed.deliver(feed.rows.where((feed.arrival == last) == is_last))
+            catch_up()
+            written.append(stored_rows(tmp_path))
+
+    monkeypatch.setattr(streams, "replay", last_row_apart)
+    monkeypatch.setattr(streams, "scratch_folder", lambda *_: str(tmp_path))
+    getattr(streams, name)(spark, recorded)
+    one_sheet = 30 * 16
+    assert written[1] - written[0] <= (one_sheet + 1 if name == "stream_daily_forecast" else 8) < written[0] / 5
+
+
 def test_files_count_in_the_order_in_which_they_land_however_old_they_are(spark, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
@@ -57,7 +76,7 @@ def test_files_count_in_the_order_in_which_they_land_however_old_they_are(spark,
         for name, modified, numbers in files:
             (folder / name).write_text("\n".join(["X.Station.Number.", *numbers]))
             os.utime(folder / name, (modified, modified))
-        job.catch_up(UploadFolder(spark, str(folder)).stream_lines())
+        job.catch_up(UploadFolder(spark, str(folder)).watch())
 
     land(("z.csv", 1_700_000_000, "1"), ("a.csv", 1_700_000_001, "12"))
     land(("years late.csv", 1_000_000_000, "123"))

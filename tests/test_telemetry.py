@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.request import HTTPRedirectHandler
 
@@ -12,7 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ridgecast.functions.times import timestamp
-from ridgecast.jobs.telemetry import TelemetryReadings, run_telemetry
+from ridgecast.jobs.telemetry import TelemetryReadings, run_full_telemetry, run_telemetry
 from ridgecast.operators.telemetry import parse_replies, record_members, rejected_pulls, reply_records
 from ridgecast.sources import http
 from ridgecast.sources.http import HttpClient
@@ -32,13 +33,14 @@ def replies(spark, bodies):
 
 
 def test_each_logger_is_pulled_once_and_failures_are_set_aside(spark, tmp_path):
-    loggers = frame(spark, "telemetry_stations", [("a&b", 7), ("a&b", 7), ("locked", 7), ("mute", 8)])
+    loggers = frame(spark, "telemetry_stations", [("a&b", 7), ("a&b", 7), ("locked", 7), ("lost", 7), ("mute", 8)])
     records = run_telemetry(loggers, at("2025-03-09 03:00"), SERVICE, str(tmp_path), look_back_minutes=30)
     assert rows_of(records, "station_id", "record_time", "sensor") == [
         ("a&b", at("2025-03-09 02:30"), "/v1/agencies/7/records until 2025-03-09T03:00:00")
     ]
     assert rows_of(StoredTable(spark, f"{tmp_path}/rejected").read(), "station_id", "status", "reason", "body") == [
         ("locked", 401, "refused", '{"error": "Unauthorized"}'),
+        ("lost", None, "no_reply", None),
         ("mute", None, "no_reply", None),
     ]
 
@@ -78,6 +80,73 @@ def test_a_refusal_is_a_reply_and_a_redirect_would_not_get_the_token(monkeypatch
     assert http.http_get("https://telemetry.invalid", {"Authorization": TOKEN}, 5) == (429, b"wait")
 
 
+def test_a_connection_is_used_again_and_renewed_when_the_service_has_closed_it(monkeypatch):
+    opened = []
+
+    class ClosesAfterTwoCalls:
+        def __init__(self, host, timeout):
+            self.paths = []
+            opened.append(self.paths)
+
+        def request(self, method, path, headers):
+            if len(self.paths) == 2:
+                raise ConnectionResetError
+            self.paths.append(path)
+
+        def getresponse(self):
+            return SimpleNamespace(status=302 if "moved" in self.paths[-1] else 200, read=lambda: b"here")
+
+    monkeypatch.setitem(http._CONNECTIONS, "https", ClosesAfterTwoCalls)
+    monkeypatch.setattr(http, "getproxies", dict)
+    monkeypatch.setattr(http, "http_get", lambda *_: (200, b"there"))
+    transport = HttpClient().transport
+    bodies = [transport(f"https://telemetry.invalid/{path}", {}, 5)[1] for path in ("a?x=1", "b", "c", "moved")]
+    assert bodies == [b"here", b"here", b"here", b"there"]
+    assert opened == [["/a?x=1", "/b"], ["/c", "/moved"]]
+
+
+def test_parsing_changes_no_setting(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    before = session.conf.getAll
+    replies(session, ["[]"]).count()
+    assert session.conf.getAll == before
+
+
+def pull_members(spark, folder, body, schema=None):
+    service = LiveTelemetryService("https://telemetry.invalid", HttpClient(transport=lambda *_: (200, body.encode())))
+    loggers = frame(spark, "telemetry_stations", [("a", 1)])
+    records = run_full_telemetry(loggers, at("2025-01-20"), service, str(folder), schema)
+    return records.drop("request_id", "station_id", "end_time").orderBy("position")
+
+
+def test_a_record_schema_types_each_member_in_its_own_place(spark, tmp_path):
+    body = """[
+        {"At": "2025-01-20T04:15:00", "ok": true, "tags": ["a", 7, null], "link": {"n": 3, "via": "radio"}},
+        {"at": "2025-01-20T04:15:00", "ok": "true", "tags": "a", "link": {"n": 3.0, "via": 7}, "gone": null},
+        {"At": "noon", "ok": 1, "ok": false, "tags": [], "link": [1], "é": {}},
+        {"link": {"n": 9223372036854775808}, "tags": null}
+    ]"""
+    schema = "At timestamp_ntz, ok boolean, tags array<string>, link struct<n bigint, via string>"
+    assert pull_members(spark, tmp_path, body, schema).collect() == [
+        (1, at("2025-01-20 04:15"), True, ["a", None, None], (3, "radio"), []),
+        (2, None, None, None, (None, None), ["at", "ok", "tags"]),
+        (3, None, False, [], None, ["At", "link", "é"]),
+        (4, None, None, None, (None, None), []),
+    ]
+    with pytest.raises(ValueError, match="already has the member ok:boolean"):
+        pull_members(spark, tmp_path, body, "ok string")
+
+
+def test_without_a_schema_every_member_becomes_a_column_and_stays_one(spark, tmp_path):
+    first = pull_members(spark, tmp_path, '{"t.air": [1, 2, "x"], "T.air": [true, null, null], "position": [7, 8, 9]}')
+    assert first.columns == ["position", "T.air", "position_2", "t.air_2", "unread"]
+    assert first.collect() == [(1, True, 7, 1, []), (2, None, 8, 2, []), (3, None, 9, None, ["t.air"])]
+    (later,) = pull_members(spark, tmp_path, '[{"t.air": 3, "gps": {"fix": [1]}}]').collect()
+    assert (later["t.air_2"], later.gps.toPython()) == (3, {"fix": [1]})
+    assert rows_of(StoredTable(spark, f"{tmp_path}/full_records").read(), "`t.air_2`") == [(None,), (1,), (2,), (3,)]
+
+
 def test_a_body_is_accepted_or_rejected_whole(spark):
     empty = ["[]", "{}", '{"time": [], "value": []}']
     bad = ["[{}, 1]", "[null]", "[[]]", '{"a": [1], "b": []}', '{"a": null}', '{"a": "[1]"}']

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 import tests
 from ridgecast.session import session_builder
 from tests.awkward import write_awkward_tables
+from tests.worked import answer
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -35,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """The folder of a recorded season."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the recorded tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -44,3 +49,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(folder, seed=1)
     return folder
+
+
+@pytest.fixture
+def worked(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Gives the rows of a named query over the tables that are passed by name."""
+    return partial(answer, spark, tmp_path)

@@ -51,13 +51,13 @@ class HotKeys:
 
     @classmethod
     def among(cls, rows: DataFrame, key_hash: Column) -> HotKeys:
-        """Count the rows by key. There cannot be more hot keys than tasks, so only that many counts are fetched."""
+        """Count the rows by key, in one pass. Only the hot keys are fetched, and they are fewer than the tasks."""
         tasks = task_count(rows.sparkSession)
-        counts = rows.select(key_hash.alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count"), "key").limit(tasks + 1).collect())
-        share = max(largest.pop(None, 0) / tasks, _FEWEST_HOT_ROWS)
-        hot = {key: count for key, count in largest.items() if count > share}
-        return cls(tuple(hot), ceil(2 * max(hot.values(), default=0) / share))
+        # The rollup adds the total, under a null key.
+        counts = rows.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") > _FEWEST_HOT_ROWS)
+        hot = dict(counts.where(F.col("count") * tasks > counts.select(F.max("count")).scalar()).collect())
+        share = max(hot.pop(None, 0) / tasks, _FEWEST_HOT_ROWS)
+        return cls(tuple(sorted(hot)), ceil(2 * max(hot.values(), default=0) / share))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

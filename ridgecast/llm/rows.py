@@ -40,10 +40,9 @@ def pick_rows(rows: DataFrame, wanted: DataFrame, key: str, order: Column) -> Da
 
 def pick_documents(documents: DataFrame, addresses: DataFrame) -> DataFrame:
     """For each distinct ``address`` one row of the documents, with all its columns."""
-    others = [documents[index] for index, name in enumerate(documents.columns) if name != "text"]
     rows = documents.select(
         document_address().alias("address"),
-        F.struct(*others).cast("string").alias("tie_break"),
+        F.struct("*").dropFields("text").cast("string").alias("tie_break"),
         F.struct("*").alias("document"),
     )
     return pick_rows(rows, addresses, "address", F.col("tie_break")).select("document.*")

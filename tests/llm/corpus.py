@@ -16,10 +16,11 @@ SYLLABLES = {
     "bb": ["é", "eau", "que", "oi", "ment", "on"],
     "cc": ["ü", "sch", "ung", "ei", "er", "tz"],
 }
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, and one that looks like a path into a struct.
 CLASHING = (
     "address", "blob", "carried", "count", "digest", "document", "draw", "features", "fingerprint", "first", "ids",
     "label", "matches", "member", "name", "part", "path", "place", "row", "salt", "score", "tree", "value", "word",
+    "text.length",
 )
 
 

@@ -31,7 +31,8 @@ from ridgecast.sources.workspace import materialise, short_lived_copies
 _END = ""
 _END_SYMBOL, _OTHER_SYMBOL, _FIXED_SYMBOLS = 0, 1, 2
 _ENDING_CHARS = 3
-_FEWEST_FOR_SYMBOL = 10
+# A word or an ending gets no symbol with fewer tokens than these, in number or as a share of all.
+_FEWEST_FOR_SYMBOL, _LEAST_SHARE_FOR_SYMBOL = 10, 1e-6
 _LONGEST_COMMON_BYTES = 64
 _SMALLEST_BATCH, _LARGEST_BATCH, _WANTED_STEPS = 64, 4096, 4000
 
@@ -123,7 +124,7 @@ def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSe
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
     tokens, distinct, ends = (total or 0 for total in word_counts.agg(F.sum("count"), F.count("*"), ends).first())
 
-    lexicon, own_counts, ending_counts = _choose_lexicon(word_counts.where(F.col("word") != _END), settings)
+    lexicon, own_counts, ending_counts = _choose_lexicon(word_counts.where(F.col("word") != _END), tokens, settings)
     others = tokens - ends - own_counts.sum() - ending_counts.sum()
     masses = np.concatenate([[max(ends, 1), others + 1], own_counts, ending_counts + 1])
     network = LogBilinear.initial(masses / masses.sum(), settings.dimensions)
@@ -136,14 +137,16 @@ def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSe
     return LanguageModel(word_counts, tokens, distinct, with_end, masses, network)
 
 
-def _choose_lexicon(word_counts: DataFrame, settings: ModelSettings) -> tuple[Lexicon, np.ndarray, np.ndarray]:
+def _choose_lexicon(
+    word_counts: DataFrame, tokens: int, settings: ModelSettings
+) -> tuple[Lexicon, np.ndarray, np.ndarray]:
     """The lexicon, and the counts of its own words and of its endings."""
     short = word_counts.where(F.octet_length("word") <= _LONGEST_COMMON_BYTES)
-    each = (settings.symbols - _FIXED_SYMBOLS) // 2
-    own, own_counts = _most_frequent(short, each)
+    each, fewest = (settings.symbols - _FIXED_SYMBOLS) // 2, max(_FEWEST_FOR_SYMBOL, tokens * _LEAST_SHARE_FOR_SYMBOL)
+    own, own_counts = _most_frequent(short, each, fewest)
     shared = word_counts.where(~F.col("word").isin(own.to_pylist()))
     by_ending = shared.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("word")).agg(F.sum("count").alias("count"))
-    endings, ending_counts = _most_frequent(by_ending, each)
+    endings, ending_counts = _most_frequent(by_ending, each, fewest)
 
     # Counts are cut at a level, found from a small histogram, so that only the words that are kept are fetched.
     level = F.floor(F.log2("count") * 8)
@@ -153,8 +156,8 @@ def _choose_lexicon(word_counts: DataFrame, settings: ModelSettings) -> tuple[Le
     return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), own, endings), own_counts, ending_counts
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    top = counts.where(F.col("count") >= _FEWEST_FOR_SYMBOL).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+def _most_frequent(counts: DataFrame, limit: int, fewest: float) -> tuple[pa.Array, np.ndarray]:
+    top = counts.where(F.col("count") >= fewest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
     return top["word"].combine_chunks(), top["count"].to_numpy()
 
 

@@ -15,6 +15,7 @@ from ridgecast.llm.packing import concatenate_and_cut
 from ridgecast.llm.quality import score_quality
 from ridgecast.llm.secret_scan import BASE_RULES, BlobLedger
 from ridgecast.llm.simhash import near_duplicates
+from ridgecast.llm.token_counts import count_tokens
 from ridgecast.llm.token_shards import ShardLayout, write_token_shards
 from ridgecast.sources.workspace import scratch_folder
 
@@ -105,6 +106,11 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir)).drop("identity")
 
 
+def token_trees(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with the tree that keeps that number current when the text is edited."""
+    return count_tokens(read_table(spark, data_dir), training_encoder(tokenizer_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of a document lies when all are joined and cut into sequences of 2,048 ids."""
     return piece_digests(concatenate_and_cut(read_table(spark, data_dir), training_encoder(tokenizer_dir), END_ID))

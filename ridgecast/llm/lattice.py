@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import pairwise
+from math import exp, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from sentencepiece import SentencePieceProcessor
 
 from ridgecast.llm.batches import flat_bytes
 
+# Few stretches are longer than this, too few for array steps to pay. Their further edges are taken one by one.
+_STEPPED_BYTES = 512
+
 
 class PieceVocabulary:
     """Byte strings in a trie. Every single byte is a piece, so every word can be spelt. A blank begins a word."""
@@ -69,10 +73,12 @@ class Lattice:
         unspanned = np.maximum.accumulate(reach) == np.arange(len(reach))
         edges, stretch = np.flatnonzero(unspanned), (np.cumsum(unspanned) - 1)[starts]
 
-        step = (starts - edges[stretch]) * (int(lengths.max(initial=0)) + 1) + lengths
+        depth = starts - edges[stretch]
+        step = depth * (int(lengths.max(initial=0)) + 1) + lengths
         order = np.argsort(step.astype(np.min_scalar_type(step.max(initial=0))), kind="stable")
-        changes = [0, *(np.flatnonzero(np.diff(step[order])) + 1).tolist(), len(order)]
-        self._steps = [slice(start, stop) for start, stop in pairwise(changes)]
+        stepped = np.count_nonzero(depth < _STEPPED_BYTES)
+        changes = [0, *(np.flatnonzero(np.diff(step[order[:stepped]])) + 1).tolist(), stepped]
+        self._steps, self._rest = [slice(start, stop) for start, stop in pairwise(changes)], slice(stepped, None)
         # Each stretch has a node of its own for its end, which is where the next one begins.
         self._sources, self._pieces = (starts + stretch)[order], pieces[order]
         self._targets = self._sources + lengths[order]
@@ -90,9 +96,9 @@ class Lattice:
         weights = log_probabilities[self._pieces]
         backward = np.full(self._nodes, -np.inf)
         backward[self._ends] = np.log(word_counts[self._word_of_end]) - forward[self._ends]
+        _follow_in_turn(backward, *(each[self._rest][::-1] for each in (self._targets, self._sources, weights)))
         for step in reversed(self._steps):
-            sources = self._sources[step]
-            backward[sources] = np.logaddexp(backward[sources], backward[self._targets[step]] + weights[step])
+            _follow_at_once(backward, self._targets[step], self._sources[step], weights[step])
         uses = np.exp(forward[self._sources] + weights + backward[self._targets])
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
@@ -101,6 +107,19 @@ class Lattice:
         forward = np.full(self._nodes + 1, -np.inf)
         forward[0] = forward[self._ends + 1] = 0
         for step in self._steps:
-            targets = self._targets[step]
-            forward[targets] = np.logaddexp(forward[targets], forward[self._sources[step]] + weights[step])
+            _follow_at_once(forward, self._sources[step], self._targets[step], weights[step])
+        _follow_in_turn(forward, self._sources[self._rest], self._targets[self._rest], weights[self._rest])
         return forward
+
+
+def _follow_at_once(sums: np.ndarray, origins: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> None:
+    """Add each edge's share to the log sum at its end. No two of the edges may have the same end."""
+    sums[ends] = np.logaddexp(sums[ends], sums[origins] + weights)
+
+
+def _follow_in_turn(sums: np.ndarray, *edges: np.ndarray) -> None:
+    """``_follow_at_once`` for edges that build on each other."""
+    view = memoryview(sums)
+    for origin, end, weight in zip(*(memoryview(np.ascontiguousarray(each)) for each in edges), strict=True):
+        before, share = view[end], view[origin] + weight
+        view[end] = max(before, share) + log1p(exp(-abs(before - share)))

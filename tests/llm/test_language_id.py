@@ -27,7 +27,9 @@ def segmentations(rest: bytes):
             yield from ([number, *later] for later in segmentations(rest[len(piece) :]))
 
 
-def test_the_lattice_sums_over_every_segmentation():
+@pytest.mark.parametrize("stepped_bytes", [512, 2])
+def test_the_lattice_sums_over_every_segmentation(monkeypatch, stepped_bytes):
+    monkeypatch.setattr("ridgecast.llm.lattice._STEPPED_BYTES", stepped_bytes)
     probabilities = np.random.default_rng(1).dirichlet(np.ones(len(SMALL)))
     counts, likelihoods, uses = np.arange(1, len(WORDS) + 1), [], Counter()
     for word, count in zip(WORDS, counts, strict=True):

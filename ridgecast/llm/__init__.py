@@ -2,5 +2,6 @@
 
 The operators take a table of documents with ``doc_id`` and ``text``. Unless one says otherwise, a null text counts
 as empty, a row is a document even if its ``doc_id`` is null or repeated, other columns are neither read nor in the
-way whatever their names, and an empty table gives an empty result.
+way whatever their names, and an empty table gives an empty result. Wherever a text is split, searched or tokenised,
+bytes that are not UTF-8 are read as U+FFFD.
 """

@@ -19,22 +19,32 @@ T = TypeVar("T")
 SLICE_BYTES = 6 << 20
 
 
+def readable(text: Column | str = "text") -> Column:
+    """The text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")
+
+
 def text_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that gives ``function`` slices of its arguments as Arrow arrays.
 
-    The first argument holds texts, and null ones arrive empty. No text is ever cut.
+    The first argument holds texts, which arrive ``readable``. No text is ever cut.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        texts = columns[0].fill_null("")
-        return pa.concat_arrays([function(*(each[rows] for each in (texts, *columns[1:]))) for rows in slices(texts)])
+    @F.arrow_udf(result_type)
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(*(each[rows] for each in columns)) for rows in slices(columns[0])])
+
+    return lambda text, *others: in_slices(readable(text), *others)
+
 
-    return F.arrow_udf(apply, result_type)
+def sliced(batches: Iterator[pa.RecordBatch], by: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in ``slices`` of one of their columns."""
+    return (batch[rows] for batch in filter(len, batches) for rows in slices(batch[by], limit))
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes."""
-    return even_runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    return even_runs(pc.binary_length(texts).to_numpy(), limit)
 
 
 def even_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

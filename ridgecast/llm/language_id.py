@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.llm.batches import broadcast, owners_of, records_of, slices, text_function
+from ridgecast.llm.batches import broadcast, owners_of, readable, records_of, sliced, slices, text_function
 from ridgecast.llm.lattice import Lattice, PieceVocabulary
 from ridgecast.llm.rows import draw
 from ridgecast.llm.words import ALPHABETIC, WordMemo, Words
@@ -95,7 +95,7 @@ def train_language_identifier(
 
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     drawn = draw("doc_id", "text") * F.get(F.lit(list(sizes.values())), language) < documents_per_language
-    sample = labelled.where(drawn).select(language.alias("language"), "text")
+    sample = labelled.where(drawn).select(language.alias("language"), readable())
     partial_counts = sample.mapInArrow(_count_words, "language int, word string, count bigint")
     with short_lived_copies(spark):
         merged = spread(partial_counts, "word").groupBy("language", "word").agg(F.sum("count").alias("count"))
@@ -106,7 +106,7 @@ def train_language_identifier(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
+    for batch in sliced(batches):
         words = Words.of(batch["text"], ALPHABETIC)
         codes, distinct = words.coded()
         languages = np.repeat(batch["language"].to_numpy(), words.counts)
@@ -130,7 +130,7 @@ def _improve(model: LanguageIdentifier, word_counts: DataFrame) -> LanguageIdent
 def _expected_uses(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = shared.value
     uses = np.zeros_like(model.log_probabilities)
-    for batch in (whole[rows] for whole in batches for rows in slices(whole["word"], _LATTICE_BYTES)):
+    for batch in sliced(batches, "word", _LATTICE_BYTES):
         for language in pc.unique(batch["language"]).to_pylist():
             own = batch.filter(pc.equal(batch["language"], language))
             lattice = Lattice(model.vocabulary, pc.utf8_lower(own["word"]))

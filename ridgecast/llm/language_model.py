@@ -20,9 +20,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.llm.batches import broadcast, index_in, lists_of, offsets_of, records_of, slices, text_function
+from ridgecast.llm.batches import broadcast, index_in, lists_of, offsets_of, readable, records_of, sliced, text_function
 from ridgecast.llm.log_bilinear import LogBilinear, Softmax, Trainer
-from ridgecast.llm.rows import draw, whole_text
+from ridgecast.llm.rows import draw
 from ridgecast.llm.words import Words
 from ridgecast.operators.keyed import lookup
 from ridgecast.sources.workspace import materialise, short_lived_copies
@@ -118,7 +118,7 @@ class LanguageModel:
 
 def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count and learn every token of the documents. Without any, a token is the end or unknown, about equally."""
-    texts = documents.select(draw("doc_id", "text").alias("draw"), whole_text().alias("text"))
+    texts = documents.select(draw("doc_id", "text").alias("draw"), readable())
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count bigint")
     word_counts = materialise(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
@@ -180,8 +180,8 @@ def _examples(symbols: np.ndarray) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][rows] for batch in filter(len, batches) for rows in slices(batch["text"])):
-        codes, distinct, _ = _tokens(texts)
+    for batch in sliced(batches):
+        codes, distinct, _ = _tokens(batch["text"])
         yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
 
 
@@ -200,8 +200,8 @@ def _learn(
 ) -> Iterator[pa.RecordBatch]:
     lexicon, network = shared.value
     trainer, seen = Trainer(network, batch_size, (seed, TaskContext.get().partitionId())), 0.0
-    for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-        codes, distinct, _ = _tokens(texts)
+    for batch in sliced(batches):
+        codes, distinct, _ = _tokens(batch["text"])
         trainer.learn(_examples(lexicon.symbols(distinct)[codes]))
         seen += len(codes)
     if seen:

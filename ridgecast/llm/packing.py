@@ -11,7 +11,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.llm.batches import blobs_of, broadcast, offsets_of, slices
+from ridgecast.llm.batches import blobs_of, broadcast, offsets_of, readable, sliced
 from ridgecast.llm.encoding import TextEncoder
 from ridgecast.sources.workspace import materialise
 
@@ -31,7 +31,7 @@ def concatenate_and_cut(
     The first pass stores each document's ids and its place within its partition. Prefix sums over the partitions'
     totals then turn that into a place in the stream, so no id is shuffled and no text is encoded twice.
     """
-    rows = documents.select("doc_id", "text")
+    rows = documents.select("doc_id", readable())
     encode = partial(_encode_partition, broadcast(documents.sparkSession, encoder), end_id)
     schema = f"doc_id {rows.dtypes[0][1]}, part int, place bigint, doc_tokens bigint, ids binary"
     encoded = materialise(rows.mapInArrow(encode, schema), "token-ids")
@@ -66,8 +66,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
 
 def _encode_partition(encoder: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, before = TaskContext.get().partitionId(), 0
-    for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-        ids, offsets = encoder.value.encode(batch["text"].fill_null(""), end_id)
+    for batch in sliced(batches):
+        ids, offsets = encoder.value.encode(batch["text"], end_id)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

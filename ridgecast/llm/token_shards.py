@@ -18,7 +18,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_hexdigest
 
-from ridgecast.llm.batches import broadcast, offsets_of, owners_of, ranges, slices
+from ridgecast.llm.batches import broadcast, offsets_of, owners_of, ranges, readable, sliced
 from ridgecast.llm.encoding import TextEncoder
 from ridgecast.sources.files import TaskFolder, folder_uri
 
@@ -54,7 +54,7 @@ def write_token_shards(documents: DataFrame, folder: str, encoder: TextEncoder,
     and ``offset``. Only shards in the index count: a lost task may leave another behind, but never half of one.
     """
     spark = documents.sparkSession
-    rows = documents.select("doc_id", "text")
+    rows = documents.select("doc_id", readable())
     write = partial(_write_shards, broadcast(spark, encoder), layout, folder_uri(spark, f"{folder}/shards", True))
     index = rows.mapInArrow(write, f"doc_id {rows.dtypes[0][1]}, {_INDEX_COLUMNS}")
     index.write.parquet(f"{folder}/index")
@@ -145,8 +145,8 @@ def _encoded_groups(
         waiting.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(lengths)
 
-    for batch in (whole[rows] for whole in filter(len, batches) for rows in slices(whole["text"])):
-        ids, offsets = encoder.encode(batch["text"].fill_null(""), layout.end_id)
+    for batch in sliced(batches):
+        ids, offsets = encoder.encode(batch["text"], layout.end_id)
         waiting.append((batch["doc_id"].take(np.arange(len(batch))), ids.astype(id_type), np.diff(offsets)))
         if sum(len(ids) for _, ids, _ in waiting) >= layout.shard_tokens:
             yield drain()

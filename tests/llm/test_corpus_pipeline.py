@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ridgecast.llm.queries import read_table
 from ridgecast.sources.workspace import materialise
@@ -41,5 +43,14 @@ def test_odd_rows_pass_through_without_labels(spark, tmp_path):
     assert sorted((piece.doc_id for piece in pieces), key=str) == [902, 903, 904, 905, 906, 907, 907, None]
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark, tmp_path, plain_ids):
+    # Damaged on purpose for the test.
+    damaged = documents(spark, [(1, None)]).withColumn("text", F.lit(b"caf\xe9 au lait").cast("string"))
+    folder = write_tables(spark, tmp_path, [], [])
+    kept = corpus_pipeline.keep_uncontaminated(spark, damaged, folder)
+    (piece,) = corpus_pipeline.pack(spark, kept, folder).collect()
+    assert piece.doc_tokens == len(plain_ids("caf\ufffd au lait")) + 1
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

@@ -35,7 +35,7 @@ def pick_rows(rows: DataFrame, wanted: DataFrame, key: str, order: Column) -> Da
     """
     if fits_broadcast(wanted):
         return top_rows(rows.join(F.broadcast(wanted), key), [key], [order], 1).drop("place")
-    return top_rows(rows, [key], [order], 1).drop("place").join(wanted, key)
+    return top_rows(rows, [key], [order], 1).drop("place").join(wanted.hint("merge"), key)
 
 
 def pick_documents(documents: DataFrame, addresses: DataFrame) -> DataFrame:

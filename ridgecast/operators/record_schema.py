@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgecast.functions.text import json_boolean, json_integer, json_number, json_string, json_type
+from ridgecast.functions.text import json_boolean, json_integer, json_number, json_string
 from ridgecast.functions.times import parse_iso_time
 from ridgecast.operators.telemetry import record_members
 

@@ -83,8 +83,12 @@ def reportable_samples(stored: DataFrame, catalogue: Catalogue, rules: DailyRule
 def daily_forecast(
     stored: DataFrame, catalogue: Catalogue, stations: DataFrame, rules: DailyRules = DailyRules()
 ) -> DataFrame:
-    """``daily_values`` of stored samples, among which a request may occur any number of times."""
-    return daily_values(reportable_samples(stored, catalogue, rules), catalogue, stations, rules)
+    """``daily_values`` of stored samples, among which a request may occur any number of times.
+
+    Once repeats are gone, the stations of a run are about equally large, so one shuffle serves days and sheets alike.
+    """
+    samples = reportable_samples(stored, catalogue, rules).repartition("run_date", "station")
+    return daily_values(samples, catalogue, stations, rules)
 
 
 def daily_values(

@@ -18,6 +18,8 @@ SETTINGS = {
     # Weather series shrink thirtyfold and more in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Waves of a fetch and batches of a stream repeat their plans, whose compiled code should still be at hand.
+    "spark.sql.codegen.cache.maxEntries": 2_000,
     # Recording the Python line behind every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }

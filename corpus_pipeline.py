@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 The data folder holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all that the one
-before it kept, and all but the last return whole rows of ``documents``, with whatever columns those have. What a stage
-does with nulls, ties, repeats and empty input is stated with its operator.
+before it kept, and all but the last return whole rows of ``documents``, with whatever further columns those have. Every
+stage reads whole texts, takes a null text as empty, accepts nulls in the other columns, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -22,28 +22,37 @@ from ridgecast.sources.workspace import materialise, short_lived_copies
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier co-trained on these documents rejects. Without labels, nothing is dropped."""
+    """Drop what a classifier co-trained on these documents rejects.
+
+    A score of exactly the threshold stays, so without labels nothing is dropped. Repeated rows share their fate.
+    """
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and then the first."""
+    """Of texts that differ only in white space, keep the longest, then the least id, and of repeated rows one."""
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHashes over three-word shingles are linked at three bits, keep the first."""
+    """Of documents whose SimHashes over three-word shingles are linked at three bits, keep the least id.
+
+    A null id comes last, and of repeated rows one stays. All texts without words form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one. Empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Join the documents' ids and cut them into sequences of 2,048: a row for each piece, with its ``ids``."""
+    """Join the documents' ids and cut them into sequences of 2,048: a row for each piece, with its ``ids``.
+
+    An empty text is its end id alone, and repeated rows are each packed.
+    """
     return piece_digests(concatenate_and_cut(docs, training_encoder(), END_ID), "ids")
 
 

@@ -46,6 +46,8 @@ def find_contamination(
     ``n_words``, ``n_hit``, the distinct ``item_ids`` whose windows occur, and its ``matches``: the verbatim runs that
     cannot be extended, each with its ``start`` and ``length``, and one ``item_id`` and ``item_start`` where it is from.
     A null text or item has no words. An item with a null id is searched for, but is not among the ``item_ids``.
+    Where several items hold a run, the least id is its source. Texts of any length are searched whole, repeated rows
+    all come back, and other columns are ignored. No documents give no rows, and no items give no hits.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each of which takes a pass over the documents.
     """

@@ -32,7 +32,8 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     Each row comes back with its ``doc_id``, the ``keep_id`` of the row that stays, its ``group_size``, whether it is
     ``kept``, the ``text_sha256`` of what was compared, and the ``identity`` that only its group has in this call.
     The row with the most code points stays, then that with the least ``doc_id``; a null id comes last. Of repeated
-    rows only one is kept.
+    rows only one is kept. Texts of any length are compared whole, other columns are ignored, and an empty table gives
+    an empty result.
     """
     with short_lived_copies(documents.sparkSession):
         members = _members(documents, block_bytes)

@@ -42,6 +42,7 @@ class LanguageIdentifier:
 
         Only the text is read, and all of it. If it is null or has no letter, or if no language was learned, the
         result is ``und`` with a score of 0. Of equally probable languages the first in the alphabet is given.
+        Every row gets one answer, also a repeated one or one with a null id, so an empty table gets none.
         """
         shared = broadcast(documents.sparkSession, self)
         predict = text_function(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

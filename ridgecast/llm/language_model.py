@@ -88,6 +88,8 @@ class LanguageModel:
         """Each row's ``doc_id``, its ``n_tokens``, the ``n_known`` from training, and two log10 probabilities.
 
         ``score`` is the model's, and ``base_score`` that of add-one unigram counts. A null text is only an end.
+        Texts of any length are scored whole. Repeated rows and rows with a null id each get their own row, other
+        columns are ignored, and an empty table gives an empty result.
         """
         spark = documents.sparkSession
         shared = broadcast(spark, (self.lexicon, self.masses, Softmax(self.network)))

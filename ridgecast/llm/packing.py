@@ -26,7 +26,8 @@ def concatenate_and_cut(
     It holds the ``doc_id``, the piece's ``start`` and ``length`` among the document's ``doc_tokens`` ids, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit numbers. A document ends with
     ``end_id``, so a null or empty text is that id alone. Documents follow each other in the order in which they are
-    read, and every sequence but the last is full.
+    read, and every sequence but the last is full, so a long text spans as many as it needs. Repeated rows and rows
+    with a null id are packed like any others, other columns are ignored, and an empty table gives no piece.
 
     The first pass stores each document's ids and its place within its partition. Prefix sums over the partitions'
     totals then turn that into a place in the stream, so no id is shuffled and no text is encoded twice.

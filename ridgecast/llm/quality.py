@@ -77,6 +77,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: CoTraining
     The result has ``doc_id``, the ``text_score`` and ``page_score`` of the views, and the combined ``score``. A null
     ``source``, ``lang`` or ``n_chars`` is a value of its own. Null labels and labels of unknown documents are ignored,
     and those of one document are averaged. Without any label all scores are one half.
+
+    A null text is scored as an empty one, and a long text by all of it. Repeated rows get equal scores, a row with a
+    null id is unlabelled, other columns are ignored, and an empty table gives an empty result.
     """
     with short_lived_copies(documents.sparkSession):
         examples = _examples(documents, labels)

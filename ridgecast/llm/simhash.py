@@ -115,6 +115,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, search: Anchor
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links lead to from it.
 
     Texts without words are linked like any others. A component in which every id is null has a null id.
+    Texts of any length are hashed whole, repeated rows all come back, other columns are ignored, and an empty table
+    gives an empty result.
     """
     with short_lived_copies(documents.sparkSession):
         members = _members(documents, F.col("doc_id"), shingle_words, search)

@@ -36,7 +36,8 @@ _TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
 def count_tokens(documents: DataFrame, encoder: TextEncoder, leaf_units: int = LEAF_UNITS) -> DataFrame:
     """Each row's ``doc_id``, ``text``, ``tree`` and ``n_tokens``: the table to store for ``apply_edits``.
 
-    A null text becomes an empty one, with no tokens.
+    A null text becomes an empty one, with no tokens, and a long text gets a deeper tree. Repeated rows and rows with a
+    null id are counted like any others, other columns are left out, and an empty table gives an empty result.
     """
     shared = broadcast(documents.sparkSession, encoder)
     build = text_function(lambda texts: _build_trees(shared.value, texts, leaf_units), _TREE_TYPE)

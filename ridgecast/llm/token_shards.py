@@ -52,6 +52,9 @@ def write_token_shards(documents: DataFrame, folder: str, encoder: TextEncoder,
     The index, a Parquet table in ``folder/index``, gives each piece's ``doc_id``, its ``start`` and ``length`` among
     that document's ``doc_tokens`` ids, their ``ids_crc32`` as little-endian 32-bit numbers, and its ``shard``, ``row``
     and ``offset``. Only shards in the index count: a lost task may leave another behind, but never half of one.
+
+    Repeated rows and rows with a null id are packed like any others, and of equally long pieces the one read first is
+    placed first. Other columns are ignored. An empty table gives no shard and an empty index.
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", readable())

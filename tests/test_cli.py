@@ -6,6 +6,7 @@ from ridgecast import cli
 from ridgecast.jobs.telemetry import TelemetryReadings
 from ridgecast.schemas import OBSERVATION_HEADERS
 from ridgecast.sources.http import HttpClient
+from ridgecast.sources.stored_table import StoredTable
 from tests.fake_services import FakeMapServer, fake_telemetry_server
 from tests.support import at, rows_of
 
@@ -36,6 +37,14 @@ def test_telemetry(spark, tmp_path, monkeypatch):
     assert rows_of(readings, "station_id", "record_time") == [("007", at("2025-01-20 10:00"))]
 
 
+def test_telemetry_with_a_record_schema(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpClient", client_with(fake_telemetry_server))
+    command = "telemetry --service https://telemetry.invalid --loggers {0}/loggers.csv --output {0}"
+    run(command + " --record-schema value:bigint", tmp_path, loggers="station_id,agency_id\n007,5")
+    records = StoredTable(spark, f"{tmp_path}/full_records").read()
+    assert rows_of(records, "station_id", "value", "unread") == [("007", 1, ["sensor", "time"])]
+
+
 def test_uploads_are_audited_watched_summarised_and_exported(spark, tmp_path, capsys):
     (tmp_path / "uploads").mkdir()
     upload = ",".join(OBSERVATION_HEADERS.values()) + "\n007,Pass,1/5/2025,7:00,-35.0" + "," * 23 + "\n"

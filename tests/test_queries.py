@@ -97,3 +97,11 @@ def test_record_members_add_up_to_the_field_profile(spark, recorded):
     counted = QUERIES["json_records"](spark, recorded).groupBy("agency_id", "field", "json_type").count()
     profile = f"SELECT agency_id, field, json_type, records AS count FROM ({statement('telemetry_field_profile')})"
     assert_same_rows(counted.toArrow(), run_sql(profile, recorded))
+
+
+@pytest.mark.parametrize("folder", ["recorded", "awkward"])
+def test_full_records_agree_with_the_download(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = run_sql(statement("telemetry_download"), data_dir)
+    full = QUERIES["telemetry_full_records"](spark, data_dir).withColumnRenamed("time", "record_time")
+    assert_same_rows(full.select(expected.column_names).toArrow(), expected)

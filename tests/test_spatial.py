@@ -6,6 +6,7 @@ from random import Random
 from statistics import median
 
 from ridgecast.operators.graph import connected_components
+from ridgecast.operators.keyed import lookup
 from ridgecast.operators.observations.outliers import neighbour_outliers
 from ridgecast.operators.spatial import station_groups
 from tests.support import at, frame, rows_of
@@ -61,3 +62,24 @@ def test_counting_first_rules_out_no_outlier(spark):
     series = frame(spark, "station_number string, obs_time timestamp_ntz, temp double", rows)
     found = neighbour_outliers(series, frame(spark, "station_number string, name string, x double, y double", places))
     assert rows_of(found) == sorted(expected)
+
+
+def test_a_crowds_rows_are_copied_once_per_cell_however_many_are_outliers(spark, monkeypatch):
+    random, joined = Random(8), []
+    places = [(str(n), str(n), random.uniform(0, 0.5), random.uniform(0, 0.5)) for n in range(2_000)]
+    rows = [(str(n), at("2025-01-01"), random.gauss(30 * (n % 50 == 0), 1)) for n in range(2_000)]
+
+    def counted_lookup(*arguments, **options):
+        result = lookup(*arguments, **options)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr("ridgecast.operators.observations.outliers.lookup", counted_lookup)
+    series = frame(spark, "station_number string, obs_time timestamp_ntz, temp double", rows)
+    found = neighbour_outliers(series, frame(spark, "station_number string, name string, x double, y double", places))
+    expected = {
+        own[0]: median(rows[n][2] for n, other in enumerate(places) if other != own and are_near(own[2:], other[2:]))
+        for own in places[::50]
+    }
+    assert dict(rows_of(found, "station_number", "neighbour_temp")) == expected
+    assert max(joined) == 4 * len(rows)

@@ -139,12 +139,14 @@ def test_a_record_schema_types_each_member_in_its_own_place(spark, tmp_path):
 
 
 def test_without_a_schema_every_member_becomes_a_column_and_stays_one(spark, tmp_path):
+    assert pull_members(spark, tmp_path, "[{}]").collect() == [(1, [])]
     first = pull_members(spark, tmp_path, '{"t.air": [1, 2, "x"], "T.air": [true, null, null], "position": [7, 8, 9]}')
     assert first.columns == ["position", "T.air", "position_2", "t.air_2", "unread"]
     assert first.collect() == [(1, True, 7, 1, []), (2, None, 8, 2, []), (3, None, 9, None, ["t.air"])]
     (later,) = pull_members(spark, tmp_path, '[{"t.air": 3, "gps": {"fix": [1]}}]').collect()
     assert (later["t.air_2"], later.gps.toPython()) == (3, {"fix": [1]})
-    assert rows_of(StoredTable(spark, f"{tmp_path}/full_records").read(), "`t.air_2`") == [(None,), (1,), (2,), (3,)]
+    stored = StoredTable(spark, f"{tmp_path}/full_records").read()
+    assert rows_of(stored, "`t.air_2`") == [(None,), (None,), (1,), (2,), (3,)]
 
 
 def test_a_body_is_accepted_or_rejected_whole(spark):

@@ -74,9 +74,10 @@ class Trainer:
     """AdaGrad on a private copy of a model."""
 
     def __init__(self, model: LogBilinear, batch_size: int, seed: tuple[int, ...]) -> None:
-        self.model = LogBilinear(model.unigram, model.dimensions, model.weights.copy())
+        # An unpickled array has a dtype object of its own, with which ``np.add.at`` is many times slower.
+        self.model = LogBilinear(model.unigram, model.dimensions, model.weights.astype(np.float32))
         self._batch_size = max(batch_size // _GROUP, 1) * _GROUP
-        self._squares = np.full_like(model.weights, _DAMPING)
+        self._squares = np.full_like(self.model.weights, _DAMPING)
         self._cumulative = np.cumsum(model.unigram)[:-1]
         self._random = np.random.default_rng(seed)
 

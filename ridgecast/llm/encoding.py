@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -11,14 +12,16 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ridgecast.llm.batches import dictionary_codes, flat_bytes, lists_of, offsets_of, slices, strings_of, translate
+from ridgecast.llm.batches import dictionary_codes, flat_bytes, lists_of, offsets_of, strings_of, translate
 from ridgecast.llm.words import WordMemo
 
 # The code points of white space beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _PROBE = "It's 12,345.6 km!  They'd say:\n\n\t'no'.\nÉté, œuf\xa0 (x_y) 日本語。 a<b ... \r\n end "
 _BEFORE_SPACE, _BEFORE_MARK = 1, 2
-_BYTES_PER_CALL = 4096
+# A unit is plain if it has only letters of Latin-1, after at most one blank.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_UNIT = re.compile(f" ?[{_LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,7 +41,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo()
+        self._memo, self._spelling = WordMemo(), self._plain_spelling()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -80,10 +83,30 @@ class TextEncoder:
         return self._memo.get(distinct, self._tokenise)
 
     def _tokenise(self, units: pa.Array) -> pa.Array:
-        ids, counts = [], []
-        for rows in slices(units, _BYTES_PER_CALL):
-            some = units[rows].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return lists_of(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.concatenate(counts)))
+        is_plain, spelling, split = _PLAIN_UNIT.fullmatch, self._spelling, self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in split(unit.translate(spelling))] if spelling and is_plain(unit) else self._ids(unit)
+            for unit in units.to_numpy(zero_copy_only=False)
+        ]
+        return lists_of(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), np.int64)))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """What each character of a plain unit has become when it reaches the tokenizer's model.
+
+        Normalising and splitting a word cost several times what the model does, and a translation saves them. It is
+        empty, and so not used, unless the tokenizer leaves a run of letters whole and changes each on its own.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pre_tokens(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        spelling = {ord(character): "".join(pre_tokens(character)) for character in f" {_LETTERS}"}
+        runs = (_LETTERS, f" {_LETTERS[::-1]}")
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        simple = all(pre_tokens(run) == [run.translate(spelling)] for run in runs)
+        return spelling if simple and not any(map(_PLAIN_UNIT.fullmatch, added)) else {}

@@ -17,7 +17,8 @@ from ridgecast.llm.batches import even_runs
 from ridgecast.llm.encoding import TextEncoder, tokenizer_file
 from ridgecast.llm.words import ALPHANUMERIC, BETWEEN_SPACES, WordMemo, Words
 
-PARTS = [*"aZs19'.,!<=|_ \n\r\t\x0b\x1c\x00éΣİ日🙂\xa0\x85\u2003\u3000\u0301\u0338", "'re", "the", "  ", "<|endoftext|>"]
+PARTS = [*"aZs19'.,!<=|_ \n\r\t\x0b\x1c\x00éΣİ日🙂\xa0\x85\u2003\u3000\u0301\u0338"]
+PARTS += ["'re", "the", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=6)
 
 
@@ -44,6 +45,14 @@ def test_encoding_by_units_equals_encoding_whole_texts(name):
     check()
 
 
+def test_a_tokenizer_that_splits_runs_of_letters_is_followed(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split("q", "isolated"), tokenizer.pre_tokenizer])
+    tokenizer.save(str(tmp_path / "split.json"))
+    ids, _ = TextEncoder(str(tmp_path / "split.json")).encode(pa.array(["equal quest"]))
+    assert ids.tolist() == tokenizer.encode("equal quest", add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_cannot_be_split_is_refused(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import cycle
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ridgecast.operators.keyed import lookup
 from ridgecast.sources.workspace import materialise, short_lived_copies
 
+_LINKS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b``, other than the least of its component, that least ``root``.
@@ -20,33 +23,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     with short_lived_copies(edges.sparkSession):
         links = materialise(downward.where(F.col("node") != F.col("root")).distinct(), "links")
+        # Links never grow in number. They are often few, and every step would otherwise pay for all tasks and files.
+        tasks = ceil(links.count() / _LINKS_PER_TASK)
         steps, idle = cycle([_small_star, _large_star]), 0
-        while idle < 2:
-            moves = next(steps)(links)
-            if moves.where("moved").isEmpty():
-                idle += 1
-            else:
-                links, idle = materialise(moves.select("node", "root").distinct(), "links"), 0
+        while tasks and idle < 2:
+            least = links.groupBy("node").agg(F.min("root").alias("least")).coalesce(tasks)
+            moves = next(steps)(links, least).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+            stored = materialise(moves.coalesce(tasks), "links")
+            links, idle = stored.drop("moved"), idle + 1 if stored.where("moved").isEmpty() else 0
         return materialise(links, "components", keep=True)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Where a node links down to several, the others link to the least of them instead."""
+def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Where a node links down to several, the others link to the ``least`` of them instead."""
     moved = F.col("root") != F.col("least")
-    return lookup(links, _least_neighbours(links), ["node"], spread_by="root").select(
+    return lookup(links, least, ["node"], spread_by="root").select(
         F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("least").alias("root"),
         moved.alias("moved"),
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """A link to a node that itself links further down moves on to that node's least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return lookup(links, onward, ["root"], spread_by="node", how="left").select(
+def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
+    """A link to a node that itself links further down moves on to that node's ``least`` neighbour."""
+    return lookup(links, least.withColumnRenamed("node", "root"), ["root"], spread_by="node", how="left").select(
         "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
     )
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))

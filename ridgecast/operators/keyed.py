@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _FEWEST_HOT_ROWS = 256
+_HIGH_COMPRESSION = 50
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -80,18 +81,25 @@ def lookup(
     kinds = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(name).cast(kinds[name]) for name in on))
     hot = HotKeys.among(facts, key_hash)
+    # Without the hint, Spark might broadcast the table after all, going by the size of its files.
     if not hot:
-        return facts.join(dimension, list(on), how)
+        return facts.join(dimension.hint("merge"), list(on), how)
     parts = F.when(hot.hold(key_hash), hot.parts).otherwise(1)
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), parts))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate starts from compressed files, so unless it is far below the threshold the rows are counted too.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > threshold:
+        return False
+    return estimate * _HIGH_COMPRESSION <= threshold or rows.count() * rows._jdf.schema().defaultSize() <= threshold
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

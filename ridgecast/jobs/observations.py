@@ -50,7 +50,11 @@ class ObservationArchive:
 
     def unconsumed(self, uploads: DataFrame) -> DataFrame:
         """Those of the listed uploads that are new, or whose time or size has changed since they were consumed."""
-        return materialise(uploads.join(self.consumed_files(), _FILE_VERSION, "left_anti"), "new-uploads")
+        listed = materialise(uploads, "listed-uploads")
+        if not self._consumed.version:
+            return listed
+        same_days = self._consumed.read(self._consumed.parts_of(listed))
+        return materialise(listed.join(same_days, _FILE_VERSION, "left_anti"), "new-uploads")
 
     def series_ends(self) -> DataFrame:
         """Each station number's first row and its rows at its last time, which are all that a summary needs.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -114,13 +114,14 @@ class StoredTable:
 
     def read(self, parts: Parts = None) -> DataFrame:
         """The table as it stands, or only some of its parts. Later changes don't affect the result."""
-        return self._resolved(self._read(self._manifest(), parts))
+        manifest = self._manifest()
+        return self._read(manifest, manifest.folders_of(parts))
 
     def read_after(self, version: int) -> DataFrame:
         """At least the rows that were added after a version. Older ones come too if they have been moved since."""
         manifest = self._manifest()
         newer = [folder for folder in manifest.folders_of(None) if int(folder.partition("-")[0]) > version]
-        return self._read(replace(manifest, folders={"": newer}), None)
+        return self._read(manifest, newer)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts into which the rows fall: one per calendar day or hour, however many rows there are."""
@@ -130,7 +131,7 @@ class StoredTable:
         """Put ``rows`` in the place of the given parts, or of the whole table, and return them as stored."""
         manifest = self._manifest()
         if manifest.holds(batch_id):
-            return self._read(manifest, parts)
+            return self.read(parts)
         return self._commit(manifest, rows, manifest.folders_of(parts), batch_id).rows
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> Added:
@@ -144,20 +145,17 @@ class StoredTable:
             return Added(rows, self.parts_of(rows))
         if self._part is not None or self._resolve:
             for generation, folders in manifest.scattered().items():
-                gathered = self._resolved(self._read(replace(manifest, folders={"": folders}), None))
-                self._commit(manifest, gathered, folders, generation=generation + 1)
+                self._commit(manifest, self._read(manifest, folders), folders, generation=generation + 1)
                 manifest = self._manifest()
         return self._commit(manifest, rows, batch_id=batch_id)
 
-    def merge(self, rows: DataFrame, reduce: Reducer, parts: Parts = None, *, batch_id: int | None = None) -> DataFrame:
-        """Fold ``rows`` into their parts: ``reduce`` gets stored and new rows together and says what stays.
-
-        Naming the ``parts`` saves a pass over the rows. It returns those parts as they are afterwards.
-        """
-        if not self.version:
-            return self.overwrite(reduce(rows), batch_id=batch_id)
-        parts = self.parts_of(rows) if parts is None else parts
-        return self.overwrite(reduce(self.read(parts).unionByName(rows)), parts, batch_id=batch_id)
+    def merge(self, rows: DataFrame, reduce: Reducer, *, batch_id: int | None = None) -> None:
+        """Fold ``rows`` into their parts: ``reduce`` gets stored and new rows together and says what stays."""
+        if self.version:
+            parts = self.parts_of(rows)
+            self.overwrite(reduce(self.read(parts).unionByName(rows)), parts, batch_id=batch_id)
+        else:
+            self.overwrite(reduce(rows), batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, parts: Parts = None, *, batch_id: int | None = None) -> None:
         """Replace everything stored under ``keys`` with ``rows``; a key without a new row is withdrawn."""
@@ -171,13 +169,11 @@ class StoredTable:
         used = {folder.split("/")[0] for folder in self._manifest().folders_of(None)}
         return [f"{self.path}/data/{name}" for name in self._names_in("data") if name not in used]
 
-    def _read(self, manifest: _Manifest, parts: Parts) -> DataFrame:
+    def _read(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:
         if not manifest.version and self._schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         schema = StructType.fromJson(manifest.schema) if manifest.version else self._schema
-        return self._read_folders(schema, manifest.folders_of(parts))
-
-    def _resolved(self, entries: DataFrame) -> DataFrame:
+        entries = self._read_folders(schema, folders)
         return self._resolve(entries) if self._resolve else entries
 
     def _read_folders(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:

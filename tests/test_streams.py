@@ -1,4 +1,4 @@
-"""Streams give the batch result although rows come in any order and the job is stopped between two writes."""
+"""Streams give the batch result although rows come in any order, logs are gathered and the job stops mid-batch."""
 
 from __future__ import annotations
 
@@ -45,6 +45,7 @@ def test_a_shuffled_and_interrupted_stream_matches_its_statement(spark, awkward,
         catch_up()
 
     monkeypatch.setattr(streams, "replay", rough_replay)
+    monkeypatch.setattr("ridgecast.sources.stored_table._FOLDERS_PER_GENERATION", 1)
     assert_same_rows(getattr(streams, name)(spark, awkward).toArrow(), run_sql(statement(name), awkward))
 
 
@@ -85,6 +86,18 @@ def test_files_count_in_the_order_in_which_they_land_however_old_they_are(spark,
     assert job.archive.consumed_files().count() == 3
 
 
+def test_a_running_watch_takes_a_file_that_lands_later(spark, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    job = ArchiveStream(spark, str(tmp_path / "archive"))
+    watch = job.start(UploadFolder(spark, str(tmp_path / "uploads")).watch(), processingTime="1 second")
+    try:
+        (tmp_path / "uploads/late.csv").write_text("X.Station.Number.\n7")
+        assert any(watch.awaitTermination(1) or not job.archive.consumed_files().isEmpty() for _ in range(120))
+    finally:
+        watch.stop()
+    assert rows_of(job.read(), "station_number") == [("7",)]
+
+
 def test_every_batch_parses_replies_alike_and_sets_rejected_ones_aside(spark, tmp_path):
     session = spark.newSession()
     body = '[{"sensor": "wind", "time": "2025-01-20T0%d:00:00", "value": 0, "value": %d}]'

@@ -33,6 +33,8 @@ def pick_rows(rows: DataFrame, wanted: DataFrame, key: str, order: Column) -> Da
     ``rows`` may be wide. They are shuffled once, after each task has dropped its own repeats of a key, and if
     ``wanted`` is small enough to broadcast then only the wanted ones are.
     """
+    # Even a difference in nullability would make the join cast the key, and so shuffle the rows a second time.
+    rows = rows.withColumn(key, F.col(key).cast(wanted.schema[key].dataType))
     if fits_broadcast(wanted):
         return top_rows(rows.join(F.broadcast(wanted), key), [key], [order], 1).drop("place")
     return top_rows(rows, [key], [order], 1).drop("place").join(wanted.hint("merge"), key)

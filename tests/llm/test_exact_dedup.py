@@ -40,6 +40,11 @@ def test_the_longest_and_then_the_first_row_stays_whole(spark):
     assert in_order(kept.collect()) == in_order(documents(spark, expected).collect())
 
 
+def test_picking_the_kept_rows_shuffles_each_side_once(spark, no_broadcasts, capsys):
+    drop_exact_duplicates(documents(spark, [(1, "a"), (2, "a")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 

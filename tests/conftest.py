@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,9 @@ from tests.awkward import write_awkward_tables
 from tests.worked import answer
 
 cloudpickle.register_pickle_by_value(tests)
+# Spark may be busy beside a test, so the time that an example takes says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")

@@ -53,7 +53,7 @@ def fetch(work: DataFrame, service: MapService, replies: StoredTable, policy: Re
     Each round tries all open requests once. However many there are, the fetch pauses only between rounds and
     stores at most ``max_waves`` loads in each. A failure is a row like any other and never ends the fetch.
     """
-    attempt = policy.attempts - F.col("attempts_left") + 1
+    attempt = F.greatest(policy.attempts - F.col("attempts_left"), F.lit(0)) + 1
     with short_lived_copies(work.sparkSession):
         pending = materialise(work.select(*REQUEST_COLUMNS, attempt.alias("attempt")), "work-list")
         for round_no in range(policy.attempts):
@@ -63,18 +63,19 @@ def fetch(work: DataFrame, service: MapService, replies: StoredTable, policy: Re
             if round_no:
                 log.info("%d requests failed; trying them again in %g s", size, policy.pause_seconds)
                 time.sleep(policy.pause_seconds)
-            outcomes = _send_round(pending, size, service, replies, policy)
-            failed = outcomes.where(~succeeded() & (F.col("attempt") < policy.attempts))
+            stored = [_send(pending, share, service, replies) for share in _waves(size, round_no, policy)]
+            failed = reduce(DataFrame.unionByName, stored).where(~succeeded() & (F.col("attempt") < policy.attempts))
             pending = failed.select(*REQUEST_COLUMNS, (F.col("attempt") + 1).alias("attempt"))
 
 
-def _send_round(
-    pending: DataFrame, size: int, service: MapService, replies: StoredTable, policy: RetryPolicy
-) -> DataFrame:
-    """Try each of the ``size`` pending requests once, and return the stored outcomes."""
-    waves = max(min(math.ceil(size / policy.wave_size), policy.max_waves), 1)
-    stored = []
-    for wave in range(waves):
-        outcomes = service.send(pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave))
-        stored.append(replies.append(outcomes.select(*REQUEST_COLUMNS, "attempt", *OUTCOME_COLUMNS)).rows)
-    return reduce(DataFrame.unionByName, stored)
+def _waves(size: int, round_no: int, policy: RetryPolicy) -> list[Column]:
+    """Conditions that divide the ``size`` requests of a round, which is counted from 0, among its waves."""
+    count = max(min(math.ceil(size / policy.wave_size), policy.max_waves), 1)
+    wave = F.pmod(F.xxhash64(*REQUEST_KEY), count)
+    return [(wave == number) & (F.col("attempt") > round_no) for number in range(count)]
+
+
+def _send(pending: DataFrame, share: Column, service: MapService, replies: StoredTable) -> DataFrame:
+    """Try a share of the pending requests once, and return the stored outcomes."""
+    outcomes = service.send(pending.where(share), share)
+    return replies.append(outcomes.select(*REQUEST_COLUMNS, "attempt", *OUTCOME_COLUMNS)).rows

@@ -30,8 +30,11 @@ class MapService(Protocol):
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
         """The layer listings for a run: ``doc_id``, ``run_date`` and ``body``."""
 
-    def send(self, requests: DataFrame) -> DataFrame:
-        """Make each request's attempt number ``attempt``, and add its outcome."""
+    def send(self, requests: DataFrame, share: Column) -> DataFrame:
+        """Make each request's attempt number ``attempt``, and add its outcome.
+
+        ``share`` is a condition on a request's key and attempt that all of these meet.
+        """
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class LiveMapService:
             F.col("body").cast("string"),
         )
 
-    def send(self, requests: DataFrame) -> DataFrame:
+    def send(self, requests: DataFrame, share: Column) -> DataFrame:
         return self.client.get(requests, self._address(point_query()))
 
     def _address(self, query: Column) -> Column:
@@ -69,8 +72,8 @@ class RecordedMapService:
     def listings(self, spark: SparkSession, run_date: date) -> DataFrame:
         return self._documents.where(F.col("run_date") == run_date)
 
-    def send(self, requests: DataFrame) -> DataFrame:
+    def send(self, requests: DataFrame, share: Column) -> DataFrame:
         error = F.when(F.col("sent_at").isNull(), "no recorded reply").otherwise(F.col("error"))
         # The recording is far larger in memory than its files suggest, so it must not be broadcast.
-        answered = requests.join(self._outcomes.hint("merge"), [*REQUEST_KEY, "attempt"], "left")
+        answered = requests.join(self._outcomes.where(share).hint("merge"), [*REQUEST_KEY, "attempt"], "left")
         return answered.withColumn("error", error)

@@ -41,11 +41,11 @@ class StopsAfter:
     def listings(self, spark, run_date):
         return self.service.listings(spark, run_date)
 
-    def send(self, requests):
+    def send(self, requests, share):
         if not self.batches:
             raise InterruptedError
         self.batches -= 1
-        return self.service.send(requests)
+        return self.service.send(requests, share)
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.functions.times import DAY, HOUR, floor_time, periods_between
@@ -46,8 +46,8 @@ def freezing_levels(
         .agg(F.avg("temp").alias("temp"))
     )
     slope = F.regr_slope("temp", "height")
-    gradient = F.round(slope * 1_000, 6)
-    level = F.round(F.try_divide(-F.regr_intercept("temp", "height"), slope), 6)
+    gradient = _six_decimals(slope * 1_000)
+    level = _six_decimals(F.try_divide(-F.regr_intercept("temp", "height"), slope))
     return (
         lookup(points, heights, ["name"], spread_by="hour_time")
         .groupBy("group_name", "hour_time")
@@ -99,6 +99,11 @@ def fill_outages(
     return top_rows(offers, ["station_number", "hour_time"], [F.desc("correlation"), "donor"], 1).drop("place")
 
 
+def _six_decimals(value: Column) -> Column:
+    """Two stations often give an exact half, which the noise of summing in another order must not tip either way."""
+    return F.round(F.round(value, 9), 6)
+
+
 def _weeks(used: DataFrame) -> DataFrame:
     """Each station's ``temps`` at the whole hours of a ``week``, with null for those that it did not measure."""
     time = F.col("obs_time")

@@ -10,8 +10,9 @@ WITH firsts AS (
     GROUP BY ALL
 )
 SELECT group_name, hour_time, count(*) AS stations, min(height) AS lowest, max(height) AS highest,
-    round(regr_slope(temp, height) * 1000, 6) AS gradient,
-    if(gradient <= -2, round(-regr_intercept(temp, height) / regr_slope(temp, height), 6), NULL) AS freezing_level
+    round((regr_slope(temp, height) * 1000)::decimal(38, 9), 6)::double AS gradient,
+    round(if(gradient <= -2, -regr_intercept(temp, height) / regr_slope(temp, height), NULL)::decimal(38, 9), 6)::double
+        AS freezing_level
 FROM points
 GROUP BY group_name, hour_time
 HAVING highest - lowest >= 300

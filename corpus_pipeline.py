@@ -18,6 +18,7 @@ from ridgecast.llm.quality import drop_low_quality, train_quality_model
 from ridgecast.llm.queries import END_ID, QUALITY_THRESHOLD, piece_digests, read_table, training_encoder
 from ridgecast.llm.simhash import drop_near_duplicates
 from ridgecast.session import session_builder
+from ridgecast.sources.stored_table import StoredTable
 from ridgecast.sources.workspace import materialise, short_lived_copies
 
 
@@ -74,12 +75,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``stages_dir``, as a stored table under the stage's name.
+
+    Called again after a stop, it goes on from the first stage that did not finish. So the folder belongs to one input:
+    give other or changed tables a new one.
+    """
+    docs = read_table(spark, sf_dir)
+    for name, stage in STAGES:
+        result = StoredTable(spark, f"{stages_dir}/{name}")
+        if not result.version:
+            with short_lived_copies(spark):
+                result.overwrite(stage(spark, docs, sf_dir))
+        docs = result.read()
+    return docs
+
+
 def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a stopped run can go on")
     arguments = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir).write.parquet(arguments.output_dir)
+    spark, data_dir = session_builder("corpus-pipeline").getOrCreate(), arguments.data_dir
+    pieces = run_resumably(spark, data_dir, arguments.stages) if arguments.stages else run(spark, data_dir)
+    pieces.write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":

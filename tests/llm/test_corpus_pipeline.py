@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridgecast.llm.queries import read_table
 from ridgecast.sources.workspace import materialise
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, rows_of, stop_before_publishing
 
 QUESTION = prose(777, 25)
 
@@ -54,3 +55,22 @@ def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark, tm
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_from_the_stage_that_did_not_finish(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2), without(3)])
+    folder = write_tables(spark, tmp_path, [(n, "text") for n in range(5)], [])
+    with stop_before_publishing("without_2"), pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/stages")
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/stages"), "doc_id") == [(0,), (4,)]
+    assert calls == [1, 2, 2, 3]

@@ -85,11 +85,9 @@ def fill_outages(
     lines = _neighbour_lines(weeks.join(outages, _STATION, "left_semi"), weeks, grid)
     donors = lines.where((F.col("pairs") >= min_pairs) & (F.col("correlation") >= min_correlation))
 
-    # An outage may last for decades, so its hours are taken from the donor's weeks rather than counted out.
     offers = (
-        donors.join(outages, _STATION)
-        .join(weeks.select(F.col("station_number").alias("donor"), "week", "temps"), "donor")
-        .where((F.col("week") < F.col("until")) & (F.col("week") + F.lit(_WEEK) > F.col("since")))
+        donors.join(_outage_weeks(outages, weeks), _STATION)
+        .join(weeks.select(F.col("station_number").alias("donor"), "week", "temps"), ["donor", "week"])
         .select("*", F.posexplode("temps").alias("hour", "donated"))
         .withColumn("hour_time", F.col("week") + F.lit(HOUR) * F.col("hour"))
         .where("donated IS NOT NULL AND since < hour_time AND hour_time < until")
@@ -115,6 +113,18 @@ def _weeks(used: DataFrame) -> DataFrame:
     return by_hour.withColumn("temps", F.transform(hours, lambda hour: F.try_element_at("temps", hour)))
 
 
+def _outage_weeks(outages: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Each outage once for every ``week`` that it touches, so that it meets no other week of a donor's history.
+
+    A reset clock makes an outage last for decades, so weeks that no station measured are left out.
+    """
+    first = floor_time(F.col("since"), _WEEK)
+    numbers = F.sequence(F.lit(0), F.floor(periods_between(first, F.col("until"), _WEEK)))
+    touched = outages.withColumn("week", F.explode(F.transform(numbers, lambda number: first + F.lit(_WEEK) * number)))
+    # Years have four digits, so there are fewer than 522,000 weeks.
+    return touched.join(F.broadcast(weeks.select("week").distinct()), "week", "left_semi")
+
+
 def _neighbour_lines(needy: DataFrame, weeks: DataFrame, grid: Grid) -> DataFrame:
     """For each needy station and each neighbour as its ``donor``, the line and correlation over their shared hours.
 

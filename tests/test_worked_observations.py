@@ -162,3 +162,13 @@ def test_an_outage_is_filled_by_the_best_donor_with_enough_hours_that_measured_i
         ("1", on(9, "00:00"), 7.0, "3", 1.0, 48),
         ("1", on(9, "01:00"), 9.0, "4", 1.0, 48),
     ]
+
+
+def test_an_outage_of_decades_is_filled_in_every_week_that_its_donor_measured(worked):
+    # Weeks are counted from a Thursday, so one begins with 2 January and one with the 9th.
+    reset = on(1).replace(year=2001)
+    silent = [reset + HOUR, on(1, "23:00"), on(2), on(8, "23:00")]
+    rows = [seen(on(9) + hour * HOUR, number, temp=hour % 5 + float(number)) for hour in range(48) for number in "12"]
+    rows += [seen(reset + MINUTE, temp=0.0), *(seen(time, "2", temp=9.0) for time in (reset, *silent))]
+    tables = {"observations": rows, "station_meta": registered(*"AB"), "forecast_stations": placed(*"AB")}
+    assert worked("temperature_infill", **tables) == [("1", time, 8.0, "2", 1.0, 48) for time in silent]

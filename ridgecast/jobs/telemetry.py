@@ -12,7 +12,14 @@ from pyspark.sql.types import StructType
 
 from ridgecast.functions.times import MINUTE
 from ridgecast.operators.record_schema import infer_record_schema, members_of, typed_records
-from ridgecast.operators.telemetry import LOOK_BACK, parse_replies, plan_pulls, rejected_pulls, reply_records
+from ridgecast.operators.telemetry import (
+    LOOK_BACK,
+    parse_replies,
+    plan_pulls,
+    rejected_pulls,
+    reply_records,
+    spread_replies,
+)
 from ridgecast.schemas import RECORD_KEY
 from ridgecast.session import allow_repeated_members
 from ridgecast.sources.stored_table import StoredTable, by_day
@@ -84,9 +91,10 @@ def _download(
     spark = pulls.sparkSession
     allow_repeated_members(spark)
     replies, rejected = (StoredTable(spark, f"{folder}/{name}", by_day("end_time")) for name in ("replies", "rejected"))
-    with cached(parse_replies(replies.append(service.pull(pulls)).rows)) as parsed:
-        new_records = table.append(read(parsed)).rows
-        failures = rejected.append(rejected_pulls(parsed)).rows.count()
+    # Parsed replies are about nine times as large as their bodies, so each table parses them anew instead of caching.
+    parsed = parse_replies(spread_replies(replies.append(service.pull(pulls)).rows))
+    new_records = table.append(read(parsed), rebalance=False).rows
+    failures = rejected.append(rejected_pulls(parsed)).rows.count()
     if failures:
         log.warning("%d pulls brought no records; see %s", failures, rejected.path)
     if new_records.isEmpty():

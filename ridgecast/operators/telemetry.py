@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from ridgecast.sources.workspace import materialise
 
 LOOK_BACK = 120 * MINUTE
 
+_BODY_BYTES_PER_TASK = 8 << 20
+
 
 def of_listed_loggers(rows: DataFrame, loggers: DataFrame, spread_by: str) -> DataFrame:
     """The rows of listed loggers, with the list's ``agency_id``. A logger listed twice repeats nothing."""
@@ -48,6 +51,16 @@ def pull_path() -> Column:
     return F.format_string("agencies/%d/records?%s", "agency_id", query_string(parameters))
 
 
+def spread_replies(replies: DataFrame) -> DataFrame:
+    """Deal the replies over as many tasks as the size of their bodies calls for, each with a short stretch of time.
+
+    Spark would go by their compressed size, which can be a hundredth of what ``parse_replies`` makes of them.
+    """
+    size = replies.select(F.sum(F.octet_length("body"))).first()[0] or 0
+    tasks = max(replies.sparkSession.sparkContext.defaultParallelism, ceil(size / _BODY_BYTES_PER_TASK))
+    return replies.repartitionByRange(tasks, "end_time", "station_id", "request_id")
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add each body as a ``document``, and its ``records`` as maps; these are null for a rejected reply.
 

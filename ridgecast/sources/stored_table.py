@@ -134,11 +134,13 @@ class StoredTable:
             return self.read(parts)
         return self._commit(manifest, rows, manifest.folders_of(parts), batch_id).rows
 
-    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> Added:
+    def append(self, rows: DataFrame, *, batch_id: int | None = None, rebalance: bool = True) -> Added:
         """Add rows. A table that is neither divided nor a log is never rewritten.
 
         Elsewhere many small folders are first gathered into one, which is moved again only with as many of its like.
         So the number of times that a row is rewritten grows with the logarithm of its part's loads.
+
+        Without ``rebalance`` each task writes the rows that it has, which suits even tasks that touch few parts each.
         """
         manifest = self._manifest()
         if manifest.holds(batch_id):
@@ -147,7 +149,7 @@ class StoredTable:
             for generation, folders in manifest.scattered().items():
                 self._commit(manifest, self._read(manifest, folders), folders, generation=generation + 1)
                 manifest = self._manifest()
-        return self._commit(manifest, rows, batch_id=batch_id)
+        return self._commit(manifest, rows, batch_id=batch_id, rebalance=rebalance)
 
     def merge(self, rows: DataFrame, reduce: Reducer, *, batch_id: int | None = None) -> None:
         """Fold ``rows`` into their parts: ``reduce`` gets stored and new rows together and says what stays."""
@@ -186,9 +188,10 @@ class StoredTable:
         replaced: Collection[str] = (),
         batch_id: int | None = None,
         generation: int = 0,
+        rebalance: bool = True,
     ) -> Added:
         version, replaced = old.version + 1, set(replaced)
-        written = self._write(rows, f"{version:010d}-{uuid4().hex}{_GATHERED * generation}")
+        written = self._write(rows, f"{version:010d}-{uuid4().hex}{_GATHERED * generation}", rebalance)
         kept = {part: [folder for folder in found if folder not in replaced] for part, found in old.folders.items()}
         folders = {part: found for part, found in kept.items() if found}
         for part, folder in written.items():
@@ -197,12 +200,14 @@ class StoredTable:
         self._publish(_Manifest(version, last_batch, rows.schema.jsonValue(), folders))
         return Added(self._read_folders(rows.schema, written.values()), list(written))
 
-    def _write(self, rows: DataFrame, load: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, load: str, rebalance: bool) -> dict[str, str]:
         if self._part is None:
             rows.write.parquet(f"{self.path}/data/{load}")
             return {"": load}
-        # Rebalancing splits a large part over many tasks and packs small parts into few files.
-        divided = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        divided = rows.withColumn(_PART, self._part)
+        if rebalance:
+            # Rebalancing splits a large part over many tasks and packs small parts into few files.
+            divided = divided.hint("rebalance", _PART)
         if self._order:
             divided = divided.sortWithinPartitions(_PART, self._order)
         divided.write.partitionBy(_PART).parquet(f"{self.path}/data/{load}")

@@ -18,6 +18,7 @@ from ridgecast.operators.telemetry import (
     rejected_pulls,
     reply_records,
     reporting_slots,
+    spread_replies,
 )
 from ridgecast.schemas import RECORD_KEY
 from ridgecast.session import allow_repeated_members
@@ -92,7 +93,8 @@ class LatestValueStream(StreamingJob):
         allow_repeated_members(spark)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_replies(of_listed_loggers(batch, self._loggers, "request_id"))) as parsed:
+        replies = spread_replies(of_listed_loggers(batch, self._loggers, "request_id"))
+        with cached(parse_replies(replies)) as parsed:
             self.rejected.append(rejected_pulls(parsed), batch_id=batch_id)
             self._latest.append(_last_two_records(reply_records(parsed).dropna()), batch_id=batch_id)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.request import HTTPRedirectHandler
@@ -13,12 +14,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ridgecast.functions.times import timestamp
-from ridgecast.jobs.telemetry import TelemetryReadings, run_full_telemetry, run_telemetry
+from ridgecast.jobs.telemetry import TelemetryReadings, download, download_full, run_full_telemetry, run_telemetry
 from ridgecast.operators.telemetry import parse_replies, record_members, rejected_pulls, reply_records
 from ridgecast.sources import http
 from ridgecast.sources.http import HttpClient
 from ridgecast.sources.stored_table import StoredTable
-from ridgecast.sources.telemetry_service import LiveTelemetryService
+from ridgecast.sources.telemetry_service import LiveTelemetryService, RecordedTelemetryService
 from tests.fake_services import fake_telemetry_server
 from tests.support import at, frame, rows_of
 
@@ -45,6 +46,23 @@ def test_each_logger_is_pulled_once_and_failures_are_set_aside(spark, tmp_path):
     ]
 
 
+def largest_share_of_a_task(spark, folder, monkeypatch, job):
+    """The most records that one task writes of 2,000, which one logger sent at once, if it may take ten replies."""
+    # Made up for the test.
+    body = json.dumps([{"time": "2025-01-20T04:15:00", "sensor": "battery", "value": 12.5}] * 5)
+    pull = {"station_id": "busy", "start_time": at("2025-01-20 03:00"), "end_time": at("2025-01-20 05:00")}
+    recorded = [pull | {"request_id": number, "status": 200, "body": body} for number in range(400)]
+    service = RecordedTelemetryService(frame(spark, "telemetry_responses", recorded))
+    monkeypatch.setattr("ridgecast.operators.telemetry._BODY_BYTES_PER_TASK", 10 * len(body), raising=False)
+    records = job(frame(spark, "telemetry_responses", [pull]), service, str(folder))
+    assert rows_of(records, "request_id", "position") == [(n, place) for n in range(400) for place in range(1, 6)]
+    return max(row["count"] for row in records.groupBy(F.input_file_name()).count().collect())
+
+
+def test_the_replies_of_one_day_are_shared_among_tasks_by_their_size(spark, tmp_path, monkeypatch):
+    assert largest_share_of_a_task(spark, tmp_path, monkeypatch, download) <= 100
+
+
 def test_a_run_without_data_says_so(spark, tmp_path, caplog):
     run_telemetry(frame(spark, "telemetry_stations", [("locked", 7)]), at("2025-01-01"), SERVICE, str(tmp_path))
     assert "brought no data" in caplog.text

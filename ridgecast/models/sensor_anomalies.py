@@ -13,8 +13,9 @@ is as unlikely as that run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.functions.numbers import finite
@@ -24,7 +25,7 @@ from ridgecast.operators.keyed import lookup
 from ridgecast.operators.observations.cleaning import station_series
 from ridgecast.operators.spatial import Grid
 from ridgecast.operators.timeline import Trailing
-from ridgecast.sources.workspace import materialise
+from ridgecast.sources.workspace import materialise_by, short_lived_copies
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,7 @@ SENSORS = {
 
 _MEMORY = 3 * HOUR
 _LONGEST_RUN = DAY
+_ROWS_PER_BUCKET = 250_000
 _RESTLESS = [name for name, sensor in SENSORS.items() if sensor.restless]
 _CHECKS = [
     (name, witness)
@@ -60,15 +62,30 @@ _CHECKS = [
 
 
 def witnessed_readings(observations: DataFrame, places: DataFrame, reach: float = BOX_REACH) -> DataFrame:
-    """One row per station and time, with the watched readings, all their witnesses, and their runs of repeats."""
+    """One row per station and time, with the watched readings, all their witnesses, and their runs of repeats.
+
+    Rows are gathered by station while they are still narrow, and are stored that way, so that neither fitting nor
+    scoring shuffles them again. Copies are dropped first, which leaves a station at most 1,440 rows a day.
+    """
+    spark = observations.sparkSession
+    buckets = max(spark.sparkContext.defaultParallelism, ceil(observations.count() / _ROWS_PER_BUCKET))
     columns = sorted({*SENSORS, *(name for sensor in SENSORS.values() for name in sensor.companions)})
     series = station_series(observations, *columns).withColumns({name: finite(F.col(name)) for name in columns})
     trailing = Trailing(["station_number"], "obs_time", _LONGEST_RUN)
     earlier = {f"earlier_{name}": trailing.previous(name, _MEMORY) for name in SENSORS}
     repeats = {f"repeats_{name}": _repeats(trailing, name) for name in _RESTLESS}
-    rows = trailing.apply(series, **earlier, **repeats).withColumn("hour", floor_time(F.col("obs_time"), HOUR))
-    stored = materialise(rows, "sensor-readings")
-    return stored.join(_nearby_departures(stored, places, Grid(reach)), ["station_number", "hour"], "left")
+    with short_lived_copies(spark):
+        stored = materialise_by(series.drop("ingest_seq"), "station_number", buckets, "sensor-readings")
+        rows = stored.withColumn("hour", floor_time(F.col("obs_time"), HOUR))
+        # A join would partition by station and hour. A window makes do with the station, as does the one after it.
+        with_nearby = (
+            rows.unionByName(_nearby_departures(rows, places, Grid(reach)), allowMissingColumns=True)
+            .repartition(buckets, "station_number")
+            .withColumn("nearby", F.first("nearby", True).over(Window.partitionBy("station_number", "hour")))
+            .where(F.col("obs_time").isNotNull())
+        )
+        witnessed = trailing.apply(with_nearby, **earlier, **repeats).select("*", "nearby.*").drop("nearby")
+        return materialise_by(witnessed, "station_number", buckets, "witnessed", keep=True)
 
 
 def _repeats(trailing: Trailing, reading: str) -> Column:
@@ -81,7 +98,7 @@ def _repeats(trailing: Trailing, reading: str) -> Column:
 
 
 def _nearby_departures(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFrame:
-    """Per station and hour, how far the other stations in the cells around it are from their own means.
+    """Per station and hour, ``nearby``: how far the other stations in the cells around it are from their own means.
 
     Cells are summed and the station's own share is taken out again, so stations are never paired.
     """
@@ -93,20 +110,13 @@ def _nearby_departures(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFr
         shares[f"sum_{name}"] = F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0))
         shares[f"count_{name}"] = F.col(name).isNotNull().cast("int")
     own = lookup(hourly, located, ["station_number"], spread_by="hour").withColumns(shares)
-    totals = [F.sum(share).alias(share) for share in shares]
-    around = (
-        own.groupBy("cell", "hour")
-        .agg(*totals)
-        .withColumn("cell", F.explode(grid.around(F.col("cell"))))
-        .groupBy("cell", "hour")
-        .agg(F.struct(*totals).alias("around"))
-    )
+    around = grid.with_sums_around(own, ["hour"], list(shares))
 
     def mean_of_others(name: str) -> Column:
         total, count = (F.col("around")[share] - F.col(share) for share in (f"sum_{name}", f"count_{name}"))
         return F.try_divide(total, count).alias(f"nearby_{name}")
 
-    return own.join(around, ["cell", "hour"]).select("station_number", "hour", *map(mean_of_others, SENSORS))
+    return around.select("station_number", "hour", F.struct(*map(mean_of_others, SENSORS)).alias("nearby"))
 
 
 def fit_relations(witnessed: DataFrame, min_pairs: int = 24) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgecast.operators.forecast.stations import BOX_REACH
@@ -15,6 +16,8 @@ from ridgecast.sources.workspace import materialise
 
 _COLUMN_STRIDE = 1 << 32
 _SPLITS_PER_SIDE = 16
+# Takes the number of a cell to that of its tile of 64 by 64 cells.
+_TILE_MASK = ~(63 * _COLUMN_STRIDE + 63)
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,24 @@ class Grid:
         """The cell and its eight neighbours."""
         return F.array(*(cell + (dx * _COLUMN_STRIDE + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)))
 
+    def with_sums_around(self, rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+        """Add ``around``: the sums of ``values`` over the rows of the same key in the nine cells around ``cell``.
+
+        Those cells are three ranges of numbers, so windows add them up within a tile. Only the rows along a tile's
+        edge are copied, to the tiles that they touch.
+        """
+        in_tile = Window.partitionBy(*key, "tile").orderBy("cell")
+        columns = [in_tile.rangeBetween(dx * _COLUMN_STRIDE - 1, dx * _COLUMN_STRIDE + 1) for dx in (-1, 0, 1)]
+        sums = (sum(F.coalesce(F.sum(name).over(each), F.lit(0)) for each in columns).alias(name) for name in values)
+        tiles = F.array_distinct(F.transform(self.around(F.col("cell")), lambda cell: cell.bitwiseAND(_TILE_MASK)))
+        return (
+            rows.where(F.col("cell").isNotNull())
+            .withColumn("tile", F.explode(tiles))
+            .withColumn("around", F.struct(*sums))
+            .where(F.col("tile") == F.col("cell").bitwiseAND(_TILE_MASK))
+            .drop("tile")
+        )
+
     def reaches(self, x: Column, y: Column) -> Column:
         """Whether the row's place is within reach of another, along both axes."""
         return (F.abs(F.col("x") - x) < self.side) & (F.abs(F.col("y") - y) < self.side)

@@ -21,7 +21,7 @@ from ridgecast.operators.verification import observed_temperature, wet_day_chanc
 from ridgecast.plans.defaults import CUTOFF, TEMPERATURE, WET_DAY_CHANCE
 from ridgecast.sources.dataset import Dataset
 from ridgecast.sources.stored_table import StoredTable
-from ridgecast.sources.workspace import materialise, scratch_folder, short_lived_copies
+from ridgecast.sources.workspace import materialise, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +89,6 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, model_path: str |
     """Each observation scored by how far it breaks its station's usual ties among sensors and to neighbours."""
     data = Dataset(spark, data_dir)
     places = station_places(data["station_meta"], data.stations())
-    with short_lived_copies(spark):
-        readings = sensor_anomalies.witnessed_readings(data["observations"], places)
-        witnessed = materialise(readings, "witnessed", keep=True)
+    witnessed = sensor_anomalies.witnessed_readings(data["observations"], places)
     model = StoredTable(spark, model_path or scratch_folder(spark, "sensor-relations"))
     return sensor_anomalies.score_readings(witnessed, model.overwrite(sensor_anomalies.fit_relations(witnessed)))

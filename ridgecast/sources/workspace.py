@@ -40,13 +40,33 @@ def materialise(rows: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
 
     With ``keep`` the copy is the result of the ``short_lived_copies`` block around it, and outlasts that block.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    if owners := _blocks.get()[: -1 if keep else None]:
-        owners[-1].append(path)
+    path = _copy_folder(rows.sparkSession, purpose, keep)
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialise_by(rows: DataFrame, key: str, buckets: int, purpose: str, keep: bool = False) -> DataFrame:
+    """``materialise`` in buckets, so that the copy is grouped and joined by ``key`` without another shuffle.
+
+    Spark learns of buckets only through its catalogue, where the copy has an entry until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"working_copy_{uuid4().hex}"
+    _, path = hadoop_path(spark, _copy_folder(spark, purpose, keep))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=path.toString(), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _copy_folder(spark: SparkSession, purpose: str, keep: bool) -> str:
+    path = scratch_folder(spark, purpose)
+    if owners := _blocks.get()[: -1 if keep else None]:
+        owners[-1].append(path)
+    return path
+
+
 @contextmanager
 def short_lived_copies(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the folders that ``materialise`` made inside it, and nothing else."""

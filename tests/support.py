@@ -57,6 +57,16 @@ def stored_rows(folder: Path) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
 
+def rows_put_out(rows: DataFrame, operator: str) -> int:
+    """Run a query whose session has adaptive execution off, and count the rows that one kind of operator put out."""
+    rows.collect()
+    metric = "shuffleRecordsWritten" if operator == "Exchange" else "numOutputRows"
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName() == operator)
+
+
 def evaluate(spark: SparkSession, function: Callable[..., Column], schema: str, inputs: Iterable) -> list:
     """A column function applied to each input, which is a value or a tuple of arguments."""
     arguments = frame(spark, schema, [each if isinstance(each, tuple) else (each,) for each in inputs])

@@ -18,9 +18,10 @@ from ridgecast.models.precip_calibration import Calibration
 from ridgecast.plans import models
 from ridgecast.plans.defaults import CUTOFF
 from ridgecast.plans.sql import statement
+from ridgecast.session import temporary_settings
 from ridgecast.sources.dataset import Dataset
 from ridgecast.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, rows_of, rows_put_out, run_sql
 
 
 def design_matrix(table):
@@ -157,6 +158,22 @@ def test_a_thermometer_that_freezes_at_its_last_true_value_is_flagged_but_a_calm
     assert rows_of(flagged, "obs_time", "suspect") == [(start + hour * HOUR, "temp") for hour in range(204, 213)]
 
 
+def test_fitting_and_scoring_do_not_shuffle_the_witnessed_readings(spark):
+    # Made-up weather at three neighbours.
+    random, start, rows = Random(5), at("2025-01-01"), []
+    for time, station in ((start + hour * HOUR, str(n)) for hour in range(200) for n in range(3)):
+        key = {"station_number": station, "date_text": f"{time:%m/%d/%Y}", "time_text": f"{time:%H:%M}"}
+        rows.append({"ingest_seq": len(rows), "temp": random.gauss(0, 3)} | key)
+    places = frame(spark, "station_number string, x double, y double", [(str(n), n / 10, 0.0) for n in range(3)])
+
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        witnessed = sensor_anomalies.witnessed_readings(frame(spark, "observations", rows), places)
+        scores = sensor_anomalies.score_readings(witnessed, sensor_anomalies.fit_relations(witnessed))
+        assert rows_put_out(scores, "Exchange") < len(rows) / 10
+    assert witnessed.where("nearby_temp IS NOT NULL").count() == len(rows)
+    assert not spark.catalog.listTables(pattern="working_copy_*")
+
+
 def test_a_recorded_seasons_spikes_and_frozen_thermometers_are_flagged_and_little_else(spark, recorded):
     spikes = f"""
         SELECT station_number, obs_time FROM ({statement("station_series")}) WHERE temp IS NOT NULL

@@ -8,7 +8,7 @@ from statistics import median
 from ridgecast.operators.graph import connected_components
 from ridgecast.operators.keyed import lookup
 from ridgecast.operators.observations.outliers import neighbour_outliers
-from ridgecast.operators.spatial import station_groups
+from ridgecast.operators.spatial import Grid, station_groups
 from tests.support import at, frame, rows_of
 
 
@@ -83,3 +83,16 @@ def test_a_crowds_rows_are_copied_once_per_cell_however_many_are_outliers(spark,
     }
     assert dict(rows_of(found, "station_number", "neighbour_temp")) == expected
     assert max(joined) == 4 * len(rows)
+
+
+def test_sums_around_a_cell_reach_across_the_edges_of_tiles(spark):
+    random, grid = Random(6), Grid(0.25)
+    cells = [*range(-3, 3), *range(61, 67)]
+    drawn = [(number, random.randrange(2), random.choice(cells), random.choice(cells)) for number in range(300)]
+    placed = [(number, hour, (x + 0.5) * grid.side, (y + 0.5) * grid.side) for number, hour, x, y in drawn]
+    rows = frame(spark, "number bigint, hour int, x double, y double", [*placed, (300, 0, None, None)])
+    summed = grid.with_sums_around(rows.withColumn("cell", grid.cell()), ["hour"], ["number"])
+    assert rows_of(summed.select("number", summed.around.number.alias("total"))) == [
+        (number, sum(other for other, then, u, v in drawn if then == hour and abs(u - x) <= 1 and abs(v - y) <= 1))
+        for number, hour, x, y in drawn
+    ]

@@ -139,28 +139,35 @@ def stuck_sensors(
     """Spells in which a sensor gave exactly the same value, often enough and for long enough.
 
     Spells are found within each day. A short one in the middle of a day is dropped at once; those at a day's
-    edge are joined to their neighbours first.
+    edge are joined to their neighbours first. Most values differ from the one before, so a day's spells are read
+    off their first and last rows in passing: grouping would hold an entry in memory for nearly every value.
     """
     sensor = ["station_number", "reading"]
     values = series.unpivot(["station_number", "obs_time"], list(readings), "reading", "value").dropna()
     in_day = Window.partitionBy(*sensor, "day").orderBy("obs_time")
     lasts = F.col("end_time") - F.col("start_time") >= F.lit(min_duration)
+    opens, closes = (~F.col("value").eqNullSafe(F.col(beside)) for beside in ("previous", "following"))
+    row = F.struct("obs_time", "value", "place")
     pieces = (
         values.withColumn("day", F.to_date("obs_time"))
         .withColumns({"previous": F.lag("value").over(in_day), "following": F.lead("value").over(in_day)})
-        .withColumn("piece", F.count_if(F.col("value") != F.col("previous")).over(in_day))
-        .groupBy(*sensor, "day", "piece")
-        .agg(
-            F.min("obs_time").alias("start_time"),
-            F.max("obs_time").alias("end_time"),
-            F.max("value").alias("value"),
-            F.count("*").alias("readings"),
-            F.bool_or(F.col("following").isNull()).alias("closes_day"),
+        .withColumn("place", F.row_number().over(in_day))
+        .where(opens | closes)
+        .withColumn("opener", F.when(opens, row).otherwise(F.lag(row).over(in_day)))
+        .where(closes)
+        .select(
+            *sensor,
+            F.col("opener.obs_time").alias("start_time"),
+            F.col("obs_time").alias("end_time"),
+            "opener.value",
+            (F.col("place") - F.col("opener.place") + 1).alias("readings"),
+            (F.col("opener.place") == 1).alias("opens_day"),
+            F.col("following").isNull().alias("closes_day"),
         )
-        .where((F.col("piece") == 0) | F.col("closes_day") | lasts)
+        .where(F.col("opens_day") | F.col("closes_day") | lasts)
     )
     in_order = Window.partitionBy(sensor).orderBy("start_time")
-    goes_on = (F.col("piece") == 0) & F.col("value").eqNullSafe(F.lag("value").over(in_order))
+    goes_on = F.col("opens_day") & F.col("value").eqNullSafe(F.lag("value").over(in_order))
     return (
         pieces.withColumn("goes_on", goes_on)
         .withColumn("spell", F.count_if(~F.col("goes_on")).over(in_order))

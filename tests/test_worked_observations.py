@@ -5,6 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from ridgecast.functions.times import HOUR, MINUTE
+from ridgecast.operators.observations.sequences import stuck_sensors
+from ridgecast.session import temporary_settings
+from tests.support import frame, rows_of, rows_put_out
 from tests.worked import jan, on, placed, registered, seen
 
 
@@ -44,6 +47,14 @@ def test_a_stuck_spell_needs_four_values_and_six_hours(worked):
     assert worked("stuck_sensors", observations=rows) == [("1", "temp", on(5, "21:00"), on(6, "03:00"), 1.0, 4)]
 
 
+def test_values_that_keep_changing_are_not_grouped_in_the_search_for_stuck_spells(spark):
+    rows = [("1", on(5) + n * MINUTE, -1 if 1_300 <= n <= 1_700 else n, n) for n in range(2 * 1_440)]
+    series = frame(spark, "station_number string, obs_time timestamp_ntz, temp double, wind_speed double", rows)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert 0 < rows_put_out(stuck_sensors(series), "HashAggregate") < 20
+    assert rows_of(stuck_sensors(series)) == [("1", "temp", on(5, "21:40"), on(6, "04:20"), -1.0, 401)]
+
+
 def test_a_fall_of_exactly_five_is_no_emptying(worked):
     readings = [(8.3, 1.0), (3.3, None), (float("nan"), 2.0), (10.0, None), (4.9, None)]
     rows = [seen(on(5) + n * HOUR, precip_gauge_total=mm, hourly_precip=rain) for n, (mm, rain) in enumerate(readings)]

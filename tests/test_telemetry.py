@@ -63,6 +63,10 @@ def test_the_replies_of_one_day_are_shared_among_tasks_by_their_size(spark, tmp_
     assert largest_share_of_a_task(spark, tmp_path, monkeypatch, download) <= 100
 
 
+def test_full_records_are_shared_among_tasks_by_the_size_of_their_replies(spark, tmp_path, monkeypatch):
+    assert largest_share_of_a_task(spark, tmp_path, monkeypatch, download_full) <= 100
+
+
 def test_a_run_without_data_says_so(spark, tmp_path, caplog):
     run_telemetry(frame(spark, "telemetry_stations", [("locked", 7)]), at("2025-01-01"), SERVICE, str(tmp_path))
     assert "brought no data" in caplog.text
